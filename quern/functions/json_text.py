@@ -1,0 +1,58 @@
+"""Strict JSON parsing.
+
+Spark's parsers stop after the first value and ignore whatever follows it. To accept exactly one
+value, the text is parsed as the first element of an array whose second element is a checksum of the
+text: the checksum lands in second place only if the text is one complete value.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _checksum(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def parse_object(text: Column, fields: str) -> Column:
+    """A struct of the DDL ``fields``; null unless the text is exactly one JSON object."""
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), _checksum(text), F.lit('"}]'))
+    parsed = F.from_json(sealed, f"array<struct<{fields}, _seal: string>>", _STANDARD_JSON)
+
+    def unseal(elements: Column) -> Column:
+        intact = F.get(elements, 1)["_seal"] == _checksum(text)
+        return F.when(intact, F.get(elements, 0).dropFields("_seal"))
+
+    return F.transform(F.array(parsed), unseal)[0]
+
+
+def parse_variant(text: Column) -> Column:
+    """The text as a variant, which keeps JSON types and decimals; null unless it is one JSON value."""
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), _checksum(text), F.lit('"]')))
+
+    def unseal(elements: Column) -> Column:
+        intact = F.try_variant_get(elements, "$[1]", "string") == _checksum(text)
+        return F.when(intact, F.try_variant_get(elements, "$[0]", "variant"))
+
+    return F.transform(F.array(parsed), unseal)[0]
+
+
+def _typed_field(document: Column, path: str, json_types: str, spark_type: str) -> Column:
+    found_type = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
+    return F.when(found_type.rlike(f"^({json_types})"), F.try_variant_get(document, path, spark_type))
+
+
+def number_at(document: Column, path: str) -> Column:
+    """The decimal value at ``path`` of a variant; null if that is not a JSON number."""
+    return _typed_field(document, path, "BIGINT|DECIMAL|DOUBLE", "decimal(38,18)")
+
+
+def boolean_at(document: Column, path: str) -> Column:
+    """The flag at ``path`` of a variant; null if that is not a JSON boolean."""
+    return _typed_field(document, path, "BOOLEAN", "boolean")
+
+
+def text_at(document: Column, path: str) -> Column:
+    """The text at ``path`` of a variant; null if that is not a JSON string."""
+    return _typed_field(document, path, "STRING", "string")

@@ -1,0 +1,177 @@
+"""Scoring many trees and forests at once, growing all of them by one level per shared pass.
+
+As in Spark ML, features are cut into quantile bins and a split is chosen from the class counts per
+node, feature and bin (Panda et al., 2009), so no task needs more than a batch of rows.
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quern.learning.examples import Examples, Trial
+from quern.learning.settings import ForestSetting
+from quern.learning.shared_passes import Batch, SharedPasses
+from quern.operators.arrays import ship_with_tasks
+
+BINS = 32
+BIN_SAMPLE_ROWS = 10_000
+# The counters that all fits together fill in one pass. Nodes beyond that wait for the next.
+COUNTERS_PER_PASS = 2**26
+_TREE_ROWS_AT_ONCE = 2**16
+
+
+def _bin_edges(examples: Examples) -> list[np.ndarray]:
+    sample = examples.rows.where(F.pmod(F.xxhash64("row_id"), F.lit(examples.size)) < BIN_SAMPLE_ROWS)
+    quantiles = F.percentile("value", [step / BINS for step in range(BINS + 1)])
+    found = sample.select(F.posexplode("point").alias("feature", "value")).groupBy("feature").agg(quantiles)
+    return [np.unique(edges)[:-1] for _, edges in sorted(found.collect())]
+
+
+def _bootstrap(batch: Batch, trial: int, trees: int) -> np.ndarray:
+    """How often each tree draws each training row. The draws depend only on the batch and the trial."""
+    rows = np.count_nonzero(batch.train[trial])
+    if trees == 1:
+        return np.ones((1, rows), np.uint8)
+    if len(batch.derived.get(trial, ())) < trees:
+        chance = np.random.default_rng([trial, int(batch.row_ids[0]) % 2**64])
+        batch.derived[trial] = chance.poisson(1, (trees, rows)).astype(np.uint8)
+    return batch.derived[trial]
+
+
+def _purity(counts: np.ndarray) -> np.ndarray:
+    """Rows times one minus their Gini impurity, for counts with the classes on the first axis."""
+    return np.square(counts).sum(axis=0) / np.maximum(counts.sum(axis=0), 1)
+
+
+@dataclass(frozen=True)
+class _Forest:
+    """One setting in one trial, as arrays over its nodes, the roots first. A leaf leads to itself."""
+
+    setting: ForestSetting
+    trial: int
+    edges: list[np.ndarray]
+    feature: np.ndarray
+    last_low_bin: np.ndarray
+    low_child: np.ndarray
+    depth: np.ndarray
+    class_counts: np.ndarray
+    waiting: np.ndarray
+    counters: int = COUNTERS_PER_PASS
+
+    @classmethod
+    def planted(cls, setting: ForestSetting, trial: int, edges: list[np.ndarray], classes: int) -> "_Forest":
+        roots = np.arange(setting.trees, dtype=np.int32)
+        return cls(
+            setting,
+            trial,
+            edges,
+            feature=np.zeros_like(roots),
+            last_low_bin=np.full(len(roots), BINS, np.uint8),
+            low_child=roots,
+            depth=np.zeros(len(roots), np.uint8),
+            class_counts=np.zeros((classes, len(roots))),
+            waiting=roots,
+        )
+
+    def _bins(self, batch: Batch) -> np.ndarray:
+        if "bins" not in batch.derived:
+            batch.derived["bins"] = np.uint8(np.column_stack(list(map(np.searchsorted, self.edges, batch.points.T))))
+        return batch.derived["bins"]
+
+    def _tree_groups(self, rows: int) -> Iterator[np.ndarray]:
+        step = max(1, _TREE_ROWS_AT_ONCE // max(rows, 1))
+        for first in range(0, self.setting.trees, step):
+            yield np.arange(first, min(first + step, self.setting.trees))
+
+    def _descend(self, bins: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        starts = rows * bins.shape[1]
+        for _ in range(self.depth.max()):
+            goes_high = bins.take(starts + self.feature.take(nodes)) > self.last_low_bin.take(nodes)
+            nodes = self.low_child.take(nodes) + goes_high.astype(np.intp)
+        return nodes
+
+    def _agenda(self) -> tuple[np.ndarray, np.ndarray, tuple[int, ...]]:
+        """The nodes to split in this pass, the features that each tries, and the shape of their counters."""
+        width, tries = len(self.edges), self.setting.features_per_split(len(self.edges))
+        per_node = (tries, max(2, 1 + max(map(len, self.edges))), len(self.class_counts))
+        nodes = self.waiting[: max(1, self.counters // np.prod(per_node))]
+        draws = np.random.default_rng([self.trial, int(nodes[0])]).random((len(nodes), width), np.float32)
+        tried = draws.argsort(axis=1)[:, :tries] if tries < width else np.tile(np.arange(width), (len(nodes), 1))
+        return nodes, np.ascontiguousarray(tried.T), (*per_node, len(nodes))
+
+    def count_classes(self, batch: Batch) -> np.ndarray:
+        """The training rows by tried feature, bin, class and node of the agenda."""
+        nodes, tried, shape = self._agenda()
+        slot_of = np.full(len(self.depth), -1)
+        slot_of[nodes] = np.arange(len(nodes))
+        train = batch.train[self.trial]
+        bins, labels, counts = self._bins(batch)[train], batch.labels[train], np.zeros(shape, np.float32)
+        for trees in self._tree_groups(len(labels)):
+            copies = _bootstrap(batch, self.trial, self.setting.trees)[trees]
+            tree, rows = np.nonzero(copies)
+            slots = slot_of.take(self._descend(bins, rows, trees.take(tree)))
+            is_open = slots >= 0
+            rows, slots, weights = rows[is_open], slots[is_open], copies[tree, rows][is_open].astype(float)
+            starts, cells = rows * bins.shape[1], labels.take(rows) * len(nodes) + slots
+            for features, counters in zip(tried, counts):
+                places = bins.take(starts + features.take(slots)) * np.intp(counters[0].size) + cells
+                counters += np.bincount(places, weights, counters.size).reshape(counters.shape)
+        return counts
+
+    def split(self, counts: np.ndarray) -> "_Forest":
+        """Give each node of the agenda the split that lowers its impurity most, if any does."""
+        nodes, tried, _ = self._agenda()
+        up_to_bin = counts.cumsum(axis=1).transpose(2, 0, 1, 3)
+        whole, low = up_to_bin[:, :, -1:], up_to_bin[:, :, :-1]
+        high = whole - low
+        allowed = np.minimum(low.sum(axis=0), high.sum(axis=0)) >= self.setting.smallest_leaf
+        gains = np.where(allowed, _purity(low) + _purity(high) - _purity(whole), 0).reshape(-1, len(nodes))
+        slots = np.flatnonzero(gains.max(axis=0) > 1e-9)
+        attempt, last_low_bin = np.unravel_index(gains.argmax(axis=0)[slots], low.shape[1:3])
+
+        parents, children = nodes[slots], len(self.depth) + np.arange(2 * len(slots), dtype=np.int32)
+        sides = np.stack([side[:, attempt, last_low_bin, slots] for side in (low, high)], axis=2).reshape(len(low), -1)
+        depths = np.repeat(self.depth[parents] + 1, 2)
+        can_split = (depths < self.setting.max_depth) & (np.count_nonzero(sides, axis=0) > 1)
+        grown = replace(
+            self,
+            feature=np.append(self.feature, np.zeros_like(children)),
+            last_low_bin=np.append(self.last_low_bin, np.full(len(children), BINS, np.uint8)),
+            low_child=np.append(self.low_child, children),
+            depth=np.append(self.depth, depths),
+            class_counts=np.hstack([self.class_counts, sides], dtype=np.float32),
+            waiting=np.append(self.waiting[len(nodes) :], children[can_split]),
+        )
+        grown.class_counts[:, nodes] = whole[:, 0, 0]
+        grown.feature[parents], grown.last_low_bin[parents] = tried[attempt, slots], last_low_bin
+        grown.low_child[parents] = children[::2]
+        return grown
+
+    def predict(self, batch: Batch) -> np.ndarray:
+        bins = self._bins(batch)
+        shares = self.class_counts / np.maximum(self.class_counts.sum(axis=0), 1)
+        votes = np.zeros((len(shares), len(bins)))
+        for trees in self._tree_groups(len(bins)):
+            leaves = self._descend(bins, np.tile(np.arange(len(bins)), len(trees)), np.repeat(trees, len(bins)))
+            votes += shares.take(leaves, axis=1).reshape(len(shares), len(trees), -1).sum(axis=1)
+        return votes.argmax(axis=0)
+
+
+def forest_outcomes(examples: Examples, settings: Sequence[ForestSetting], trials: Sequence[Trial]) -> DataFrame:
+    """Grow every setting in every trial, and count its outcomes."""
+    passes, edges = SharedPasses(examples, trials), _bin_edges(examples)
+    forests = {
+        (number, trial): _Forest.planted(setting, trial, edges, len(examples.classes))
+        for number, setting in enumerate(settings)
+        for trial in range(len(trials))
+    }
+    while growing := [fit_id for fit_id, forest in forests.items() if len(forest.waiting)]:
+        budgeted = {fit_id: replace(forests[fit_id], counters=COUNTERS_PER_PASS // len(growing)) for fit_id in growing}
+        forests |= passes.run(budgeted, _Forest.count_classes, _Forest.split)
+    return passes.outcomes(forests, _Forest.predict)
+
+
+ship_with_tasks(__name__)

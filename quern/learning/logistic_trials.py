@@ -1,0 +1,137 @@
+"""Scoring many logistic settings at once, by proximal Newton steps on shared passes.
+
+The objective is that of `quern.learning.models.fit_logistic`. A pass sums each fit's loss, gradient and
+Hessian, and about ten passes reach the minimum (Lee, Sun and Saunders, 2014).
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from quern.learning.examples import Examples, Trial
+from quern.learning.settings import LogisticSetting
+from quern.learning.shared_passes import Batch, SharedPasses
+from quern.operators.arrays import ship_with_tasks
+
+MAX_PASSES = 50
+# A fit is done after a step that promises to lower its objective by less than this share.
+TOLERANCE = 1e-3
+_INNER_STEPS, _INNER_TOLERANCE = 400, 1e-5
+_DAMPING = 1e-5
+
+
+def _terms(batch: Batch, setting: LogisticSetting) -> np.ndarray:
+    """The constant and the polynomial terms of a batch, computed once for all fits that use them."""
+    key = (setting.degree, setting.degree == 2 and setting.interaction_only)
+    if key not in batch.derived:
+        values = batch.points.astype(np.float32)
+        columns = [np.ones_like(values[:, :1]), values]
+        if setting.degree == 2:
+            later = 1 if setting.interaction_only else 0
+            columns += [values[:, [index]] * values[:, index + later :] for index in range(values.shape[1])]
+        batch.derived[key] = np.hstack(columns)
+    return batch.derived[key]
+
+
+def _minimise_quadratic(hessian: np.ndarray, slope: np.ndarray, l1: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Minimise a quadratic, given by its ``slope`` at ``start``, plus ``l1`` times the absolute values."""
+    if not l1.any():
+        return start - np.linalg.solve(hessian, slope)
+    rate = 1 / np.linalg.eigvalsh(hessian)[-1]
+    current, ahead, age = start, start, 0
+    for _ in range(_INNER_STEPS):
+        moved = ahead - rate * (slope + hessian @ (ahead - start))
+        shrunk = np.sign(moved) * np.maximum(np.abs(moved) - rate * l1, 0)
+        if np.abs(shrunk - ahead).max() < _INNER_TOLERANCE:
+            break
+        # Momentum builds up while it helps, and restarts when it points uphill.
+        age = 0 if (ahead - shrunk) @ (shrunk - current) > 0 else age + 1
+        current, ahead = shrunk, shrunk + age / (age + 3) * (shrunk - current)
+    return shrunk
+
+
+@dataclass(frozen=True)
+class _Fit:
+    """One setting in one trial. ``weights`` apply to standardised terms, the intercept first."""
+
+    setting: LogisticSetting
+    trial: int
+    means: np.ndarray | None = None
+    scales: np.ndarray | None = None
+    class_weights: np.ndarray | None = None
+    weights: np.ndarray | None = None
+    best_weights: np.ndarray | None = None
+    best_objective: float = np.inf
+    done: bool = False
+
+    def moments(self, batch: Batch) -> np.ndarray:
+        """Per term: its sum, its sum of squares, and its sum over the positive rows."""
+        train = batch.train[self.trial]
+        terms = _terms(batch, self.setting)[train].astype(np.float64)
+        return np.stack([terms.sum(axis=0), np.einsum("ij,ij->j", terms, terms), batch.labels[train] @ terms])
+
+    def start(self, moments: np.ndarray) -> "_Fit":
+        """Take the scaling and the class weights from the training rows alone."""
+        size, positives = max(moments[0, 0], 1), moments[2, 0]
+        means, mean_squares = moments[:2] / size
+        variances = mean_squares - means**2
+        scales = np.where(variances > 1e-12 * mean_squares, variances, np.inf) ** -0.5
+        means[0], scales[0] = 0, 1
+        balancing = size / (2 * np.maximum([size - positives, positives], 1))
+        class_weights = self.setting.c * (balancing if self.setting.balanced else np.ones(2))
+        return replace(self, means=np.float32(means), scales=scales, class_weights=class_weights, weights=0 * means)
+
+    def derivatives(self, batch: Batch) -> np.ndarray:
+        """The loss, its gradient and half its Hessian, for terms that are centred but not yet scaled."""
+        train = batch.train[self.trial]
+        terms, labels = _terms(batch, self.setting)[train], batch.labels[train]
+        terms -= self.means
+        margins, costs = (terms @ np.float32(self.weights * self.scales)).astype(float), self.class_weights[labels]
+        chances = (1 + np.tanh(margins / 2)) / 2
+        loss = costs @ (np.logaddexp(0, margins) - labels * margins)
+        gradient = np.float32(costs * (chances - labels)) @ terms
+        terms *= np.float32(np.sqrt(costs * chances * (1 - chances)))[:, None]
+        hessian = (terms.T @ terms)[np.tri(len(gradient), dtype=bool)]
+        return np.concatenate([[loss], gradient, hessian], dtype=np.float32)
+
+    def step(self, derivatives: np.ndarray) -> "_Fit":
+        """Move to the minimum of the local model, or halfway back if the last move made things worse."""
+        width = len(self.weights)
+        penalised = np.arange(width) > 0
+        l1, l2 = self.setting.l1_share * penalised, (1 - self.setting.l1_share) * penalised
+        objective = derivatives[0] + l1 @ np.abs(self.weights) + l2 @ self.weights**2 / 2
+        if objective > self.best_objective:
+            return replace(self, weights=(self.weights + self.best_weights) / 2)
+
+        lower = np.zeros((width, width))
+        lower[np.tri(width, dtype=bool)] = derivatives[1 + width :]
+        hessian = (lower + np.tril(lower, -1).T) * np.outer(self.scales, self.scales)
+        hessian += np.diag(l2 + _DAMPING * max(hessian[0, 0], 1e-9))
+        slope = derivatives[1 : 1 + width] * self.scales + l2 * self.weights
+        target = _minimise_quadratic(hessian, slope, l1, self.weights)
+        move = target - self.weights
+        promised = l1 @ (np.abs(self.weights) - np.abs(target)) - move @ (slope + hessian @ move / 2)
+        done = promised <= TOLERANCE * objective
+        return replace(self, weights=target, best_weights=self.weights, best_objective=objective, done=done)
+
+    def predict(self, batch: Batch) -> np.ndarray:
+        unscaled = np.float32(self.weights * self.scales)
+        return (_terms(batch, self.setting) @ unscaled > self.means @ unscaled).astype(int)
+
+
+def logistic_outcomes(examples: Examples, settings: Sequence[LogisticSetting], trials: Sequence[Trial]) -> DataFrame:
+    """Fit every setting in every trial, and count its outcomes."""
+    passes = SharedPasses(examples, trials)
+    fits = {(n, trial): _Fit(setting, trial) for n, setting in enumerate(settings) for trial in range(len(trials))}
+    fits = passes.run(fits, _Fit.moments, _Fit.start)
+    for _ in range(MAX_PASSES):
+        unfinished = {fit_id: fit for fit_id, fit in fits.items() if not fit.done}
+        if not unfinished:
+            break
+        fits |= passes.run(unfinished, _Fit.derivatives, _Fit.step)
+    return passes.outcomes(fits, _Fit.predict)
+
+
+ship_with_tasks(__name__)

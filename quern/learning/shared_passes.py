@@ -1,0 +1,148 @@
+"""Passes over the data that many fits make together.
+
+A search or sweep needs thousands of fits and keeps only their scores. Fitting them one by one would read
+the data thousands of times per step. Here every task computes the additive statistics of all fits from
+its rows, Spark shuffles those by fit, and each fit takes its next step on an executor. Only model
+parameters travel to and from the application.
+"""
+
+import pickle
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+from itertools import groupby
+from math import ceil
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quern.learning.examples import Examples, Trial
+from quern.operators.arrays import as_matrix, ship_with_tasks
+from quern.operators.bounded import local_frame
+from quern.workspace import materialize
+
+OUTCOME_SCHEMA = "setting int, trial int, is_test boolean, actual int, predicted int, n bigint"
+TASK_ROWS = 32_768
+TASKS_PER_CORE = 4
+
+# A fit is known by the places of its setting and its trial.
+FitId = tuple[int, int]
+
+
+@dataclass
+class Batch:
+    """Some rows as arrays. ``train`` and ``test`` have a row of flags per trial.
+
+    Fits keep in ``derived`` what they compute from the rows alone, for the other fits to reuse.
+    """
+
+    row_ids: np.ndarray
+    labels: np.ndarray
+    points: np.ndarray
+    train: np.ndarray
+    test: np.ndarray
+    derived: dict = field(default_factory=dict)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        sides = [np.ascontiguousarray(as_matrix(rows[side], bool).T) for side in ("train", "test")]
+        arrays = (rows["row_id"].to_numpy(), rows["label"].to_numpy(), as_matrix(rows["point"]), *sides)
+        yield pa.record_batch({"first_id": rows["row_id"][:1], "arrays": [pickle.dumps(arrays)]})
+
+
+def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+class SharedPasses:
+    """Examples with their part in each trial, packed once so that a pass only moves blocks of numbers.
+
+    Data too small to occupy every core is copied into several lanes, which divide the fits among them.
+    """
+
+    def __init__(self, examples: Examples, trials: Sequence[Trial]) -> None:
+        self._spark = examples.rows.sparkSession
+        self._classes = len(examples.classes)
+        self._cores = self._spark.sparkContext.defaultParallelism
+        shards = max(1, min(ceil(examples.size / TASK_ROWS), TASKS_PER_CORE * self._cores))
+        self._lanes = max(1, self._cores // shards)
+        roles = F.array(*[trial.is_test() for trial in trials])
+        sides = {
+            "train": F.transform("roles", lambda is_test: is_test.eqNullSafe(False)),
+            "test": F.transform("roles", lambda is_test: is_test.eqNullSafe(True)),
+        }
+        flagged = examples.rows.withColumn("roles", roles).withColumns(sides).drop("roles")
+        task = F.col("lane") * shards + F.pmod(F.hash("first_id"), F.lit(shards))
+        self._packs = materialize(
+            flagged.mapInArrow(_pack, "first_id bigint, arrays binary")
+            .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self._lanes - 1))))
+            .repartitionById(self._lanes * shards, task)
+            .sortWithinPartitions("first_id")
+        )
+
+    def run[S, R](
+        self,
+        states: Mapping[FitId, S],
+        measure: Callable[[S, Batch], np.ndarray],
+        conclude: Callable[[S, np.ndarray], R],
+    ) -> dict[FitId, R]:
+        """One pass: for each fit, ``conclude`` from the sum of ``measure`` over all batches of rows."""
+        shared = self._spark.sparkContext.broadcast([cloudpickle.dumps(state) for state in states.values()])
+        lanes = self._lanes
+
+        def measure_task(packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            fits, totals = {}, {}
+            for pack in _each_row(packs):
+                fits = fits or {n: pickle.loads(shared.value[n]) for n in range(pack["lane"], len(shared.value), lanes)}
+                batch = Batch(*pickle.loads(pack["arrays"]))
+                for number, state in fits.items():
+                    part = measure(state, batch)
+                    totals[number] = np.add(totals[number], part, dtype=np.float64) if number in totals else part
+            for number, total in totals.items():
+                yield pa.record_batch({"fit": [number], "source": [pack["first_id"]], "value": [pickle.dumps(total)]})
+
+        def conclude_task(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, of_fit in groupby(_each_row(parts), itemgetter("fit")):
+                total = sum(pickle.loads(part["value"]).astype(np.float64) for part in of_fit)
+                result = conclude(pickle.loads(shared.value[number]), total)
+                yield pa.record_batch({"fit": [number], "value": [cloudpickle.dumps(result)]})
+
+        try:
+            results = (
+                self._packs.mapInArrow(measure_task, "fit bigint, source bigint, value binary")
+                .repartitionById(min(self._cores, len(states)), F.col("fit").cast("int"))
+                .sortWithinPartitions("fit", "source")
+                .mapInArrow(conclude_task, "fit bigint, value binary")
+                .collect()
+            )
+        finally:
+            shared.destroy()
+        fit_ids = list(states)
+        return {fit_ids[number]: pickle.loads(value) for number, value in sorted(results)}
+
+    def outcomes[S](self, states: Mapping[FitId, S], predict: Callable[[S, Batch], np.ndarray]) -> DataFrame:
+        """A last pass that counts each fit's predictions by side and actual class."""
+        classes = self._classes
+
+        def count(fit: tuple, batch: Batch) -> np.ndarray:
+            trial, state = fit
+            cells = batch.labels * classes + predict(state, batch)
+            sides = (batch.train[trial], batch.test[trial])
+            return np.stack([np.bincount(cells[side], minlength=classes**2) for side in sides])
+
+        fits = {fit: (fit[1], state) for fit, state in states.items()}
+        tables = self.run(fits, count, lambda _, total: total.reshape(2, classes, classes))
+        rows = [
+            (*fit, bool(side), actual, predicted, int(n))
+            for fit, table in tables.items()
+            for (side, actual, predicted), n in np.ndenumerate(table)
+            if n
+        ]
+        return local_frame(self._spark, rows, OUTCOME_SCHEMA)
+
+
+ship_with_tasks(__name__)

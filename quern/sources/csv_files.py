@@ -1,5 +1,7 @@
 """Headed CSV in the RFC 4180 dialect, with every character of a text kept."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -24,19 +26,30 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, separator
     return reader.csv(files.require(spark, path, "CSV input"))
 
 
+def _loose(name: str) -> str:
+    return name.replace("_", "").casefold()
+
+
 def read_named_csv(
-    spark: SparkSession, path: str, required: dict[str, str], others: str = "string"
+    spark: SparkSession,
+    path: str,
+    required: Mapping[str, str],
+    optional: Mapping[str, str] | None = None,
+    others: str = "string",
 ) -> DataFrame:
     """Read columns by their header names, without a pass over the data to infer types.
 
-    ``required`` gives the types of the columns that must exist; the rest have the type ``others``.
-    A value that does not fit its type fails the job instead of turning into a missing one.
+    ``required`` and ``optional`` give the types of known columns, which are recognised whatever their case
+    and underscores ('SibSp' is sib_sp); the rest have the type ``others``. A value that does not fit its
+    type fails the job instead of turning into a missing one.
     """
+    types = {**required, **(optional or {})}
+    known = {_loose(name): name for name in types}
     header = spark.read.options(**DIALECT).csv(files.require(spark, path, "CSV input")).columns
-    absent = [name for name in required if name not in header]
-    if absent:
+    names = [known.get(_loose(name), name) for name in header]
+    if absent := [name for name in required if name not in names]:
         raise ValueError(f"Column(s) {', '.join(absent)} not present in {path}")
-    schema = ", ".join(f"`{name}` {required.get(name, others)}" for name in header)
+    schema = ", ".join(f"`{name}` {types.get(name, others)}" for name in names)
     return spark.read.options(**DIALECT, mode="FAILFAST").schema(schema).csv(path)
 
 

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quern.learning.line import save_line
+from quern.plans.studies.queries import tip_line
 from quern.plans.votes.envelopes import votes_in
 from quern.plans.votes.queries import read_catalog
 from quern.sources.tables import stream_table
-from quern.streaming import sensor_logger, sensors, vote_archive, vote_counts, vote_intake, vote_views
+from quern.streaming import scoring, sensor_logger, sensors, vote_archive, vote_counts, vote_intake, vote_views
 from quern.streaming.job import StreamJob
 from quern.workspace import scratch_folder
 
@@ -78,3 +80,10 @@ def sensor_current_state_stream(spark: SparkSession, data_dir: str) -> DataFrame
 def dust_concentration_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's dust concentration per 30 seconds."""
     return sensors.run_dust_concentration(stream_table(spark, data_dir, "device_samples"), _replay(spark))
+
+
+def saved_model_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bill's tip as predicted by a line that was fitted, saved and loaded again."""
+    job = _replay(spark)
+    save_line(tip_line(spark, data_dir), job.output("model"))
+    return scoring.run_tip_scoring(stream_table(spark, data_dir, "meal_bills"), job.output("model"), job)

@@ -36,11 +36,13 @@ def top_per_group(
     return rows.withColumn(rank, position).where(F.col(rank) <= k)
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last row of each key in ``order``, as an aggregate that combines before the shuffle."""
-    rest = [name for name in rows.columns if name not in keys]
-    latest = F.max_by(F.struct(*rest), F.struct(*order)).alias("_latest")
-    return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*rows.columns)
+def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """The row with each key's highest ``version``, as an aggregate that combines before the shuffle.
+
+    No two rows of a key may share a version.
+    """
+    latest = [F.max_by(name, version).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*latest).select(*rows.columns)
 
 
 def labelled_values(values: dict[str, Column], label: str, value: str) -> Column:

@@ -2,78 +2,103 @@
 
 Every choice depends on the one before it, yet a busy key need not be walked by one task. A block can
 only be entered at one of the rows in its first gap, so each block first reports where those entries
-lead. Chaining the short reports gives every block its true entry, and the blocks are then walked
-independently.
+lead. Chaining the short reports tells every block from when it may keep a row, and the blocks are then
+walked independently.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import timedelta
+from functools import partial
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from quern.functions.times import micros
+from quern.operators.arrays import ship_with_tasks
 from quern.operators.blocks import BLOCK, with_blocks
-from quern.workspace import materialize
 
+_ALWAYS_READY = -(2**63)
 
-def _routes(instants: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
-    """Per block and outcome: the latest entry ``_at`` that leaves the key ready again at ``_ready``."""
 
-    def routes_of_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by("_at")
-        times = block["_at"].to_numpy()
-        successor = np.searchsorted(times, times + gap)
-        last_kept = np.where(successor < len(times), successor, np.arange(len(times)))
-        while not np.array_equal(further := last_kept[last_kept], last_kept):
-            last_kept = further
-        outcomes = last_kept[: successor[0] + 1]
-        entries = np.flatnonzero(np.diff(outcomes, append=-1))
-        return block.take(entries).append_column("_ready", pa.array(times[outcomes[entries]] + gap))
+def _routes(instants: Iterable[tuple[int]], gap: int) -> Iterator[tuple[int, int]]:
+    """Through one block: (entry, ready), where entering by ``entry`` leaves the key next ready at ``ready``."""
+    times = np.fromiter((time for (time,) in instants), np.int64)
+    successor = np.searchsorted(times, times + gap)
+    last_kept = np.where(successor < len(times), successor, np.arange(len(times)))
+    while not np.array_equal(further := last_kept[last_kept], last_kept):
+        last_kept = further
+    ready = times[last_kept[: successor[0] + 1]] + gap
+    # Neighbouring entries mostly lead to the same end, and the last of them can stand for all.
+    distinct = np.flatnonzero(np.append(ready[:-1] != ready[1:], True))
+    return zip(times[distinct].tolist(), ready[distinct].tolist())
 
-    times = instants.select(*keys, BLOCK, "_at")
-    schema = times.withColumn("_ready", F.col("_at")).schema
-    return times.groupBy(*keys, BLOCK).applyInArrow(routes_of_block, schema)
 
+def _chain(routes: Iterable[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """Through one key's blocks in order: (block, the time from which it may keep a row)."""
+    ready = _ALWAYS_READY
+    for block, of_block in groupby(routes, itemgetter(0)):
+        yield block, ready
+        ready = next((after for _, entry, after in of_block if entry >= ready), ready)
 
-def _entries(routes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each block that keeps a row, the time ``_ready`` from which it may keep its first."""
 
-    def chain_blocks(key_routes: pa.Table) -> pa.Table:
-        key_routes = key_routes.sort_by("_at")
-        ready, entered_block, taken = np.iinfo(np.int64).min, None, {}
-        steps = zip(*(key_routes[name].to_pylist() for name in (BLOCK, "_at", "_ready")))
-        for row, (block, entry, ready_after) in enumerate(steps):
-            if block != entered_block and entry >= ready:
-                taken[row], entered_block, ready = ready, block, ready_after
-        entered = key_routes.take(list(taken)).drop_columns(["_at", "_ready"])
-        return entered.append_column("_ready", pa.array(taken.values(), pa.int64()))
+def _per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], compute: Callable, results: Sequence[str]
+) -> DataFrame:
+    """Stream each group's ``order`` columns, sorted, through ``compute``, which yields whole numbers.
 
-    return routes.groupBy(*keys).applyInArrow(chain_blocks, routes.drop("_at").schema)
+    Unlike a grouped UDF this costs next to nothing per group, and most groups here are tiny.
+    """
+    schema = rows.select(*keys, *[F.lit(None).cast("bigint").alias(name) for name in results]).schema
+    arrow_schema, width = to_arrow_schema(schema), len(keys)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        inputs = (row for batch in batches for row in zip(*(np.asarray(column).tolist() for column in batch)))
+        groups = groupby(inputs, lambda row: row[:width])
+        outputs = (key + result for key, group in groups for result in compute(row[width:] for row in group))
+        for chunk in batched(outputs, 10_000):
+            yield pa.record_batch(list(map(list, zip(*chunk))), schema=arrow_schema)
 
-def throttled_ids(rows: DataFrame, keys: Sequence[str], time: str, row_id: str, gap: timedelta) -> DataFrame:
-    """The ``row_id`` of every kept row, going through each key in (``time``, ``row_id``) order."""
+    return rows.select(*keys, *order).repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+
+
+def throttled(rows: DataFrame, keys: Sequence[str], order: Sequence[str], gap: timedelta) -> DataFrame:
+    """The rows kept when going through each key in ``order``: a timestamp and a unique tie-breaker.
+
+    If ``rows`` has a block column that follows ``order``, it is used. Otherwise blocks are measured here.
+    """
     gap_micros = micros(gap)
     if gap_micros <= 0:
         raise ValueError("The gap between kept rows must be positive.")
 
-    def walk_block(block: pa.Table, entry: pa.Table) -> pa.Table:
-        block = block.sort_by("_at")
-        times = block["_at"].to_numpy()
-        successor = np.searchsorted(times, times + gap_micros)
-        position = np.searchsorted(times, entry["_ready"][0].as_py()) if len(entry) else len(times)
-        kept = np.zeros(len(times), dtype=bool)
-        while position < len(times):
-            kept[position] = True
-            position = successor[position]
-        return block.select([row_id]).filter(kept)
-
-    # Only the first row of an instant can be kept, so repeated timestamps collapse before any shuffle.
-    firsts = rows.groupBy(*keys, F.unix_micros(time).alias("_at")).agg(F.min(row_id).alias(row_id))
-    instants = with_blocks(materialize(firsts), ["_at"])
-    entries = _entries(_routes(instants, keys, gap_micros), keys)
-    blocks = instants.groupBy(*keys, BLOCK).cogroup(entries.groupBy(*keys, BLOCK))
-    return blocks.applyInArrow(walk_block, instants.select(row_id).schema)
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ready = _ALWAYS_READY
+        for batch in batches:
+            kept = []
+            for row, (time, opens_block) in enumerate(zip(*(np.asarray(batch[c]).tolist() for c in ("_at", "_opens")))):
+                if opens_block:
+                    ready = time
+                elif time >= ready:
+                    ready = time + gap_micros
+                    kept.append(row)
+            yield batch.take(pa.array(kept, pa.int32())).drop_columns(["_at", "_opens"])
+
+    blocked = (rows if BLOCK in rows.columns else with_blocks(rows, order)).withColumn("_at", F.unix_micros(order[0]))
+    routes = _per_group(blocked, [*keys, BLOCK], ["_at"], partial(_routes, gap=gap_micros), ["_entry", "_ready"])
+    openers = _per_group(routes, keys, [BLOCK, "_entry", "_ready"], _chain, [BLOCK, "_at"])
+    result = rows.drop(BLOCK).schema.toNullable()
+    return (
+        blocked.withColumn("_opens", F.lit(False))
+        .unionByName(openers.withColumn("_opens", F.lit(True)), allowMissingColumns=True)
+        .repartition(*keys, BLOCK)
+        .sortWithinPartitions(*keys, BLOCK, F.desc("_opens"), *order)
+        .select(*result.names, "_at", "_opens")
+        .mapInArrow(walk, result)
+    )
+
+
+ship_with_tasks(__name__)

@@ -140,7 +140,10 @@ def probe_levels(samples: DataFrame) -> DataFrame:
 
 
 def divider_choices(samples: DataFrame, candidates: Sequence[int] = DIVIDER_CANDIDATES) -> DataFrame:
-    """Per device and candidate resistor, how many converter codes its probe resistances would reach."""
+    """Per device and candidate resistor, how many converter codes its probe resistances would reach.
+
+    The codes are gathered as 64-bit sets, so at most sixteen rows per device and resistor leave a task.
+    """
     resistor = F.col("r2_ohms")
     full_scale = MAX_CODE * resistor
     # Every resistance past full scale gives code 0; limiting it keeps the sum from overflowing.
@@ -149,7 +152,10 @@ def divider_choices(samples: DataFrame, candidates: Sequence[int] = DIVIDER_CAND
     return (
         samples.where(F.col("probe_ohms") > 0)
         .withColumn("r2_ohms", F.explode(F.lit(list(candidates)).cast("array<bigint>")))
+        .withColumn("code", code)
+        .groupBy("device_id", resistor, F.expr("code div 64"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, int(code % 64))")).alias("reached"))
         .groupBy("device_id", resistor)
-        .agg(F.count_distinct(code).alias("n_codes"))
+        .agg(F.sum(F.bit_count("reached")).alias("n_codes"))
         .withColumn("is_best", F.row_number().over(preference) == 1)
     )

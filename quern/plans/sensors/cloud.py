@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quern.functions.json_text import boolean_at, number_at, parse_variant, text_at
 from quern.functions.numbers import fixed_point
-from quern.operators.relational import with_computed
+from quern.operators.documents import flag_at, has_object, number_at, text_at, with_document
 from quern.plans.sensors.calibration import noise_level
 from quern.plans.sensors.levels import gas_detected
 from quern.plans.sensors.messages import NUMERIC_SENSORS, TOPIC_PREFIX, as_messages, on_off
@@ -17,7 +16,7 @@ MICROGRAMS_PER_MILLIGRAM = 1000
 
 
 def _documents(messages: DataFrame, topic: str) -> DataFrame:
-    return with_computed(messages.where(F.col("topic") == topic), "document", parse_variant(F.col("payload")))
+    return with_document(messages.where(F.col("topic") == topic), F.col("payload"))
 
 
 def build_envelopes(messages: DataFrame, channel: str = DEFAULT_CHANNEL) -> DataFrame:
@@ -30,8 +29,8 @@ def build_envelopes(messages: DataFrame, channel: str = DEFAULT_CHANNEL) -> Data
         return F.struct(flag.alias("detected")).alias(name)
 
     fields = F.struct(
-        *[number_at(F.col("document"), f"$.{name}").alias(name) for name in NUMERIC_SENSORS],
-        *[text_at(F.col("document"), f"$.{name}").alias(name) for name in ("motion", "clap")],
+        *[number_at(name).alias(name) for name in NUMERIC_SENSORS],
+        *[text_at(name).alias(name) for name in ("motion", "clap")],
     )
     complete = _documents(messages, COMBINED_TOPIC).select("msg_seq", "device_id", F.inline(F.array(fields))).dropna()
     light = F.col("light")
@@ -53,13 +52,12 @@ def build_envelopes(messages: DataFrame, channel: str = DEFAULT_CHANNEL) -> Data
 
 def unpack_envelopes(messages: DataFrame) -> DataFrame:
     """Cloud envelopes as plain per-sensor messages. A missing or mistyped value skips only its own."""
-    document = F.col("document")
 
     def value(name: str) -> Column:
-        return number_at(document, f"$.message.{name}.value")
+        return number_at(f"message.{name}.value")
 
     def flag(name: str) -> Column:
-        return on_off(boolean_at(document, f"$.message.{name}.detected"))
+        return on_off(flag_at(f"message.{name}.detected"))
 
     payloads = {
         "temperature": fixed_point(value("temperature"), 1),
@@ -74,5 +72,4 @@ def unpack_envelopes(messages: DataFrame) -> DataFrame:
         "motion": flag("motion"),
         "clap": flag("clap"),
     }
-    has_message = F.try_variant_get(document, "$.message", "struct<>").isNotNull()
-    return as_messages(_documents(messages, CLOUD_TOPIC).where(has_message), "msg_seq", payloads)
+    return as_messages(_documents(messages, CLOUD_TOPIC).where(has_object("message")), "msg_seq", payloads)

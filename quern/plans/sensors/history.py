@@ -35,7 +35,8 @@ QUARTILE_ACCURACY = 1000
 
 def latest_values(messages: DataFrame) -> DataFrame:
     """At every message that sets a log column, the device's latest value of all seven."""
-    return carry_forward(routed(of_sensors(messages, LOG_COLUMNS)), DEVICE, MESSAGE_ORDER, LOG_VALUES)
+    updates = routed(of_sensors(messages, LOG_COLUMNS)).drop("sensor")
+    return carry_forward(updates, DEVICE, MESSAGE_ORDER, LOG_VALUES)
 
 
 def trailing_figures(messages: DataFrame, span: timedelta = DAY) -> DataFrame:

@@ -69,14 +69,20 @@ def routed(messages: DataFrame) -> DataFrame:
 
     Messages of topics without a column stay, with all values null. Those with an unusable number go.
     """
-    sensor, number = sensor_name(), F.col("number")
+    sensor, number = F.col("sensor"), F.col("number")
+    as_type = {"double": number.cast("double"), "int": F.when(~number.contains("."), number.cast("int"))}
+    is_on = F.col("payload").eqNullSafe("ON").cast("int")
     values = {
-        column: F.when(sensor == name, (F.col("payload").eqNullSafe("ON") if name in SWITCHES else number).try_cast(kind))
+        column: F.when(sensor == name, is_on if name in SWITCHES else as_type[kind])
         for name, (column, kind) in LOG_COLUMNS.items()
     }
-    parsed = with_computed(messages.where(F.col("topic").startswith(TOPIC_PREFIX)), "number", number_text())
-    usable = parsed.withColumns(values).where(~sensor.isin(*LOG_COLUMNS) | has_log_value())
-    return usable.select("msg_seq", "device_id", "ts", *LOG_VALUES)
+    named = messages.where(F.col("topic").startswith(TOPIC_PREFIX)).withColumn("sensor", sensor_name())
+    return (
+        with_computed(named, "number", number_text())
+        .withColumns(values)
+        .where(~sensor.isin(*LOG_COLUMNS) | has_log_value())
+        .select("msg_seq", "device_id", "sensor", "ts", *LOG_VALUES)
+    )
 
 
 def has_log_value() -> Column:

@@ -5,8 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quern.operators.throttle import throttled_ids
-from quern.plans.sensors.calibration import amplitude, co2_ppm, distinct_samples, lux, with_held_probes
+from quern.operators.blocks import with_blocks
+from quern.operators.throttle import throttled
+from quern.plans.sensors.calibration import SAMPLE_ORDER, amplitude, co2_ppm, distinct_samples, lux, with_held_probes
 from quern.plans.sensors.levels import gas_detected
 from quern.plans.sensors.messages import DEVICE, as_messages, on_off
 from quern.session import run_concurrently
@@ -22,8 +23,8 @@ def published_values(samples: DataFrame, interval: timedelta = PUBLISH_INTERVAL)
     """The samples that a device publishes, at least ``interval`` apart, with a column per sensor."""
     raw_values = ["light_raw", "co2_raw", "gas_raw", "temperature_c", "humidity_pct", "motion", "clap"]
     distinct = distinct_samples(samples, "ts", *raw_values, amplitude(F.col("sound_burst")).alias("sound"))
-    chosen = throttled_ids(samples, DEVICE, "ts", "sample_id", interval)
-    return with_held_probes(distinct).join(chosen, "sample_id").select(
+    held = with_held_probes(with_blocks(materialize(distinct), SAMPLE_ORDER))
+    return throttled(held, DEVICE, SAMPLE_ORDER, interval).select(
         *_ORIGIN,
         lux(F.col("light_raw")).cast(_ONE_DECIMAL).alias("light"),
         "sound",

@@ -52,12 +52,14 @@ def city_updates(updates: DataFrame) -> DataFrame:
 
 def current_overall(overall: DataFrame) -> DataFrame:
     """Each option's last update in log order, even if an earlier one had a higher count."""
-    return latest_per_key(overall, ["vote_option"], ["log_offset"])
+    return latest_per_key(overall, ["vote_option"], "log_offset")
 
 
 def current_by_city(by_city: DataFrame) -> DataFrame:
     """Each city's last update per option, in log order."""
-    return latest_per_key(by_city, CITY_OPTION_KEY, ["log_offset"])
+    # With the spelling in the key, the step that sees every row holds only numbers and needs no sort.
+    per_spelling = latest_per_key(by_city, [*CITY_OPTION_KEY, "city"], "log_offset")
+    return latest_per_key(per_spelling, CITY_OPTION_KEY, "log_offset")
 
 
 def change_feed(updates: DataFrame) -> DataFrame:

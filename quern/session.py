@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression makes building a plan ten times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 CONCURRENT_JOBS = 8

@@ -120,4 +120,4 @@ class KeyedTable:
 
 def latest_value_table(rows: DataFrame, path: str, keys: Sequence[str], version: str) -> KeyedTable:
     """A keyed table shaped like ``rows``, in which each key's highest ``version`` is current."""
-    return KeyedTable(rows.sparkSession, path, rows.schema, partial(latest_per_key, keys=keys, order=[version]))
+    return KeyedTable(rows.sparkSession, path, rows.schema, partial(latest_per_key, keys=keys, version=version))

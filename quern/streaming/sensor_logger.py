@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quern.operators.blocks import with_blocks
+from quern.operators.relational import top_per_group, union_all
 from quern.operators.running import carry_forward
-from quern.operators.throttle import throttled_ids
+from quern.operators.throttle import throttled
 from quern.plans.sensors.messages import DEVICE, LOG_COLUMNS, LOG_VALUES, MESSAGE_ORDER, has_log_value, routed
 from quern.session import run_concurrently
 from quern.sources.csv_files import DIALECT
@@ -27,8 +29,17 @@ log = logging.getLogger(__name__)
 
 LOG_INTERVAL = timedelta(seconds=1)
 LOG_SCHEMA = ", ".join(["msg_seq bigint", "device_id string", "ts timestamp", *map(" ".join, LOG_COLUMNS.values())])
-# ``was_tick`` is null for a message that is still held back.
-_MEMORY_SCHEMA = f"{LOG_SCHEMA}, was_tick boolean"
+
+# Why a message takes part in a batch: it awaits its turn, it set a current value, or it was the last tick.
+_NEW, _VALUE, _TICK = "new", "value", "tick"
+
+
+def _as(role: str, messages: DataFrame) -> DataFrame:
+    return messages.withColumn("role", F.lit(role))
+
+
+def _last(messages: DataFrame, *keys: str) -> DataFrame:
+    return top_per_group(messages, keys, [F.desc(name) for name in MESSAGE_ORDER], 1, "recency")
 
 
 class SensorLog:
@@ -36,49 +47,47 @@ class SensorLog:
 
     def __init__(self, spark: SparkSession, folder: str, interval: timedelta, hold_back: timedelta) -> None:
         csv_options = {**DIALECT, "timeZone": "UTC"}
+        memory_schema = StructType.fromDDL(f"{LOG_SCHEMA}, sensor string, role string")
         self.rows = AppendTable(spark, f"{folder}/log", StructType.fromDDL(LOG_SCHEMA), "csv", csv_options)
-        self._memory = AppendTable(spark, f"{folder}/memory", StructType.fromDDL(_MEMORY_SCHEMA))
+        self._memory = AppendTable(spark, f"{folder}/memory", memory_schema)
         self._interval, self._hold_back = interval, hold_back
 
-    def _is_due(self, messages: DataFrame) -> Column:
+    def _must_wait(self, messages: DataFrame) -> Column:
         if not self._hold_back:
-            return F.lit(True)
+            return F.lit(False)
         newest = messages.agg(F.unix_micros(F.max("ts"))).first()[0]
         limit = F.timestamp_micros(F.lit(newest).cast("bigint")) - F.lit(self._hold_back)
-        return F.isnotnull("was_tick") | (F.col("ts") <= limit)
+        return (F.col("role") == _NEW) & (F.col("ts") > limit)
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Log a batch of routed messages. Its rows follow from it and the previous batch's memory alone."""
-        remembered = self._memory.read([batch_id - 1] if batch_id else [])
-        messages = remembered.unionByName(batch, allowMissingColumns=True)
-        is_due, is_new = self._is_due(messages), F.isnull("was_tick")
-
-        candidates = messages.where(is_due & (is_new | F.col("was_tick")))
-        ticks = throttled_ids(candidates, DEVICE, "ts", "msg_seq", self._interval)
-        marked = materialize(
-            messages.where(is_due).join(ticks.withColumn("is_tick", F.lit(True)), "msg_seq", "left")
-        )
-        filled = carry_forward(marked, DEVICE, MESSAGE_ORDER, LOG_VALUES)
-        memory = _worth_remembering(marked).unionByName(messages.where(~is_due))
+        messages = self._memory.read([batch_id - 1] if batch_id else []).unionByName(_as(_NEW, batch))
+        role, must_wait = F.col("role"), self._must_wait(messages)
+        due = messages.where(~must_wait)
+
+        filled = carry_forward(with_blocks(due.drop("sensor"), MESSAGE_ORDER), DEVICE, MESSAGE_ORDER, LOG_VALUES)
+        ticks = materialize(throttled(filled.where(role != _VALUE), DEVICE, MESSAGE_ORDER, self._interval))
+        memory = [
+            messages.where(must_wait),
+            _as(_VALUE, _last(due.where(has_log_value()), *DEVICE, "sensor")),
+            _as(_TICK, _last(ticks.drop(*LOG_VALUES), *DEVICE)),
+        ]
         run_concurrently(
             batch.sparkSession,
-            lambda: self.rows.append(filled.where(F.col("is_tick") & is_new & has_log_value()), batch_id),
-            lambda: self._memory.append(memory, batch_id),
+            lambda: self.rows.append(ticks.where((role == _NEW) & has_log_value()), batch_id),
+            lambda: self._memory.append(union_all(memory, fill_missing=True), batch_id),
         )
 
 
-def _worth_remembering(marked: DataFrame) -> DataFrame:
-    was_tick = F.isnotnull("is_tick").alias("was_tick")
-    message = F.struct(*MESSAGE_ORDER, *LOG_VALUES, was_tick)
-    last_of_each = [F.max(F.when(F.isnotnull(column), message)) for column in ("is_tick", *LOG_VALUES)]
-    kept = marked.groupBy(*DEVICE).agg(F.array_distinct(F.array_compact(F.array(*last_of_each))).alias("kept"))
-    return kept.select(*DEVICE, F.inline("kept"))
-
-
 def run_sensor_logger(
     messages: DataFrame, job: StreamJob, interval: timedelta = LOG_INTERVAL, hold_back: timedelta = timedelta(0)
 ) -> DataFrame:
-    """Append the feed to the CSV log in the job's folder, and return the whole log as read back."""
+    """Append the feed to the CSV log in the job's folder, and return the whole log as read back.
+
+    A logged row is never rewritten. If batches can bring messages that are older than earlier ones, set
+    ``hold_back`` to the longest such delay: messages then wait that long for their place in time. One
+    that comes later still is not lost, but only counts toward the rows logged from then on.
+    """
     source = require_stream(messages, MESSAGE_COLUMNS)
     sensor_log = SensorLog(source.sparkSession, job.folder, interval, hold_back)
     job.for_each_batch(routed(source), sensor_log.add)

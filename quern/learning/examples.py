@@ -19,7 +19,7 @@ MAX_CLASSES = 1000
 BINARY = (0, 1)
 
 # Small data is spread over a few tasks of at least this many rows, large data over tasks of at most that many.
-MIN_TASK_ROWS, MAX_TASK_ROWS, FEW_TASKS = 8_000, 500_000, 8
+MIN_TASK_ROWS, MAX_TASK_ROWS, FEW_TASKS = 2_000, 500_000, 8
 
 
 class Trial(NamedTuple):

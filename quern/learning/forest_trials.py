@@ -6,6 +6,7 @@ node, feature and bin (Panda et al., 2009), so no task needs more than a batch o
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -30,15 +31,10 @@ def _bin_edges(examples: Examples) -> list[np.ndarray]:
     return [np.unique(edges)[:-1] for _, edges in sorted(found.collect())]
 
 
-def _bootstrap(batch: Batch, trial: int, trees: int) -> np.ndarray:
-    """How often each tree draws each training row. The draws depend only on the batch and the trial."""
-    rows = np.count_nonzero(batch.train[trial])
-    if trees == 1:
-        return np.ones((1, rows), np.uint8)
-    if len(batch.derived.get(trial, ())) < trees:
-        chance = np.random.default_rng([trial, int(batch.row_ids[0]) % 2**64])
-        batch.derived[trial] = chance.poisson(1, (trees, rows)).astype(np.uint8)
-    return batch.derived[trial]
+def _bootstrap(batch: Batch, tree: int) -> np.ndarray:
+    """How often a tree draws each row. The draws depend only on the batch, so every pass sees the same."""
+    chance = partial(np.random.default_rng, [tree, int(batch.draws[0]) % 2**64])
+    return batch.shared(("copies", tree), lambda: chance().poisson(1, len(batch.draws)).astype(np.uint8))
 
 
 def _purity(counts: np.ndarray) -> np.ndarray:
@@ -77,9 +73,8 @@ class _Forest:
         )
 
     def _bins(self, batch: Batch) -> np.ndarray:
-        if "bins" not in batch.derived:
-            batch.derived["bins"] = np.uint8(np.column_stack(list(map(np.searchsorted, self.edges, batch.points.T))))
-        return batch.derived["bins"]
+        columns = map(np.searchsorted, self.edges, batch.points.T)
+        return batch.shared("bins", lambda: np.column_stack(list(columns)).astype(np.uint8))
 
     def _tree_groups(self, rows: int) -> Iterator[np.ndarray]:
         step = max(1, _TREE_ROWS_AT_ONCE // max(rows, 1))
@@ -107,10 +102,10 @@ class _Forest:
         nodes, tried, shape = self._agenda()
         slot_of = np.full(len(self.depth), -1)
         slot_of[nodes] = np.arange(len(nodes))
-        train = batch.train[self.trial]
-        bins, labels, counts = self._bins(batch)[train], batch.labels[train], np.zeros(shape, np.float32)
+        bins, labels, counts = self._bins(batch), batch.labels, np.zeros(shape, np.float32)
         for trees in self._tree_groups(len(labels)):
-            copies = _bootstrap(batch, self.trial, self.setting.trees)[trees]
+            drawn = [_bootstrap(batch, tree) for tree in trees] if self.setting.trees > 1 else [[1]]
+            copies = np.array(drawn) * batch.train[self.trial]
             tree, rows = np.nonzero(copies)
             slots = slot_of.take(self._descend(bins, rows, trees.take(tree)))
             is_open = slots >= 0
@@ -157,14 +152,14 @@ class _Forest:
         for trees in self._tree_groups(len(bins)):
             leaves = self._descend(bins, np.tile(np.arange(len(bins)), len(trees)), np.repeat(trees, len(bins)))
             votes += shares.take(leaves, axis=1).reshape(len(shares), len(trees), -1).sum(axis=1)
-        return votes.argmax(axis=0)
+        return votes.argmax(axis=0, keepdims=True)
 
 
 def forest_outcomes(examples: Examples, settings: Sequence[ForestSetting], trials: Sequence[Trial]) -> DataFrame:
     """Grow every setting in every trial, and count its outcomes."""
     passes, edges = SharedPasses(examples, trials), _bin_edges(examples)
     forests = {
-        (number, trial): _Forest.planted(setting, trial, edges, len(examples.classes))
+        ((number,), trial): _Forest.planted(setting, trial, edges, len(examples.classes))
         for number, setting in enumerate(settings)
         for trial in range(len(trials))
     }

@@ -1,9 +1,13 @@
 """Scoring many logistic settings at once, by proximal Newton steps on shared passes.
 
 The objective is that of `quern.learning.models.fit_logistic`. A pass sums each fit's loss, gradient and
-Hessian, and about ten passes reach the minimum (Lee, Sun and Saunders, 2014).
+curvature, and about ten passes reach the minimum (Lee, Sun and Saunders, 2014). Loss and gradient are
+always exact. The curvature only steers the steps, so it is the one thing economised on: settings that
+differ in nothing but their l1 ratio share it, and on large data it is estimated from some of the rows.
 """
 
+import logging
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -15,62 +19,75 @@ from quern.learning.settings import LogisticSetting
 from quern.learning.shared_passes import Batch, SharedPasses
 from quern.operators.arrays import ship_with_tasks
 
+log = logging.getLogger(__name__)
+
 MAX_PASSES = 50
 # A fit is done after a step that promises to lower its objective by less than this share.
 TOLERANCE = 1e-3
+CURVATURE_ROWS_PER_TERM = 100
 _INNER_STEPS, _INNER_TOLERANCE = 400, 1e-5
 _DAMPING = 1e-5
 
 
-def _terms(batch: Batch, setting: LogisticSetting) -> np.ndarray:
-    """The constant and the polynomial terms of a batch, computed once for all fits that use them."""
-    key = (setting.degree, setting.degree == 2 and setting.interaction_only)
-    if key not in batch.derived:
-        values = batch.points.astype(np.float32)
-        columns = [np.ones_like(values[:, :1]), values]
-        if setting.degree == 2:
-            later = 1 if setting.interaction_only else 0
-            columns += [values[:, [index]] * values[:, index + later :] for index in range(values.shape[1])]
-        batch.derived[key] = np.hstack(columns)
-    return batch.derived[key]
+def _terms(points: np.ndarray, setting: LogisticSetting) -> np.ndarray:
+    """The constant followed by the polynomial terms."""
+    values = points.astype(np.float32)
+    columns = [np.ones_like(values[:, :1]), values]
+    if setting.degree == 2:
+        later = 1 if setting.interaction_only else 0
+        columns += [values[:, [index]] * values[:, index + later :] for index in range(values.shape[1])]
+    return np.hstack(columns)
 
 
-def _minimise_quadratic(hessian: np.ndarray, slope: np.ndarray, l1: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Minimise a quadratic, given by its ``slope`` at ``start``, plus ``l1`` times the absolute values."""
+def _minimise_quadratics(hessian: np.ndarray, slopes: np.ndarray, start: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
+    """Row by row, minimise a quadratic with the given slope at ``start`` plus the elastic-net penalty."""
     if not l1.any():
-        return start - np.linalg.solve(hessian, slope)
+        return start - np.linalg.solve(hessian + np.diag(l2[0]), (slopes + l2 * start).T).T
     rate = 1 / np.linalg.eigvalsh(hessian)[-1]
+    descent, pull = np.float32(rate * hessian), rate * slopes
     current, ahead, age = start, start, 0
     for _ in range(_INNER_STEPS):
-        moved = ahead - rate * (slope + hessian @ (ahead - start))
-        shrunk = np.sign(moved) * np.maximum(np.abs(moved) - rate * l1, 0)
+        moved = ahead - pull - np.float32(ahead - start) @ descent
+        shrunk = np.copysign(np.maximum(np.abs(moved) - rate * l1, 0), moved) / (1 + rate * l2)
         if np.abs(shrunk - ahead).max() < _INNER_TOLERANCE:
             break
         # Momentum builds up while it helps, and restarts when it points uphill.
-        age = 0 if (ahead - shrunk) @ (shrunk - current) > 0 else age + 1
+        age = 0 if np.vdot(ahead - shrunk, shrunk - current) > 0 else age + 1
         current, ahead = shrunk, shrunk + age / (age + 3) * (shrunk - current)
     return shrunk
 
 
 @dataclass(frozen=True)
 class _Fit:
-    """One setting in one trial. ``weights`` apply to standardised terms, the intercept first."""
+    """One setting with several l1 shares in one trial.
+
+    ``weights`` has a row per share and applies to standardised terms, the intercept first.
+    """
 
     setting: LogisticSetting
+    l1_shares: list[float]
     trial: int
     means: np.ndarray | None = None
     scales: np.ndarray | None = None
     class_weights: np.ndarray | None = None
+    curvature_stride: int = 1
     weights: np.ndarray | None = None
     best_weights: np.ndarray | None = None
     best_objective: float = np.inf
     done: bool = False
 
+    def _terms_of(self, batch: Batch) -> np.ndarray:
+        key = ("terms", self.setting.degree, self.setting.interaction_only)
+        return batch.shared(key, lambda: _terms(batch.points, self.setting))
+
     def moments(self, batch: Batch) -> np.ndarray:
         """Per term: its sum, its sum of squares, and its sum over the positive rows."""
-        train = batch.train[self.trial]
-        terms = _terms(batch, self.setting)[train].astype(np.float64)
-        return np.stack([terms.sum(axis=0), np.einsum("ij,ij->j", terms, terms), batch.labels[train] @ terms])
+
+        def of_all_trials() -> np.ndarray:
+            terms, train = self._terms_of(batch).astype(float), batch.train.astype(float)
+            return np.stack([train @ terms, train @ terms**2, train * batch.labels @ terms], axis=1)
+
+        return batch.shared(("moments", self.setting.degree, self.setting.interaction_only), of_all_trials)[self.trial]
 
     def start(self, moments: np.ndarray) -> "_Fit":
         """Take the scaling and the class weights from the training rows alone."""
@@ -79,58 +96,84 @@ class _Fit:
         variances = mean_squares - means**2
         scales = np.where(variances > 1e-12 * mean_squares, variances, np.inf) ** -0.5
         means[0], scales[0] = 0, 1
-        balancing = size / (2 * np.maximum([size - positives, positives], 1))
-        class_weights = self.setting.c * (balancing if self.setting.balanced else np.ones(2))
-        return replace(self, means=np.float32(means), scales=scales, class_weights=class_weights, weights=0 * means)
+        balancing = size / (2 * np.maximum([size - positives, positives], 1)) if self.setting.balanced else np.ones(2)
+        return replace(
+            self,
+            means=np.float32(means),
+            scales=scales,
+            class_weights=np.float32(self.setting.c * balancing),
+            curvature_stride=max(1, int(size // (CURVATURE_ROWS_PER_TERM * len(means)))),
+            weights=np.zeros((len(self.l1_shares), len(means))),
+        )
+
+    def _margins(self, batch: Batch) -> np.ndarray:
+        unscaled = np.float32(self.weights * self.scales)
+        return unscaled @ self._terms_of(batch).T - (unscaled @ self.means)[:, None]
 
     def derivatives(self, batch: Batch) -> np.ndarray:
-        """The loss, its gradient and half its Hessian, for terms that are centred but not yet scaled."""
-        train = batch.train[self.trial]
-        terms, labels = _terms(batch, self.setting)[train], batch.labels[train]
-        terms -= self.means
-        margins, costs = (terms @ np.float32(self.weights * self.scales)).astype(float), self.class_weights[labels]
+        """The summed loss, the gradients and half the Hessian, for terms that are centred but not scaled."""
+        terms, labels, margins = self._terms_of(batch), np.float32(batch.labels), self._margins(batch)
+        costs = self.class_weights[batch.labels] * batch.train[self.trial]
         chances = (1 + np.tanh(margins / 2)) / 2
-        loss = costs @ (np.logaddexp(0, margins) - labels * margins)
-        gradient = np.float32(costs * (chances - labels)) @ terms
-        terms *= np.float32(np.sqrt(costs * chances * (1 - chances)))[:, None]
-        hessian = (terms.T @ terms)[np.tri(len(gradient), dtype=bool)]
-        return np.concatenate([[loss], gradient, hessian], dtype=np.float32)
+        loss = np.sum(costs * np.logaddexp(0, (1 - 2 * labels) * margins), dtype=float)
+        gradients = costs * (chances - labels) @ terms
+        gradients -= gradients[:, :1] * self.means
+
+        bends = self.curvature_stride * costs * (chances * (1 - chances)).max(axis=0)
+        rows = np.flatnonzero((bends > 0) & (batch.draws % self.curvature_stride == 0))
+        bent = terms[rows]
+        bent -= self.means
+        bent *= np.sqrt(bends[rows, None])
+        hessian = (bent.T @ bent)[np.tri(len(self.means), dtype=bool)]
+        return np.concatenate([[loss], gradients.ravel(), hessian], dtype=np.float32)
 
     def step(self, derivatives: np.ndarray) -> "_Fit":
         """Move to the minimum of the local model, or halfway back if the last move made things worse."""
-        width = len(self.weights)
-        penalised = np.arange(width) > 0
-        l1, l2 = self.setting.l1_share * penalised, (1 - self.setting.l1_share) * penalised
-        objective = derivatives[0] + l1 @ np.abs(self.weights) + l2 @ self.weights**2 / 2
+        width = len(self.means)
+        loss, gradients, half_hessian = np.split(derivatives, [1, 1 + self.weights.size])
+        is_penalised = np.arange(width) > 0
+        l1, l2 = np.outer(self.l1_shares, is_penalised), np.outer(np.subtract(1, self.l1_shares), is_penalised)
+
+        def penalty(weights: np.ndarray) -> float:
+            return np.vdot(l1, np.abs(weights)) + np.vdot(l2, weights**2) / 2
+
+        objective = loss[0] + penalty(self.weights)
         if objective > self.best_objective:
             return replace(self, weights=(self.weights + self.best_weights) / 2)
 
         lower = np.zeros((width, width))
-        lower[np.tri(width, dtype=bool)] = derivatives[1 + width :]
+        lower[np.tri(width, dtype=bool)] = half_hessian
         hessian = (lower + np.tril(lower, -1).T) * np.outer(self.scales, self.scales)
-        hessian += np.diag(l2 + _DAMPING * max(hessian[0, 0], 1e-9))
-        slope = derivatives[1 : 1 + width] * self.scales + l2 * self.weights
-        target = _minimise_quadratic(hessian, slope, l1, self.weights)
+        hessian += _DAMPING * max(hessian[0, 0], 1e-9) * np.eye(width)
+        slopes = gradients.reshape(self.weights.shape) * self.scales
+        target = _minimise_quadratics(hessian, slopes, self.weights, l1, l2)
         move = target - self.weights
-        promised = l1 @ (np.abs(self.weights) - np.abs(target)) - move @ (slope + hessian @ move / 2)
+        promised = penalty(self.weights) - penalty(target) - np.vdot(move, slopes + move @ hessian / 2)
         done = promised <= TOLERANCE * objective
         return replace(self, weights=target, best_weights=self.weights, best_objective=objective, done=done)
 
     def predict(self, batch: Batch) -> np.ndarray:
-        unscaled = np.float32(self.weights * self.scales)
-        return (_terms(batch, self.setting) @ unscaled > self.means @ unscaled).astype(int)
+        return (self._margins(batch) > 0).astype(int)
 
 
 def logistic_outcomes(examples: Examples, settings: Sequence[LogisticSetting], trials: Sequence[Trial]) -> DataFrame:
     """Fit every setting in every trial, and count its outcomes."""
+    families = defaultdict(tuple)
+    for number, setting in enumerate(settings):
+        families[setting if setting.l1_ratio is None else replace(setting, l1_ratio=0)] += (number,)
+    fits = {
+        (numbers, trial): _Fit(setting, [settings[number].l1_share for number in numbers], trial)
+        for setting, numbers in families.items()
+        for trial in range(len(trials))
+    }
     passes = SharedPasses(examples, trials)
-    fits = {(n, trial): _Fit(setting, trial) for n, setting in enumerate(settings) for trial in range(len(trials))}
     fits = passes.run(fits, _Fit.moments, _Fit.start)
     for _ in range(MAX_PASSES):
-        unfinished = {fit_id: fit for fit_id, fit in fits.items() if not fit.done}
-        if not unfinished:
+        fits |= passes.run({key: fit for key, fit in fits.items() if not fit.done}, _Fit.derivatives, _Fit.step)
+        if all(fit.done for fit in fits.values()):
             break
-        fits |= passes.run(unfinished, _Fit.derivatives, _Fit.step)
+    else:
+        log.warning("Some logistic fits were still improving after %d passes; they are scored as they are.", MAX_PASSES)
     return passes.outcomes(fits, _Fit.predict)
 
 

@@ -19,7 +19,7 @@ from quern.session import run_concurrently
 
 INTERCEPT = "(intercept)"
 CHART_TERMS = 15
-MAX_ITERATIONS, TOLERANCE = 300, 1e-8
+MAX_ITERATIONS = 500
 
 
 @dataclass(frozen=True)
@@ -123,7 +123,6 @@ def fit_logistic(examples: Examples, setting: LogisticSetting, standardize: bool
         regParam=1 / (setting.c * size),
         elasticNetParam=setting.l1_share,
         maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
     )
     weights = [size / (2 * max(rows, 1)) if setting.balanced else 1.0 for rows in examples.class_sizes]
     weighted = examples.vectors.withColumn("weight", F.lit(weights)[F.col("label")])

@@ -7,7 +7,8 @@ parameters travel to and from the application.
 """
 
 import pickle
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import ChainMap
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import groupby
 from math import ceil
@@ -28,30 +29,33 @@ OUTCOME_SCHEMA = "setting int, trial int, is_test boolean, actual int, predicted
 TASK_ROWS = 32_768
 TASKS_PER_CORE = 4
 
-# A fit is known by the places of its setting and its trial.
-FitId = tuple[int, int]
+# A fit is known by the places of the settings it serves and the place of its trial.
+FitId = tuple[tuple[int, ...], int]
 
 
 @dataclass
 class Batch:
-    """Some rows as arrays. ``train`` and ``test`` have a row of flags per trial.
+    """Some rows as arrays. ``draws`` are fixed random numbers; ``train`` and ``test`` have flags per trial."""
 
-    Fits keep in ``derived`` what they compute from the rows alone, for the other fits to reuse.
-    """
-
-    row_ids: np.ndarray
+    draws: np.ndarray
     labels: np.ndarray
     points: np.ndarray
     train: np.ndarray
     test: np.ndarray
-    derived: dict = field(default_factory=dict)
+    _shared: dict = field(default_factory=dict)
+
+    def shared(self, key: Hashable, compute: Callable[[], np.ndarray]) -> np.ndarray:
+        """Something that several fits derive from these rows, computed by the first that asks."""
+        if key not in self._shared:
+            self._shared[key] = compute()
+        return self._shared[key]
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
-        sides = [np.ascontiguousarray(as_matrix(rows[side], bool).T) for side in ("train", "test")]
-        arrays = (rows["row_id"].to_numpy(), rows["label"].to_numpy(), as_matrix(rows["point"]), *sides)
-        yield pa.record_batch({"first_id": rows["row_id"][:1], "arrays": [pickle.dumps(arrays)]})
+        is_test = np.ascontiguousarray(as_matrix(rows["is_test"], np.float32).T)
+        arrays = (rows["draw"].to_numpy(), rows["label"].to_numpy(), as_matrix(rows["point"]), is_test == 0, is_test == 1)
+        yield pa.record_batch({"pack_id": rows["draw"][:1], "arrays": [pickle.dumps(arrays)]})
 
 
 def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -68,20 +72,16 @@ class SharedPasses:
         self._spark = examples.rows.sparkSession
         self._classes = len(examples.classes)
         self._cores = self._spark.sparkContext.defaultParallelism
-        shards = max(1, min(ceil(examples.size / TASK_ROWS), TASKS_PER_CORE * self._cores))
-        self._lanes = max(1, self._cores // shards)
-        roles = F.array(*[trial.is_test() for trial in trials])
-        sides = {
-            "train": F.transform("roles", lambda is_test: is_test.eqNullSafe(False)),
-            "test": F.transform("roles", lambda is_test: is_test.eqNullSafe(True)),
-        }
-        flagged = examples.rows.withColumn("roles", roles).withColumns(sides).drop("roles")
-        task = F.col("lane") * shards + F.pmod(F.hash("first_id"), F.lit(shards))
+        self._shards = shards = max(1, min(ceil(examples.size / TASK_ROWS), TASKS_PER_CORE * self._cores))
+        self._lanes = ceil(self._cores / shards)
+        is_test = F.array(*[trial.is_test() for trial in trials]).cast("array<float>")
+        flagged = examples.rows.select(F.xxhash64("row_id").alias("draw"), "label", "point", is_test.alias("is_test"))
+        task = F.col("lane") * shards + F.pmod(F.hash("pack_id"), F.lit(shards))
         self._packs = materialize(
-            flagged.mapInArrow(_pack, "first_id bigint, arrays binary")
+            flagged.mapInArrow(_pack, "pack_id bigint, arrays binary")
             .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self._lanes - 1))))
             .repartitionById(self._lanes * shards, task)
-            .sortWithinPartitions("first_id")
+            .sortWithinPartitions("pack_id")
         )
 
     def run[S, R](
@@ -91,55 +91,58 @@ class SharedPasses:
         conclude: Callable[[S, np.ndarray], R],
     ) -> dict[FitId, R]:
         """One pass: for each fit, ``conclude`` from the sum of ``measure`` over all batches of rows."""
-        shared = self._spark.sparkContext.broadcast([cloudpickle.dumps(state) for state in states.values()])
+        shared = self._spark.sparkContext.broadcast(cloudpickle.dumps(list(states.values())))
         lanes = self._lanes
 
         def measure_task(packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            fits, totals = {}, {}
+            fits, totals = pickle.loads(shared.value), {}
             for pack in _each_row(packs):
-                fits = fits or {n: pickle.loads(shared.value[n]) for n in range(pack["lane"], len(shared.value), lanes)}
                 batch = Batch(*pickle.loads(pack["arrays"]))
-                for number, state in fits.items():
-                    part = measure(state, batch)
+                for number in range(pack["lane"], len(fits), lanes):
+                    part = measure(fits[number], batch)
                     totals[number] = np.add(totals[number], part, dtype=np.float64) if number in totals else part
             for number, total in totals.items():
-                yield pa.record_batch({"fit": [number], "source": [pack["first_id"]], "value": [pickle.dumps(total)]})
+                yield pa.record_batch({"fit": [number], "source": [pack["pack_id"]], "value": [pickle.dumps(total)]})
 
         def conclude_task(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            fits, results = pickle.loads(shared.value), {}
             for number, of_fit in groupby(_each_row(parts), itemgetter("fit")):
                 total = sum(pickle.loads(part["value"]).astype(np.float64) for part in of_fit)
-                result = conclude(pickle.loads(shared.value[number]), total)
-                yield pa.record_batch({"fit": [number], "value": [cloudpickle.dumps(result)]})
-
-        try:
-            results = (
+                results[number] = conclude(fits[number], total)
+            yield pa.record_batch({"results": [cloudpickle.dumps(results)]})
+
+        if self._shards == 1:
+            # Each fit's sums are already complete in one task, so there is nothing to shuffle.
+            concluded = self._packs.mapInArrow(lambda packs: conclude_task(measure_task(packs)), "results binary")
+        else:
+            concluded = (
                 self._packs.mapInArrow(measure_task, "fit bigint, source bigint, value binary")
                 .repartitionById(min(self._cores, len(states)), F.col("fit").cast("int"))
                 .sortWithinPartitions("fit", "source")
-                .mapInArrow(conclude_task, "fit bigint, value binary")
-                .collect()
+                .mapInArrow(conclude_task, "results binary")
             )
+        try:
+            results = ChainMap(*[pickle.loads(task.results) for task in concluded.collect()])
         finally:
             shared.destroy()
-        fit_ids = list(states)
-        return {fit_ids[number]: pickle.loads(value) for number, value in sorted(results)}
+        return {fit_id: results[number] for number, fit_id in enumerate(states)}
 
     def outcomes[S](self, states: Mapping[FitId, S], predict: Callable[[S, Batch], np.ndarray]) -> DataFrame:
-        """A last pass that counts each fit's predictions by side and actual class."""
+        """A last pass that counts predictions by side and actual class. ``predict`` gives a row per setting."""
         classes = self._classes
 
         def count(fit: tuple, batch: Batch) -> np.ndarray:
             trial, state = fit
-            cells = batch.labels * classes + predict(state, batch)
             sides = (batch.train[trial], batch.test[trial])
-            return np.stack([np.bincount(cells[side], minlength=classes**2) for side in sides])
+            outcomes = batch.labels * classes + predict(state, batch)
+            return np.array([[np.bincount(row[side], minlength=classes**2) for side in sides] for row in outcomes])
 
         fits = {fit: (fit[1], state) for fit, state in states.items()}
-        tables = self.run(fits, count, lambda _, total: total.reshape(2, classes, classes))
+        tables = self.run(fits, count, lambda _, total: total.reshape(-1, 2, classes, classes))
         rows = [
-            (*fit, bool(side), actual, predicted, int(n))
-            for fit, table in tables.items()
-            for (side, actual, predicted), n in np.ndenumerate(table)
+            (settings[place], trial, bool(side), actual, predicted, int(n))
+            for (settings, trial), table in tables.items()
+            for (place, side, actual, predicted), n in np.ndenumerate(table)
             if n
         ]
         return local_frame(self._spark, rows, OUTCOME_SCHEMA)

@@ -5,6 +5,7 @@ equal length, in which rows share their leading features, and every row picks th
 The work is linear in the rows, and equal rows simply fill several runs.
 """
 
+import json
 import random
 
 import numpy as np
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 
 from quern.functions.numbers import divide_toward_zero
 from quern.operators.arrays import as_lists, as_matrix
+from quern.operators.relational import spread
 from quern.operators.running import Running, with_running
+from quern.workspace import materialize
 
 SORT_ORDERS = 6
 RUN_LENGTH = 512
@@ -22,10 +25,9 @@ RUN_LENGTH = 512
 _KEY_DIGITS = 33
 
 
-def _sort_key(features: list[int]) -> Column:
-    """The signs of the features, in that order, as the digits of one number."""
-    digits = enumerate(reversed(features[:_KEY_DIGITS]))
-    return F.expr(" + ".join(f"signum(point[{feature}]) * {3**place}D" for place, feature in digits))
+def _sort_key(features: Column) -> Column:
+    """The signs of the listed features, in that order, as the digits of one number."""
+    return F.aggregate(features, F.lit(0.0), lambda key, feature: 3 * key + F.signum(F.col("point")[feature]))
 
 
 def near_neighbours(
@@ -37,9 +39,11 @@ def near_neighbours(
     """
     if run_length <= k:
         raise ValueError("A run must be longer than the number of neighbours.")
+    points = materialize(spread(points))
     total, width = points.agg(F.count("*"), F.coalesce(F.max(F.size("point")), F.lit(1))).first()
     shuffler = random.Random(seed)
-    keys = F.array(*[_sort_key(shuffler.sample(range(width), width)) for _ in range(orders)])
+    feature_orders = [shuffler.sample(range(width), min(width, _KEY_DIGITS)) for _ in range(orders)]
+    keys = F.transform(F.from_json(F.lit(json.dumps(feature_orders)), "array<array<int>>"), _sort_key)
     keyed = points.select("row_id", "point", F.posexplode(keys).alias("_order", "_key"))
     placed = with_running(keyed, ["_order"], ["_key", "row_id"], {"_place": Running(F.lit(1))})
     # The last run takes the remainder, so that none is too short to offer k neighbours.

@@ -24,15 +24,14 @@ CELL_ROWS = 16_384
 MAX_CELLS = 32_768
 SAMPLE_ROWS_PER_CELL = 64
 
-_LEAF_ROWS = 96
+_LEAF_ROWS = 192
 _ROUNDING_SLACK = 10.0**-DISTANCE_DECIMALS
 
 
 def _squared_distances(queries: np.ndarray, known: np.ndarray) -> np.ndarray:
-    total = np.zeros((len(queries), len(known)))
-    for query_values, known_values in zip(queries.T, known.T):
-        total += np.square(np.subtract.outer(query_values, known_values))
-    return total.round(DISTANCE_DECIMALS)
+    """All pairs by one matrix product, taken around a nearby origin so that few digits cancel."""
+    queries, known = queries - known[0], known - known[0]
+    return np.square(queries).sum(axis=1, keepdims=True) + (np.square(known).sum(axis=1) - 2 * queries @ known.T)
 
 
 def _nearest_rows(queries: np.ndarray, known: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,12 +42,14 @@ def _nearest_rows(queries: np.ndarray, known: np.ndarray, k: int) -> tuple[np.nd
     for leaf, rows in home_cells(space, queries):
         if len(members[leaf]) >= k:
             reach[rows] = np.partition(_squared_distances(queries[rows], known[members[leaf]]), k - 1)[:, k - 1]
-    found = []
-    for leaf, rows in cells_in_reach(space, queries, reach + _ROUNDING_SLACK):
-        distances = _squared_distances(queries[rows], known[members[leaf]])
-        asker, member = np.nonzero(distances <= reach[rows, None])
-        found.append((rows[asker], members[leaf][member], distances[asker, member]))
-    asker, member, distance = map(np.concatenate, zip(*found))
+    # The products only make the shortlist, with room for their error. Its distances are then taken directly.
+    reach += 2 * _ROUNDING_SLACK + 1e-14 * np.square(np.ptp(np.vstack([queries, known]), axis=0)).sum()
+    shortlist = []
+    for leaf, rows in cells_in_reach(space, queries, reach):
+        asker, member = np.nonzero(_squared_distances(queries[rows], known[members[leaf]]) <= reach[rows, None])
+        shortlist.append((rows[asker], members[leaf][member]))
+    asker, member = map(np.concatenate, zip(*shortlist))
+    distance = np.square(queries[asker] - known[member]).sum(axis=1).round(DISTANCE_DECIMALS)
     order = np.lexsort((member, distance, asker))
     best = order[np.arange(len(order)) - np.searchsorted(asker[order], asker[order]) < k]
     return asker[best], member[best], distance[best]
@@ -123,8 +124,9 @@ def nearest_neighbours(
     Euclidean one, and ties go to the lower id. Rows only meet those that agree in the columns ``by``.
     """
     # Of the rows at one point only the k lowest ids can ever be chosen, however many copies there are.
-    contenders = top_per_group(known.select(*by, "row_id", "label", "point"), [*by, "point"], ["row_id"], k, "_nth")
-    known = materialize(contenders.drop("_nth"))
+    # The hash goes first only because it sorts much faster than the arrays.
+    hashed = known.select(*by, "row_id", "label", "point", F.xxhash64(*by, "point").alias("_hash"))
+    known = materialize(top_per_group(hashed, ["_hash", *by, "point"], ["row_id"], k, "_nth").drop("_hash", "_nth"))
     space = _plan_space(known, by, cell_rows)
     known = _with_home_cell(known, space)
     at_home = _search_cells(materialize(_with_home_cell(queries, space)), known, by, k, cell_rows)

@@ -14,6 +14,7 @@ from quern.learning.examples import Examples
 from quern.learning.models import fit_forest, fit_logistic, ranked_coefficients
 from quern.learning.settings import ForestSetting, LogisticSetting
 from quern.learning.trees import Tree, node_table, shuffle_importance
+from quern.operators.relational import spread
 from quern.plans.studies import phishing, species, survival, tips
 from quern.plans.studies.outputs import write_outputs
 from quern.plans.studies.website_data import (
@@ -71,7 +72,7 @@ def stratified_split(spark: SparkSession, data_dir: str, seed: int = phishing.SE
 
 def polynomial_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each website's degree-two terms. The ``names`` in each column's metadata say which is which."""
-    sites = read_table(spark, data_dir, "websites").dropna()
+    sites = spread(read_table(spark, data_dir, "websites")).dropna()
     inputs = site_features(sites)
     names, point = features.term_names(inputs), F.col("point")
     return sites.withColumn("point", F.array(*inputs).cast("array<double>")).select(

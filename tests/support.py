@@ -1,7 +1,11 @@
 """Comparing Spark results with DuckDB and with expected rows."""
 
+import csv
+import io
+import json
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -11,6 +15,9 @@ from pyspark.sql import DataFrame
 
 EPOCH = datetime(2025, 2, 3, tzinfo=UTC)
 
+CATALOG = "entry_id bigint, kind string, real_name string, ascii_name string, zip_code int, letter string"
+MESSAGES = "msg_seq bigint, device_id string, topic string, payload string, ts timestamp"
+
 
 def at(seconds: float) -> datetime:
     """An instant this many seconds into an arbitrary day."""
@@ -67,3 +74,26 @@ def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str) ->
     columns = [[(field.name, _plain_type(field.type)) for field in table.schema] for table in (found, wanted)]
     assert columns[0] == columns[1], f"{columns[0]} != {columns[1]}"
     assert_rows(found, rows_of(wanted))
+
+
+def frame(body: dict | str | bytes) -> bytes:
+    """A JSON object, or any text or bytes, behind a schema-registry header."""
+    text = json.dumps(body, ensure_ascii=False) if isinstance(body, dict) else body
+    return b"\0\0\0\0\7" + (text if isinstance(text, bytes) else text.encode())
+
+
+def vote(option: str | None, topic: str | None = None, **event: object) -> bytes:
+    """A framed vote envelope."""
+    return frame({"Event": {"Option": option, **event}, "CityTopic": topic})
+
+
+def csv_rows(folder: Path) -> list[dict[str, str]]:
+    """The rows of a CSV output in file order, read without Spark."""
+    return [row for part in sorted(folder.glob("part-*")) for row in csv.DictReader(part.read_text().splitlines())]
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()

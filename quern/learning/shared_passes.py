@@ -68,11 +68,11 @@ class SharedPasses:
     Data too small to occupy every core is copied into several lanes, which divide the fits among them.
     """
 
-    def __init__(self, examples: Examples, trials: Sequence[Trial]) -> None:
+    def __init__(self, examples: Examples, trials: Sequence[Trial], task_rows: int = TASK_ROWS) -> None:
         self._spark = examples.rows.sparkSession
         self._classes = len(examples.classes)
         self._cores = self._spark.sparkContext.defaultParallelism
-        self._shards = shards = max(1, min(ceil(examples.size / TASK_ROWS), TASKS_PER_CORE * self._cores))
+        self._shards = shards = max(1, min(ceil(examples.size / task_rows), TASKS_PER_CORE * self._cores))
         self._lanes = ceil(self._cores / shards)
         is_test = F.array(*[trial.is_test() for trial in trials]).cast("array<float>")
         flagged = examples.rows.select(F.xxhash64("row_id").alias("draw"), "label", "point", is_test.alias("is_test"))

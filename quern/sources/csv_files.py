@@ -22,7 +22,8 @@ DIALECT = {
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, separator: str = ",") -> DataFrame:
     """Read columns by position under a declared schema, whatever the header calls them."""
-    reader = spark.read.options(**DIALECT, sep=separator).schema(schema)
+    # With a null marker that no text holds, an empty field is still null but a quoted one stays empty.
+    reader = spark.read.options(**DIALECT, sep=separator, nullValue="\0").schema(schema)
     return reader.csv(files.require(spark, path, "CSV input"))
 
 

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The number of bytes in a file, or in all files of a folder."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def require(spark: SparkSession, path: str, what: str) -> str:
     """Return ``path``, or fail with a message that says which input is missing."""
     if not exists(spark, path):

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
+from quern.operators.bounded import local_frame
 from quern.sources import files
 
 ROWS_PER_FILE = 100_000
@@ -22,13 +23,14 @@ def write_json_arrays(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_
     """Replace the folder at ``path`` with files that each hold one JSON array of row objects."""
 
     def as_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = batched(chain.from_iterable(batch[0].to_pylist() for batch in batches), rows_per_file)
-        for chunk in chain([next(chunks, ())], chunks):
+        for chunk in batched(chain.from_iterable(batch[0].to_pylist() for batch in batches), rows_per_file):
             yield pa.record_batch({"value": ["[\n" + ",\n".join(chunk) + "\n]"]})
 
     objects = rows.select(F.to_json(F.struct("*"), KEEP_NULLS))
     arrays = objects.mapInArrow(as_arrays, "value string")
     arrays.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
+    if not files.size_of(rows.sparkSession, path):
+        local_frame(rows.sparkSession, [("[]",)], "value string").write.mode("overwrite").text(path)
 
 
 def write_json_object(row: DataFrame, path: str) -> None:

@@ -30,13 +30,22 @@ def with_batch_id(rows: DataFrame, batch_id: int = 0) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several outputs are written from them."""
+    """Compute a batch once for several outputs, also if it is a replay that all of them will skip."""
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
 
 
+def _upsert_batch(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:
+    if batch_id < table.next_batch_id():
+        # The table has this replayed batch already, but the stream's state only advances if it is computed.
+        rows.write.format("noop").mode("append").save()
+    else:
+        table.upsert(rows, batch_id)
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """The folder that holds a job's checkpoint and outputs, and how long the job runs.
@@ -75,7 +84,7 @@ class StreamJob:
     def upsert(self, aggregate: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
         """Mirror a streaming aggregate into a keyed table, and return that table."""
         table = latest_value_table(with_batch_id(aggregate), self.output(name), keys, BATCH_ID)
-        self.for_each_batch(aggregate, lambda rows, number: table.upsert(with_batch_id(rows, number), number))
+        self.for_each_batch(aggregate, lambda rows, number: _upsert_batch(table, with_batch_id(rows, number), number))
         return table.read().drop(BATCH_ID)
 
     def merge(self, stream: DataFrame, name: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -85,5 +94,5 @@ class StreamJob:
         executors hold nothing between batches, so no watermark has to drop late rows.
         """
         table = KeyedTable(stream.sparkSession, self.output(name), stream.schema, merge)
-        self.for_each_batch(stream, lambda rows, number: table.upsert(merge(rows), number))
+        self.for_each_batch(stream, lambda rows, number: _upsert_batch(table, merge(rows), number))
         return table.read()

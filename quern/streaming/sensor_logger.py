@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quern.operators.blocks import with_blocks
+from quern.operators.bounded import broadcast_if_small
 from quern.operators.relational import top_per_group, union_all
 from quern.operators.running import carry_forward
 from quern.operators.throttle import throttled
@@ -30,7 +31,7 @@ log = logging.getLogger(__name__)
 LOG_INTERVAL = timedelta(seconds=1)
 LOG_SCHEMA = ", ".join(["msg_seq bigint", "device_id string", "ts timestamp", *map(" ".join, LOG_COLUMNS.values())])
 
-# Why a message takes part in a batch: it awaits its turn, it set a current value, or it was the last tick.
+# Why a message takes part in a batch: it awaits its turn, it only brings a value, or it was the last tick.
 _NEW, _VALUE, _TICK = "new", "value", "tick"
 
 
@@ -52,6 +53,15 @@ class SensorLog:
         self._memory = AppendTable(spark, f"{folder}/memory", memory_schema)
         self._interval, self._hold_back = interval, hold_back
 
+    def _with_memory(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        if batch_id == 0:
+            return _as(_NEW, batch)
+        remembered = self._memory.read([batch_id - 1])
+        last_ticks = remembered.where(F.col("role") == _TICK).select(*DEVICE, F.col("ts").alias("last_tick"))
+        role = F.when(F.col("ts") <= F.col("last_tick"), _VALUE).otherwise(_NEW)
+        arrived = batch.join(broadcast_if_small(last_ticks), list(DEVICE), "left").withColumn("role", role)
+        return remembered.unionByName(arrived.drop("last_tick"))
+
     def _must_wait(self, messages: DataFrame) -> Column:
         if not self._hold_back:
             return F.lit(False)
@@ -61,7 +71,7 @@ class SensorLog:
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Log a batch of routed messages. Its rows follow from it and the previous batch's memory alone."""
-        messages = self._memory.read([batch_id - 1] if batch_id else []).unionByName(_as(_NEW, batch))
+        messages = self._with_memory(batch, batch_id)
         role, must_wait = F.col("role"), self._must_wait(messages)
         due = messages.where(~must_wait)
 

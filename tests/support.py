@@ -10,9 +10,13 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from quern.learning.features import term_factors
+from quern.learning.settings import LogisticSetting
+
 EPOCH = datetime(2025, 2, 3, tzinfo=UTC)
 
 CATALOG = "entry_id bigint, kind string, real_name string, ascii_name string, zip_code int, letter string"
@@ -97,3 +101,25 @@ def plan_of(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain()
     return printed.getvalue()
+
+
+def exact_logistic(points: np.ndarray, labels: np.ndarray, setting: LogisticSetting) -> tuple[np.ndarray, np.ndarray]:
+    """Fit the leading points, which have labels, by plain proximal gradient descent.
+
+    Returns the weights of the standardised terms, the intercept first, and every point's probability.
+    """
+    factors = term_factors(points.shape[1], setting.degree, setting.interaction_only)
+    terms, size = np.column_stack([points[:, term].prod(axis=1) for term in factors]), len(labels)
+    deviations = terms[:size].std(axis=0)
+    scaled = (terms - terms[:size].mean(axis=0)) / np.where(deviations > 0, deviations, np.inf)
+    design = np.column_stack([np.ones(len(points)), scaled])
+    costs = setting.c * (size / (2 * np.bincount(labels)[labels]) if setting.balanced else np.ones(size))
+    rate = 4 / np.linalg.norm(design[:size] * np.sqrt(costs)[:, None], 2) ** 2
+    shrinkage = rate * (np.arange(design.shape[1]) > 0)
+    weights, change = np.zeros(design.shape[1]), 1
+    while change > 1e-8:
+        moved = weights - rate * (costs * (1 / (1 + np.exp(-(design[:size] @ weights))) - labels)) @ design[:size]
+        moved = np.sign(moved) * np.maximum(np.abs(moved) - shrinkage * setting.l1_share, 0)
+        moved /= 1 + shrinkage * (1 - setting.l1_share)
+        weights, change = moved, np.abs(moved - weights).max()
+    return weights, 1 / (1 + np.exp(-design @ weights))

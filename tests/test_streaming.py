@@ -96,15 +96,21 @@ def test_movie_stats_count_each_rating_once(feed, small_dir):
 
 
 def test_the_tally_equals_a_recount_and_fills_two_outputs(spark, feed, data_dir):
-    catalog, sent = read_catalog(spark, data_dir), {}
-    topic = SimpleNamespace(name="totals", publish=lambda records: sent.update(rows_of(records)))
-    run_tally = partial(vote_counts.run_vote_tally, catalog=catalog, topics={"global": topic})
-    totals = feed.run(data_dir, "vote_records", run_tally)
+    catalog = read_catalog(spark, data_dir)
+    totals = feed.run(data_dir, "vote_records", partial(vote_counts.run_vote_tally, catalog=catalog))
     votes = envelopes.votes_in(read_table(spark, data_dir, "vote_records"))
     assert_rows(totals.drop("updated_at"), rows_of(tally.describe_totals(tally.count_votes(votes), catalog)))
     for scope, name in vote_counts.OUTPUT_OF_SCOPE.items():
         assert_rows(feed.output(name).selectExpr("scope", "updated_at <= now()").distinct(), [(scope, True)])
-    assert set(sent) == {row.output_key for row in totals.where("scope = 'global'").collect()}
+
+
+def test_a_topic_gets_only_the_totals_that_changed(spark, feed, table, small_dir):
+    sent = []
+    topic = SimpleNamespace(name="totals", publish=lambda records: sent.append(set(dict(rows_of(records)))))
+    for frames in ([vote("a", "x"), vote("b", "x")], [vote("b", "x"), vote("c")]):
+        stream = feed.deliver(table("frame binary", *zip(frames)).toArrow())
+        vote_counts.run_vote_tally(stream, read_catalog(spark, small_dir), feed.job, {"city": topic})
+    assert sent == [{"x:A", "x:B"}, {"x:B"}]
 
 
 def test_the_tally_checks_its_settings_first(spark, feed, table, small_dir):

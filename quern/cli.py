@@ -1,25 +1,34 @@
 """The command line: ``python -m quern <job> [options]``."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quern.plans.ratings import queries as ratings_queries
 from quern.plans.ratings.dashboard import run_ratings_dashboard
 from quern.plans.ratings.report import SEPARATORS, run_ratings_report
+from quern.plans.sensors import queries as sensor_queries
 from quern.plans.sensors.publish import run_device_publish
 from quern.plans.sensors.recorder import SensorHistory
+from quern.plans.studies import queries as study_queries
 from quern.plans.studies.line_fit import run_line_sweep
 from quern.plans.studies.phishing import run_phishing_study
 from quern.plans.studies.species import run_species_study
 from quern.plans.studies.survival import run_survival_study
 from quern.plans.studies.tips import run_big_tip_study
 from quern.plans.studies.website_data import convert_arff, run_feature_profile
+from quern.plans.votes import queries as vote_queries
 from quern.plans.votes.catalog import Catalog
 from quern.session import build_session
+from quern.sources.csv_files import DIALECT
+from quern.sources.kafka import KafkaTopic
 from quern.sources.tables import stream_files
+from quern.streaming.ballot import run_ballot
 from quern.streaming.job import StreamJob
 from quern.streaming.ratings import run_movie_stats
 from quern.streaming.scoring import run_tip_scoring
@@ -30,9 +39,17 @@ from quern.streaming.vote_counts import run_vote_rate, run_vote_tally, run_voter
 from quern.streaming.vote_intake import run_vote_intake
 from quern.streaming.vote_views import run_city_view, run_totals_view
 
+REPORTS = {
+    name: report
+    for module in (ratings_queries, vote_queries, sensor_queries, study_queries)
+    for name, report in inspect.getmembers(module, inspect.isfunction)
+    if report.__module__ == module.__name__ and not name.startswith("_")
+}
+
 # What every option means. Each is passed to its job as the keyword argument of the same name.
 OPTIONS = {
-    "data_dir": {"required": True, "help": "folder with ratings.csv and movies.csv"},
+    "name": {"required": True, "choices": sorted(REPORTS), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "data_dir": {"required": True, "help": "folder with the input tables or files"},
     "report_dir": {"required": True, "help": "output folder of a ratings report"},
     "csv_path": {"required": True, "help": "headed CSV file or folder"},
     "arff_path": {"required": True, "help": "ARFF file or folder"},
@@ -57,6 +74,7 @@ OPTIONS = {
     "hold_back": {"type": lambda text: timedelta(seconds=float(text)), "help": "seconds to wait for late messages"},
     "watermark": {"help": "how long to remember sample ids, such as '2 days'"},
     "every": {"help": "keep running with this trigger interval, such as '10 seconds'"},
+    "kafka_servers": {"help": "read the topic named by --source from these brokers"},
     "files_per_batch": {"type": int, "help": "the most files to take in one batch"},
 }
 
@@ -70,33 +88,48 @@ def _record_history(messages: DataFrame, output_dir: str) -> DataFrame:
     return history.last_day()
 
 
-def _on_files(job: Job, spark: SparkSession, **options: object) -> DataFrame | None:
+def _write_report(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> DataFrame:
+    """Run a named report over a folder of Parquet tables, and write its result as Parquet."""
+    REPORTS[name](spark, data_dir).write.parquet(f"{output_dir}/{name}", mode="overwrite")
+    return spark.read.parquet(f"{output_dir}/{name}")
+
+
+def _on_files(job: Job, spark: SparkSession, **options: Any) -> DataFrame | None:
     return job(spark, **options)
 
 
-def _on_table(job: Job, spark: SparkSession, source: str, **options: object) -> DataFrame | None:
+def _on_table(job: Job, spark: SparkSession, source: str, **options: Any) -> DataFrame | None:
+    if source.endswith(".csv"):
+        return job(spark.read.options(**DIALECT, inferSchema=True).csv(source), **options)
     return job(spark.read.parquet(source), **options)
 
 
-def _on_stream(job: Job, spark: SparkSession, source: str, output_dir: str, **options: object) -> DataFrame | None:
-    stream = stream_files(spark, source, spark.read.parquet(source).schema, options.pop("files_per_batch", None))
+def _on_stream(job: Job, spark: SparkSession, source: str, output_dir: str, **options: Any) -> DataFrame | None:
+    files_per_batch = options.pop("files_per_batch", None)
+    if "kafka_servers" in options:
+        stream = KafkaTopic(options.pop("kafka_servers"), source).stream(spark)
+    else:
+        stream = stream_files(spark, source, spark.read.parquet(source).schema, files_per_batch)
     if "cities" in options:
         options["catalog"] = Catalog.load(spark, options.pop("cities"), options.pop("parties"))
     return job(stream, job=StreamJob(output_dir, options.pop("every", None)), **options)
 
 
 _STREAM = "source output_dir every files_per_batch"
+_VOTE_LOG = f"{_STREAM} kafka_servers"
 
 # Command -> (how the job gets its input, the job, its options).
 COMMANDS = {
+    "report": (_on_files, _write_report, "name data_dir output_dir"),
     "ratings-report": (_on_files, run_ratings_report, "data_dir output_dir separator focus_title preferred_title"),
     "ratings-dashboard": (_on_files, run_ratings_dashboard, "report_dir"),
     "movie-stats": (_on_stream, run_movie_stats, _STREAM),
+    "ballot": (_on_stream, run_ballot, "source output_dir files_per_batch cities parties"),
     "vote-intake": (_on_stream, run_vote_intake, f"{_STREAM} cities parties"),
-    "vote-tally": (_on_stream, run_vote_tally, f"{_STREAM} cities parties"),
-    "vote-archive": (_on_stream, run_vote_archive, _STREAM),
-    "vote-rate": (_on_stream, run_vote_rate, _STREAM),
-    "voter-estimate": (_on_stream, run_voter_estimate, _STREAM),
+    "vote-tally": (_on_stream, run_vote_tally, f"{_VOTE_LOG} cities parties"),
+    "vote-archive": (_on_stream, run_vote_archive, _VOTE_LOG),
+    "vote-rate": (_on_stream, run_vote_rate, _VOTE_LOG),
+    "voter-estimate": (_on_stream, run_voter_estimate, _VOTE_LOG),
     "totals-view": (_on_stream, run_totals_view, _STREAM),
     "city-view": (_on_stream, run_city_view, _STREAM),
     "device-publish": (_on_table, run_device_publish, "source output_dir"),

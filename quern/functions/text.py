@@ -1,5 +1,8 @@
 """Trimming, case folding and slugs that treat all of Unicode alike."""
 
+from collections.abc import Mapping
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,3 +33,8 @@ def slug(text: Column | str, fallback: str) -> Column:
     kept = F.regexp_replace(F.lower(text), r"[^\p{L}\p{Nd}_ -]", "")
     hyphenated = F.btrim(F.regexp_replace(kept, "[_ -]+", "-"), F.lit("-"))
     return F.when(hyphenated == "", fallback).otherwise(hyphenated)
+
+
+def recoded(text: Column | str, codes: Mapping[str, object]) -> Column:
+    """The code of each text that is listed exactly, and null for any other."""
+    return F.try_element_at(F.create_map(*map(F.lit, chain(*codes.items()))), text)

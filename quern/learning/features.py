@@ -1,7 +1,7 @@
 """Turning table columns into model inputs."""
 
 from collections.abc import Mapping, Sequence
-from itertools import chain, combinations
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,11 +28,6 @@ def with_row_ids(table: DataFrame, id_column: str) -> DataFrame:
     return materialize(table.withColumn(id_column, F.monotonically_increasing_id()))
 
 
-def recoded(column: str, codes: Mapping[object, object]) -> Column:
-    """The code of each listed value, and null for any other."""
-    return F.try_element_at(F.create_map(*map(F.lit, chain(*codes.items()))), F.col(column))
-
-
 def indicators(table: DataFrame, columns: Sequence[str], drop_first: bool = False) -> dict[str, Column]:
     """A 0/1 input named ``<column>_<value>`` per value of each text column, in code point order.
 

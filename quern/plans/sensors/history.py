@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quern.functions.numbers import band, divide_toward_zero
-from quern.functions.times import DAY, utc_date
+from quern.functions.times import DAY, period_start, utc_date
 from quern.operators.blocks import BLOCK, with_blocks
 from quern.operators.running import Running, carry_forward, following, previous, with_running
 from quern.operators.trailing import with_trailing_stats
@@ -15,6 +15,7 @@ from quern.plans.sensors.messages import (
     LOG_COLUMNS,
     LOG_VALUES,
     MESSAGE_ORDER,
+    before_newest,
     number_text,
     of_sensors,
     readings,
@@ -29,6 +30,8 @@ CO2_GRADES = [(600, "Good"), (1000, "Moderate"), (1500, "Poor"), (2000, "Bad")]
 CLIMATE_SENSORS = ("humidity", "temperature", "co2", "light", "sound")
 CLIMATE_GRADES = [(0, "Very Poor"), (21, "Poor"), (41, "Moderate"), (61, "Good"), (81, "Excellent"), (101, "Unknown")]
 
+GRAPH_STEP = timedelta(minutes=5)
+
 # An approximate quartile is off by at most one part in this many of the readings.
 QUARTILE_ACCURACY = 1000
 
@@ -51,6 +54,21 @@ def trailing_figures(messages: DataFrame, span: timedelta = DAY) -> DataFrame:
     )
 
 
+def recent_graph(messages: DataFrame, span: timedelta = DAY, step: timedelta = GRAPH_STEP) -> DataFrame:
+    """The dashboard's history graphs: each sensor's mean and range per step, over the feed's last ``span``."""
+    recent = messages.where(F.col("ts") >= before_newest(messages, span))
+    return (
+        readings(recent)
+        .groupBy("device_id", "sensor", period_start("ts", step).alias("period_start"))
+        .agg(
+            F.count("*").alias("n_readings"),
+            F.avg("reading").alias("avg_reading"),
+            F.min("reading").alias("min_reading"),
+            F.max("reading").alias("max_reading"),
+        )
+    )
+
+
 def air_quality_periods(messages: DataFrame) -> DataFrame:
     """Each device's runs of CO2 messages with the same grade. A payload that is no number reads as 0."""
     quality = band(number_text().cast("double"), CO2_GRADES, below="Excellent")

@@ -1,10 +1,12 @@
-"""Typed values out of (topic, payload) sensor messages. Everything here also works on streams."""
+"""Typed values out of (topic, payload) sensor messages."""
 
 from collections.abc import Iterable
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quern.functions.times import micros
 from quern.operators.relational import labelled_values, with_computed
 
 TOPIC_PREFIX = "sensors/"
@@ -90,6 +92,12 @@ def has_log_value() -> Column:
     return F.coalesce(*LOG_VALUES).isNotNull()
 
 
+def before_newest(messages: DataFrame, span: timedelta) -> Column:
+    """The instant ``span`` before a table's newest message, as a constant that a scan can skip files by."""
+    newest = messages.agg(F.unix_micros(F.max("ts"))).first()[0]
+    return F.timestamp_micros(F.lit(newest).cast("bigint") - micros(span))
+
+
 def as_messages(rows: DataFrame, row_id: str, payloads: dict[str, Column]) -> DataFrame:
     """One (topic, payload) message per row and sensor, leaving out null payloads."""
     by_topic = {TOPIC_PREFIX + sensor: payload for sensor, payload in payloads.items()}

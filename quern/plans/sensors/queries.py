@@ -17,6 +17,11 @@ def sensor_trailing_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.trailing_figures(read_table(spark, data_dir, "sensor_messages"))
 
 
+def sensor_day_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of the dashboard's 24-hour graphs."""
+    return history.recent_graph(read_table(spark, data_dir, "sensor_messages"))
+
+
 def co2_quality_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each room's air quality as periods with the same grade."""
     return history.air_quality_periods(read_table(spark, data_dir, "sensor_messages"))

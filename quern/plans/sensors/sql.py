@@ -41,6 +41,12 @@ FROM ({READINGS})
 WINDOW earlier AS (PARTITION BY device_id, sensor ORDER BY epoch_us(ts) RANGE 86400000000 PRECEDING)
 """
 
+SENSOR_DAY_GRAPH = f"""
+SELECT device_id, sensor, time_bucket(INTERVAL 5 MINUTE, ts) AS period_start, count(*) AS n_readings,
+       avg(reading) AS avg_reading, min(reading) AS min_reading, max(reading) AS max_reading
+FROM ({READINGS}) WHERE ts >= (SELECT max(ts) FROM sensor_messages) - INTERVAL 24 HOUR GROUP BY 1, 2, 3
+"""
+
 CO2_QUALITY_PERIODS = f"""
 WITH graded AS (
     SELECT *, CASE WHEN coalesce(reading, 0) < 600 THEN 'Excellent' WHEN reading < 1000 THEN 'Good'

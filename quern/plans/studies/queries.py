@@ -260,6 +260,13 @@ def passenger_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival.clean_passengers(read_table(spark, data_dir, "passengers"))
 
 
+def passenger_holdout_split(spark: SparkSession, data_dir: str, seed: int = survival.SEED) -> DataFrame:
+    """A plain 80/20 split of the labelled passengers that pays no heed to the label."""
+    labelled = read_table(spark, data_dir, "passengers").select("passenger_id", "survived").dropna()
+    dealt = splits.with_positions(labelled, "passenger_id", seed)
+    return dealt.select(*labelled.columns, splits.is_held_out().alias("is_test"))
+
+
 def precision_recall_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The precision-recall curve of the fare as a predictor of survival."""
     passengers = read_table(spark, data_dir, "passengers").dropna(subset=["survived", "fare"])

@@ -140,7 +140,7 @@ def _keep_best_models(examples: Examples, best_seeds: dict[str, int], output_dir
         )
         for name, model in models.items()
     }
-    shuffled = shuffle_importance(Tree.of(tree), examples.where(splits["tree"].test), SEED)
+    shuffled = shuffle_importance(Tree.of(tree), examples, best_seeds["tree"])
     tables = evaluation_tables(by_model(predictions)) | {
         "impurity_importances": tree.importances(),
         "permutation_importances": shuffled.drop("drops").orderBy(F.desc("mean_drop"), "feature"),

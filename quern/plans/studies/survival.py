@@ -5,8 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quern.functions.text import recoded
 from quern.learning.examples import BINARY, Examples
-from quern.learning.features import recoded, with_median_fill, with_row_ids
+from quern.learning.features import with_median_fill, with_row_ids
 from quern.learning.models import fit_forest
 from quern.learning.settings import ForestSetting
 from quern.learning.splits import is_held_out

@@ -51,9 +51,9 @@ def similar_sites(sites: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def read_sites(spark: SparkSession, csv_path: str, verdict: str = VERDICT) -> DataFrame:
-    """A headed CSV of whole-number codes, which must have the verdict column."""
-    return read_named_csv(spark, csv_path, {verdict: "int"}, {SITE_ID: "bigint"}, others="int")
+def read_sites(spark: SparkSession, csv_path: str, verdict: str = VERDICT, kind: str = "int") -> DataFrame:
+    """A headed CSV of codes, read as numbers of that ``kind``. It must have the verdict column."""
+    return read_named_csv(spark, csv_path, {verdict: kind}, {SITE_ID: "bigint"}, others=kind)
 
 
 def convert_arff(spark: SparkSession, arff_path: str, csv_path: str) -> DataFrame:

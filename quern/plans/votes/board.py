@@ -73,3 +73,16 @@ def party_results(overall_totals: DataFrame, city_totals: DataFrame, catalog: Ca
             "cities.*",
         )
     )
+
+
+def reconciliation(overall_totals: DataFrame, city_totals: DataFrame) -> DataFrame:
+    """Each option's overall total beside the sum over its cities.
+
+    Every city vote also counts overall, so a row that is not ``consistent`` points to a stale output.
+    """
+    by_city = city_totals.groupBy("vote_option").agg(
+        F.sum("vote_count").alias("city_votes"), F.count("*").alias("n_cities")
+    )
+    overall = overall_totals.select("vote_option", F.col("vote_count").cast("bigint").alias("overall_votes"))
+    both = overall.join(by_city, "vote_option", "full").fillna(0)
+    return both.withColumn("consistent", F.col("city_votes") <= F.col("overall_votes"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quern.functions.text import has_text, slug
 from quern.operators.bounded import broadcast_if_small
 from quern.sources.json_files import read_json_arrays_any_case
+from quern.sources.tables import read_table
 
 # The properties of the two catalog files. Without an EntryId, an entry's place in its file is used.
 CITY_FILE_SCHEMA = "EntryId bigint, RealCityName string, ASCIICityName string, Zipcode int"
@@ -115,3 +116,8 @@ class Catalog:
     def party_by_option(self) -> DataFrame:
         """Each party's ``letter`` as written, under the upper-cased ``vote_option``."""
         return broadcast_if_small(self.parties.select("vote_option", "letter"))
+
+
+def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
+    """The cities and parties in a data folder's table ``catalog_entries``."""
+    return Catalog.from_entries(read_table(spark, data_dir, "catalog_entries"))

@@ -9,8 +9,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quern.plans.votes import board, envelopes, requests, tally, updates
-from quern.plans.votes.catalog import Catalog
+from quern.plans.votes import archive, board, envelopes, requests, tally, updates
+from quern.plans.votes.catalog import read_catalog
 from quern.sources.tables import read_table
 from quern.workspace import scratch_folder
 
@@ -19,17 +19,14 @@ log = logging.getLogger(__name__)
 DEFAULT_SYNC_TIME = datetime(2024, 9, 17, 18, tzinfo=UTC)
 
 
-def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
-    """The cities and parties of a data folder."""
-    return Catalog.from_entries(read_table(spark, data_dir, "catalog_entries"))
-
-
 def _votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelopes.votes_in(read_table(spark, data_dir, "vote_records"))
 
 
-def _current_city_totals(log_of_totals: DataFrame) -> DataFrame:
-    return updates.current_by_city(updates.city_updates(log_of_totals))
+def _current_totals(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    reported = read_table(spark, data_dir, "total_updates")
+    overall, by_city = updates.overall_updates(reported), updates.city_updates(reported)
+    return updates.current_overall(overall), updates.current_by_city(by_city)
 
 
 def vote_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +34,11 @@ def vote_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelopes.flatten_records(read_table(spark, data_dir, "vote_records"))
 
 
+def vote_archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vote log counted by whether, and why not, the archive would store it."""
+    return archive.archive_audit(read_table(spark, data_dir, "vote_records"))
+
+
 def vote_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each submitted vote, accepted or rejected with the reason."""
     checked = requests.validated(read_table(spark, data_dir, "vote_requests"), read_catalog(spark, data_dir))
@@ -95,12 +97,15 @@ def totals_full_sync(spark: SparkSession, data_dir: str, at: datetime = DEFAULT_
 
 def city_party_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reporting city against every party."""
-    city_totals = _current_city_totals(read_table(spark, data_dir, "total_updates"))
+    _, city_totals = _current_totals(spark, data_dir)
     return board.party_grid(city_totals, read_catalog(spark, data_dir))
 
 
 def vote_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The election board: each party's votes and share, the leader and the headline figures."""
-    reported = read_table(spark, data_dir, "total_updates")
-    overall = updates.current_overall(updates.overall_updates(reported))
-    return board.party_results(overall, _current_city_totals(reported), read_catalog(spark, data_dir))
+    return board.party_results(*_current_totals(spark, data_dir), read_catalog(spark, data_dir))
+
+
+def totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each option's current overall total, checked against the sum over its cities."""
+    return board.reconciliation(*_current_totals(spark, data_dir))

@@ -224,3 +224,22 @@ FROM (
     FROM results
 )
 """
+
+TOTALS_RECONCILIATION = f"""
+SELECT *, city_votes <= overall_votes AS consistent FROM (
+    SELECT vote_option, sum(if(city IS NULL, vote_count, 0))::BIGINT AS overall_votes,
+           sum(if(city IS NULL, 0, vote_count))::BIGINT AS city_votes, count(city) AS n_cities
+    FROM ({CURRENT_OVERALL} UNION ALL {CURRENT_BY_CITY}) GROUP BY 1
+)
+"""
+
+VOTE_ARCHIVE_AUDIT = f"""
+SELECT CASE WHEN user_id IS NULL THEN status WHEN event_ts IS NULL THEN 'no_timestamp'
+            WHEN regexp_replace(user_id, '[[:xdigit:]]', '0', 'g') <> '00000000-0000-0000-0000-000000000000'
+                THEN 'bad_user_id'
+            WHEN length(vote_option) > 100 THEN 'vote_option_too_long'
+            WHEN length(city_topic) > 200 THEN 'city_topic_too_long'
+            WHEN length(city) > 200 THEN 'city_too_long' ELSE 'stored' END AS outcome,
+       count(*) AS n_records, min(log_offset) AS first_offset, max(log_offset) AS last_offset
+FROM ({VOTE_DECODE}) GROUP BY 1
+"""

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quern.learning.line import save_line
 from quern.plans.studies.queries import tip_line
+from quern.plans.votes.catalog import read_catalog
 from quern.plans.votes.envelopes import votes_in
-from quern.plans.votes.queries import read_catalog
 from quern.sources.tables import stream_table
-from quern.streaming import scoring, sensor_logger, sensors, vote_archive, vote_counts, vote_intake, vote_views
+from quern.streaming import ballot, scoring, sensor_logger, sensors, vote_archive, vote_counts, vote_intake, vote_views
 from quern.streaming.job import StreamJob
 from quern.workspace import scratch_folder
 
@@ -22,6 +22,12 @@ def vote_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return vote_intake.run_vote_intake(requests, read_catalog(spark, data_dir), _replay(spark))
 
 
+def ballot_end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The election board that the submitted votes lead to, through intake and tally."""
+    requests = stream_table(spark, data_dir, "vote_requests")
+    return ballot.run_ballot(requests, read_catalog(spark, data_dir), _replay(spark))
+
+
 def vote_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived votes, without their ingest time."""
     records = stream_table(spark, data_dir, "vote_records")

@@ -18,7 +18,15 @@ from quern.operators.bounded import broadcast_if_small
 from quern.operators.relational import top_per_group, union_all
 from quern.operators.running import carry_forward
 from quern.operators.throttle import throttled
-from quern.plans.sensors.messages import DEVICE, LOG_COLUMNS, LOG_VALUES, MESSAGE_ORDER, has_log_value, routed
+from quern.plans.sensors.messages import (
+    DEVICE,
+    LOG_COLUMNS,
+    LOG_VALUES,
+    MESSAGE_ORDER,
+    before_newest,
+    has_log_value,
+    routed,
+)
 from quern.session import run_concurrently
 from quern.sources.csv_files import DIALECT
 from quern.sources.stored import AppendTable
@@ -65,9 +73,7 @@ class SensorLog:
     def _must_wait(self, messages: DataFrame) -> Column:
         if not self._hold_back:
             return F.lit(False)
-        newest = messages.agg(F.unix_micros(F.max("ts"))).first()[0]
-        limit = F.timestamp_micros(F.lit(newest).cast("bigint")) - F.lit(self._hold_back)
-        return (F.col("role") == _NEW) & (F.col("ts") > limit)
+        return (F.col("role") == _NEW) & (F.col("ts") > before_newest(messages, self._hold_back))
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Log a batch of routed messages. Its rows follow from it and the previous batch's memory alone."""

@@ -14,6 +14,7 @@ from quern.plans.votes.sql import (
     CURRENT_OVERALL,
     REQUESTED_CITIES,
     SCOPED_VOTES,
+    VOTE_DASHBOARD,
     VOTE_DECODE,
     VOTE_REQUEST_VALIDATION,
     VOTES,
@@ -27,6 +28,15 @@ FROM ({VOTE_REQUEST_VALIDATION}) v JOIN vote_requests USING (request_id)
 LEFT JOIN ({REQUESTED_CITIES}) USING (request_id) WHERE status = 'accepted'
 """
 
+BALLOT_END_TO_END = f"""
+WITH total_updates AS (
+    SELECT row_number() OVER () AS log_offset, if(grouping(city) = 1, 'vote-totals', 'votes-by-city') AS topic,
+           vote_option, count(*)::INT AS vote_count, city, zip_code, now() AS updated_at
+    FROM ({PUBLISHED_VOTES_WITHOUT_VOTER}) GROUP BY GROUPING SETS ((vote_option), (vote_option, city, zip_code))
+)
+SELECT * EXCLUDE (latest_update) FROM ({VOTE_DASHBOARD})
+"""
+
 VOTE_ARCHIVE = f"""
 SELECT log_offset, lower(user_id) AS user_id, vote_option,
        event_ts - to_microseconds(microsecond(event_ts) % 1000) AS event_ts, city_topic, city, zip_code

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from quern.learning.models import INTERCEPT, Fitted, fit_forest, fit_logistic, r
 from quern.learning.settings import ForestSetting, LogisticSetting, NeighbourSetting, single_tree
 from quern.learning.shared_passes import SharedPasses
 from quern.learning.trees import Tree, node_table, shuffle_importance
+from quern.session import map_concurrently
 from tests.support import assert_rows, exact_logistic, rows_of
 
 
@@ -151,13 +153,27 @@ def test_sums_are_the_same_however_the_rows_are_sharded(examples, noisy):
     assert whole.sum(axis=0) == pytest.approx(noisy[0].sum(axis=0))
 
 
-@pytest.mark.parametrize("setting", [single_tree(4), ForestSetting(trees=40, max_depth=4, min_leaf=4)], ids=["tree", "forest"])
-def test_shared_passes_grow_trees_as_good_as_spark_ml(examples, setting):
-    trial = fold_trials(2)[0]
-    found = validation.trial_accuracies(examples, setting, [trial]).first()
-    predictions = fit_forest(examples.where(trial.train), setting, seed=0).predict(examples)
+def spark_ml_accuracies(examples, setting, trial, seed):
+    predictions = fit_forest(examples.where(trial.train), setting, seed).predict(examples)
     by_side = dict(rows_of(predictions.groupBy(trial.test).agg(F.expr("avg(int(label = predicted))"))))
-    assert (found.train_accuracy, found.test_accuracy) == pytest.approx((by_side[False], by_side[True]), abs=0.04)
+    return by_side[False], by_side[True]
+
+
+def shared_pass_accuracies(examples, setting, trials):
+    return rows_of(validation.trial_accuracies(examples, setting, trials).select("train_accuracy", "test_accuracy"))
+
+
+def test_on_coded_inputs_shared_passes_grow_the_same_tree_as_spark_ml(table, noisy):
+    coded, trial = examples_of(table, noisy[0].round().clip(-1, [1, 1, 1, 11, 1]), noisy[1]), fold_trials(2)[0]
+    setting = replace(single_tree(3), min_leaf=20)
+    assert shared_pass_accuracies(coded, setting, [trial]) == [spark_ml_accuracies(coded, setting, trial, 0)]
+
+
+def test_on_average_shared_passes_grow_forests_as_good_as_spark_ml(spark, examples):
+    setting, trial = ForestSetting(trees=40, max_depth=4, min_leaf=4), fold_trials(2)[0]
+    expected = map_concurrently(spark, partial(spark_ml_accuracies, examples, setting, trial), range(8))
+    found = shared_pass_accuracies(examples, setting, [trial] * 8)
+    assert np.mean(found, axis=0) == pytest.approx(np.mean(expected, axis=0), abs=0.02)
 
 
 def test_waves_keep_their_settings_and_trials_apart(corner, monkeypatch):

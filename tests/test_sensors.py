@@ -14,6 +14,7 @@ DAY = 86_400
 REPORTS = {
     queries.sensor_carry_forward: sql.SENSOR_CARRY_FORWARD,
     queries.sensor_trailing_day: sql.SENSOR_TRAILING_DAY,
+    queries.sensor_day_graph: sql.SENSOR_DAY_GRAPH,
     queries.co2_quality_periods: sql.CO2_QUALITY_PERIODS,
     queries.indoor_climate_index: sql.INDOOR_CLIMATE_INDEX,
     queries.sensor_alarm_bands: sql.SENSOR_ALARM_BANDS,

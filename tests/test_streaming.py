@@ -15,8 +15,7 @@ from quern.learning.line import save_line
 from quern.plans.studies.queries import tip_line
 from quern.plans.votes import envelopes, tally
 from quern.plans.votes import sql as votes_sql
-from quern.plans.votes.catalog import Catalog
-from quern.plans.votes.queries import read_catalog
+from quern.plans.votes.catalog import Catalog, read_catalog
 from quern.sources.tables import read_table, stream_files
 from quern.streaming import queries, sensors, sql, vote_archive, vote_counts, vote_views
 from quern.streaming.job import StreamJob
@@ -73,6 +72,7 @@ STREAMS = {
     queries.dust_concentration_stream: ("device_samples", sensors.run_dust_concentration, sql.DUST_CONCENTRATION),
 }
 REPLAYS = {replay: expected for replay, (_, _, expected) in STREAMS.items()} | {
+    queries.ballot_end_to_end_job: sql.BALLOT_END_TO_END,
     queries.vote_streams_merge: sql.MERGED_TALLY,
     queries.sensor_logger_stream: sql.SENSOR_LOG,
     queries.saved_model_scoring_stream: sql.PREDICTED_TIPS,

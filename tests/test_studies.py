@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quern.learning.features import term_names
 from quern.learning.knn import NeighbourModel
 from quern.learning.models import INTERCEPT, Fitted
-from quern.learning.features import term_names
 from quern.learning.settings import LogisticSetting
 from quern.plans.studies import queries, sql
 from quern.plans.studies.phishing import run_phishing_study
@@ -65,6 +65,11 @@ def test_website_odds_ratios_are_those_of_the_exact_minimum(spark, data_dir, rep
     assert found == pytest.approx(dict(zip(terms, np.exp(weights))), rel=0.002)
 
 
+def test_the_plain_split_holds_out_a_fifth_rounded_up(spark, small_dir):
+    sizes = dict(rows_of(queries.passenger_holdout_split(spark, small_dir).groupBy("is_test").count()))
+    assert sizes[False] == sum(sizes.values()) * 4 // 5
+
+
 def test_out_of_fold_neighbours_come_from_the_other_folds(spark, data_dir):
     ids, species, _, points = map(np.array, zip(*sorted(rows_of(run_sql(data_dir, sql.SPECIES_DATASET)))))
     result = queries.species_cross_validation(spark, data_dir).orderBy("bird_id").collect()

@@ -26,6 +26,8 @@ REPORTS = {
     queries.totals_full_sync: sql.TOTALS_FULL_SYNC,
     queries.city_party_grid: sql.CITY_PARTY_GRID,
     queries.vote_dashboard_job: sql.VOTE_DASHBOARD,
+    queries.totals_reconciliation: sql.TOTALS_RECONCILIATION,
+    queries.vote_archive_audit: sql.VOTE_ARCHIVE_AUDIT,
 }
 
 

@@ -5,7 +5,8 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import timedelta
-from typing import Any
+from functools import partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +28,7 @@ from quern.plans.votes.catalog import Catalog
 from quern.session import build_session
 from quern.sources.csv_files import DIALECT
 from quern.sources.kafka import KafkaTopic
-from quern.sources.tables import stream_files
+from quern.sources.tables import schema_of, stream_files
 from quern.streaming.ballot import run_ballot
 from quern.streaming.job import StreamJob
 from quern.streaming.ratings import run_movie_stats
@@ -104,53 +105,62 @@ def _on_table(job: Job, spark: SparkSession, source: str, **options: Any) -> Dat
     return job(spark.read.parquet(source), **options)
 
 
-def _on_stream(job: Job, spark: SparkSession, source: str, output_dir: str, **options: Any) -> DataFrame | None:
+def _on_stream(table: str, job: Job, spark: SparkSession, source: str, output_dir: str, **options: Any) -> DataFrame:
     files_per_batch = options.pop("files_per_batch", None)
     if "kafka_servers" in options:
         stream = KafkaTopic(options.pop("kafka_servers"), source).stream(spark)
     else:
-        stream = stream_files(spark, source, spark.read.parquet(source).schema, files_per_batch)
+        stream = stream_files(spark, source, schema_of(spark, table, source), files_per_batch)
     if "cities" in options:
         options["catalog"] = Catalog.load(spark, options.pop("cities"), options.pop("parties"))
     return job(stream, job=StreamJob(output_dir, options.pop("every", None)), **options)
 
 
-_STREAM = "source output_dir every files_per_batch"
-_VOTE_LOG = f"{_STREAM} kafka_servers"
+class Command(NamedTuple):
+    """How a job gets its input, the job, and the names of its options."""
+
+    start: Job
+    job: Job
+    options: str
+
+
+def _stream(table: str, job: Job, options: str = "") -> Command:
+    from_broker = "kafka_servers" if table == "vote_records" else ""
+    return Command(partial(_on_stream, table), job, f"source output_dir every files_per_batch {from_broker} {options}")
+
 
-# Command -> (how the job gets its input, the job, its options).
 COMMANDS = {
-    "report": (_on_files, _write_report, "name data_dir output_dir"),
-    "ratings-report": (_on_files, run_ratings_report, "data_dir output_dir separator focus_title preferred_title"),
-    "ratings-dashboard": (_on_files, run_ratings_dashboard, "report_dir"),
-    "movie-stats": (_on_stream, run_movie_stats, _STREAM),
-    "ballot": (_on_stream, run_ballot, "source output_dir files_per_batch cities parties"),
-    "vote-intake": (_on_stream, run_vote_intake, f"{_STREAM} cities parties"),
-    "vote-tally": (_on_stream, run_vote_tally, f"{_VOTE_LOG} cities parties"),
-    "vote-archive": (_on_stream, run_vote_archive, _VOTE_LOG),
-    "vote-rate": (_on_stream, run_vote_rate, _VOTE_LOG),
-    "voter-estimate": (_on_stream, run_voter_estimate, _VOTE_LOG),
-    "totals-view": (_on_stream, run_totals_view, _STREAM),
-    "city-view": (_on_stream, run_city_view, _STREAM),
-    "device-publish": (_on_table, run_device_publish, "source output_dir"),
-    "sensor-recorder": (_on_table, _record_history, "source output_dir"),
-    "sensor-logger": (_on_stream, run_sensor_logger, f"{_STREAM} hold_back"),
-    "cloud-bridge": (_on_stream, run_cloud_bridge, _STREAM),
-    "downsample": (_on_stream, run_downsampling, _STREAM),
-    "device-board": (_on_stream, run_device_board, _STREAM),
-    "dust": (_on_stream, run_dust_concentration, f"{_STREAM} watermark"),
-    "arff-convert": (_on_files, convert_arff, "arff_path csv_path"),
-    "feature-profile": (_on_files, run_feature_profile, "csv_path arff_path output_dir verdict"),
-    "phishing-study": (
-        _on_files,
-        run_phishing_study,
-        "csv_path output_dir logistic_settings forest_settings quick_forests verdict",
+    "report": Command(_on_files, _write_report, "name data_dir output_dir"),
+    "ratings-report": Command(
+        _on_files, run_ratings_report, "data_dir output_dir separator focus_title preferred_title"
+    ),
+    "ratings-dashboard": Command(_on_files, run_ratings_dashboard, "report_dir"),
+    "movie-stats": _stream("ratings", run_movie_stats),
+    "ballot": _stream("vote_requests", run_ballot, "cities parties"),
+    "vote-intake": _stream("vote_requests", run_vote_intake, "cities parties"),
+    "vote-tally": _stream("vote_records", run_vote_tally, "cities parties"),
+    "vote-archive": _stream("vote_records", run_vote_archive),
+    "vote-rate": _stream("vote_records", run_vote_rate),
+    "voter-estimate": _stream("vote_records", run_voter_estimate),
+    "totals-view": _stream("total_updates", run_totals_view),
+    "city-view": _stream("total_updates", run_city_view),
+    "device-publish": Command(_on_table, run_device_publish, "source output_dir"),
+    "sensor-recorder": Command(_on_table, _record_history, "source output_dir"),
+    "sensor-logger": _stream("sensor_messages", run_sensor_logger, "hold_back"),
+    "cloud-bridge": _stream("sensor_messages", run_cloud_bridge),
+    "downsample": _stream("sensor_messages", run_downsampling),
+    "device-board": _stream("sensor_messages", run_device_board),
+    "dust": _stream("device_samples", run_dust_concentration, "watermark"),
+    "arff-convert": Command(_on_files, convert_arff, "arff_path csv_path"),
+    "feature-profile": Command(_on_files, run_feature_profile, "csv_path arff_path output_dir verdict"),
+    "phishing-study": Command(
+        _on_files, run_phishing_study, "csv_path output_dir logistic_settings forest_settings quick_forests verdict"
     ),
-    "species-study": (_on_table, run_species_study, "source output_dir seeds"),
-    "tip-study": (_on_table, run_big_tip_study, "source output_dir trees max_depth"),
-    "survival-study": (_on_files, run_survival_study, "csv_path output_dir trees max_depth"),
-    "line-sweep": (_on_files, run_line_sweep, "csv_path output_dir x y seeds id_column"),
-    "tip-scoring": (_on_stream, run_tip_scoring, f"{_STREAM} model_path"),
+    "species-study": Command(_on_table, run_species_study, "source output_dir seeds"),
+    "tip-study": Command(_on_table, run_big_tip_study, "source output_dir trees max_depth"),
+    "survival-study": Command(_on_files, run_survival_study, "csv_path output_dir trees max_depth"),
+    "line-sweep": Command(_on_files, run_line_sweep, "csv_path output_dir x y seeds id_column"),
+    "tip-scoring": _stream("meal_bills", run_tip_scoring, "model_path"),
 }
 
 

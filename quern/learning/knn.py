@@ -15,12 +15,13 @@ from quern.operators.neighbours import nearest_neighbours
 
 def majority_label(neighbours: Column) -> Column:
     """The commonest label among the neighbours, the smallest of tied ones; null without neighbours."""
-    labels = neighbours["label"]
 
-    def standing(label: Column) -> Column:
-        return F.struct(F.size(F.array_remove(labels, label)).alias("votes_against"), label.alias("label"))
+    def winner(labels: Column) -> Column:
+        votes_against = F.transform(labels, lambda label: F.size(F.array_remove(labels, label)))
+        return F.array_min(F.arrays_zip(votes_against.alias("against"), labels.alias("label")))["label"]
 
-    return F.array_min(F.transform(labels, standing))["label"]
+    # Passing the labels through a one-element array extracts them once instead of at every use.
+    return F.transform(F.array(neighbours["label"]), winner)[0]
 
 
 def classify_by_others(rows: DataFrame, k: int) -> DataFrame:

@@ -138,4 +138,4 @@ def fit_forest(examples: Examples, setting: ForestSetting, seed: int) -> Fitted:
         estimator = RandomForestClassifier(
             numTrees=setting.trees, featureSubsetStrategy=setting.max_features, bootstrap=setting.trees > 1, **limits
         )
-    return _fit([estimator.setSeed(seed)], examples, examples.vectors, examples.features)
+    return _fit([estimator.setSeed(seed).setCacheNodeIds(True)], examples, examples.vectors, examples.features)

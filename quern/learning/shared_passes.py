@@ -28,6 +28,8 @@ from quern.workspace import materialize
 OUTCOME_SCHEMA = "setting int, trial int, is_test boolean, actual int, predicted int, n bigint"
 TASK_ROWS = 32_768
 TASKS_PER_CORE = 4
+# Fits whose parameters together outgrow this take turns instead of sharing one pass.
+MAX_BROADCAST_BYTES = 128 * 2**20
 
 # A fit is known by the places of the settings it serves and the place of its trial.
 FitId = tuple[tuple[int, ...], int]
@@ -91,8 +93,11 @@ class SharedPasses:
         conclude: Callable[[S, np.ndarray], R],
     ) -> dict[FitId, R]:
         """One pass: for each fit, ``conclude`` from the sum of ``measure`` over all batches of rows."""
-        shared = self._spark.sparkContext.broadcast(cloudpickle.dumps(list(states.values())))
-        lanes = self._lanes
+        parameters = cloudpickle.dumps(list(states.values()))
+        if len(parameters) > MAX_BROADCAST_BYTES and len(states) > 1:
+            first, second = (dict(list(states.items())[half::2]) for half in (0, 1))
+            return self.run(first, measure, conclude) | self.run(second, measure, conclude)
+        shared, lanes = self._spark.sparkContext.broadcast(parameters), self._lanes
 
         def measure_task(packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             fits, totals = pickle.loads(shared.value), {}

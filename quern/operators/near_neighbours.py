@@ -2,7 +2,7 @@
 
 Rows are sorted by their features in several random feature orders. Each order is cut into runs of
 equal length, in which rows share their leading features, and every row picks the nearest of its run.
-The work is linear in the rows, and equal rows simply fill several runs.
+The work per order is linear in the rows, and equal rows simply fill several runs.
 """
 
 import json
@@ -19,7 +19,7 @@ from quern.operators.relational import spread
 from quern.operators.running import Running, with_running
 from quern.workspace import materialize
 
-SORT_ORDERS = 6
+MIN_SORT_ORDERS = 4
 RUN_LENGTH = 512
 # A double holds this many base-3 digits exactly.
 _KEY_DIGITS = 33
@@ -30,17 +30,17 @@ def _sort_key(features: Column) -> Column:
     return F.aggregate(features, F.lit(0.0), lambda key, feature: 3 * key + F.signum(F.col("point")[feature]))
 
 
-def near_neighbours(
-    points: DataFrame, k: int, orders: int = SORT_ORDERS, run_length: int = RUN_LENGTH, seed: int = 0
-) -> DataFrame:
+def near_neighbours(points: DataFrame, k: int, run_length: int = RUN_LENGTH, seed: int = 0) -> DataFrame:
     """For each ``row_id`` and ``point``, k near other rows as (distance, row_id), nearest first.
 
-    Distances are true Euclidean ones. More ``orders`` or longer runs find nearer rows.
+    Distances are true Euclidean ones. Longer runs find nearer rows.
     """
     if run_length <= k:
         raise ValueError("A run must be longer than the number of neighbours.")
     points = materialize(spread(points))
     total, width = points.agg(F.count("*"), F.coalesce(F.max(F.size("point")), F.lit(1))).first()
+    # Each doubling of the data makes a run share one more feature, and takes one more order to make up for it.
+    orders = max(MIN_SORT_ORDERS, (total // run_length).bit_length())
     shuffler = random.Random(seed)
     feature_orders = [shuffler.sample(range(width), min(width, _KEY_DIGITS)) for _ in range(orders)]
     keys = F.transform(F.from_json(F.lit(json.dumps(feature_orders)), "array<array<int>>"), _sort_key)

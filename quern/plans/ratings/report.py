@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quern.operators.relational import union_all
 from quern.plans.ratings.genres import genre_pairs, genre_stats
@@ -14,11 +15,10 @@ from quern.session import run_concurrently
 from quern.sources import files
 from quern.sources.csv_files import read_csv
 from quern.sources.json_files import read_json_arrays, write_json_arrays, write_json_object
+from quern.sources.tables import SCHEMAS
 from quern.workspace import materialize
 
 RATINGS_FILE, MOVIES_FILE = "ratings.csv", "movies.csv"
-RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_epoch bigint"
-MOVIES_SCHEMA = "movie_id bigint, title string, genres string"
 SEPARATORS = (",", ";")
 
 # The folders that the usual downloads of an export unpack to, in order of preference.
@@ -59,8 +59,8 @@ def run_ratings_report(
     if separator not in SEPARATORS:
         raise ValueError(f"The separator must be one of {SEPARATORS}, not {separator!r}.")
     export = find_export(spark, data_dir)
-    ratings = read_csv(spark, f"{export}/{RATINGS_FILE}", RATINGS_SCHEMA, separator)
-    movies = read_csv(spark, f"{export}/{MOVIES_FILE}", MOVIES_SCHEMA, separator)
+    ratings = read_csv(spark, f"{export}/{RATINGS_FILE}", SCHEMAS["ratings"], separator)
+    movies = read_csv(spark, f"{export}/{MOVIES_FILE}", SCHEMAS["movies"], separator)
 
     totals = materialize(pool(as_totals(ratings), "movie_id", "rating_year"))
     if focus_title is None:
@@ -93,8 +93,7 @@ def run_ratings_report(
 
 def write_output(rows: DataFrame, output_dir: str, name: str) -> None:
     """Replace one of the report's array outputs."""
-    columns = [field.split()[0] for field in ARRAY_OUTPUTS[name].split(",")]
-    write_json_arrays(rows.select(*columns), f"{output_dir}/{name}")
+    write_json_arrays(rows.select(*StructType.fromDDL(ARRAY_OUTPUTS[name]).names), f"{output_dir}/{name}")
 
 
 def read_output(spark: SparkSession, output_dir: str, name: str) -> DataFrame:

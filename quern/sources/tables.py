@@ -3,10 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# The tables whose columns are fixed. Any other table, such as a study's data set, brings its own.
+SCHEMAS = {
+    "ratings": "user_id bigint, movie_id bigint, rating double, rated_epoch bigint",
+    "movies": "movie_id bigint, title string, genres string",
+    "catalog_entries": (
+        "entry_id bigint, kind string, real_name string, ascii_name string, zip_code int, "
+        "letter string, ascii_letter string"
+    ),
+    "vote_requests": "request_id bigint, received_at timestamp, vote_option string, target_topics array<string>",
+    "vote_records": "log_offset bigint, record_key string, frame binary, logged_at timestamp",
+    "total_updates": (
+        "log_offset bigint, topic string, record_key string, vote_option string, vote_count int, "
+        "city string, zip_code int, updated_at timestamp"
+    ),
+    "sensor_messages": "msg_seq bigint, device_id string, topic string, payload string, ts timestamp",
+    "device_samples": (
+        "sample_id bigint, device_id string, ts timestamp, light_raw int, co2_raw int, gas_raw int, "
+        "sound_burst array<int>, low_pulse_us bigint, temperature_c double, humidity_pct double, "
+        "motion boolean, clap boolean, probe_ohms bigint"
+    ),
+}
+
+
+def schema_of(spark: SparkSession, name: str, path: str) -> StructType | str:
+    """A table's declared schema, or else that of its files."""
+    return SCHEMAS.get(name) or spark.read.parquet(path).schema
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored as the file or folder ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.load(f"{data_dir}/{name}.parquet", "parquet", SCHEMAS.get(name))
 
 
 def stream_files(
@@ -19,10 +46,8 @@ def stream_files(
     return reader.parquet(path)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A named table as a stream from its start."""
     # The file source takes a folder or a pattern; braces make a pattern of a lone file's name.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return stream_files(spark, pattern, read_table(spark, data_dir, name).schema, files_per_batch)
+    return stream_files(spark, pattern, schema_of(spark, name, f"{data_dir}/{name}.parquet"))

@@ -34,7 +34,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, for results that are read several times."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    spark = rows.sparkSession
+    folder = files.qualified(spark, shared_folder(spark))
+    if not f"{spark.sparkContext.getCheckpointDir()}/".startswith(f"{folder}/"):
+        spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()

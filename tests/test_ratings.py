@@ -6,11 +6,13 @@ from quern.cli import main
 from quern.plans.ratings import queries, sql
 from quern.plans.ratings.dashboard import run_ratings_dashboard
 from quern.plans.ratings.movies import choose_focus_title
-from quern.plans.ratings.report import MOVIES_SCHEMA, RATINGS_SCHEMA, run_ratings_report
+from quern.plans.ratings.report import run_ratings_report
 from quern.plans.ratings.totals import as_totals
 from quern.plans.ratings.years import title_timeline, yearly_stats
+from quern.sources.tables import SCHEMAS
 from tests.support import assert_matches_sql, assert_rows, plan_of, rows_of, run_sql
 
+RATINGS, MOVIES = SCHEMAS["ratings"], SCHEMAS["movies"]
 NEW_YEAR_2001, YEAR = 978_307_200, 366 * 86_400
 
 REPORTS = {
@@ -50,7 +52,7 @@ def test_year_ties_nulls_and_exact_halves(table):
     same_again = [(*row[:3], NEW_YEAR_2001 - 1) for row in exact_half]
     undated = [(1, 1, None, None)] * 1000
     assert_rows(
-        yearly_stats(as_totals(table(RATINGS_SCHEMA, *exact_half, *same_again, *undated))),
+        yearly_stats(as_totals(table(RATINGS, *exact_half, *same_again, *undated))),
         [
             (2000, 3.345, 200, 1.0, True, True, True, "200", "3.35"),
             (2001, 3.345, 200, 1.0, False, False, False, "200", "3.35"),
@@ -61,8 +63,8 @@ def test_year_ties_nulls_and_exact_halves(table):
 
 def test_a_title_pools_its_listings_for_ten_years(table):
     years = [(1, 1, 4.0, 0), (1, 2, 1.0, 0), (1, 2, None, 9), (1, 1, 5.0, 10)]
-    totals = as_totals(table(RATINGS_SCHEMA, *[(*row[:3], NEW_YEAR_2001 + row[3] * YEAR) for row in years]))
-    movies = table(MOVIES_SCHEMA, (1, "Twin", None), (1, "Twin", None), (2, "Twin", None))
+    totals = as_totals(table(RATINGS, *[(*row[:3], NEW_YEAR_2001 + row[3] * YEAR) for row in years]))
+    movies = table(MOVIES, (1, "Twin", None), (1, "Twin", None), (2, "Twin", None))
     assert_rows(
         title_timeline(totals, movies, "Twin"),
         [(2001, "Twin", 2001, 2010, 3.0, 3, 0.0, 35.0), (2010, "Twin", 2001, 2010, None, 1, 100.0, None)],
@@ -70,8 +72,8 @@ def test_a_title_pools_its_listings_for_ten_years(table):
 
 
 def test_focus_title_fallbacks(table):
-    totals = as_totals(table(RATINGS_SCHEMA, (1, 2, 3.0, 0), (1, 1, 3.0, 0)))
-    movies = table(MOVIES_SCHEMA, (1, "B", None), (1, "A", None), (2, "Liked", None))
+    totals = as_totals(table(RATINGS, (1, 2, 3.0, 0), (1, 1, 3.0, 0)))
+    movies = table(MOVIES, (1, "B", None), (1, "A", None), (2, "Liked", None))
     assert choose_focus_title(totals, movies, preferred="Liked") == "Liked"
     assert choose_focus_title(totals, movies, preferred="Unlisted") == "A"
     assert choose_focus_title(totals, movies.where("movie_id = 2")) == "Unknown"

@@ -20,7 +20,7 @@ def trimmed(text: Column | str) -> Column:
 
 def has_text(text: Column | str) -> Column:
     """False for null, empty and all-white-space text; never null."""
-    return F.coalesce(trimmed(text) != "", F.lit(False))
+    return F.regexp_like(text, F.lit(r"(?U)\S")).eqNullSafe(True)
 
 
 def normalized(text: Column | str) -> Column:

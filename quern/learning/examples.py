@@ -78,7 +78,9 @@ class Examples:
             raise ValueError(f"Labels must be among {classes}, but found {sorted(unexpected)}.")
         index = F.array_position(F.lit(classes), label) - 1 if classes else F.lit(None)
         rows = table.select(
-            F.col(id_column).cast("bigint").alias("row_id"), index.cast("int").alias("label"), as_point(inputs).alias("point")
+            F.col(id_column).cast("bigint").alias("row_id"),
+            index.cast("int").alias("label"),
+            as_point(inputs).alias("point"),
         )
         if seed is not None:
             rows = with_positions(rows, "row_id", seed, ["label"] if stratified else [])

@@ -25,7 +25,8 @@ _TREE_ROWS_AT_ONCE = 2**16
 
 
 def _bin_edges(examples: Examples) -> list[np.ndarray]:
-    sample = examples.rows.where(F.pmod(F.xxhash64("row_id"), F.lit(examples.size)) < BIN_SAMPLE_ROWS)
+    """Where splits may fall. Only these candidates come from a sample; the splits are chosen on all rows."""
+    sample = examples.rows.sample(min(1.0, BIN_SAMPLE_ROWS / examples.size), seed=0)
     quantiles = F.percentile("value", [step / BINS for step in range(BINS + 1)])
     found = sample.select(F.posexplode("point").alias("feature", "value")).groupBy("feature").agg(quantiles)
     return [np.unique(edges)[:-1] for _, edges in sorted(found.collect())]

@@ -74,7 +74,8 @@ class Packets:
         size, x_mean, y_mean = points.agg(F.count("*"), F.zeroifnull(F.avg("x")), F.zeroifnull(F.avg("y"))).first()
         position, in_full_packets = F.col(POSITION), size - size % PACKETS
         packet = position % PACKETS + F.when(position < in_full_packets, 0).otherwise(min(in_full_packets, PACKETS))
-        return cls(with_positions(points, id_column, seed=0).select("x", "y", packet.alias("packet")), size, x_mean, y_mean)
+        dealt = with_positions(points, id_column, seed=0).select("x", "y", packet.alias("packet"))
+        return cls(materialize(dealt), size, x_mean, y_mean)
 
     def training_rows(self, seed: int) -> DataFrame:
         """The observations that a seed fits on."""

@@ -39,7 +39,9 @@ def _terms(points: np.ndarray, setting: LogisticSetting) -> np.ndarray:
     return np.hstack(columns)
 
 
-def _minimise_quadratics(hessian: np.ndarray, slopes: np.ndarray, start: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
+def _minimise_quadratics(
+    hessian: np.ndarray, slopes: np.ndarray, start: np.ndarray, l1: np.ndarray, l2: np.ndarray
+) -> np.ndarray:
     """Row by row, minimise a quadratic with the given slope at ``start`` plus the elastic-net penalty."""
     if not l1.any():
         return start - np.linalg.solve(hessian + np.diag(l2[0]), (slopes + l2 * start).T).T

@@ -33,11 +33,10 @@ class Fitted:
 
     def predict(self, examples: Examples) -> DataFrame:
         """The examples with the ``predicted`` label and the probability of label 1 as ``score``."""
-        return self.model.transform(examples.vectors).select(
-            *examples.rows.drop("point").columns,
-            vector_to_array(F.col("probability"))[1].alias("score"),
-            F.col("prediction").cast("int").alias("predicted"),
-        )
+        score = vector_to_array(F.col("probability"))[1]
+        predicted = F.col("score") > 0.5 if len(examples.classes) == 2 else F.col("prediction")
+        scored = self.model.transform(examples.vectors).withColumn("score", score)
+        return scored.select(*examples.rows.drop("point").columns, "score", predicted.cast("int").alias("predicted"))
 
     def save(self, path: str) -> None:
         """Store the pipeline under ``model`` and its names under ``names``, replacing earlier ones."""

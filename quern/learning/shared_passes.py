@@ -56,7 +56,8 @@ class Batch:
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
         is_test = np.ascontiguousarray(as_matrix(rows["is_test"], np.float32).T)
-        arrays = (rows["draw"].to_numpy(), rows["label"].to_numpy(), as_matrix(rows["point"]), is_test == 0, is_test == 1)
+        train, test = is_test == 0, is_test == 1
+        arrays = (rows["draw"].to_numpy(), rows["label"].to_numpy(), as_matrix(rows["point"]), train, test)
         yield pa.record_batch({"pack_id": rows["draw"][:1], "arrays": [pickle.dumps(arrays)]})
 
 

@@ -1,9 +1,10 @@
-"""The only ways in which rows are copied to every executor or leave Spark, each behind a size check."""
+"""Moving small things between the application and its executors, with a check wherever data sets the size."""
 
+import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,3 +33,8 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def constant(value: list, spark_type: str) -> Column:
+    """A long or nested list as one literal, where ``F.lit`` would build an expression per element."""
+    return F.from_json(F.lit(json.dumps(value)), spark_type)

@@ -5,7 +5,6 @@ equal length, in which rows share their leading features, and every row picks th
 The work per order is linear in the rows, and equal rows simply fill several runs.
 """
 
-import json
 import random
 
 import numpy as np
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quern.functions.numbers import divide_toward_zero
 from quern.operators.arrays import as_lists, as_matrix
+from quern.operators.bounded import constant
 from quern.operators.relational import spread
 from quern.operators.running import Running, with_running
 from quern.workspace import materialize
@@ -43,7 +43,7 @@ def near_neighbours(points: DataFrame, k: int, run_length: int = RUN_LENGTH, see
     orders = max(MIN_SORT_ORDERS, (total // run_length).bit_length())
     shuffler = random.Random(seed)
     feature_orders = [shuffler.sample(range(width), min(width, _KEY_DIGITS)) for _ in range(orders)]
-    keys = F.transform(F.from_json(F.lit(json.dumps(feature_orders)), "array<array<int>>"), _sort_key)
+    keys = F.transform(constant(feature_orders, "array<array<int>>"), _sort_key)
     keyed = points.select("row_id", "point", F.posexplode(keys).alias("_order", "_key"))
     placed = with_running(keyed, ["_order"], ["_key", "row_id"], {"_place": Running(F.lit(1))})
     # The last run takes the remainder, so that none is too short to offer k neighbours.

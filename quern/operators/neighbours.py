@@ -12,8 +12,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from quern.operators.arrays import as_lists, as_matrix, ship_with_tasks
+from quern.operators.bounded import collect_at_most, constant
 from quern.operators.cells import Split, cells_in_reach, home_cells, split_space
 from quern.operators.relational import top_per_group
 from quern.workspace import materialize
@@ -66,42 +68,50 @@ def _with_home_cell(rows: DataFrame, space: Split | int) -> DataFrame:
     return rows.withColumn("_cell", F.lit(space) if isinstance(space, int) else home_cell("point"))
 
 
-def _search_cells(visits: DataFrame, known: DataFrame, by: Sequence[str], k: int, cell_rows: int) -> DataFrame:
-    """Add the ``neighbours`` found in each visit's cell. A cell with many visitors is copied to more tasks."""
-    cell = [*by, "_cell"]
-    copies = visits.groupBy(*cell).agg(F.ceil(F.count("*") / cell_rows).alias("_copies"))
-    askers = visits.join(copies, cell).withColumn("_copy", F.pmod(F.xxhash64("row_id"), "_copies"))
-    members = known.join(copies, cell).withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
-    # Both sides may stem from one table, and a cogroup refuses columns that it cannot tell apart.
-    members, columns = members.toDF(*members.columns), visits.columns
-    neighbour = F.struct(F.lit(0.0).alias("distance"), "row_id", "label")
-    neighbours_type = known.select(F.array(neighbour)).schema[0].dataType.simpleString()
-
-    def search(asking: pa.Table, present: pa.Table) -> pa.Table:
-        present = present.sort_by("row_id")
-        asker, member, distance = np.empty(0, int), np.empty(0, int), np.empty(0)
-        if len(asking) and len(present):
-            asker, member, distance = _nearest_rows(as_matrix(asking["point"]), as_matrix(present["point"]), k)
-        identity = {name: present[name].take(member).combine_chunks() for name in ("row_id", "label")}
-        found = as_lists(np.bincount(asker, minlength=len(asking)), distance=distance, **identity)
-        return asking.select(columns).append_column("neighbours", found)
+def _other_cells_in_reach(space: Split, home: int, points: np.ndarray, reach: np.ndarray) -> pa.ListArray:
+    in_reach = cells_in_reach(space, points, reach + _ROUNDING_SLACK)
+    rows, cells = np.hstack([[rows, np.full_like(rows, cell)] for cell, rows in in_reach])
+    rows, cells = rows[cells != home], cells[cells != home]
+    return as_lists(np.bincount(rows, minlength=len(points)), _cell=np.int32(cells[rows.argsort()]))
 
-    schema = visits.withColumn("neighbours", F.lit(None).cast(neighbours_type)).schema
-    return askers.groupBy(*cell, "_copy").cogroup(members.groupBy(*cell, "_copy")).applyInArrow(search, schema)
 
+def _search_cells(
+    visits: DataFrame, known: DataFrame, by: Sequence[str], k: int, cell_rows: int, space: Split | None = None
+) -> DataFrame:
+    """Add the ``neighbours`` found in each visit's cell and, given the space, the cells to visit ``_onward``.
 
-def _further_visits(at_home: DataFrame, space: Split, by: Sequence[str], k: int) -> DataFrame:
-    def cells_to_visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            home, reach = batch["_cell"].to_numpy(), batch["_reach"].to_numpy()
-            visits = [(cell, rows[home[rows] != cell]) for cell, rows in cells_in_reach(space, as_matrix(batch["point"]), reach)]
-            cells = np.concatenate([np.full(len(rows), cell, np.int32) for cell, rows in visits])
-            visitors = batch.take(np.concatenate([rows for _, rows in visits]))
-            yield visitors.drop_columns(["_cell", "_reach"]).append_column("_cell", pa.array(cells))
+    The known rows of a cell with many visitors are copied to several tasks, which share the visitors.
+    """
+    crowds = visits.groupBy(*by, "_cell").count().groupBy("_cell").agg(F.ceil(F.max("count") / cell_rows))
+    copies_of = dict(collect_at_most(crowds, 8 * MAX_CELLS, "cells"))
+    per_cell = constant([copies_of.get(cell, 0) for cell in range(max(copies_of, default=0) + 1)], "array<int>")
+    copies = F.get(per_cell, F.col("_cell"))
+    askers = visits.withColumn("_copy", F.pmod(F.hash("row_id"), copies))
+    members = known.withColumn("_copy", F.explode(F.when(copies > 0, F.sequence(F.lit(0), copies - 1))))
 
-    reach = F.coalesce(F.get("neighbours", k - 1)["distance"] + _ROUNDING_SLACK, F.lit(np.inf))
-    queries = at_home.select(*by, "row_id", "point", "_cell", reach.alias("_reach"))
-    return queries.mapInArrow(cells_to_visit, queries.drop("_reach").schema)
+    def search(asking: pa.Table, present: pa.Table) -> pa.Table:
+        if not len(asking):
+            return pa.table({})
+        points, present = as_matrix(asking["point"]), present.sort_by("row_id")
+        asker, member, distance = np.empty(0, int), np.empty(0, int), np.empty(0)
+        if len(present):
+            asker, member, distance = _nearest_rows(points, as_matrix(present["point"]), k)
+        counts = np.bincount(asker, minlength=len(asking))
+        identity = {name: present[name].take(member).combine_chunks() for name in ("row_id", "label")}
+        found = asking.append_column("neighbours", as_lists(counts, distance=distance, **identity))
+        if space is None:
+            return found
+        reach = np.where(counts < k, np.inf, 0)
+        np.maximum.at(reach, asker, distance)
+        return found.append_column("_onward", _other_cells_in_reach(space, asking["_cell"][0].as_py(), points, reach))
+
+    neighbours = known.select(F.array(F.struct(F.lit(0.0).alias("distance"), "row_id", "label")).alias("neighbours"))
+    schema = StructType([*askers.schema, *neighbours.schema])
+    if space is not None:
+        schema.add("_onward", DataType.fromDDL("array<struct<_cell: int>>"))
+    # Both sides may stem from one table, and a cogroup refuses columns that it cannot tell apart.
+    groups = [side.toDF(*side.columns).groupBy(*by, "_cell", "_copy") for side in (askers, members)]
+    return groups[0].cogroup(groups[1]).applyInArrow(search, schema.toNullable()).drop("_cell", "_copy")
 
 
 def _plan_space(known: DataFrame, by: Sequence[str], cell_rows: int) -> Split | int:
@@ -128,16 +138,20 @@ def nearest_neighbours(
     hashed = known.select(*by, "row_id", "label", "point", F.xxhash64(*by, "point").alias("_hash"))
     known = materialize(top_per_group(hashed, ["_hash", *by, "point"], ["row_id"], k, "_nth").drop("_hash", "_nth"))
     space = _plan_space(known, by, cell_rows)
-    known = _with_home_cell(known, space)
-    at_home = _search_cells(materialize(_with_home_cell(queries, space)), known, by, k, cell_rows)
+    known, queries = _with_home_cell(known, space), _with_home_cell(queries, space)
     if isinstance(space, int):
-        return at_home.drop("_cell")
+        return _search_cells(queries, known, by, k, cell_rows)
 
-    at_home = materialize(at_home)
-    further = _search_cells(materialize(_further_visits(at_home, space, by, k)), known, by, k, cell_rows)
+    at_home = materialize(_search_cells(queries, known, by, k, cell_rows, space))
+    further = _search_cells(at_home.select(*by, "row_id", "point", F.inline("_onward")), known, by, k, cell_rows)
     rivals = further.groupBy(*by, "row_id").agg(F.flatten(F.collect_list("neighbours")).alias("_rivals"))
-    merged = F.coalesce(F.slice(F.sort_array(F.concat("neighbours", "_rivals")), 1, k), "neighbours")
-    return at_home.join(rivals, [*by, "row_id"], "left").select(*queries.columns, merged.alias("neighbours"))
+    is_settled = F.size("_onward") == 0
+    merged = (
+        at_home.where(~is_settled)
+        .join(rivals.hint("merge"), [*by, "row_id"])
+        .withColumn("neighbours", F.slice(F.sort_array(F.concat("neighbours", "_rivals")), 1, k))
+    )
+    return at_home.where(is_settled).unionByName(merged.drop("_rivals")).drop("_onward")
 
 
 ship_with_tasks(__name__)

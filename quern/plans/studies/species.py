@@ -56,8 +56,10 @@ class Birds:
         """Replace a CSV with one column per input; return it as read back, with the inputs as arrays."""
         flat = self.rows.select(BIRD_ID, *[value.alias(name) for name, value in self.inputs.items()], "species")
         write_csv(flat, path)
-        names, features = F.lit(list(self.inputs)), F.array(*[f"`{name}`" for name in self.inputs])
-        saved = read_csv(flat.sparkSession, path, flat.schema)
+        # An island's name may hold any character, so the inputs are picked up by place.
+        places = [f"input_{place}" for place in range(len(self.inputs))]
+        saved = read_csv(flat.sparkSession, path, flat.schema).toDF(BIRD_ID, *places, "species")
+        names, features = F.lit(list(self.inputs)), F.array(*places)
         return saved.select(BIRD_ID, "species", names.alias("feature_names"), features.alias("features"))
 
 

@@ -86,7 +86,8 @@ class Catalog:
 
         def listed(entries: DataFrame, kind: str, code: str, order: list) -> DataFrame:
             rank = F.row_number().over(Window.orderBy(*order)).alias("list_rank")
-            return entries.select("entry_id", F.lit(kind).alias("kind"), F.col(code).alias("code"), "display_name", rank)
+            labels = [F.lit(kind).alias("kind"), F.col(code).alias("code")]
+            return entries.select("entry_id", *labels, "display_name", rank)
 
         cities = listed(self.cities, "city", "city_topic", _catalog_order())
         return cities.union(listed(self.parties, "party", "letter", ["vote_option"]))

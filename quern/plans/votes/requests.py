@@ -62,9 +62,14 @@ def fan_out(accepted: DataFrame, catalog: Catalog) -> DataFrame:
 
 def identifier_usage(requests: DataFrame, catalog: Catalog) -> DataFrame:
     """Every identifier that requests use, how often, how many cities fit it and which one is meant."""
-    mentions = _targets(requests).groupBy(normalized("target").alias("identifier")).agg(F.count("*").alias("n_mentions"))
-    resolved = mentions.where(F.col("identifier") != "").join(catalog.city_by_identifier, "identifier", "left")
-    return resolved.fillna({"n_candidates": 0})
+    return (
+        _targets(requests)
+        .groupBy(normalized("target").alias("identifier"))
+        .agg(F.count("*").alias("n_mentions"))
+        .where(F.col("identifier") != "")
+        .join(catalog.city_by_identifier, "identifier", "left")
+        .fillna({"n_candidates": 0})
+    )
 
 
 def selection_counts(requests: DataFrame, catalog: Catalog) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quern.functions.text import has_text, normalized, trimmed
 from quern.operators.relational import latest_per_key
 from quern.operators.running import previous, with_running
-from quern.sources.stored import latest_value_table
+from quern.sources.stored import KeyedTable, MergeRule
 from quern.workspace import materialize
 
 OVERALL_TOPIC, CITY_TOPIC = "vote-totals", "votes-by-city"
@@ -92,7 +92,7 @@ class SyncResult:
 
 def synchronise(snapshot: DataFrame, store_dir: str) -> SyncResult:
     """Make the stored totals equal a full snapshot, writing only the keys that differ."""
-    store = latest_value_table(snapshot.withColumn("version", F.lit(0)), store_dir, SYNC_KEY, "version")
+    store = KeyedTable.shaped_like(snapshot.withColumn("version", F.lit(0)), store_dir, MergeRule(SYNC_KEY, "version"))
 
     def stored() -> DataFrame:
         # A deleted key is stored as a null count.

@@ -1,6 +1,7 @@
 """Path lookups through Hadoop, so that every location Spark can read works alike."""
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -43,13 +44,18 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or [])
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text, such as a description of a table, as one file."""
+    file_system, hadoop_path = locate(spark, path)
+    with closing(file_system.create(hadoop_path)) as stream:
+        stream.write(text.encode())
+
+
 def leading_lines(spark: SparkSession, path: str) -> Iterator[str]:
     """Stream the lines of a file, or of a folder's files in name order. Meant for reading headers."""
     java_io = spark._jvm.java.io
     for file in matching(spark, f"{path}/[^_.]*") or [path]:
         file_system, hadoop_path = locate(spark, file)
-        reader = java_io.BufferedReader(java_io.InputStreamReader(file_system.open(hadoop_path), "UTF-8"))
-        try:
+        characters = java_io.InputStreamReader(file_system.open(hadoop_path), "UTF-8")
+        with closing(java_io.BufferedReader(characters)) as reader:
             yield from iter(reader.readLine, None)
-        finally:
-            reader.close()

@@ -4,18 +4,21 @@ A batch counts once Spark has put ``_SUCCESS`` in its folder. Committed folders
 deleted; `KeyedTable.retired_folders` names those that housekeeping may remove.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import partial
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quern.operators.bounded import local_frame
-from quern.operators.relational import latest_per_key, union_all
+from quern.operators.relational import union_all
 from quern.sources import files
 
+_DESCRIPTION = "_table.json"
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -52,32 +55,55 @@ class AppendTable:
         return self.spark.read.load(folders, self.file_format, self.schema, **self.options)
 
 
+@dataclass(frozen=True)
+class MergeRule:
+    """How the rows of a key become one: ``sums`` add up, and the rest follows the highest ``version``."""
+
+    keys: Sequence[str]
+    version: str | None = None
+    sums: Sequence[str] = ()
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        merged = [
+            (F.sum(name) if name in self.sums else F.max_by(name, self.version)).alias(name)
+            for name in rows.columns
+            if name not in self.keys
+        ]
+        return rows.groupBy(*self.keys).agg(*merged).select(*rows.columns)
+
+
 class KeyedTable:
     """A table with one row per key, kept like a compacted log.
 
     An upsert writes only the changed keys, so its cost follows the batch and not the table; readers
-    apply ``merge`` to what has been written. Every ``fan_in`` folders of one generation are merged into
-    one of the next, which keeps reads short and rewrites a row at most once per generation.
-
-    ``merge`` reduces rows of the table's schema to one per key, whatever their order or grouping.
+    apply the merge rule to what has been written. Every ``fan_in`` folders of one generation are merged
+    into one of the next, which keeps reads short and rewrites a row at most once per generation.
     """
 
     GENERATIONS = 4
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        merge: Callable[[DataFrame], DataFrame],
-        fan_in: int = 32,
-    ) -> None:
-        self._merge = merge
-        self._fan_in = fan_in
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, rule: MergeRule, fan_in: int = 32) -> None:
+        self._rule, self._fan_in = rule, fan_in
         self._generations = [
             AppendTable(spark, f"{path}/generation-{number}", schema) for number in range(self.GENERATIONS)
         ]
 
+    @classmethod
+    def shaped_like(cls, rows: DataFrame, path: str, rule: MergeRule) -> "KeyedTable":
+        """The table at ``path`` for rows like these. A new one is described there for `open`."""
+        spark = rows.sparkSession
+        if not files.exists(spark, f"{path}/generation-0"):
+            description = {"schema": rows.schema.jsonValue(), "rule": asdict(rule)}
+            files.write_text(spark, f"{path}/{_DESCRIPTION}", json.dumps(description))
+        return cls(spark, path, rows.schema, rule)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        """The table that some job keeps at ``path``. It can be read while that job runs."""
+        [text] = files.leading_lines(spark, files.require(spark, f"{path}/{_DESCRIPTION}", "Keyed table"))
+        description = json.loads(text)
+        return cls(spark, path, StructType.fromJson(description["schema"]), MergeRule(**description["rule"]))
+
     def _live_batches(self) -> list[list[int]]:
         """Per generation, the batches that no higher generation has absorbed."""
         live, absorbed = [], -1
@@ -99,14 +125,14 @@ class KeyedTable:
             batch_ids = self._live_batches()[number]
             if len(batch_ids) < self._fan_in:
                 break
-            higher.append(self._merge(generation.read(batch_ids)), batch_id)
+            higher.append(self._rule.apply(generation.read(batch_ids)), batch_id)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         live = self._live_batches()
         parts = [generation.read(ids) for generation, ids in zip(self._generations, live) if ids]
         rows = union_all(parts or [self._generations[0].read([])])
-        return self._merge(rows).select(*rows.columns) if sum(map(len, live)) > 1 else rows
+        return self._rule.apply(rows) if sum(map(len, live)) > 1 else rows
 
     def retired_folders(self) -> list[str]:
         """The folders that merging has superseded."""
@@ -116,8 +142,3 @@ class KeyedTable:
             for batch_id in generation.batch_ids()
             if batch_id not in live
         ]
-
-
-def latest_value_table(rows: DataFrame, path: str, keys: Sequence[str], version: str) -> KeyedTable:
-    """A keyed table shaped like ``rows``, in which each key's highest ``version`` is current."""
-    return KeyedTable(rows.sparkSession, path, rows.schema, partial(latest_per_key, keys=keys, version=version))

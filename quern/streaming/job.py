@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quern.sources.stored import KeyedTable, latest_value_table
+from quern.sources.stored import KeyedTable, MergeRule
 
 BATCH_ID = "batch_id"
 
@@ -23,7 +23,7 @@ def require_stream(source: DataFrame, columns: Sequence[str]) -> DataFrame:
     return source.select(*columns)
 
 
-def with_batch_id(rows: DataFrame, batch_id: int = 0) -> DataFrame:
+def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
     """Stamp rows with their batch, which orders the versions of a key in a latest-value table."""
     return rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
 
@@ -64,6 +64,10 @@ class StreamJob:
     def output(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def latest_values(self, aggregate: DataFrame, name: str, keys: Sequence[str]) -> KeyedTable:
+        """An output for the rows of a streaming aggregate, in which each key's newest batch wins."""
+        return KeyedTable.shaped_like(with_batch_id(aggregate, 0), self.output(name), MergeRule(keys, BATCH_ID))
+
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         query = writer.option("checkpointLocation", self.output("checkpoint")).trigger(**trigger).start()
@@ -83,16 +87,16 @@ class StreamJob:
 
     def upsert(self, aggregate: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
         """Mirror a streaming aggregate into a keyed table, and return that table."""
-        table = latest_value_table(with_batch_id(aggregate), self.output(name), keys, BATCH_ID)
+        table = self.latest_values(aggregate, name, keys)
         self.for_each_batch(aggregate, lambda rows, number: _upsert_batch(table, with_batch_id(rows, number), number))
         return table.read().drop(BATCH_ID)
 
-    def merge(self, stream: DataFrame, name: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Fold a stream into a keyed table with ``merge``, and return that table.
+    def merge(self, stream: DataFrame, name: str, rule: MergeRule) -> DataFrame:
+        """Fold a stream into a keyed table by ``rule``, and return that table.
 
         The table is the only state. That suits keys that never stop coming, such as time periods:
         executors hold nothing between batches, so no watermark has to drop late rows.
         """
-        table = KeyedTable(stream.sparkSession, self.output(name), stream.schema, merge)
-        self.for_each_batch(stream, lambda rows, number: _upsert_batch(table, merge(rows), number))
+        table = KeyedTable.shaped_like(stream, self.output(name), rule)
+        self.for_each_batch(stream, lambda rows, number: _upsert_batch(table, rule.apply(rows), number))
         return table.read()

@@ -18,6 +18,7 @@ from quern.plans.sensors.messages import (
     readings,
     switch_state,
 )
+from quern.sources.stored import MergeRule
 from quern.streaming.job import StreamJob, require_stream
 
 MESSAGE_COLUMNS = ("msg_seq", "device_id", "topic", "payload", "ts")
@@ -39,11 +40,7 @@ def run_downsampling(messages: DataFrame, job: StreamJob, period: timedelta = DO
         F.lit(1).cast("bigint").alias("n_readings"),
     )
     key = ["device_id", "sensor", "period_start"]
-
-    def keep_last(periods: DataFrame) -> DataFrame:
-        return periods.groupBy(*key).agg(F.max("last").alias("last"), F.sum("n_readings").alias("n_readings"))
-
-    periods = job.merge(single_readings, "downsampled", keep_last)
+    periods = job.merge(single_readings, "downsampled", MergeRule(key, version="last", sums=["n_readings"]))
     return periods.select(*key, "last.reading", F.col("last.ts").alias("last_ts"), "n_readings")
 
 
@@ -80,9 +77,5 @@ def run_dust_concentration(samples: DataFrame, job: StreamJob, watermark: str |
         F.lit(1).cast("bigint").alias("n_samples"),
         F.zeroifnull("low_pulse_us").alias("pulse_us"),
     )
-
-    def add_up(periods: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("n_samples", "pulse_us")]
-        return periods.groupBy("device_id", "period_start").agg(*sums)
-
-    return job.merge(single_samples, "dust_pulses", add_up).withColumn("dust_ugm3", dust_ugm3(F.col("pulse_us")))
+    rule = MergeRule(["device_id", "period_start"], sums=["n_samples", "pulse_us"])
+    return job.merge(single_samples, "dust_pulses", rule).withColumn("dust_ugm3", dust_ugm3(F.col("pulse_us")))

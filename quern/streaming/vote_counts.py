@@ -13,7 +13,7 @@ from quern.plans.votes.envelopes import total_records, votes_in
 from quern.plans.votes.tally import MINUTE, TALLY_KEY, count_votes, describe_totals, in_scopes
 from quern.plans.votes.updates import CITY_TOPIC, OVERALL_TOPIC
 from quern.sources.kafka import KafkaTopic
-from quern.sources.stored import latest_value_table
+from quern.sources.stored import MergeRule
 from quern.streaming.job import BATCH_ID, StreamJob, cached, require_stream, with_batch_id
 
 OUTPUT_OF_SCOPE = {"global": OVERALL_TOPIC, "city": CITY_TOPIC}
@@ -33,10 +33,7 @@ def run_vote_tally(
     if not set(topics) <= set(OUTPUT_OF_SCOPE) or len({topic.name for topic in topics.values()}) < len(topics):
         raise ValueError(f"Give each of the scopes {list(OUTPUT_OF_SCOPE)} at most one topic of its own.")
     totals = describe_totals(count_votes(votes_in(source)), catalog).withColumn("updated_at", F.current_timestamp())
-    outputs = {
-        scope: latest_value_table(with_batch_id(totals), job.output(name), TALLY_KEY, BATCH_ID)
-        for scope, name in OUTPUT_OF_SCOPE.items()
-    }
+    outputs = {scope: job.latest_values(totals, name, TALLY_KEY) for scope, name in OUTPUT_OF_SCOPE.items()}
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         with cached(changed):
@@ -70,11 +67,7 @@ def run_vote_rate(records: DataFrame, job: StreamJob) -> DataFrame:
     single_votes = votes.select(
         "city_topic", period_start("event_ts", MINUTE).alias("minute_start"), F.lit(1).cast("bigint").alias("n_votes")
     )
-
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("city_topic", "minute_start").agg(F.sum("n_votes").alias("n_votes"))
-
-    return job.merge(single_votes, "votes_per_minute", add_up)
+    return job.merge(single_votes, "votes_per_minute", MergeRule(["city_topic", "minute_start"], sums=["n_votes"]))
 
 
 def run_voter_estimate(records: DataFrame, job: StreamJob) -> DataFrame:

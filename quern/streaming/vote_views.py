@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from quern.plans.votes.board import city_snapshots
-from quern.plans.votes.updates import city_updates, current_by_city, current_overall, overall_updates
+from quern.plans.votes.updates import CITY_OPTION_KEY, city_updates, overall_updates
+from quern.sources.stored import MergeRule
 from quern.streaming.job import StreamJob, require_stream
 
 UPDATE_COLUMNS = ("log_offset", "topic", "vote_option", "vote_count", "city", "zip_code", "updated_at")
@@ -12,10 +13,11 @@ UPDATE_COLUMNS = ("log_offset", "topic", "vote_option", "vote_count", "city", "z
 def run_totals_view(updates: DataFrame, job: StreamJob) -> DataFrame:
     """Keep and return the current overall total of each option."""
     overall = overall_updates(require_stream(updates, UPDATE_COLUMNS))
-    return job.merge(overall, "overall_totals", current_overall).withColumnRenamed("log_offset", "last_offset")
+    view = job.merge(overall, "overall_totals", MergeRule(["vote_option"], version="log_offset"))
+    return view.withColumnRenamed("log_offset", "last_offset")
 
 
 def run_city_view(updates: DataFrame, job: StreamJob) -> DataFrame:
     """Keep the current total of each city and option, and return a ranked snapshot per city."""
     by_city = city_updates(require_stream(updates, UPDATE_COLUMNS))
-    return city_snapshots(job.merge(by_city, "city_totals", current_by_city))
+    return city_snapshots(job.merge(by_city, "city_totals", MergeRule(CITY_OPTION_KEY, version="log_offset")))

@@ -18,6 +18,8 @@ def spark() -> Iterator[SparkSession]:
         # The tests run many tiny jobs, for which the optimising compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
+        # A plan that degenerates into a cross join fails instead of passing on small data.
+        "spark.sql.crossJoin.enabled": "false",
         # Far from UTC and off the full hour, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }

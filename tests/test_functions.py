@@ -59,5 +59,6 @@ def test_a_band_includes_its_start(check):
 def test_frames_round_trip(check):
     check(lambda v: frames.framed(v, 258), "string", {"Ø": b"\0\0\0\1\2\xc3\x98"})
     # The damaged frames are made up for the test.
-    cases = {b"\0\0\0\1\2\xc3\x98": "Ø", b"\0\0\0\0\0": "", b"\0\0\0\0": None, b"\1\0\0\0\0x": None, b"\0\0\0\0\0\xff": None}
+    damaged = dict.fromkeys([b"\0\0\0\0", b"\1\0\0\0\0x", b"\0\0\0\0\0\xff"])
+    cases = {b"\0\0\0\1\2\xc3\x98": "Ø", b"\0\0\0\0\0": "", **damaged}
     check(frames.frame_text, "binary", cases)

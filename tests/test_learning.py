@@ -47,7 +47,7 @@ def corner(table):
 
 
 def test_positions_depend_on_the_seed_and_not_on_the_layout(spark):
-    rows = spark.range(1003).withColumn("kind", F.expr("CASE WHEN id < 700 THEN 'a' WHEN id < 999 THEN 'b' ELSE 'c' END"))
+    rows = spark.range(1003).withColumn("kind", F.expr("if(id < 700, 'a', if(id < 999, 'b', 'c'))"))
 
     def dealt(source, seed):
         placed = splits.with_positions(source, "id", seed, ["kind"])
@@ -141,14 +141,15 @@ def test_shared_passes_reach_the_same_minima_without_seeing_test_rows(examples,
     assert {row[:-1]: row[-1] for row in rows_of(found)} == pytest.approx(expected, abs=2)
 
 
-def test_sums_are_the_same_however_the_rows_are_sharded(examples, noisy):
+def test_sums_are_the_same_however_rows_and_fits_are_divided(examples, noisy, monkeypatch):
     def summed(task_rows):
         passes = SharedPasses(replace(examples, rows=examples.rows.repartition(6)), fold_trials(3), task_rows)
         states = {((0,), trial): trial for trial in range(3)}
-        sums = passes.run(states, lambda trial, batch: batch.points[batch.test[trial]].sum(axis=0), lambda _, total: total)
+        sums = passes.run(states, lambda n, batch: batch.points[batch.test[n]].sum(axis=0), lambda _, total: total)
         return np.array(list(sums.values()))
 
     whole = summed(10_000)
+    monkeypatch.setattr("quern.learning.shared_passes.MAX_BROADCAST_BYTES", 0)
     assert summed(200) == pytest.approx(whole)
     assert whole.sum(axis=0) == pytest.approx(noisy[0].sum(axis=0))
 
@@ -187,7 +188,8 @@ def test_waves_keep_their_settings_and_trials_apart(corner, monkeypatch):
 
 def test_one_neighbour_knows_its_training_rows_by_heart(examples):
     found = validation.trial_accuracies(examples, NeighbourSetting(1), fold_trials(3)).collect()
-    assert [(row.n_train, row.n_test, row.train_accuracy, row.test_accuracy < 1) for row in found] == [(600, 300, 1, True)] * 3
+    assert [(row.n_train, row.n_test, row.train_accuracy) for row in found] == [(600, 300, 1)] * 3
+    assert all(row.test_accuracy < 1 for row in found)
 
 
 def test_a_tree_shows_its_nodes_and_the_inputs_it_leans_on(corner):

@@ -79,7 +79,8 @@ def test_the_sweep_job_saves_the_best_split(spark, tmp_path):
     sweep = run_line_sweep(spark, str(tmp_path / "in.csv"), str(tmp_path), "Years", "Pay", seeds=50)
     best = sweep.where("sweet_rank = 1").first()
     assert (sweep.count(), best.n_train, best.n_test) == (50, 24, 6)
-    assert_rows(spark.read.parquet(str(tmp_path / "models/line")).select("slope", "intercept"), [(best.slope, best.intercept)])
+    saved = spark.read.parquet(str(tmp_path / "models/line"))
+    assert_rows(saved.select("slope", "intercept"), [(best.slope, best.intercept)])
     [report] = csv_rows(tmp_path / "best_split")
     assert float(report["adjusted_r2_train"]) == pytest.approx(1 - (1 - best.r2_train) * 23 / 22)
     assert [len(csv_rows(tmp_path / name)) for name in ("fitted_line", "example_predictions")] == [200, 3]

@@ -16,10 +16,11 @@ POINTS = "part int, row_id bigint, label int, point array<double>"
 @pytest.mark.parametrize("cell_rows", [60, 100_000])
 def test_exact_search_with_ties_copies_and_outliers(table, cell_rows):
     chance = np.random.default_rng(3)
-    points = np.column_stack([chance.normal(40, 2, 1800).round(1), chance.integers(0, 9, 1800) * 25, chance.integers(0, 2, 1800)])
+    points = np.column_stack([chance.normal(40, 2, 1800).round(1), chance.integers(0, [9, 2], (1800, 2)) * [25, 1]])
     points[::3] = points[0]
     points[1::97] *= 10
-    ids, parts = chance.permutation(1800) + 2**40, np.where(np.arange(1800) < 1794, np.arange(1800) % 2, [2, 2, 3] * 600)
+    # Part 2 has fewer known rows than are asked for, and part 3 has none.
+    ids, parts = chance.permutation(1800) + 2**40, np.array([0, 1] * 897 + [2, 2, 3] * 2)
     is_known = (np.arange(1800) % 5 > 0) & (parts != 3)
     rows = [(int(part), int(row_id), 0, point.tolist()) for part, row_id, point in zip(parts, ids, points)]
 

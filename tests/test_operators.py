@@ -40,7 +40,7 @@ def by_key(rows: list[tuple]) -> list[list[tuple]]:
 
 @pytest.mark.parametrize("clock", CLOCKS)
 def test_running_aggregates(table, clock):
-    rows = [(None if key == "warm" else key, ts, n, value if n % 40 == 0 else None) for key, ts, n, value in series(clock)]
+    rows = [(None if key == "warm" else key, ts, n, None if n % 40 else v) for key, ts, n, v in series(clock)]
     expected = []
     for group in by_key(rows):
         for place, row in enumerate(group):

@@ -2,6 +2,7 @@ import json
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,7 +11,7 @@ from quern.sources.csv_files import read_csv, read_named_csv, write_csv
 from quern.sources.jdbc import JdbcTable
 from quern.sources.json_files import read_json_arrays, write_json_arrays
 from quern.sources.kafka import KafkaTopic, as_log_records
-from quern.sources.stored import AppendTable, KeyedTable
+from quern.sources.stored import AppendTable, KeyedTable, MergeRule
 from quern.workspace import scratch_folder, shared_folder
 from tests.support import assert_rows, at
 
@@ -93,10 +94,7 @@ def test_an_unfinished_batch_is_invisible_and_a_finished_one_final(spark, table,
 
 
 def test_a_keyed_table_counts_each_batch_once_through_compaction(spark, table, tmp_path):
-    def add_up(rows):
-        return rows.groupBy("key").agg(F.sum("n").alias("n"))
-
-    sums = KeyedTable(spark, str(tmp_path), StructType.fromDDL(COUNTS), add_up, fan_in=2)
+    sums = KeyedTable(spark, str(tmp_path), StructType.fromDDL(COUNTS), MergeRule(["key"], sums=["n"]), fan_in=2)
     for batch_id in [0, 1, 1, 2, 3, 0, 4, 5, 6]:
         sums.upsert(table(COUNTS, ("all", 10**batch_id)), batch_id)
     assert_rows(sums.read(), [("all", 1_111_111)])
@@ -121,6 +119,16 @@ def test_connection_settings_have_safe_defaults_and_stay_out_of_logs():
         KafkaTopic(" ", "votes")
 
 
+def test_a_repeated_insert_sends_only_the_missing_rows(spark, monkeypatch):
+    # A list stands in for the database.
+    stored = [3, 4]
+    monkeypatch.setattr(DataFrameReader, "load", lambda _: spark.range(10).where(F.col("id").isin(stored)))
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: stored.extend(row.id for row in writer._df.collect()))
+    for rows in (spark.range(2, 6), spark.range(2, 6), spark.range(0)):
+        JdbcTable("jdbc:none", "numbers", "id").insert_missing(rows)
+    assert sorted(stored) == [2, 3, 4, 5]
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "work"), scratch_folder(spark, "work")
     assert first != second and first.startswith(shared_folder(spark))

@@ -16,6 +16,7 @@ from quern.plans.studies.queries import tip_line
 from quern.plans.votes import envelopes, tally
 from quern.plans.votes import sql as votes_sql
 from quern.plans.votes.catalog import Catalog, read_catalog
+from quern.sources.stored import KeyedTable
 from quern.sources.tables import read_table, stream_files
 from quern.streaming import queries, sensors, sql, vote_archive, vote_counts, vote_views
 from quern.streaming.job import StreamJob
@@ -101,7 +102,8 @@ def test_the_tally_equals_a_recount_and_fills_two_outputs(spark, feed, data_dir)
     votes = envelopes.votes_in(read_table(spark, data_dir, "vote_records"))
     assert_rows(totals.drop("updated_at"), rows_of(tally.describe_totals(tally.count_votes(votes), catalog)))
     for scope, name in vote_counts.OUTPUT_OF_SCOPE.items():
-        assert_rows(feed.output(name).selectExpr("scope", "updated_at <= now()").distinct(), [(scope, True)])
+        output = KeyedTable.open(spark, feed.job.output(name)).read().where("updated_at <= now()")
+        assert_rows(output.select(*totals.columns), rows_of(totals.where(totals.scope == scope)))
 
 
 def test_a_topic_gets_only_the_totals_that_changed(spark, feed, table, small_dir):
@@ -121,7 +123,8 @@ def test_the_tally_checks_its_settings_first(spark, feed, table, small_dir):
     with pytest.raises(ValueError, match="lacks the column.* frame"):
         vote_counts.run_vote_tally(stream.toDF("value"), catalog, feed.job)
     with pytest.raises(ValueError, match="topic of its own"):
-        vote_counts.run_vote_tally(stream, catalog, feed.job, dict.fromkeys(["global", "city"], SimpleNamespace(name="x")))
+        same_topic = dict.fromkeys(["global", "city"], SimpleNamespace(name="totals"))
+        vote_counts.run_vote_tally(stream, catalog, feed.job, same_topic)
     with pytest.raises(ValueError, match="needs a folder"):
         StreamJob(" ")
     assert not feed.folder.exists()
@@ -202,7 +205,8 @@ def test_scoring_uses_the_line_saved_last(spark, feed, table, data_dir, tmp_path
 
 def test_the_log_resumes_with_its_values_and_last_tick(feed, data_dir):
     in_time_order = [("ts", "ascending"), ("msg_seq", "ascending")]
-    assert_matches_sql(feed.run(data_dir, "sensor_messages", run_sensor_logger, in_time_order), data_dir, sql.SENSOR_LOG)
+    logged = feed.run(data_dir, "sensor_messages", run_sensor_logger, in_time_order)
+    assert_matches_sql(logged, data_dir, sql.SENSOR_LOG)
 
 
 def test_held_back_messages_find_their_place_in_time(feed, table, small_dir):
@@ -213,7 +217,7 @@ def test_held_back_messages_find_their_place_in_time(feed, table, small_dir):
 
 def test_empty_ticks_late_messages_and_the_csv_form(feed, table):
     def log_after(*sent):
-        part = table(MESSAGES, *[(n, "d", f"sensors/{name}", payload, at(seconds)) for n, name, payload, seconds in sent])
+        part = table(MESSAGES, *[(n, "d", f"sensors/{name}", payload, at(time)) for n, name, payload, time in sent])
         return run_sensor_logger(feed.deliver(part.toArrow()), feed.job).select("msg_seq", "light_lux", "gas_raw")
 
     assert_rows(log_after((1, "clap", "ON", 0), (2, "light", "5", 0.9)), [])

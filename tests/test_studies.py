@@ -111,7 +111,7 @@ def test_phishing_study(spark, data_dir, tmp_path):
     accuracies = dict(held_out_accuracy(predictions, "label", "model"))
     assert min(accuracies.values()) > 0.75
     assert reported_test_accuracy(tmp_path) == pytest.approx(accuracies)
-    lengths = {"accuracy": 8, "confusion": 16, "class_report": 20, "importances": 6, "learning_curves": 10, "forest_search": 2}
+    lengths = dict(accuracy=8, confusion=16, class_report=20, importances=6, learning_curves=10, forest_search=2)
     assert {name: len(csv_rows(tmp_path / name)) for name in lengths} == lengths
     assert min(float(row["auc"]) for row in csv_rows(tmp_path / "roc")) > 0.8
     assert {path.name for path in (tmp_path / "models").iterdir()} == set(accuracies)
@@ -121,7 +121,8 @@ def test_species_study(spark, data_dir, tmp_path):
     sweep = run_species_study(read_table(spark, data_dir, "penguins"), str(tmp_path), seeds=6).collect()
     size = len(csv_rows(tmp_path / "dataset"))
     for model, floor in (("tree", 0.9), ("knn", 0.67)):
-        rows = sorted((row for row in sweep if row.model == model), key=lambda r: (-r.test_accuracy, -r.train_accuracy, r.seed))
+        rows = [row for row in sweep if row.model == model]
+        rows.sort(key=lambda row: (-row.test_accuracy, -row.train_accuracy, row.seed))
         assert [row.top_rank for row in rows] == [1, 2, 3, None, None, None]
         assert {(row.n_train, row.n_test) for row in rows} == {(size * 4 // 5, size - size * 4 // 5)}
         assert floor < rows[0].mean_test_accuracy == pytest.approx(np.mean([row.test_accuracy for row in rows]))

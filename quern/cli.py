@@ -25,7 +25,7 @@ from quern.plans.studies.tips import run_big_tip_study
 from quern.plans.studies.website_data import convert_arff, run_feature_profile
 from quern.plans.votes import queries as vote_queries
 from quern.plans.votes.catalog import Catalog
-from quern.session import build_session
+from quern.session import DISK_STATE, build_session
 from quern.sources.csv_files import DIALECT
 from quern.sources.kafka import KafkaTopic
 from quern.sources.tables import schema_of, stream_files
@@ -184,6 +184,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("quern").setLevel(logging.INFO)
     start, job, _ = COMMANDS[command]
-    result = start(job, SparkSession.getActiveSession() or build_session(f"quern {command}"), **options)
+    spark = SparkSession.getActiveSession() or build_session(f"quern {command}", settings=DISK_STATE)
+    result = start(job, spark, **options)
     if result is not None:
         result.show()

@@ -27,6 +27,8 @@ TOLERANCE = 1e-3
 CURVATURE_ROWS_PER_TERM = 100
 _INNER_STEPS, _INNER_TOLERANCE = 400, 1e-5
 _DAMPING = 1e-5
+# A margin this small is rounding noise around a probability of exactly one half, which predicts label 0.
+_EVEN_ODDS = 1e-5
 
 
 def _terms(points: np.ndarray, setting: LogisticSetting) -> np.ndarray:
@@ -155,7 +157,7 @@ class _Fit:
         return replace(self, weights=target, best_weights=self.weights, best_objective=objective, done=done)
 
     def predict(self, batch: Batch) -> np.ndarray:
-        return (self._margins(batch) > 0).astype(int)
+        return (self._margins(batch) > _EVEN_ODDS).astype(int)
 
 
 def logistic_outcomes(examples: Examples, settings: Sequence[LogisticSetting], trials: Sequence[Trial]) -> DataFrame:

@@ -21,7 +21,8 @@ MIN_BLOCKS = 32
 
 def block_count(spark: SparkSession) -> int:
     """As many blocks as shuffle partitions, so that no block outweighs an average task."""
-    return max(MIN_BLOCKS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(MIN_BLOCKS, int(initial or spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _as_number(rows: DataFrame, name: str) -> Column:

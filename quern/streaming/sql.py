@@ -11,6 +11,7 @@ from quern.plans.sensors.sql import (
 )
 from quern.plans.studies.sql import TIP_LINE
 from quern.plans.votes.sql import (
+    CITY_SNAPSHOTS,
     CURRENT_OVERALL,
     REQUESTED_CITIES,
     SCOPED_VOTES,
@@ -67,6 +68,8 @@ FROM ({SCOPED_VOTES}) GROUP BY 1, 2
 
 TOTALS_VIEW = f"SELECT vote_option, vote_count, log_offset AS last_offset FROM ({CURRENT_OVERALL})"
 
+CITY_VIEW = CITY_SNAPSHOTS
+
 SENSOR_LOG = f"""
 SELECT * EXCLUDE (sensor) FROM ({VALUES_AT_EVERY_MESSAGE})
 WHERE msg_seq IN ({throttled(VALUES_AT_EVERY_MESSAGE, "msg_seq", 1000)})

@@ -66,7 +66,7 @@ STREAMS = {
     queries.vote_archive_stream: ("vote_records", vote_archive.run_vote_archive, sql.VOTE_ARCHIVE),
     queries.vote_rate_stream: ("vote_records", vote_counts.run_vote_rate, sql.VOTES_PER_MINUTE),
     queries.totals_view_stream: ("total_updates", vote_views.run_totals_view, sql.TOTALS_VIEW),
-    queries.city_view_stream: ("total_updates", vote_views.run_city_view, votes_sql.CITY_SNAPSHOTS),
+    queries.city_view_stream: ("total_updates", vote_views.run_city_view, sql.CITY_VIEW),
     queries.cloud_bridge_stream: ("sensor_messages", sensors.run_cloud_bridge, sql.REPUBLISHED_MESSAGES),
     queries.sensor_downsample_stream: ("sensor_messages", sensors.run_downsampling, sql.DOWNSAMPLED_READINGS),
     queries.sensor_current_state_stream: ("sensor_messages", sensors.run_device_board, sql.DEVICE_BOARD),

@@ -4,7 +4,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from math import ceil
-from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -22,20 +21,21 @@ BINARY = (0, 1)
 MIN_TASK_ROWS, MAX_TASK_ROWS, FEW_TASKS = 2_000, 500_000, 8
 
 
-class Trial(NamedTuple):
-    """One fit: the rows to learn from and the rows to test on."""
+@dataclass(frozen=True)
+class Trial:
+    """One fit's split: ``is_test`` is false for training rows, true for test rows and null for the rest."""
 
-    train: Column
-    test: Column
+    is_test: Column
 
-    def is_test(self) -> Column:
-        """False for training rows, true for test rows, and null for rows that take no part."""
-        return F.when(self.train, False).when(self.test, True)
+    @property
+    def is_train(self) -> Column:
+        return ~self.is_test
 
 
 def fold_trials(folds: int) -> list[Trial]:
     """The trials of a cross-validation."""
-    return [Trial(fold_of(folds) != fold, fold_of(folds) == fold) for fold in range(folds)]
+    row_fold = fold_of(folds)
+    return [Trial(row_fold == fold) for fold in range(folds)]
 
 
 def laid_out(rows: DataFrame, size: int) -> DataFrame:

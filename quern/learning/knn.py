@@ -36,7 +36,7 @@ def classify_by_others(rows: DataFrame, k: int) -> DataFrame:
 
 def neighbours_in_trials(examples: Examples, trials: Sequence[Trial], k: int, test_only: bool = False) -> DataFrame:
     """Each row of each ``trial`` with its nearest training rows. A training row finds itself too."""
-    sides = F.array(*[trial.is_test() for trial in trials])
+    sides = F.array(*[trial.is_test for trial in trials])
     rows = examples.rows.select("row_id", "label", "point", F.posexplode(sides).alias("trial", "is_test"))
     queries = rows.where(F.col("is_test") if test_only else F.isnotnull("is_test"))
     return nearest_neighbours(queries, rows.where(~F.col("is_test")), k, by=["trial"])

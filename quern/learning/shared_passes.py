@@ -77,7 +77,7 @@ class SharedPasses:
         self._cores = self._spark.sparkContext.defaultParallelism
         self._shards = shards = max(1, min(ceil(examples.size / task_rows), TASKS_PER_CORE * self._cores))
         self._lanes = ceil(self._cores / shards)
-        is_test = F.array(*[trial.is_test() for trial in trials]).cast("array<float>")
+        is_test = F.array(*[trial.is_test for trial in trials]).cast("array<float>")
         flagged = examples.rows.select(F.xxhash64("row_id").alias("draw"), "label", "point", is_test.alias("is_test"))
         task = F.col("lane") * shards + F.pmod(F.hash("pack_id"), F.lit(shards))
         self._packs = materialize(

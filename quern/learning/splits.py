@@ -61,14 +61,19 @@ def is_held_out_under(seed: int, stratum_sizes: Sequence[int], share: Fraction =
 
 
 def with_subset_ranks(rows: DataFrame, id_column: str, seed: int, folds: int, size: int) -> DataFrame:
-    """Number the ``size`` rows at random within their folds, as `rank_outside_fold` needs."""
+    """Add per fold f the column ``rank_outside_f``: the other folds' rows numbered from 0 at random.
+
+    It is null for the fold's own rows. One shuffle within the folds serves all of them, as the rows of
+    the remaining folds simply take turns.
+    """
     fold = fold_of(folds)
     fold_start = fold * F.lit(size // folds).cast("bigint") + F.least(fold, F.lit(size % folds))
-    ranked = with_positions(rows, id_column, seed, [fold], "rank_in_fold")
-    return ranked.withColumn("rank_in_fold", F.col("rank_in_fold") - fold_start)
+    turn = (F.col("rank_in_fold") - fold_start) * (folds - 1) + fold
+    ranks = {f"rank_outside_{f}": F.when(fold < f, turn).when(fold > f, turn - 1) for f in range(folds)}
+    return with_positions(rows, id_column, seed, [fold], "rank_in_fold").withColumns(ranks).drop("rank_in_fold")
 
 
-def rank_outside_fold(held_out: int, folds: int) -> Column:
-    """A random numbering from 0, without gaps, of the rows in all folds but one."""
-    fold = fold_of(folds)
-    return F.when(fold != held_out, F.col("rank_in_fold") * (folds - 1) + fold - (fold > held_out).cast("int"))
+def is_held_out_from_subset(fold: int, training_rows: int) -> Column:
+    """True in the fold, false for that many rows outside it, and null for the rest. Needs subset ranks."""
+    rank = f"rank_outside_{fold}"
+    return F.expr(f"CASE WHEN {rank} IS NULL THEN true WHEN {rank} < {training_rows} THEN false END")

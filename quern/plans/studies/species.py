@@ -8,7 +8,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quern.learning.examples import Examples, fold_trials
+from quern.learning.examples import Examples, Trial, fold_trials
 from quern.learning.features import as_point, indicators, with_row_ids
 from quern.learning.knn import NeighbourModel, classify_by_others, majority_label, neighbours_in_trials
 from quern.learning.models import fit_forest
@@ -93,9 +93,12 @@ def out_of_fold_predictions(examples: Examples) -> DataFrame:
     """Every bird as each model predicts it from the other folds, with the mean and deviation over folds."""
     spark, trials, fold = examples.rows.sparkSession, fold_trials(FOLDS), fold_of(FOLDS)
 
+    def tree_prediction(trial: Trial) -> Column:
+        tree = Tree.of(fit_forest(examples.where(trial.is_train), TREE, SEED))
+        return F.when(trial.is_test, tree.prediction())
+
     def by_tree() -> DataFrame:
-        trees = map_concurrently(spark, lambda trial: fit_forest(examples.where(trial.train), TREE, SEED), trials)
-        predicted = F.coalesce(*[F.when(trial.test, Tree.of(tree).prediction()) for trial, tree in zip(trials, trees)])
+        predicted = F.coalesce(*map_concurrently(spark, tree_prediction, trials))
         return examples.rows.select("row_id", "label", fold.alias("fold"), predicted.alias("predicted"))
 
     def by_neighbours() -> DataFrame:
@@ -132,11 +135,12 @@ def _ranked(sweep: DataFrame) -> DataFrame:
 
 def _keep_best_models(examples: Examples, best_seeds: dict[str, int], output_dir: str) -> None:
     splits = {name: seed_trial(examples, seed) for name, seed in best_seeds.items()}
-    tree = fit_forest(examples.where(splits["tree"].train), TREE, best_seeds["tree"])
-    models = {"tree": tree, "knn": NeighbourModel(examples.rows.where(splits["knn"].train), examples.features, KNN.k)}
+    tree = fit_forest(examples.where(splits["tree"].is_train), TREE, best_seeds["tree"])
+    knn = NeighbourModel(examples.rows.where(splits["knn"].is_train), examples.features, KNN.k)
+    models = {"tree": tree, "knn": knn}
     predictions = {
         name: model.predict(examples).select(
-            splits[name].test.alias("is_test"),
+            splits[name].is_test.alias("is_test"),
             examples.class_name("label").alias("actual"),
             examples.class_name("predicted").alias("predicted"),
         )

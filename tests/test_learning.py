@@ -63,7 +63,7 @@ def test_positions_depend_on_the_seed_and_not_on_the_layout(spark):
 
 
 def test_every_seed_holds_out_its_own_stratified_fifth(examples):
-    flags = F.array(*[validation.seed_trial(examples, seed).test for seed in range(12)])
+    flags = F.array(*[validation.seed_trial(examples, seed).is_test for seed in range(12)])
     labels, held = map(np.array, zip(*rows_of(examples.rows.select("label", flags))))
     assert set(held.sum(axis=0)) == {180}
     assert np.abs(held[labels == 1].sum(axis=0) - labels.sum() / 5).max() < 1
@@ -73,7 +73,7 @@ def test_every_seed_holds_out_its_own_stratified_fifth(examples):
 
 def test_ranks_outside_a_fold_have_no_gaps(spark):
     rows = splits.with_subset_ranks(splits.with_positions(spark.range(103), "id", 0), "id", 0, 5, 103)
-    ranks = rows_of(rows.select(*[splits.rank_outside_fold(fold, 5).alias(str(fold)) for fold in range(5)]))
+    ranks = rows_of(rows.select(*[f"rank_outside_{fold}" for fold in range(5)]))
     assert [sorted(r for r in column if r is not None) for column in zip(*ranks)] == [
         list(range(size)) for size in (82, 82, 82, 83, 83)
     ]
@@ -133,7 +133,7 @@ def test_a_saved_logistic_model_is_the_exact_minimum(spark, examples, noisy, tmp
 def test_shared_passes_reach_the_same_minima_without_seeing_test_rows(examples, noisy):
     points, labels = noisy
     is_test = F.col("row_id") >= 600
-    found = validation.trial_outcomes(examples, LOGISTIC_SETTINGS, [Trial(~is_test, is_test)])
+    found = validation.trial_outcomes(examples, LOGISTIC_SETTINGS, [Trial(is_test)])
     expected = Counter()
     for number, setting in enumerate(LOGISTIC_SETTINGS):
         chances = exact_logistic(points, labels[:600], setting)[1]
@@ -155,8 +155,8 @@ def test_sums_are_the_same_however_rows_and_fits_are_divided(examples, noisy, mo
 
 
 def spark_ml_accuracies(examples, setting, trial, seed):
-    predictions = fit_forest(examples.where(trial.train), setting, seed).predict(examples)
-    by_side = dict(rows_of(predictions.groupBy(trial.test).agg(F.expr("avg(int(label = predicted))"))))
+    predictions = fit_forest(examples.where(trial.is_train), setting, seed).predict(examples)
+    by_side = dict(rows_of(predictions.groupBy(trial.is_test).agg(F.expr("avg(int(label = predicted))"))))
     return by_side[False], by_side[True]
 
 

@@ -1,6 +1,6 @@
 """Labelled rows, prepared once and then shared by every fit of a study."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from math import ceil
@@ -22,20 +22,33 @@ MIN_TASK_ROWS, MAX_TASK_ROWS, FEW_TASKS = 2_000, 500_000, 8
 
 
 @dataclass(frozen=True)
-class Trial:
-    """One fit's split: ``is_test`` is false for training rows, true for test rows and null for the rest."""
+class Trials:
+    """Numbered splits, described by one expression however many there are.
 
-    is_test: Column
+    Given a trial's number from 0, ``is_test`` is false for its training rows, true for its test rows and
+    null for rows that take no part.
+    """
 
-    @property
-    def is_train(self) -> Column:
-        return ~self.is_test
+    count: int
+    is_test: Callable[[Column], Column]
+
+    def numbers(self) -> Column:
+        return F.sequence(F.lit(0), F.lit(self.count - 1))
+
+    def part(self, first: int, most: int) -> "Trials":
+        """Up to ``most`` trials from ``first`` on, numbered from 0 again."""
+        return Trials(min(most, self.count - first), lambda number: self.is_test(number + first))
+
+    def followed_by(self, others: "Trials") -> "Trials":
+        def is_test(number: Column) -> Column:
+            return F.when(number < self.count, self.is_test(number)).otherwise(others.is_test(number - self.count))
+
+        return Trials(self.count + others.count, is_test)
 
 
-def fold_trials(folds: int) -> list[Trial]:
+def fold_trials(folds: int) -> Trials:
     """The trials of a cross-validation."""
-    row_fold = fold_of(folds)
-    return [Trial(row_fold == fold) for fold in range(folds)]
+    return Trials(folds, lambda fold: fold_of(folds) == fold)
 
 
 def laid_out(rows: DataFrame, size: int) -> DataFrame:

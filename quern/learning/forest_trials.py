@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quern.learning.examples import Examples, Trial
+from quern.learning.examples import Examples, Trials
 from quern.learning.settings import ForestSetting
 from quern.learning.shared_passes import Batch, SharedPasses
 from quern.operators.arrays import ship_with_tasks
@@ -156,13 +156,13 @@ class _Forest:
         return votes.argmax(axis=0, keepdims=True)
 
 
-def forest_outcomes(examples: Examples, settings: Sequence[ForestSetting], trials: Sequence[Trial]) -> DataFrame:
+def forest_outcomes(examples: Examples, settings: Sequence[ForestSetting], trials: Trials) -> DataFrame:
     """Grow every setting in every trial, and count its outcomes."""
     passes, edges = SharedPasses(examples, trials), _bin_edges(examples)
     forests = {
         ((number,), trial): _Forest.planted(setting, trial, edges, len(examples.classes))
         for number, setting in enumerate(settings)
-        for trial in range(len(trials))
+        for trial in range(trials.count)
     }
     while growing := [fit_id for fit_id, forest in forests.items() if len(forest.waiting)]:
         budgeted = {fit_id: replace(forests[fit_id], counters=COUNTERS_PER_PASS // len(growing)) for fit_id in growing}

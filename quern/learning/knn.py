@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quern.learning.examples import Examples, Trial
+from quern.learning.examples import Examples, Trials
 from quern.learning.metrics import count_outcomes
 from quern.learning.settings import NeighbourSetting
 from quern.operators.bounded import local_frame
@@ -34,15 +34,15 @@ def classify_by_others(rows: DataFrame, k: int) -> DataFrame:
     )
 
 
-def neighbours_in_trials(examples: Examples, trials: Sequence[Trial], k: int, test_only: bool = False) -> DataFrame:
+def neighbours_in_trials(examples: Examples, trials: Trials, k: int, test_only: bool = False) -> DataFrame:
     """Each row of each ``trial`` with its nearest training rows. A training row finds itself too."""
-    sides = F.array(*[trial.is_test for trial in trials])
-    rows = examples.rows.select("row_id", "label", "point", F.posexplode(sides).alias("trial", "is_test"))
+    in_each = examples.rows.withColumn("trial", F.explode(trials.numbers()))
+    rows = in_each.select("row_id", "label", "point", "trial", trials.is_test(F.col("trial")).alias("is_test"))
     queries = rows.where(F.col("is_test") if test_only else F.isnotnull("is_test"))
     return nearest_neighbours(queries, rows.where(~F.col("is_test")), k, by=["trial"])
 
 
-def neighbour_outcomes(examples: Examples, settings: Sequence[NeighbourSetting], trials: Sequence[Trial]) -> DataFrame:
+def neighbour_outcomes(examples: Examples, settings: Sequence[NeighbourSetting], trials: Trials) -> DataFrame:
     """Count the outcomes of every setting in every trial, all from one neighbour join."""
     found = neighbours_in_trials(examples, trials, max(setting.k for setting in settings))
     votes = F.array(*[majority_label(F.slice("neighbours", 1, setting.k)) for setting in settings])

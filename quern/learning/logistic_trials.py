@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 from pyspark.sql import DataFrame
 
-from quern.learning.examples import Examples, Trial
+from quern.learning.examples import Examples, Trials
 from quern.learning.settings import LogisticSetting
 from quern.learning.shared_passes import Batch, SharedPasses
 from quern.operators.arrays import ship_with_tasks
@@ -160,7 +160,7 @@ class _Fit:
         return (self._margins(batch) > _EVEN_ODDS).astype(int)
 
 
-def logistic_outcomes(examples: Examples, settings: Sequence[LogisticSetting], trials: Sequence[Trial]) -> DataFrame:
+def logistic_outcomes(examples: Examples, settings: Sequence[LogisticSetting], trials: Trials) -> DataFrame:
     """Fit every setting in every trial, and count its outcomes."""
     families = defaultdict(tuple)
     for number, setting in enumerate(settings):
@@ -168,7 +168,7 @@ def logistic_outcomes(examples: Examples, settings: Sequence[LogisticSetting], t
     fits = {
         (numbers, trial): _Fit(setting, [settings[number].l1_share for number in numbers], trial)
         for setting, numbers in families.items()
-        for trial in range(len(trials))
+        for trial in range(trials.count)
     }
     passes = SharedPasses(examples, trials)
     fits = passes.run(fits, _Fit.moments, _Fit.start)

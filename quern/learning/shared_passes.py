@@ -8,9 +8,9 @@ parameters travel to and from the application.
 
 import pickle
 from collections import ChainMap
-from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import batched, groupby
 from math import ceil
 from operator import itemgetter
 
@@ -20,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quern.learning.examples import Examples, Trial
+from quern.learning.examples import Examples, Trials
 from quern.operators.arrays import as_matrix, ship_with_tasks
 from quern.operators.bounded import local_frame
 from quern.workspace import materialize
@@ -54,11 +54,11 @@ class Batch:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in batches:
+    for place, rows in enumerate(batches):
         is_test = np.ascontiguousarray(as_matrix(rows["is_test"], np.float32).T)
         train, test = is_test == 0, is_test == 1
         arrays = (rows["draw"].to_numpy(), rows["label"].to_numpy(), as_matrix(rows["point"]), train, test)
-        yield pa.record_batch({"pack_id": rows["draw"][:1], "arrays": [pickle.dumps(arrays)]})
+        yield pa.record_batch({"place": [place], "arrays": [pickle.dumps(arrays)]})
 
 
 def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -71,19 +71,24 @@ class SharedPasses:
     Data too small to occupy every core is copied into several lanes, which divide the fits among them.
     """
 
-    def __init__(self, examples: Examples, trials: Sequence[Trial], task_rows: int = TASK_ROWS) -> None:
+    def __init__(self, examples: Examples, trials: Trials, task_rows: int = TASK_ROWS) -> None:
         self._spark = examples.rows.sparkSession
         self._classes = len(examples.classes)
         self._cores = self._spark.sparkContext.defaultParallelism
-        self._shards = shards = max(1, min(ceil(examples.size / task_rows), TASKS_PER_CORE * self._cores))
-        self._lanes = ceil(self._cores / shards)
-        is_test = F.array(*[trial.is_test for trial in trials]).cast("array<float>")
+        # A power of two tends to divide the cores evenly.
+        shards = 1 << ((examples.size - 1) // task_rows).bit_length()
+        self._shards = min(shards, TASKS_PER_CORE * self._cores)
+        self._lanes = ceil(self._cores / self._shards)
+
+        is_test = F.transform(trials.numbers(), trials.is_test).cast("array<float>")
         flagged = examples.rows.select(F.xxhash64("row_id").alias("draw"), "label", "point", is_test.alias("is_test"))
-        task = F.col("lane") * shards + F.pmod(F.hash("pack_id"), F.lit(shards))
+        # The examples are checkpointed, so a pack's partition and place there identify it for good.
+        pack_id = F.col("place") * examples.rows.rdd.getNumPartitions() + F.spark_partition_id()
         self._packs = materialize(
-            flagged.mapInArrow(_pack, "pack_id bigint, arrays binary")
+            flagged.mapInArrow(_pack, "place int, arrays binary")
+            .withColumn("pack_id", pack_id)
             .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self._lanes - 1))))
-            .repartitionById(self._lanes * shards, task)
+            .repartitionById(self._shards * self._lanes, F.col("pack_id") * self._lanes + F.col("lane"))
             .sortWithinPartitions("pack_id")
         )
 
@@ -96,7 +101,7 @@ class SharedPasses:
         """One pass: for each fit, ``conclude`` from the sum of ``measure`` over all batches of rows."""
         parameters = cloudpickle.dumps(list(states.values()))
         if len(parameters) > MAX_BROADCAST_BYTES and len(states) > 1:
-            first, second = (dict(list(states.items())[half::2]) for half in (0, 1))
+            first, second = map(dict, batched(states.items(), ceil(len(states) / 2)))
             return self.run(first, measure, conclude) | self.run(second, measure, conclude)
         shared, lanes = self._spark.sparkContext.broadcast(parameters), self._lanes
 

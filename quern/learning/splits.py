@@ -8,17 +8,19 @@ sizes and each stratum's share within one row.
 import random
 from collections.abc import Sequence
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, count, islice
 from math import ceil, gcd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quern.operators.blocks import BLOCK, block_count
+from quern.operators.bounded import constant
 from quern.operators.running import Running, with_running
 
 POSITION = "position"
 TEST_SHARE = Fraction(1, 5)
+_FACTORS = 512
 
 
 def with_positions(
@@ -43,37 +45,37 @@ def fold_of(folds: int) -> Column:
     return (F.col(POSITION) % folds).cast("int")
 
 
-def is_held_out_under(seed: int, stratum_sizes: Sequence[int], share: Fraction = TEST_SHARE) -> Column:
-    """Another stratified hold-out for every seed, of the sizes that `is_held_out` gives.
+def _coprime_factors(size: int) -> list[int]:
+    """Random numbers that share no divisor with ``size``, small enough to multiply it without overflow."""
+    chance = random.Random(size)
+    draws = (chance.randint(1, min(size, 2**62 // size)) for _ in count())
+    return list(islice((factor for factor in draws if gcd(factor, size) == 1), _FACTORS))
 
-    Instead of a new shuffle, each stratum's positions are permuted by a random map ``a * p + b`` modulo
-    its size. A sweep over thousands of seeds therefore sorts the data only once.
+
+def is_held_out_under(seed: Column, stratum: Column, sizes: Sequence[int], share: Fraction = TEST_SHARE) -> Column:
+    """Another stratified hold-out for every seed, as large as that of `is_held_out`.
+
+    ``stratum`` is an index into ``sizes``. Instead of a new shuffle, each stratum's positions are permuted
+    by a random map ``a * p + b`` modulo its size, so a sweep over thousands of seeds sorts the data once.
     """
-    chance, cases = random.Random(seed), []
-    for size, end in zip(stratum_sizes, accumulate(stratum_sizes)):
-        if size:
-            start, factor = end - size, 0
-            while not factor or gcd(factor, size) > 1:
-                factor = chance.randint(1, min(size, 2**62 // size))
-            place = f"(({POSITION} - {start}) * {factor} + {chance.randrange(size)}) % {size}"
-            cases.append(f"WHEN {POSITION} < {end} THEN {place} < {ceil(end * share) - ceil(start * share)}")
-    return F.expr(f"CASE {' '.join(cases)} END") if cases else F.lit(False)
+    moduli = [max(size, 1) for size in sizes]
+    quotas = [ceil(end * share) - ceil((end - size) * share) for size, end in zip(sizes, accumulate(sizes))]
+    modulus, quota = (constant(values, "array<bigint>")[stratum] for values in (moduli, quotas))
+    factors = constant([_coprime_factors(size) for size in moduli], "array<array<bigint>>")[stratum]
+    factor = factors[F.pmod(F.hash(seed, stratum), F.lit(_FACTORS))]
+    shift = F.pmod(F.xxhash64(seed, stratum), modulus)
+    return (F.col(POSITION) % modulus * factor + shift) % modulus < quota
 
 
 def with_subset_ranks(rows: DataFrame, id_column: str, seed: int, folds: int, size: int) -> DataFrame:
-    """Add per fold f the column ``rank_outside_f``: the other folds' rows numbered from 0 at random.
-
-    It is null for the fold's own rows. One shuffle within the folds serves all of them, as the rows of
-    the remaining folds simply take turns.
-    """
+    """Number the ``size`` rows at random within their folds, as `rank_outside_fold` needs."""
     fold = fold_of(folds)
     fold_start = fold * F.lit(size // folds).cast("bigint") + F.least(fold, F.lit(size % folds))
-    turn = (F.col("rank_in_fold") - fold_start) * (folds - 1) + fold
-    ranks = {f"rank_outside_{f}": F.when(fold < f, turn).when(fold > f, turn - 1) for f in range(folds)}
-    return with_positions(rows, id_column, seed, [fold], "rank_in_fold").withColumns(ranks).drop("rank_in_fold")
+    ranked = with_positions(rows, id_column, seed, [fold], "rank_in_fold")
+    return ranked.withColumn("rank_in_fold", F.col("rank_in_fold") - fold_start)
 
 
-def is_held_out_from_subset(fold: int, training_rows: int) -> Column:
-    """True in the fold, false for that many rows outside it, and null for the rest. Needs subset ranks."""
-    rank = f"rank_outside_{fold}"
-    return F.expr(f"CASE WHEN {rank} IS NULL THEN true WHEN {rank} < {training_rows} THEN false END")
+def rank_outside_fold(held_out: Column, folds: int) -> Column:
+    """The other folds' rows numbered from 0 at random, by letting those folds take turns; null within it."""
+    fold = fold_of(folds)
+    return F.when(fold != held_out, F.col("rank_in_fold") * (folds - 1) + fold - (fold > held_out).cast("int"))

@@ -35,7 +35,7 @@ def run_line_sweep(
     packets = Packets.deal(observations(with_row_ids(table, id_column), x, y, id_column), id_column)
     sweep = with_picks(packets.sweep(seeds))
 
-    best = sweep.where(F.col("sweet_rank") == 1).withColumns(
+    best = sweep.where(F.col("sweet_rank") == 1).limit(1).withColumns(
         {
             "rmse_train": F.sqrt("mse_train"),
             "rmse_test": F.sqrt("mse_test"),

@@ -3,19 +3,18 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quern.learning.examples import Examples, Trial, fold_trials
+from quern.learning.examples import Examples, fold_trials
 from quern.learning.features import as_point, indicators, with_row_ids
 from quern.learning.knn import NeighbourModel, classify_by_others, majority_label, neighbours_in_trials
 from quern.learning.models import fit_forest
 from quern.learning.settings import NeighbourSetting, Setting, single_tree
 from quern.learning.splits import fold_of
 from quern.learning.trees import Tree, shuffle_importance
-from quern.learning.validation import learning_curve, require_seed_count, seed_trial, trial_accuracies
+from quern.learning.validation import learning_curve, require_seed_count, seed_trials, trial_accuracies
 from quern.operators.relational import top_per_group
 from quern.plans.studies.outputs import by_model, evaluation_tables, write_outputs
 from quern.session import map_concurrently, run_concurrently
@@ -91,18 +90,18 @@ def _over_folds(per_fold: DataFrame) -> DataFrame:
 
 def out_of_fold_predictions(examples: Examples) -> DataFrame:
     """Every bird as each model predicts it from the other folds, with the mean and deviation over folds."""
-    spark, trials, fold = examples.rows.sparkSession, fold_trials(FOLDS), fold_of(FOLDS)
+    spark, fold = examples.rows.sparkSession, fold_of(FOLDS)
 
-    def tree_prediction(trial: Trial) -> Column:
-        tree = Tree.of(fit_forest(examples.where(trial.is_train), TREE, SEED))
-        return F.when(trial.is_test, tree.prediction())
+    def tree_prediction(held_out: int) -> Column:
+        tree = Tree.of(fit_forest(examples.where(fold != held_out), TREE, SEED))
+        return F.when(fold == held_out, tree.prediction())
 
     def by_tree() -> DataFrame:
-        predicted = F.coalesce(*map_concurrently(spark, tree_prediction, trials))
+        predicted = F.coalesce(*map_concurrently(spark, tree_prediction, range(FOLDS)))
         return examples.rows.select("row_id", "label", fold.alias("fold"), predicted.alias("predicted"))
 
     def by_neighbours() -> DataFrame:
-        found = neighbours_in_trials(examples, trials, KNN.k, test_only=True)
+        found = neighbours_in_trials(examples, fold_trials(FOLDS), KNN.k, test_only=True)
         predicted = majority_label(F.col("neighbours"))
         return found.select("row_id", "label", F.col("trial").alias("fold"), predicted.alias("predicted"))
 
@@ -134,13 +133,13 @@ def _ranked(sweep: DataFrame) -> DataFrame:
 
 
 def _keep_best_models(examples: Examples, best_seeds: dict[str, int], output_dir: str) -> None:
-    splits = {name: seed_trial(examples, seed) for name, seed in best_seeds.items()}
-    tree = fit_forest(examples.where(splits["tree"].is_train), TREE, best_seeds["tree"])
-    knn = NeighbourModel(examples.rows.where(splits["knn"].is_train), examples.features, KNN.k)
+    is_test = {name: seed_trials(examples, seed + 1).is_test(F.lit(seed)) for name, seed in best_seeds.items()}
+    tree = fit_forest(examples.where(~is_test["tree"]), TREE, best_seeds["tree"])
+    knn = NeighbourModel(examples.rows.where(~is_test["knn"]), examples.features, KNN.k)
     models = {"tree": tree, "knn": knn}
     predictions = {
         name: model.predict(examples).select(
-            splits[name].is_test.alias("is_test"),
+            is_test[name].alias("is_test"),
             examples.class_name("label").alias("actual"),
             examples.class_name("predicted").alias("predicted"),
         )
@@ -155,12 +154,9 @@ def _keep_best_models(examples: Examples, best_seeds: dict[str, int], output_dir
 
 
 def _sweep(examples: Examples, seeds: int, output_dir: str) -> DataFrame:
-    def accuracies(setting: Setting) -> DataFrame:
-        # The folds ride along as the first trials, so that they need no passes of their own.
-        trials = chain(fold_trials(FOLDS), (seed_trial(examples, seed) for seed in range(seeds)))
-        return trial_accuracies(examples, setting, trials)
-
-    scores = _for_both_models(examples.rows.sparkSession, accuracies)
+    # The folds ride along as the first trials, so that they need no passes of their own.
+    trials = fold_trials(FOLDS).followed_by(seed_trials(examples, seeds))
+    scores = _for_both_models(examples.rows.sparkSession, lambda setting: trial_accuracies(examples, setting, trials))
     by_seed = scores.withColumn("trial", F.col("trial") - FOLDS).withColumnRenamed("trial", "seed")
     sweep = _ranked(by_seed.where(F.col("seed") >= 0))
     best_seeds = dict(sweep.where(F.col("top_rank") == 1).select("model", "seed").collect())

@@ -18,6 +18,8 @@ from quern.operators.relational import union_all
 from quern.sources import files
 
 _DESCRIPTION = "_table.json"
+# Some clusters turn the marker off by default.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ class AppendTable:
         """Commit ``rows`` as the given batch, unless that batch is already committed."""
         if not self.has_batch(batch_id):
             writer = rows.select(*self.schema.names).write.format(self.file_format)
-            writer.options(**self.options).mode("overwrite").save(self.folder(batch_id))
+            writer.options(**self.options, **_MARK_SUCCESS).mode("overwrite").save(self.folder(batch_id))
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches; by default, of all committed ones."""

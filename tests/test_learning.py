@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quern.learning import features, metrics, profile, search, splits, validation
-from quern.learning.examples import BINARY, Examples, Trial, fold_trials
+from quern.learning.examples import BINARY, Examples, Trials, fold_trials
 from quern.learning.models import INTERCEPT, Fitted, fit_forest, fit_logistic, ranked_coefficients
 from quern.learning.settings import ForestSetting, LogisticSetting, NeighbourSetting, single_tree
 from quern.learning.shared_passes import SharedPasses
@@ -63,7 +63,8 @@ def test_positions_depend_on_the_seed_and_not_on_the_layout(spark):
 
 
 def test_every_seed_holds_out_its_own_stratified_fifth(examples):
-    flags = F.array(*[validation.seed_trial(examples, seed).is_test for seed in range(12)])
+    trials = validation.seed_trials(examples, 12)
+    flags = F.transform(trials.numbers(), trials.is_test).alias("flags")
     labels, held = map(np.array, zip(*rows_of(examples.rows.select("label", flags))))
     assert set(held.sum(axis=0)) == {180}
     assert np.abs(held[labels == 1].sum(axis=0) - labels.sum() / 5).max() < 1
@@ -73,7 +74,7 @@ def test_every_seed_holds_out_its_own_stratified_fifth(examples):
 
 def test_ranks_outside_a_fold_have_no_gaps(spark):
     rows = splits.with_subset_ranks(splits.with_positions(spark.range(103), "id", 0), "id", 0, 5, 103)
-    ranks = rows_of(rows.select(*[f"rank_outside_{fold}" for fold in range(5)]))
+    ranks = rows_of(rows.select(*[splits.rank_outside_fold(F.lit(fold), 5).alias(str(fold)) for fold in range(5)]))
     assert [sorted(r for r in column if r is not None) for column in zip(*ranks)] == [
         list(range(size)) for size in (82, 82, 82, 83, 83)
     ]
@@ -132,8 +133,7 @@ def test_a_saved_logistic_model_is_the_exact_minimum(spark, examples, noisy, tmp
 
 def test_shared_passes_reach_the_same_minima_without_seeing_test_rows(examples, noisy):
     points, labels = noisy
-    is_test = F.col("row_id") >= 600
-    found = validation.trial_outcomes(examples, LOGISTIC_SETTINGS, [Trial(is_test)])
+    found = validation.trial_outcomes(examples, LOGISTIC_SETTINGS, Trials(1, lambda _: F.col("row_id") >= 600))
     expected = Counter()
     for number, setting in enumerate(LOGISTIC_SETTINGS):
         chances = exact_logistic(points, labels[:600], setting)[1]
@@ -154,32 +154,34 @@ def test_sums_are_the_same_however_rows_and_fits_are_divided(examples, noisy, mo
     assert whole.sum(axis=0) == pytest.approx(noisy[0].sum(axis=0))
 
 
-def spark_ml_accuracies(examples, setting, trial, seed):
-    predictions = fit_forest(examples.where(trial.is_train), setting, seed).predict(examples)
-    by_side = dict(rows_of(predictions.groupBy(trial.is_test).agg(F.expr("avg(int(label = predicted))"))))
+def spark_ml_accuracies(examples, setting, seed):
+    is_test = splits.fold_of(2) == 0
+    predictions = fit_forest(examples.where(~is_test), setting, seed).predict(examples)
+    by_side = dict(rows_of(predictions.groupBy(is_test).agg(F.expr("avg(int(label = predicted))"))))
     return by_side[False], by_side[True]
 
 
-def shared_pass_accuracies(examples, setting, trials):
+def shared_pass_accuracies(examples, setting, repeats):
+    trials = Trials(repeats, lambda _: splits.fold_of(2) == 0)
     return rows_of(validation.trial_accuracies(examples, setting, trials).select("train_accuracy", "test_accuracy"))
 
 
 def test_on_coded_inputs_shared_passes_grow_the_same_tree_as_spark_ml(table, noisy):
-    coded, trial = examples_of(table, noisy[0].round().clip(-1, [1, 1, 1, 11, 1]), noisy[1]), fold_trials(2)[0]
+    coded = examples_of(table, noisy[0].round().clip(-1, [1, 1, 1, 11, 1]), noisy[1])
     setting = replace(single_tree(3), min_leaf=20)
-    assert shared_pass_accuracies(coded, setting, [trial]) == [spark_ml_accuracies(coded, setting, trial, 0)]
+    assert shared_pass_accuracies(coded, setting, 1) == [spark_ml_accuracies(coded, setting, 0)]
 
 
 def test_on_average_shared_passes_grow_forests_as_good_as_spark_ml(spark, examples):
-    setting, trial = ForestSetting(trees=40, max_depth=4, min_leaf=4), fold_trials(2)[0]
-    expected = map_concurrently(spark, partial(spark_ml_accuracies, examples, setting, trial), range(8))
-    found = shared_pass_accuracies(examples, setting, [trial] * 8)
+    setting = ForestSetting(trees=40, max_depth=4, min_leaf=4)
+    expected = map_concurrently(spark, partial(spark_ml_accuracies, examples, setting), range(8))
+    found = shared_pass_accuracies(examples, setting, 8)
     assert np.mean(found, axis=0) == pytest.approx(np.mean(expected, axis=0), abs=0.02)
 
 
 def test_waves_keep_their_settings_and_trials_apart(corner, monkeypatch):
-    monkeypatch.setattr(validation, "TRIALS_PER_WAVE", 2)
-    monkeypatch.setattr(validation, "FITS_PER_WAVE", 4)
+    for limit, value in {"MIN_WAVE_TRIALS": 2, "MAX_WAVE_TRIALS": 2, "WAVE_FITS": 4}.items():
+        monkeypatch.setattr(validation, limit, value)
     settings = [replace(single_tree(2), min_leaf=400), single_tree(1), single_tree(2)]
     result = search.search(corner, settings, folds=3)
     unsplit, stump, exact = result.scores.values()

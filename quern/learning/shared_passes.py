@@ -58,7 +58,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_test = np.ascontiguousarray(as_matrix(rows["is_test"], np.float32).T)
         train, test = is_test == 0, is_test == 1
         arrays = (rows["draw"].to_numpy(), rows["label"].to_numpy(), as_matrix(rows["point"]), train, test)
-        yield pa.record_batch({"place": [place], "arrays": [pickle.dumps(arrays)]})
+        yield pa.record_batch({"place": pa.array([place], pa.int32()), "arrays": [pickle.dumps(arrays)]})
 
 
 def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -25,6 +25,7 @@ from quern.plans.studies.tips import run_big_tip_study
 from quern.plans.studies.website_data import convert_arff, run_feature_profile
 from quern.plans.votes import queries as vote_queries
 from quern.plans.votes.catalog import Catalog
+from quern.plans.votes.envelopes import open_total_records
 from quern.session import DISK_STATE, build_session
 from quern.sources.csv_files import DIALECT
 from quern.sources.kafka import KafkaTopic
@@ -54,7 +55,7 @@ OPTIONS = {
     "report_dir": {"required": True, "help": "output folder of a ratings report"},
     "csv_path": {"required": True, "help": "headed CSV file or folder"},
     "arff_path": {"required": True, "help": "ARFF file or folder"},
-    "source": {"required": True, "help": "Parquet input; for a stream, a folder that files arrive in"},
+    "source": {"required": True, "help": "Parquet or .csv input; for a stream, a folder that Parquet files arrive in"},
     "model_path": {"required": True, "help": "a line saved by line-sweep"},
     "cities": {"required": True, "help": "JSON array of cities"},
     "parties": {"required": True, "help": "JSON array of parties"},
@@ -109,6 +110,7 @@ def _on_stream(table: str, job: Job, spark: SparkSession, source: str, output_di
     files_per_batch = options.pop("files_per_batch", None)
     if "kafka_servers" in options:
         stream = KafkaTopic(options.pop("kafka_servers"), source).stream(spark)
+        stream = open_total_records(stream, topic=source) if table == "total_updates" else stream
     else:
         stream = stream_files(spark, source, schema_of(spark, table, source), files_per_batch)
     if "cities" in options:
@@ -125,7 +127,7 @@ class Command(NamedTuple):
 
 
 def _stream(table: str, job: Job, options: str = "") -> Command:
-    from_broker = "kafka_servers" if table == "vote_records" else ""
+    from_broker = "kafka_servers" if table in ("vote_records", "total_updates") else ""
     return Command(partial(_on_stream, table), job, f"source output_dir every files_per_batch {from_broker} {options}")
 
 

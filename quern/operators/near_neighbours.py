@@ -6,6 +6,7 @@ The work per order is linear in the rows, and equal rows simply fill several run
 """
 
 import random
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -13,16 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quern.functions.numbers import divide_toward_zero
-from quern.operators.arrays import as_lists, as_matrix
+from quern.operators.arrays import as_lists, as_matrix, ship_with_tasks
 from quern.operators.bounded import constant
 from quern.operators.relational import spread
 from quern.operators.running import Running, with_running
 from quern.workspace import materialize
 
-MIN_SORT_ORDERS = 4
-RUN_LENGTH = 512
+RUN_LENGTH = 1024
+# Each doubling of the data makes a run share one more feature, and so takes more orders to make up for it.
+MIN_ORDERS, ORDERS_PER_DOUBLING = 4, 0.75
 # A double holds this many base-3 digits exactly.
 _KEY_DIGITS = 33
+_CANDIDATES = "row_id bigint, neighbours array<struct<distance: double, row_id: bigint>>"
 
 
 def _sort_key(features: Column) -> Column:
@@ -30,6 +33,23 @@ def _sort_key(features: Column) -> Column:
     return F.aggregate(features, F.lit(0.0), lambda key, feature: 3 * key + F.signum(F.col("point")[feature]))
 
 
+def _nearest_in_run(run: pa.Table, k: int) -> pa.Table:
+    run = run.sort_by("row_id")
+    points, ids = as_matrix(run["point"]), run["row_id"].to_numpy()
+    # Along each row this ranks like the distance. Single precision is exact for small codes.
+    coded = points.astype(np.float32)
+    remoteness = coded @ -coded.T
+    remoteness += np.square(coded).sum(axis=1) / 2
+    picks = [np.arange(len(ids))]
+    for _ in range(min(k, len(ids) - 1)):
+        remoteness[picks[0], picks[-1]] = np.inf
+        picks.append(remoteness.argmin(axis=1))
+    nearest = np.column_stack(picks)[:, 1:]
+    distances = np.linalg.norm(points[:, None] - points[nearest], axis=2)
+    found = as_lists(np.full(len(ids), nearest.shape[1]), distance=distances.ravel(), row_id=ids[nearest].ravel())
+    return pa.table({"row_id": ids, "neighbours": found})
+
+
 def near_neighbours(points: DataFrame, k: int, run_length: int = RUN_LENGTH, seed: int = 0) -> DataFrame:
     """For each ``row_id`` and ``point``, k near other rows as (distance, row_id), nearest first.
 
@@ -39,31 +59,22 @@ def near_neighbours(points: DataFrame, k: int, run_length: int = RUN_LENGTH, see
         raise ValueError("A run must be longer than the number of neighbours.")
     points = materialize(spread(points))
     total, width = points.agg(F.count("*"), F.coalesce(F.max(F.size("point")), F.lit(1))).first()
-    # Each doubling of the data makes a run share one more feature, and takes one more order to make up for it.
-    orders = max(MIN_SORT_ORDERS, (total // run_length).bit_length())
-    shuffler = random.Random(seed)
+    runs, shuffler = max(total // run_length, 1), random.Random(seed)
+    orders = max(MIN_ORDERS, ceil(ORDERS_PER_DOUBLING * runs.bit_length()))
     feature_orders = [shuffler.sample(range(width), min(width, _KEY_DIGITS)) for _ in range(orders)]
+
     keys = F.transform(constant(feature_orders, "array<array<int>>"), _sort_key)
     keyed = points.select("row_id", "point", F.posexplode(keys).alias("_order", "_key"))
     placed = with_running(keyed, ["_order"], ["_key", "row_id"], {"_place": Running(F.lit(1))})
     # The last run takes the remainder, so that none is too short to offer k neighbours.
-    run = F.least(divide_toward_zero(F.col("_place") - 1, run_length), F.lit(max(total // run_length - 1, 0)))
-
-    def nearest_in_run(members: pa.Table) -> pa.Table:
-        members = members.sort_by("row_id")
-        matrix, ids = as_matrix(members["point"]), members["row_id"].to_numpy()
-        remoteness = np.square(matrix).sum(axis=1) / 2 - matrix @ matrix.T
-        np.fill_diagonal(remoteness, np.inf)
-        found = min(k, len(ids) - 1)
-        nearest = np.argpartition(remoteness, found)[:, :found]
-        distances = np.linalg.norm(matrix[:, None] - matrix[nearest], axis=2)
-        lists = as_lists(np.full(len(ids), found), distance=distances.ravel(), row_id=ids[nearest].ravel())
-        return pa.table({"row_id": ids, "neighbours": lists})
-
+    run_number = F.least(divide_toward_zero(F.col("_place") - 1, run_length), F.lit(runs - 1))
     candidates = (
-        placed.select("row_id", "point", "_order", run.alias("_run"))
+        placed.select("row_id", "point", "_order", run_number.alias("_run"))
         .groupBy("_order", "_run")
-        .applyInArrow(nearest_in_run, "row_id bigint, neighbours array<struct<distance: double, row_id: bigint>>")
+        .applyInArrow(lambda run: _nearest_in_run(run, k), _CANDIDATES)
     )
     pooled = F.array_distinct(F.sort_array(F.flatten(F.collect_list("neighbours"))))
     return candidates.groupBy("row_id").agg(F.slice(pooled, 1, k).alias("neighbours"))
+
+
+ship_with_tasks(__name__)

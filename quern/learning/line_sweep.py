@@ -3,7 +3,8 @@
 A line and its errors follow from six sums. The rows are therefore shuffled once and dealt into a fixed
 number of equally large packets, each reduced to its sums; the few left over form packets of one. A seed
 holds out a random fifth of either kind, which is a uniformly random set of exactly a fifth of the rows,
-rounded up. The cost of a seed does not depend on the size of the data.
+rounded up. The rows of a packet stay together under every seed; in return, the cost of a seed does not
+depend on the size of the data.
 """
 
 from collections.abc import Iterator
@@ -17,13 +18,15 @@ from pyspark.sql import functions as F
 
 from quern.learning.splits import POSITION, TEST_SHARE, with_positions
 from quern.operators.arrays import as_matrix, ship_with_tasks
+from quern.operators.bounded import constant
 from quern.operators.relational import top_ranked
 from quern.workspace import materialize
 
 PACKETS = 1000 * TEST_SHARE.denominator
 SUMS = ("n", "x", "y", "xx", "xy", "yy")
 
-# The R2 limits (training, test) at or below which a split underfits, and between which it overfits.
+# Limits on R2 (training, test). A split underfits if it is at or below both, and overfits if it is at or
+# above the first but at or below the second.
 UNDERFIT_R2 = (0.6, 0.2)
 OVERFIT_R2 = (0.9, 0.6)
 SWEET_SPOTS = 3
@@ -79,13 +82,13 @@ class Packets:
 
     def training_rows(self, seed: int) -> DataFrame:
         """The observations that a seed fits on."""
-        held_out = "".join("01"[flag] for flag in held_out_packets(seed, self.size).tolist()).encode()
-        return self.rows.where(F.substr(F.lit(held_out), F.col("packet") + 1, F.lit(1)) == F.lit(b"0"))
+        is_held_out = constant(held_out_packets(seed, self.size).tolist(), "array<boolean>")
+        return self.rows.where(~is_held_out[F.col("packet")])
 
     def _sums_by_seed(self, seeds: int) -> DataFrame:
         x, y, size = F.col("x") - self.x_mean, F.col("y") - self.y_mean, self.size
         totals = F.array(*map(F.sum, (F.lit(1.0), x, y, x * x, x * y, y * y)))
-        # Fewer than two rows per PACKETS, whatever the size of the data.
+        # Fewer than 2 * PACKETS rows, whatever the size of the data.
         fetched = self.rows.groupBy("packet").agg(totals.alias("sums")).toArrow().sort_by("packet")
         packet_sums = as_matrix(fetched["sums"]) if size else np.zeros((0, len(SUMS)))
 

@@ -28,6 +28,17 @@ def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, only in the batch in which it first comes.
+
+    Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a row that is sent over
+    and over does not pile up in one task. A watermark on the stream bounds the state in the same way.
+    """
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
+    return seen.where("is_first").drop("is_first")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute a batch once for several outputs, also if it is a replay that all of them will skip."""

@@ -19,7 +19,7 @@ from quern.plans.sensors.messages import (
     switch_state,
 )
 from quern.sources.stored import MergeRule
-from quern.streaming.job import StreamJob, require_stream
+from quern.streaming.job import StreamJob, first_arrivals, require_stream
 
 MESSAGE_COLUMNS = ("msg_seq", "device_id", "topic", "payload", "ts")
 DOWNSAMPLE_PERIOD = timedelta(seconds=5)
@@ -70,7 +70,7 @@ def run_dust_concentration(samples: DataFrame, job: StreamJob, watermark: str |
     bounds that state, at the price of dropping samples that come later still.
     """
     source = require_stream(samples, ["sample_id", "device_id", "ts", "low_pulse_us"])
-    distinct = (source.withWatermark("ts", watermark) if watermark else source).dropDuplicates(["sample_id", "ts"])
+    distinct = first_arrivals(source.withWatermark("ts", watermark) if watermark else source)
     single_samples = distinct.select(
         "device_id",
         period_start("ts", DUST_PERIOD).alias("period_start"),

@@ -189,6 +189,18 @@ def test_any_number_of_sources_merge_and_resume(spark, table, tmp_path):
         vote_counts.run_merged_tally({}, feeds["post"].job)
 
 
+@pytest.mark.parametrize(("watermark", "first_period"), [(None, (2, 12)), ("1 hour", (1, 5))])
+def test_a_resent_sample_counts_once_and_only_a_watermark_drops_late_ones(feed, table, watermark, first_period):
+    def periods_after(*samples):
+        part = table("sample_id bigint, device_id string, ts timestamp, low_pulse_us bigint", *samples)
+        return sensors.run_dust_concentration(feed.deliver(part.toArrow()), feed.job, watermark)
+
+    early, recent = (1, "d", at(0), 5), (2, "d", at(9000), None)
+    periods_after(early, early, recent)
+    periods = periods_after(early, recent, (3, "d", at(29), 7))
+    assert_rows(periods.select("n_samples", "pulse_us"), [first_period, (1, 0)])
+
+
 def test_estimated_voters_are_close(feed, data_dir):
     found = {row[:2]: row[2:] for row in rows_of(feed.run(data_dir, "vote_records", vote_counts.run_voter_estimate))}
     exact = rows_of(run_sql(data_dir, sql.EXACT_VOTERS))

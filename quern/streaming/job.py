@@ -1,16 +1,22 @@
 """How a streaming job runs, and the ways in which its output is kept."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quern.sources.stored import KeyedTable, MergeRule
 
 BATCH_ID = "batch_id"
+# Every state partition writes files in every batch, which for a few thousand counters outweighs the counting.
+FEW_KEY_PARTITIONS = 8
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_START_LOCK = Lock()
 
 
 def require_stream(source: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -49,6 +55,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def _few_partitions(spark: SparkSession) -> Iterator[None]:
+    """A stream takes its number of state stores from the session as it starts, and has no setting of its own."""
+    usual = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, min(int(usual), FEW_KEY_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, usual)
+
+
 def _upsert_batch(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:
     if batch_id < table.next_batch_id():
         # The table has this replayed batch already, but the stream's state only advances if it is computed.
@@ -79,27 +96,37 @@ class StreamJob:
         """An output for the rows of a streaming aggregate, in which each key's newest batch wins."""
         return KeyedTable.shaped_like(with_batch_id(aggregate, 0), self.output(name), MergeRule(keys, BATCH_ID))
 
-    def _run(self, writer: DataStreamWriter) -> None:
+    def _run(self, spark: SparkSession, writer: DataStreamWriter, few_keys: bool = False) -> None:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        query = writer.option("checkpointLocation", self.output("checkpoint")).trigger(**trigger).start()
+        with _START_LOCK, _few_partitions(spark) if few_keys else nullcontext():
+            query = writer.option("checkpointLocation", self.output("checkpoint")).trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
-    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
-        """Pass each batch's new or changed rows to ``handle``, which must tolerate a replayed batch."""
-        self._run(stream.writeStream.outputMode("update").foreachBatch(handle))
+    def for_each_batch(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], few_keys: bool = False
+    ) -> None:
+        """Pass each batch's new or changed rows to ``handle``, which must tolerate a replayed batch.
+
+        ``few_keys`` says that the stream is an aggregate whose keys do not grow with its input.
+        """
+        self._run(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(handle), few_keys)
 
     def append(self, stream: DataFrame, name: str) -> DataFrame:
         """Append a stream to Parquet files exactly once, and return all rows written so far."""
-        self._run(stream.writeStream.format("parquet").option("path", self.output(name)))
+        self._run(stream.sparkSession, stream.writeStream.format("parquet").option("path", self.output(name)))
         return stream.sparkSession.read.schema(stream.schema).parquet(self.output(name))
 
-    def upsert(self, aggregate: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+    def upsert(self, aggregate: DataFrame, name: str, keys: Sequence[str], few_keys: bool = False) -> DataFrame:
         """Mirror a streaming aggregate into a keyed table, and return that table."""
         table = self.latest_values(aggregate, name, keys)
-        self.for_each_batch(aggregate, lambda rows, number: _upsert_batch(table, with_batch_id(rows, number), number))
+
+        def mirror(changed: DataFrame, batch_id: int) -> None:
+            _upsert_batch(table, with_batch_id(changed, batch_id), batch_id)
+
+        self.for_each_batch(aggregate, mirror, few_keys)
         return table.read().drop(BATCH_ID)
 
     def merge(self, stream: DataFrame, name: str, rule: MergeRule) -> DataFrame:

@@ -43,7 +43,7 @@ def run_vote_tally(
                 if scope in topics:
                     topics[scope].publish(total_records(in_scope))
 
-    job.for_each_batch(totals, publish)
+    job.for_each_batch(totals, publish, few_keys=True)
     return union_all(output.read() for output in outputs.values()).drop(BATCH_ID)
 
 
@@ -58,7 +58,7 @@ def run_merged_tally(sources: Mapping[str, DataFrame], job: StreamJob) -> DataFr
         .groupBy(normalized("vote_option").alias("vote_option"))
         .agg(*per_source, F.count("*").alias("vote_count"))
     )
-    return job.upsert(tally, "merged_tally", ["vote_option"])
+    return job.upsert(tally, "merged_tally", ["vote_option"], few_keys=True)
 
 
 def run_vote_rate(records: DataFrame, job: StreamJob) -> DataFrame:
@@ -80,4 +80,4 @@ def run_voter_estimate(records: DataFrame, job: StreamJob) -> DataFrame:
             F.hll_sketch_estimate(F.hll_sketch_agg(F.upper("user_id"), SKETCH_BITS)).alias("approx_voters"),
         )
     )
-    return job.upsert(turnout, "turnout", ["scope", "city_topic"])
+    return job.upsert(turnout, "turnout", ["scope", "city_topic"], few_keys=True)

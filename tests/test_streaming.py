@@ -175,6 +175,13 @@ def test_a_failed_write_is_retried_ten_times(failures, succeeds):
     assert len(attempts) == 11
 
 
+def test_few_keys_get_few_state_stores_and_leave_the_session_as_it_was(spark, table, feed, monkeypatch):
+    monkeypatch.setattr("quern.streaming.job.FEW_KEY_PARTITIONS", 2)
+    vote_counts.run_merged_tally({"web": feed.deliver(table("vote_option string", ("a",)).toArrow())}, feed.job)
+    assert len(list(feed.folder.glob("checkpoint/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_any_number_of_sources_merge_and_resume(spark, table, tmp_path):
     feeds = {name: Feed(spark, tmp_path / name) for name in ("web", "post", "booth")}
 

@@ -19,6 +19,7 @@ from quern.plans.votes.catalog import Catalog, read_catalog
 from quern.sources.stored import KeyedTable
 from quern.sources.tables import read_table, stream_files
 from quern.streaming import queries, sensors, sql, vote_archive, vote_counts, vote_views
+from quern.streaming.ballot import run_ballot
 from quern.streaming.job import StreamJob
 from quern.streaming.ratings import run_movie_stats
 from quern.streaming.scoring import run_tip_scoring
@@ -41,9 +42,10 @@ class Feed:
 
     def crash_before_commit(self):
         """Leave the checkpoint as if the job had died after writing its last batch."""
-        last = max(int(path.name) for path in (self.folder / "checkpoint/commits").glob("[0-9]*"))
-        for name in (str(last), f".{last}.crc"):
-            (self.folder / "checkpoint/commits" / name).unlink(missing_ok=True)
+        for commits in self.folder.glob("**/checkpoint/commits"):
+            last = max(int(path.name) for path in commits.glob("[0-9]*"))
+            for name in (str(last), f".{last}.crc"):
+                (commits / name).unlink(missing_ok=True)
 
     def run(self, data_dir, name, run_job, order=None):
         rows = pq.read_table(f"{data_dir}/{name}.parquet")
@@ -140,6 +142,11 @@ def test_intake_publishes_each_request_once_and_keeps_the_rest(spark, feed, data
     assert_matches_sql(feed.output("rejected").drop("received_at"), data_dir, rejected)
 
 
+def test_the_ballot_resumes_both_of_its_stages(spark, feed, small_dir):
+    board = feed.run(small_dir, "vote_requests", partial(run_ballot, catalog=read_catalog(spark, small_dir)))
+    assert_matches_sql(board, small_dir, sql.BALLOT_END_TO_END)
+
+
 def test_intake_needs_a_catalog(feed, table, small_dir):
     with pytest.raises(ValueError, match="catalog is empty"):
         feed.run(small_dir, "vote_requests", partial(run_vote_intake, catalog=Catalog.from_entries(table(CATALOG))))
@@ -191,6 +198,7 @@ def test_any_number_of_sources_merge_and_resume(spark, table, tmp_path):
         return vote_counts.run_merged_tally(streams, feeds["web"].job)
 
     tally_after(web=["a", " "], post=["A ", None])
+    feeds["web"].crash_before_commit()
     assert_rows(tally_after(web=["A"], booth=["b"]), [("A", 2, 1, 0, 3), ("B", 0, 0, 1, 1)])
     with pytest.raises(ValueError, match="At least one source"):
         vote_counts.run_merged_tally({}, feeds["post"].job)

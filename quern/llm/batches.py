@@ -6,7 +6,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from quern.operators.arrays import ship_with_tasks
@@ -50,6 +51,19 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(data)])
 
 
+def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """Broadcast a builder of bounded size. Tasks get its result, which each worker process builds only once."""
+    shared = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
+
+    def built() -> T:
+        held = shared.value
+        if "result" not in held:
+            held["result"] = cloudpickle.loads(held["build"])()
+        return held["result"]
+
+    return built
+
+
 def map_texts(
     text: Column, returns: str, prepare: Callable[[], Callable[[pa.Array], pa.Array]], chunk_bytes: int = CHUNK_BYTES
 ) -> Column:

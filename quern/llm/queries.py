@@ -1,26 +1,98 @@
 """The corpus operators with their production settings, each over a whole table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quern.llm.decontamination import find_contamination
+from quern.llm.html_text import extract_main_text
+from quern.llm.language_id import fit_language_model, identify_language
+from quern.llm.pieces import encode_pieces
+from quern.llm.pii import find_personal_data
+from quern.llm.pii_mentions import FORMATS
+from quern.llm.rows import whole_text
+from quern.llm.segments import tokenizer_file
 from quern.llm.sentence_spans import remove_repeated_spans
 from quern.llm.sharding import assign_shards
 from quern.llm.simhash import near_duplicate_classes
+from quern.llm.token_files import read_token_files, write_token_files
 from quern.operators.relational import spread
 from quern.sources.tables import read_table
+from quern.workspace import scratch_folder
 
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+END_ID = 0
 SHARDS = 16
+SHINGLE_WORDS = 4
+MAX_BIT_DISTANCE = 4
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _of_kind(spans: Column, kind: str) -> Column:
+    return F.filter(spans, lambda span: span["kind"] == kind)
+
+
+def _listing(spans: Column) -> Column:
+    by_kind = F.concat(*(_of_kind(spans, kind) for kind in FORMATS))
+    return F.array_join(F.transform(by_kind, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of its well-formed personal data, and all spans as kind:start:end."""
+    spans = F.col("spans")
+    well_formed = F.filter(spans, lambda span: ~span["discovered"])
+    return find_personal_data(_texts(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(_of_kind(well_formed, kind)).cast("bigint").alias(f"n_{kind}") for kind in FORMATS),
+        F.sha2(_listing(well_formed), 256).alias("base_sha256"),
+        _listing(spans).alias("spans"),
+        (F.size(spans) - F.size(well_formed)).cast("bigint").alias("n_discovered"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and the path of the container that held it."""
+    extracted = extract_main_text(spread(read_table(spark, data_dir, "pages")))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "path")
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it holds benchmark items, and which ones with how many word edits."""
+    found = find_contamination(spread(_texts(spark, data_dir)), read_table(spark, data_dir, "benchmark"))
+    count = F.size("matches").cast("bigint")
+    return found.select("doc_id", (count > 0).alias("contaminated"), count.alias("n_matches"), "matches")
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, their decoded text, and whether that is the original."""
+    encoded = encode_pieces(spread(_texts(spark, data_dir)), tokenizer_file(PIECE_MODEL), decode_again=True)
+    count, lossless = F.size("ids").cast("bigint"), F.col("decoded") == whole_text()
+    return encoded.select("doc_id", "ids", count.alias("n_tokens"), "decoded", lossless.alias("lossless"))
+
+
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the passages that occur earlier in the corpus, and what was cut."""
     return remove_repeated_spans(spread(_texts(spark, data_dir)))
 
 
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language by a model that has not seen the fifth of them marked as held out."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    model = fit_language_model(read_table(spark, data_dir, "documents").where(~held_out))
+    identified = identify_language(spread(_texts(spark, data_dir)), model)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def stored_token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as compressed token files, and read back each one's position, length and checksum."""
+    path = scratch_folder(spark, "tokens")
+    write_token_files(_texts(spark, data_dir), path, tokenizer_file(BYTE_TOKENIZER), END_ID)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in sixteen shards that are balanced by bytes, and so cannot grow by one."""
     return assign_shards(_texts(spark, data_dir), SHARDS).select(
@@ -36,4 +108,4 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash of four-word shingles, and its class under links of four bits or fewer."""
-    return near_duplicate_classes(spread(_texts(spark, data_dir)), shingle_words=4, radius=4)
+    return near_duplicate_classes(spread(_texts(spark, data_dir)), SHINGLE_WORDS, MAX_BIT_DISTANCE)

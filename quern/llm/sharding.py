@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quern.llm.expressions import count_at_most
 from quern.operators.blocks import BLOCK, block_count
 from quern.operators.bounded import constant
+from quern.operators.relational import with_computed
 from quern.operators.running import Running, with_running
 from quern.workspace import materialize
 
@@ -66,7 +67,7 @@ def minimax_cuts(extents: DataFrame, shards: int, reach: int = LOOKUP_REACH) ->
         known = sorted({*known, *_groups_near(extents, cuts, reach)})
 
 
-def _position_block(rows: DataFrame) -> Column:
+def position_block(rows: DataFrame) -> Column:
     """The number of a row's block, for blocks of about equally many rows along ``position``."""
     blocks = block_count(rows.sparkSession)
     fractions = constant([step / blocks for step in range(1, blocks)], "array<double>")
@@ -93,13 +94,14 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
             (F.length(content).cast("bigint") + 1).alias("size"),
         )
     )
-    block = _position_block(rows)
-    rows = rows.withColumn(BLOCK, block)
+    block = position_block(rows)
+    rows = with_computed(rows, BLOCK, block)
     # A group's rows are found again by (group, block), so that a huge group is spread like the ids are.
     groups = rows.groupBy(F.struct(*_GROUP).alias("group")).agg(
         F.min("position").alias("position"), F.sum("size").alias("size"), F.collect_set(BLOCK).alias("blocks")
     )
-    extents = with_running(groups.withColumn(BLOCK, block), [], ["position", "group"], {"end": Running(F.col("size"))})
+    bytes_so_far = {"end": Running(F.col("size"))}
+    extents = with_running(with_computed(groups, BLOCK, block), [], ["position", "group"], bytes_so_far)
     extents = materialize(extents.withColumn("start", F.col("end") - F.col("size")))
     shard = count_at_most(minimax_cuts(extents, shards), F.col("start"))
     homes = extents.select("group.*", shard.alias("shard"), F.explode("blocks").alias(BLOCK))

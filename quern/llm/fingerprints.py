@@ -102,9 +102,12 @@ def _peel(difference: Column) -> Column:
         advanced = let(F.filter(state["cells"], is_lone), lambda lone: take_out(state, lone))
         return F.when(state["stuck"], state).otherwise(advanced)
 
-    # Every step empties a cell, so one step per cell is enough.
-    none = F.array().cast("array<bigint>")
-    return let(difference, lambda cells: F.aggregate(cells, _peeling(cells, none, none, F.lit(False)), next_state))
+    def run(cells: Column) -> Column:
+        # A table with room to spare is empty after a few steps. One that needs more counts as too small.
+        steps, none = F.sequence(F.lit(1), 2 * F.length(F.bin(F.size(cells)))), F.array().cast("array<bigint>")
+        return F.aggregate(steps, _peeling(cells, none, none, F.lit(False)), next_state)
+
+    return let(difference, run)
 
 
 def _is_solved(state: Column) -> Column:

@@ -1,21 +1,24 @@
 """Labelled rows, prepared once and then shared by every fit of a study."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 from math import ceil
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quern.learning.features import as_point
-from quern.learning.splits import fold_of, with_positions
+from quern.learning.features import Input, as_point
+from quern.learning.splits import POSITION, fold_of, with_positions
 from quern.operators.bounded import collect_at_most
+from quern.sources import files
 from quern.workspace import materialize
 
 MAX_CLASSES = 1000
 BINARY = (0, 1)
+_SIGNATURE_FILE = "signature.json"
 
 # Small data is spread over a few tasks of at least this many rows, large data over tasks of at most that many.
 MIN_TASK_ROWS, MAX_TASK_ROWS, FEW_TASKS = 2_000, 500_000, 8
@@ -25,48 +28,57 @@ MIN_TASK_ROWS, MAX_TASK_ROWS, FEW_TASKS = 2_000, 500_000, 8
 class Trials:
     """Numbered splits, described by one expression however many there are.
 
-    Given a trial's number from 0, ``is_test`` is false for its training rows, true for its test rows and
-    null for rows that take no part.
+    Given a trial's number from 0 and an `Examples.row`, ``is_test`` is false for the trial's training rows,
+    true for its test rows and null for rows that take no part.
     """
 
     count: int
-    is_test: Callable[[Column], Column]
+    is_test: Callable[[Column, Column], Column]
 
     def numbers(self) -> Column:
         return F.sequence(F.lit(0), F.lit(self.count - 1))
 
-    def part(self, first: int, most: int) -> "Trials":
-        """Up to ``most`` trials from ``first`` on, numbered from 0 again."""
-        return Trials(min(most, self.count - first), lambda number: self.is_test(number + first))
-
-    def followed_by(self, others: "Trials") -> "Trials":
-        def is_test(number: Column) -> Column:
-            return F.when(number < self.count, self.is_test(number)).otherwise(others.is_test(number - self.count))
-
-        return Trials(self.count + others.count, is_test)
-
 
 def fold_trials(folds: int) -> Trials:
     """The trials of a cross-validation."""
-    return Trials(folds, lambda fold: fold_of(folds) == fold)
+    return Trials(folds, lambda fold, row: fold_of(folds, row[POSITION]) == fold)
 
 
-def laid_out(rows: DataFrame, size: int) -> DataFrame:
+def laid_out(rows: DataFrame, size: int, min_task_rows: int = MIN_TASK_ROWS) -> DataFrame:
     """Checkpoint rows in a layout that follows from their ids alone.
 
     Spark ML draws bootstrap samples by partition and place, so this is what makes a seed repeatable,
     also when a lost executor's tasks are run again.
     """
-    tasks = max(1, min(ceil(size / MIN_TASK_ROWS), FEW_TASKS), ceil(size / MAX_TASK_ROWS))
+    tasks = max(1, min(ceil(size / min_task_rows), FEW_TASKS), ceil(size / MAX_TASK_ROWS))
     return materialize(rows.repartition(tasks, "row_id").sortWithinPartitions("row_id"))
 
 
+@dataclass(frozen=True)
+class Signature:
+    """How a model's inputs are prepared, in their order, and the classes that its labels stand for."""
+
+    inputs: Sequence[Input]
+    classes: Sequence
+
+    def save(self, spark: SparkSession, model_path: str, **details: object) -> None:
+        """Store the signature beside a model, with any ``details`` that the kind of model needs."""
+        files.write_text(spark, f"{model_path}/{_SIGNATURE_FILE}", json.dumps(asdict(self) | details))
+
+    @classmethod
+    def load(cls, spark: SparkSession, model_path: str) -> tuple["Signature", dict]:
+        """The signature and the details of a saved model."""
+        [text] = files.leading_lines(spark, files.require(spark, f"{model_path}/{_SIGNATURE_FILE}", "Saved model"))
+        details = json.loads(text)
+        return cls([Input(**fields) for fields in details.pop("inputs")], details.pop("classes")), details
+
+
 @dataclass(frozen=True)
 class Examples:
-    """Rows of ``row_id``, ``label`` (an index into ``classes``) and ``point`` (the ``features``)."""
+    """Rows of ``row_id``, ``label`` (an index into ``classes``) and ``point`` (the ``inputs``)."""
 
     rows: DataFrame
-    features: Sequence[str]
+    inputs: Sequence[Input]
     classes: Sequence
     class_sizes: Sequence[int]
 
@@ -76,7 +88,7 @@ class Examples:
         table: DataFrame,
         id_column: str,
         label: Column,
-        inputs: Mapping[str, Column],
+        inputs: Sequence[Input],
         classes: Sequence | None = None,
         seed: int | None = None,
         stratified: bool = True,
@@ -103,6 +115,19 @@ class Examples:
     def size(self) -> int:
         return sum(self.class_sizes)
 
+    @property
+    def features(self) -> list[str]:
+        return [source.name for source in self.inputs]
+
+    @property
+    def signature(self) -> Signature:
+        return Signature(self.inputs, self.classes)
+
+    @property
+    def row(self) -> Column:
+        """What `Trials` need to know of a row: all but its point."""
+        return F.struct(*self.rows.drop("point").columns)
+
     @cached_property
     def vectors(self) -> DataFrame:
         """The rows as Spark ML takes them. Declaring the classes saves every fit a pass to find them."""

@@ -1,6 +1,7 @@
 """Turning table columns into model inputs."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from quern.functions.numbers import is_present
+from quern.functions.text import recoded
 from quern.operators.bounded import broadcast_if_small, collect_at_most
 from quern.operators.quantiles import exact_quantiles
 from quern.workspace import materialize
@@ -15,6 +17,32 @@ from quern.workspace import materialize
 MAX_INDICATORS = 10_000
 
 
+@dataclass(frozen=True)
+class Input:
+    """How a model's input is made from a column. It is plain data, so that it can be saved with the model.
+
+    A text takes its number from ``codes``, or else is ``otherwise``. ``fill`` stands in for what is then missing.
+    """
+
+    name: str
+    column: str
+    codes: Mapping[str, float] | None = None
+    otherwise: float | None = None
+    fill: float | None = None
+
+    def value(self) -> Column:
+        value = source = F.col(f"`{self.column.replace('`', '``')}`")
+        if self.codes:
+            value = F.when(source.isNotNull(), F.coalesce(recoded(source, self.codes), F.lit(self.otherwise)))
+        number = value.cast("double")
+        return F.when(is_present(number), number).otherwise(self.fill)
+
+
+def as_they_are(columns: Sequence[str], fill: float | None = None) -> list[Input]:
+    """Numeric columns as inputs of the same names."""
+    return [Input(column, column, fill=fill) for column in columns]
+
+
 def is_known(table: DataFrame, column: str) -> Column:
     """Whether a value of any type is neither null nor NaN."""
     can_be_nan = isinstance(table.schema[column].dataType, (DoubleType, FloatType))
@@ -28,30 +56,36 @@ def with_row_ids(table: DataFrame, id_column: str) -> DataFrame:
     return materialize(table.withColumn(id_column, F.monotonically_increasing_id()))
 
 
-def indicators(table: DataFrame, columns: Sequence[str], drop_first: bool = False) -> dict[str, Column]:
+def indicators(
+    table: DataFrame, columns: Sequence[str], drop_first: bool = False, fill: float | None = None
+) -> list[Input]:
     """A 0/1 input named ``<column>_<value>`` per value of each text column, in code point order.
 
-    A null has 0 in all of its column's inputs. ``drop_first`` leaves out each column's first value.
+    A null has ``fill`` in all of its column's inputs. ``drop_first`` leaves out each column's first value.
     """
     found = table.unpivot([], list(columns), "column", "value").dropna().distinct()
     pairs = sorted(collect_at_most(found, MAX_INDICATORS, "distinct values to encode"))
-    return {
-        f"{column}_{value}": F.col(column).eqNullSafe(value).cast("double")
+    return [
+        Input(f"{column}_{value}", column, {value: 1}, otherwise=0, fill=fill)
         for column in columns
         for value in [pair.value for pair in pairs if pair.column == column][1 if drop_first else 0 :]
-    }
+    ]
+
 
+def as_point(inputs: Sequence[Input]) -> Column:
+    """Inputs as one array of doubles."""
+    return F.array(*[source.value() for source in inputs])
 
-def as_point(inputs: Mapping[str, Column]) -> Column:
-    """Named inputs as one array of doubles."""
-    return F.array(*[value.cast("double") for value in inputs.values()])
+
+def exact_median(table: DataFrame, column: str) -> float | None:
+    """The median of the column's values that are not missing."""
+    known = table.where(is_present(column)).select(column)
+    return exact_quantiles(known, [], column, {"median": 0.5}).first()["median"]
 
 
 def with_median_fill(table: DataFrame, column: str) -> DataFrame:
     """Replace the column's missing values by the exact median of the others."""
-    known = table.where(is_present(column)).select(column)
-    median = exact_quantiles(known, [], column, {"median": 0.5}).first()["median"]
-    return table.withColumn(column, F.when(is_present(column), F.col(column)).otherwise(median))
+    return table.withColumn(column, Input(column, column, fill=exact_median(table, column)).value())
 
 
 def with_z_scores(table: DataFrame, names: Mapping[str, str]) -> DataFrame:

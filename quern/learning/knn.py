@@ -6,11 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quern.learning.examples import Examples, Trials
+from quern.learning.examples import Examples, Signature, Trials
 from quern.learning.metrics import count_outcomes
 from quern.learning.settings import NeighbourSetting
-from quern.operators.bounded import local_frame
+from quern.operators.bounded import constant
 from quern.operators.neighbours import nearest_neighbours
+from quern.operators.relational import with_computed
+from quern.workspace import materialize
+
+# Trials share a list of this many times k neighbours per row.
+SHARED_LIST_FACTOR = 6
 
 
 def majority_label(neighbours: Column) -> Column:
@@ -35,11 +40,28 @@ def classify_by_others(rows: DataFrame, k: int) -> DataFrame:
 
 
 def neighbours_in_trials(examples: Examples, trials: Trials, k: int, test_only: bool = False) -> DataFrame:
-    """Each row of each ``trial`` with its nearest training rows. A training row finds itself too."""
-    in_each = examples.rows.withColumn("trial", F.explode(trials.numbers()))
-    rows = in_each.select("row_id", "label", "point", "trial", trials.is_test(F.col("trial")).alias("is_test"))
-    queries = rows.where(F.col("is_test") if test_only else F.isnotnull("is_test"))
-    return nearest_neighbours(queries, rows.where(~F.col("is_test")), k, by=["trial"])
+    """Each row of each ``trial`` with its nearest training rows. A training row finds itself too.
+
+    One search among all rows gives each a longer list, from which a trial takes the first k of its training
+    rows. Only where a trial leaves a row fewer than k is that row searched for again, among that trial's rows.
+    """
+    trial, length = F.col("trial"), SHARED_LIST_FACTOR * k
+    known = examples.rows.select("row_id", "point", examples.row.alias("label"))
+    listed = materialize(nearest_neighbours(known, known, length))
+    in_each = listed.withColumn("trial", F.explode(trials.numbers()))
+    queries = in_each.withColumn("is_test", trials.is_test(trial, F.col("label")))
+    queries = queries.where(F.col("is_test") if test_only else F.isnotnull("is_test"))
+    own = F.slice(F.filter("neighbours", lambda neighbour: ~trials.is_test(trial, neighbour["label"])), 1, k)
+    found, is_short = with_computed(queries, "neighbours", own), F.size("neighbours") < k
+
+    # At most one number per trial.
+    if sparse_trials := [number for (number,) in found.where(is_short).select(trial).distinct().collect()]:
+        in_sparse = known.withColumn("trial", F.explode(constant(sparse_trials, "array<int>")))
+        training = in_sparse.where(~trials.is_test(trial, F.col("label")))
+        short = materialize(found.where(is_short).drop("neighbours"))
+        found = found.where(~is_short).unionByName(nearest_neighbours(short, training, k, by=["trial"]))
+    labelled = F.transform("neighbours", lambda neighbour: neighbour.withField("label", neighbour["label"]["label"]))
+    return found.select("row_id", "label.label", "trial", "is_test", labelled.alias("neighbours"))
 
 
 def neighbour_outcomes(examples: Examples, settings: Sequence[NeighbourSetting], trials: Trials) -> DataFrame:
@@ -57,21 +79,24 @@ class NeighbourModel:
     """A fitted nearest-neighbour classifier, which is its training rows and therefore stays a table."""
 
     known: DataFrame
-    inputs: Sequence[str]
+    signature: Signature
     k: int
 
+    def classify(self, rows: DataFrame) -> DataFrame:
+        """Add the ``predicted`` label to rows with a ``row_id`` and a ``point``."""
+        found = nearest_neighbours(rows, self.known, self.k)
+        return found.withColumn("predicted", majority_label(F.col("neighbours"))).drop("neighbours")
+
     def predict(self, examples: Examples) -> DataFrame:
-        """The examples with the ``predicted`` label."""
-        found = nearest_neighbours(examples.rows, self.known, self.k)
-        return found.withColumn("predicted", majority_label(F.col("neighbours"))).drop("point", "neighbours")
+        """The classified examples, without their points."""
+        return self.classify(examples.rows).drop("point")
 
     def save(self, path: str) -> None:
-        """Store the rows under ``model`` and the input names with k under ``names``, replacing earlier ones."""
+        """Store the rows under ``model`` with the signature beside them, replacing earlier ones."""
         self.known.select("row_id", "label", "point").write.parquet(f"{path}/model", mode="overwrite")
-        names = local_frame(self.known.sparkSession, [(self.inputs, self.k)], "inputs array<string>, k int")
-        names.write.json(f"{path}/names", mode="overwrite")
+        self.signature.save(self.known.sparkSession, path, k=self.k)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NeighbourModel":
-        names = spark.read.json(f"{path}/names").first()
-        return cls(spark.read.parquet(f"{path}/model"), names.inputs, names.k)
+        signature, details = Signature.load(spark, path)
+        return cls(spark.read.parquet(f"{path}/model"), signature, details["k"])

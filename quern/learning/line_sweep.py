@@ -1,13 +1,10 @@
-"""Fitting a line on very many random splits for the price of one pass.
+"""Fitting a line on very many random splits in one pass over the data.
 
-A line and its errors follow from six sums. The rows are therefore shuffled once and dealt into a fixed
-number of equally large packets, each reduced to its sums; the few left over form packets of one. A seed
-holds out a random fifth of either kind, which is a uniformly random set of exactly a fifth of the rows,
-rounded up. The rows of a packet stay together under every seed; in return, the cost of a seed does not
-depend on the size of the data.
+A line and its errors follow from six sums. The rows are shuffled once into blocks whose sizes, but for the
+last, divide by five. In each block every seed draws its own fifth, row by row, which holds out exactly a fifth
+of all rows, rounded up. A task adds up both sides of its block for a lane of seeds, so only sums are shuffled.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
 
@@ -16,13 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quern.functions.numbers import divide_toward_zero
 from quern.learning.splits import POSITION, TEST_SHARE, with_positions
-from quern.operators.arrays import as_matrix, ship_with_tasks
-from quern.operators.bounded import constant
+from quern.operators.arrays import ship_with_tasks
 from quern.operators.relational import top_ranked
 from quern.workspace import materialize
 
-PACKETS = 1000 * TEST_SHARE.denominator
+BLOCK_ROWS = 4000 * TEST_SHARE.denominator
+MAX_LANE_SEEDS = 50_000
 SUMS = ("n", "x", "y", "xx", "xy", "yy")
 
 # Limits on R2 (training, test). A split underfits if it is at or below both, and overfits if it is at or
@@ -35,14 +33,21 @@ SWEET_SPOTS = 3
 _NEGLIGIBLE = 1e-12
 
 
-def held_out_packets(seed: int, size: int) -> np.ndarray:
-    """Which packets of ``size`` rows in all a seed holds out: first the full ones, then the single rows."""
-    chance = np.random.default_rng(seed)
-    masks = []
-    for packets in (PACKETS if size >= PACKETS else 0, size % PACKETS):
-        masks.append(np.zeros(packets, dtype=bool))
-        masks[-1][chance.choice(packets, ceil(packets * TEST_SHARE), replace=False, shuffle=False)] = True
-    return np.concatenate(masks)
+def held_out_rows(seed: int, block: int, size: int) -> np.ndarray:
+    """The places in a block of ``size`` rows that a seed holds out."""
+    return np.random.default_rng([seed, block]).choice(size, ceil(size * TEST_SHARE), replace=False, shuffle=False)
+
+
+def _side_sums(x: np.ndarray, y: np.ndarray, block: int, seeds: range) -> pa.Table:
+    terms = np.column_stack([np.ones(len(x)), x, y, x * x, x * y, y * y])
+    sums, sides = np.empty((len(seeds), 2, len(SUMS))), np.empty((2, len(x)))
+    for seed, of_seed in zip(seeds, sums):
+        sides[1] = 0
+        sides[1, held_out_rows(seed, block, len(x))] = 1
+        np.subtract(1, sides[1], out=sides[0])
+        np.matmul(sides, terms, out=of_seed)
+    train, test = (pa.StructArray.from_arrays(list(sums[:, side].T), SUMS) for side in (0, 1))
+    return pa.table({"seed": pa.array(seeds, pa.int32()), "train": train, "test": test})
 
 
 def _variance(side: Column, axis: str) -> Column:
@@ -64,43 +69,52 @@ def _moments(side: Column) -> Column:
 
 
 @dataclass(frozen=True)
-class Packets:
-    """Observations with their ``packet``, and the means around which their sums are taken."""
+class Observations:
+    """Shuffled observations with their ``block``, and the means around which their sums are taken."""
 
     rows: DataFrame
-    size: int
+    blocks: int
     x_mean: float
     y_mean: float
 
     @classmethod
-    def deal(cls, points: DataFrame, id_column: str) -> "Packets":
+    def deal(cls, points: DataFrame, id_column: str) -> "Observations":
         size, x_mean, y_mean = points.agg(F.count("*"), F.zeroifnull(F.avg("x")), F.zeroifnull(F.avg("y"))).first()
-        position, in_full_packets = F.col(POSITION), size - size % PACKETS
-        packet = position % PACKETS + F.when(position < in_full_packets, 0).otherwise(min(in_full_packets, PACKETS))
-        dealt = with_positions(points, id_column, seed=0).select("x", "y", packet.alias("packet"))
-        return cls(materialize(dealt), size, x_mean, y_mean)
+        blocks = max(size // BLOCK_ROWS, 1)
+        block = F.least(divide_toward_zero(F.col(POSITION), BLOCK_ROWS), F.lit(blocks - 1))
+        dealt = with_positions(points, id_column, seed=0).select("x", "y", POSITION, block.alias("block"))
+        return cls(materialize(dealt), blocks, x_mean, y_mean)
 
     def training_rows(self, seed: int) -> DataFrame:
         """The observations that a seed fits on."""
-        is_held_out = constant(held_out_packets(seed, self.size).tolist(), "array<boolean>")
-        return self.rows.where(~is_held_out[F.col("packet")])
+
+        def kept(rows: pa.Table) -> pa.Table:
+            places = np.delete(np.arange(len(rows)), held_out_rows(seed, rows["block"][0].as_py(), len(rows)))
+            return rows.sort_by(POSITION).select(["x", "y"]).take(places)
+
+        return self.rows.groupBy("block").applyInArrow(kept, "x double, y double")
 
     def _sums_by_seed(self, seeds: int) -> DataFrame:
-        x, y, size = F.col("x") - self.x_mean, F.col("y") - self.y_mean, self.size
-        totals = F.array(*map(F.sum, (F.lit(1.0), x, y, x * x, x * y, y * y)))
-        # Fewer than 2 * PACKETS rows, whatever the size of the data.
-        fetched = self.rows.groupBy("packet").agg(totals.alias("sums")).toArrow().sort_by("packet")
-        packet_sums = as_matrix(fetched["sums"]) if size else np.zeros((0, len(SUMS)))
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                masks = (held_out_packets(seed, size) for seed in batch["id"].to_pylist())
-                sums = np.array([np.stack([~mask, mask]).astype(float) @ packet_sums for mask in masks])
-                train, test = (pa.StructArray.from_arrays(list(sums[:, side].T), SUMS) for side in (0, 1))
-                yield pa.record_batch({"seed": batch["id"].cast(pa.int32()), "train": train, "test": test})
-
-        side = f"struct<{', '.join(f'{name}: double' for name in SUMS)}>"
-        return self.rows.sparkSession.range(seeds).mapInArrow(add_up, f"seed int, train {side}, test {side}")
+        spark, x_mean, y_mean = self.rows.sparkSession, self.x_mean, self.y_mean
+        # Few blocks are copied into several lanes, so that small data keeps all cores busy too.
+        lanes = max(ceil(spark.sparkContext.defaultParallelism / self.blocks), ceil(seeds / MAX_LANE_SEEDS))
+
+        def add_up(rows: pa.Table) -> pa.Table:
+            rows, (block, lane) = rows.sort_by(POSITION), divmod(rows["unit"][0].as_py(), lanes)
+            x, y = rows["x"].to_numpy() - x_mean, rows["y"].to_numpy() - y_mean
+            return _side_sums(x, y, block, range(lane, seeds, lanes))
+
+        first_unit, side = F.col("block").cast("int") * lanes, f"struct<{', '.join(f'{n}: double' for n in SUMS)}>"
+        units = self.rows.select("x", "y", POSITION, F.explode(F.sequence(first_unit, first_unit + lanes - 1)))
+        tasks = min(self.blocks * lanes, 64 * spark.sparkContext.defaultParallelism)
+        by_unit = units.toDF("x", "y", POSITION, "unit").repartitionById(tasks, "unit").groupBy("unit")
+        partial = by_unit.applyInArrow(add_up, f"seed int, train {side}, test {side}")
+        every_seed = spark.range(0, seeds, numPartitions=1).select(F.col("id").cast("int").alias("seed"))
+
+        def total(name: str) -> Column:
+            return F.struct(*[F.zeroifnull(F.sum(f"{name}.{field}")).alias(field) for field in SUMS]).alias(name)
+
+        return partial.unionByName(every_seed, True).groupBy("seed").agg(total("train"), total("test"))
 
     def sweep(self, seeds: int) -> DataFrame:
         """One row per seed from 0: its line, and the error and R2 on either side. Undefined is null."""

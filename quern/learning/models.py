@@ -7,50 +7,51 @@ from math import sqrt
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import ElementwiseProduct, PolynomialExpansion, StandardScaler, VectorSlicer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quern.learning.examples import Examples
+from quern.learning.examples import Examples, Signature
 from quern.learning.features import term_factors, term_names
 from quern.learning.settings import ForestSetting, LogisticSetting
 from quern.operators.bounded import local_frame
-from quern.session import run_concurrently
 
 INTERCEPT = "(intercept)"
 CHART_TERMS = 15
-MAX_ITERATIONS = 500
+MAX_ITERATIONS = 20_000
+# A logistic fit ends when its loss improves by less than this share. Tuning needs predictions, not last digits.
+TOLERANCE, TUNING_TOLERANCE = 1e-6, 1e-4
 
 
 @dataclass(frozen=True)
 class Fitted:
-    """A fitted pipeline, the inputs it takes, and the terms that its last stage sees."""
+    """A fitted pipeline, its inputs and classes, and the terms that its last stage sees."""
 
     spark: SparkSession
     model: PipelineModel
-    inputs: Sequence[str]
+    signature: Signature
     terms: Sequence[str]
 
-    def predict(self, examples: Examples) -> DataFrame:
-        """The examples with the ``predicted`` label and the probability of label 1 as ``score``."""
+    def classify(self, rows: DataFrame) -> DataFrame:
+        """Add to rows with a ``point`` the ``predicted`` label and the probability of label 1 as ``score``."""
         score = vector_to_array(F.col("probability"))[1]
-        predicted = F.col("score") > 0.5 if len(examples.classes) == 2 else F.col("prediction")
-        scored = self.model.transform(examples.vectors).withColumn("score", score)
-        return scored.select(*examples.rows.drop("point").columns, "score", predicted.cast("int").alias("predicted"))
+        predicted = F.col("score") > 0.5 if len(self.signature.classes) == 2 else F.col("prediction")
+        scored = self.model.transform(rows.withColumn("features", array_to_vector("point"))).withColumn("score", score)
+        return scored.select(*rows.columns, "score", predicted.cast("int").alias("predicted"))
+
+    def predict(self, examples: Examples) -> DataFrame:
+        """The classified examples, without their points."""
+        return self.classify(examples.rows).drop("point")
 
     def save(self, path: str) -> None:
-        """Store the pipeline under ``model`` and its names under ``names``, replacing earlier ones."""
-        names = local_frame(self.spark, [(self.inputs, self.terms)], "inputs array<string>, terms array<string>")
-        run_concurrently(
-            self.spark,
-            lambda: self.model.write().session(self.spark).overwrite().save(f"{path}/model"),
-            lambda: names.write.json(f"{path}/names", mode="overwrite"),
-        )
+        """Store the pipeline under ``model`` with the signature beside it, replacing earlier ones."""
+        self.model.write().session(self.spark).overwrite().save(f"{path}/model")
+        self.signature.save(self.spark, path, terms=self.terms)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Fitted":
-        names = spark.read.json(f"{path}/names").first()
-        return cls(spark, PipelineModel.load(f"{path}/model"), names.inputs, names.terms)
+        signature, details = Signature.load(spark, path)
+        return cls(spark, PipelineModel.load(f"{path}/model"), signature, details["terms"])
 
     def coefficients(self) -> DataFrame:
         """A logistic model's terms by falling absolute coefficient, then its intercept."""
@@ -86,7 +87,7 @@ def ranked_coefficients(spark: SparkSession, values: Sequence[tuple[str, float]]
 def _fit(stages: list, examples: Examples, rows: DataFrame, terms: Sequence[str]) -> Fitted:
     if not examples.size:
         raise ValueError("There are no rows to fit a model on.")
-    return Fitted(rows.sparkSession, Pipeline(stages=stages).fit(rows), examples.features, terms)
+    return Fitted(rows.sparkSession, Pipeline(stages=stages).fit(rows), examples.signature, terms)
 
 
 def _expansion(width: int, setting: LogisticSetting) -> list[Transformer]:
@@ -101,7 +102,9 @@ def _expansion(width: int, setting: LogisticSetting) -> list[Transformer]:
     ]
 
 
-def fit_logistic(examples: Examples, setting: LogisticSetting, standardize: bool = True) -> Fitted:
+def fit_logistic(
+    examples: Examples, setting: LogisticSetting, standardize: bool = True, tolerance: float = TOLERANCE
+) -> Fitted:
     """Fit a two-class logistic model, by default on terms scaled to mean 0 and population deviation 1."""
     terms, size = term_names(examples.features, setting.degree, setting.interaction_only), max(examples.size, 1)
     stages = _expansion(len(examples.features), setting) if setting.degree == 2 else []
@@ -122,19 +125,32 @@ def fit_logistic(examples: Examples, setting: LogisticSetting, standardize: bool
         regParam=1 / (setting.c * size),
         elasticNetParam=setting.l1_share,
         maxIter=MAX_ITERATIONS,
+        tol=tolerance,
     )
     weights = [size / (2 * max(rows, 1)) if setting.balanced else 1.0 for rows in examples.class_sizes]
     weighted = examples.vectors.withColumn("weight", F.lit(weights)[F.col("label")])
-    return _fit([*stages, logistic], examples, weighted, terms)
+    fitted = _fit([*stages, logistic], examples, weighted, terms)
+    if fitted.model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"{setting} did not converge in {MAX_ITERATIONS:,} iterations.")
+    return fitted
 
 
 def fit_forest(examples: Examples, setting: ForestSetting, seed: int) -> Fitted:
     """Fit a random forest, or a plain decision tree if the setting describes one."""
-    limits = {"impurity": "gini", "maxDepth": setting.max_depth, "minInstancesPerNode": setting.smallest_leaf}
+    limits = {"impurity": "gini", "maxDepth": setting.max_depth, "minInstancesPerNode": setting.min_leaf}
     if setting.trees == 1 and setting.max_features == "all":
         estimator = DecisionTreeClassifier(**limits)
     else:
         estimator = RandomForestClassifier(
             numTrees=setting.trees, featureSubsetStrategy=setting.max_features, bootstrap=setting.trees > 1, **limits
         )
-    return _fit([estimator.setSeed(seed).setCacheNodeIds(True)], examples, examples.vectors, examples.features)
+    # Every level drags those above it along in its tasks until a checkpoint cuts them off.
+    estimator.setParams(seed=seed, cacheNodeIds=True, checkpointInterval=2 if setting.max_depth > 5 else -1)
+    return _fit([estimator], examples, examples.vectors, examples.features)
+
+
+def fit(examples: Examples, setting: LogisticSetting | ForestSetting, seed: int) -> Fitted:
+    """Fit the kind of model that a setting describes. Searches score by this, and refit their winner by it."""
+    if isinstance(setting, LogisticSetting):
+        return fit_logistic(examples, setting, tolerance=TUNING_TOLERANCE)
+    return fit_forest(examples, setting, seed)

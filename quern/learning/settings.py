@@ -1,12 +1,11 @@
 """The hyperparameters of each model family."""
 
 from dataclasses import dataclass
-from math import ceil, log2, sqrt
-
-from quern.operators.arrays import ship_with_tasks
+from math import ceil
 
 PENALTIES = ("l1", "l2", "elasticnet")
-FEATURE_SUBSETS = {"sqrt": sqrt, "log2": log2, "all": float}
+# The deepest tree that Spark ML grows.
+FULL_DEPTH = 30
 
 
 @dataclass(frozen=True)
@@ -41,24 +40,19 @@ class LogisticSetting:
 class ForestSetting:
     """Gini trees, each on a bootstrap sample unless there is only one.
 
-    A model must fit in one process, so unlike the data its depth cannot be left unbounded.
+    Spark ML limits only leaves, so ``min_split`` is met by raising ``min_leaf`` to half of it.
     """
 
     trees: int = 200
-    max_depth: int = 8
+    max_depth: int = FULL_DEPTH
     min_split: int = 2
     min_leaf: int = 1
     max_features: str = "sqrt"
 
     SCHEMA = "trees int, max_depth int, min_split int, min_leaf int, max_features string"
 
-    @property
-    def smallest_leaf(self) -> int:
-        """Spark ML limits only leaves, so ``min_split`` is met by leaves of half that size."""
-        return max(self.min_leaf, ceil(self.min_split / 2))
-
-    def features_per_split(self, width: int) -> int:
-        return max(1, ceil(FEATURE_SUBSETS[self.max_features](width)))
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "min_leaf", max(self.min_leaf, ceil(self.min_split / 2)))
 
 
 @dataclass(frozen=True)
@@ -74,6 +68,3 @@ Setting = LogisticSetting | ForestSetting | NeighbourSetting
 def single_tree(max_depth: int) -> ForestSetting:
     """One decision tree that sees all rows and tries all features."""
     return ForestSetting(trees=1, max_depth=max_depth, max_features="all")
-
-
-ship_with_tasks(__name__)

@@ -2,16 +2,16 @@
 
 Rows are shuffled once by numbering them in the order of a hash, stratum after stratum. Every split
 is then arithmetic on that ``position``: dealing the positions out like cards keeps both the overall
-sizes and each stratum's share within one row.
+sizes and each stratum's share within one row. A sweep instead gives every seed its own hash order, and
+finds only the point at which that order is cut.
 """
 
-import random
 from collections.abc import Sequence
 from fractions import Fraction
-from itertools import accumulate, count, islice
-from math import ceil, gcd
+from itertools import accumulate
+from math import ceil, sqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quern.operators.blocks import BLOCK, block_count
@@ -20,7 +20,7 @@ from quern.operators.running import Running, with_running
 
 POSITION = "position"
 TEST_SHARE = Fraction(1, 5)
-_FACTORS = 512
+_LAST_DRAW = 2**63 - 1
 
 
 def with_positions(
@@ -40,31 +40,44 @@ def is_held_out(share: Fraction = TEST_SHARE) -> Column:
     return F.col(POSITION) * share.numerator % share.denominator < share.numerator
 
 
-def fold_of(folds: int) -> Column:
+def fold_of(folds: int, position: Column | str = POSITION) -> Column:
     """The row's cross-validation fold, from 0."""
-    return (F.col(POSITION) % folds).cast("int")
+    return F.pmod(position, F.lit(folds)).cast("int")
 
 
-def _coprime_factors(size: int) -> list[int]:
-    """Random numbers that share no divisor with ``size``, small enough to multiply it without overflow."""
-    chance = random.Random(size)
-    draws = (chance.randint(1, min(size, 2**62 // size)) for _ in count())
-    return list(islice((factor for factor in draws if gcd(factor, size) == 1), _FACTORS))
+def seeded_draw(seed: Column, row_id: Column) -> Column:
+    """A row's random number under a seed. Different rows never draw the same."""
+    return F.xxhash64(seed.cast("bigint"), row_id)
 
 
-def is_held_out_under(seed: Column, stratum: Column, sizes: Sequence[int], share: Fraction = TEST_SHARE) -> Column:
-    """Another stratified hold-out for every seed, as large as that of `is_held_out`.
+def hold_out_cuts(rows: DataFrame, seeds: range, sizes: Sequence[int], share: Fraction = TEST_SHARE) -> list[list[int]]:
+    """Per seed and ``label``, the `seeded_draw` below which lie exactly as many rows as `is_held_out` takes.
 
-    ``stratum`` is an index into ``sizes``. Instead of a new shuffle, each stratum's positions are permuted
-    by a random map ``a * p + b`` modulo its size, so a sweep over thousands of seeds sorts the data once.
+    Draws are uniform, so the cut of n rows lies within a share of 5 / sqrt(n) of where it is expected, but for a
+    chance of e**-50. Draws under that band are merely counted, and only those within it are sorted.
     """
-    moduli = [max(size, 1) for size in sizes]
+
+    def per_label(values: list[int]) -> Column:
+        return constant(values, "array<bigint>")[F.col("label")]
+
+    def band_edge(sign: int) -> Column:
+        shares = [share + sign * 5 / sqrt(max(size, 1)) for size in sizes]
+        return per_label([min(max(int((edge - 0.5) * 2**64), -_LAST_DRAW), _LAST_DRAW) for edge in shares])
+
     quotas = [ceil(end * share) - ceil((end - size) * share) for size, end in zip(sizes, accumulate(sizes))]
-    modulus, quota = (constant(values, "array<bigint>")[stratum] for values in (moduli, quotas))
-    factors = constant([_coprime_factors(size) for size in moduli], "array<array<bigint>>")[stratum]
-    factor = factors[F.pmod(F.hash(seed, stratum), F.lit(_FACTORS))]
-    shift = F.pmod(F.xxhash64(seed, stratum), modulus)
-    return (F.col(POSITION) % modulus * factor + shift) % modulus < quota
+    first_kept = (
+        rows.withColumn("seed", F.explode(F.sequence(F.lit(seeds[0]), F.lit(seeds[-1]))))
+        .select("seed", "label", seeded_draw(F.col("seed"), F.col("row_id")).alias("draw"))
+        .where(F.col("draw") <= band_edge(1))
+        .groupBy("seed", "label", F.greatest("draw", band_edge(-1)).alias("draw"))
+        .count()
+        .withColumn("reached", F.sum("count").over(Window.partitionBy("seed", "label").orderBy("draw")))
+        .where(F.col("reached") > per_label(quotas))
+        .groupBy("seed", "label")
+        .agg(F.min("draw"))
+    )
+    cuts = {(seed, label): draw for seed, label, draw in first_kept.collect()}
+    return [[cuts.get((seed, label), _LAST_DRAW) for label in range(len(sizes))] for seed in seeds]
 
 
 def with_subset_ranks(rows: DataFrame, id_column: str, seed: int, folds: int, size: int) -> DataFrame:
@@ -75,7 +88,7 @@ def with_subset_ranks(rows: DataFrame, id_column: str, seed: int, folds: int, si
     return ranked.withColumn("rank_in_fold", F.col("rank_in_fold") - fold_start)
 
 
-def rank_outside_fold(held_out: Column, folds: int) -> Column:
+def rank_outside_fold(held_out: Column, folds: int, row: Column) -> Column:
     """The other folds' rows numbered from 0 at random, by letting those folds take turns; null within it."""
-    fold = fold_of(folds)
-    return F.when(fold != held_out, F.col("rank_in_fold") * (folds - 1) + fold - (fold > held_out).cast("int"))
+    fold = fold_of(folds, row[POSITION])
+    return F.when(fold != held_out, row["rank_in_fold"] * (folds - 1) + fold - (fold > held_out).cast("int"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quern.learning.features import with_row_ids
 from quern.learning.line import adjusted_r2, chart_points, fit_line, load_line, observations, save_line
-from quern.learning.line_sweep import Packets, with_picks
+from quern.learning.line_sweep import Observations, with_picks
 from quern.learning.validation import require_seed_count
 from quern.plans.studies.outputs import write_outputs
 from quern.sources.csv_files import read_named_csv
@@ -32,8 +32,8 @@ def run_line_sweep(
     """
     require_seed_count(seeds)
     table = read_named_csv(spark, csv_path, {x: "double", y: "double"}, {id_column: "bigint"})
-    packets = Packets.deal(observations(with_row_ids(table, id_column), x, y, id_column), id_column)
-    sweep = with_picks(packets.sweep(seeds))
+    dealt = Observations.deal(observations(with_row_ids(table, id_column), x, y, id_column), id_column)
+    sweep = with_picks(dealt.sweep(seeds))
 
     best = sweep.where(F.col("sweet_rank") == 1).limit(1).withColumns(
         {
@@ -48,7 +48,7 @@ def run_line_sweep(
         return sweep
     log.info("Best split: %s", winner.asDict())
     model_path = f"{output_dir}/models/line"
-    save_line(fit_line(packets.training_rows(winner.seed)), model_path)
+    save_line(fit_line(dealt.training_rows(winner.seed)), model_path)
     points = chart_points(load_line(spark, model_path))
     tables = {
         "best_split": best,

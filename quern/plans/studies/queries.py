@@ -5,18 +5,21 @@ that finish while one waits, and leave their side outputs in scratch folders.
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.learning import features, line, metrics, profile, search, splits
 from quern.learning.examples import Examples
-from quern.learning.models import fit_forest, fit_logistic, ranked_coefficients
+from quern.learning.knn import NeighbourModel
+from quern.learning.models import fit, fit_forest, fit_logistic, ranked_coefficients
+from quern.learning.scoring import run_scoring
 from quern.learning.settings import ForestSetting, LogisticSetting
 from quern.learning.trees import Tree, node_table, shuffle_importance
 from quern.operators.relational import spread
 from quern.plans.studies import phishing, species, survival, tips
-from quern.plans.studies.outputs import write_outputs
+from quern.plans.studies.outputs import by_model, write_outputs
 from quern.plans.studies.website_data import (
     SITE_ID,
     VERDICT,
@@ -151,11 +154,14 @@ def logistic_grid_refine(spark: SparkSession, data_dir: str, start: LogisticSett
 
 
 def forest_random_search(
-    spark: SparkSession, data_dir: str, space: search.ForestSpace = search.QUICK_FORESTS
+    spark: SparkSession,
+    data_dir: str,
+    trials: int = phishing.FOREST_SETTINGS,
+    space: search.ForestSpace = search.ForestSpace(),
 ) -> DataFrame:
-    """25 random forest settings for websites with their five-fold F1. The best is refitted and saved."""
+    """Random forest settings for websites with their five-fold F1. The best is refitted and saved."""
     examples = _sites(spark, data_dir, phishing.SEED)
-    settings = search.draw_forest_settings(phishing.FOREST_SETTINGS, phishing.SEED, space)
+    settings = search.draw_forest_settings(trials, phishing.SEED, space)
     result = search.search(examples, settings, search.FOREST_FOLDS)
     return phishing.keep_winner(examples, result, scratch_folder(spark, "forest-search"))
 
@@ -272,3 +278,26 @@ def precision_recall_points(spark: SparkSession, data_dir: str) -> DataFrame:
     passengers = read_table(spark, data_dir, "passengers").dropna(subset=["survived", "fare"])
     scored = passengers.select(F.col("fare").alias("score"), (F.col("survived") == 1).alias("is_positive"))
     return metrics.precision_recall_curve(metrics.threshold_counts(scored))
+
+
+def saved_classifier_scoring_job(spark: SparkSession, data_dir: str, trees: int = 100) -> DataFrame:
+    """Fit and save four classifiers, then let each, loaded again, predict its whole table without the label."""
+    folder = scratch_folder(spark, "classifiers")
+    birds = _birds(spark, data_dir).examples()
+    passengers = partial(survival.passenger_examples, read_table(spark, data_dir, "passengers"))
+    models = {
+        "species_tree": ("penguins", "species", lambda: fit(birds, species.TREE, species.SEED)),
+        "species_knn": ("penguins", "species", lambda: NeighbourModel(birds.rows, birds.signature, species.KNN.k)),
+        "website_logistic": ("websites", VERDICT, lambda: fit_logistic(_sites(spark, data_dir), LogisticSetting())),
+        "survival_forest": ("passengers", "survived", lambda: fit(passengers(), ForestSetting(trees), survival.SEED)),
+    }
+
+    def save_and_score(name: str) -> DataFrame:
+        table, label, train = models[name]
+        train().save(f"{folder}/models/{name}")
+        unlabelled = read_table(spark, data_dir, table).drop(label).withColumnRenamed(ID_COLUMNS[table], "row_id")
+        return run_scoring(unlabelled, f"{folder}/models/{name}", f"{folder}/{name}")
+
+    predictions = by_model(dict(zip(models, map_concurrently(spark, save_and_score, models))))
+    age_used = F.try_element_at("inputs", F.lit("age")).alias("age_used")
+    return predictions.select("model", "row_id", "predicted", age_used)

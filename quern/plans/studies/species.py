@@ -1,6 +1,7 @@
 """The species study: how well do a small tree and five neighbours tell penguins apart?"""
 
 import logging
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,13 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quern.learning.examples import Examples, fold_trials
-from quern.learning.features import as_point, indicators, with_row_ids
+from quern.learning.features import Input, as_point, as_they_are, indicators, with_row_ids
 from quern.learning.knn import NeighbourModel, classify_by_others, majority_label, neighbours_in_trials
 from quern.learning.models import fit_forest
 from quern.learning.settings import NeighbourSetting, Setting, single_tree
 from quern.learning.splits import fold_of
 from quern.learning.trees import Tree, shuffle_importance
-from quern.learning.validation import learning_curve, require_seed_count, seed_trials, trial_accuracies
+from quern.learning.validation import learning_curve, require_seed_count, seed_accuracies, seed_trials, trial_accuracies
 from quern.operators.relational import top_per_group
 from quern.plans.studies.outputs import by_model, evaluation_tables, write_outputs
 from quern.session import map_concurrently, run_concurrently
@@ -36,12 +37,11 @@ class Birds:
     """Birds with their inputs: the four unscaled measures, and a flag for each island but the first."""
 
     rows: DataFrame
-    inputs: dict[str, Column]
+    inputs: list[Input]
 
     @classmethod
     def encode(cls, birds: DataFrame) -> "Birds":
-        measures = {name: F.col(name) for name in MEASURES}
-        return cls(with_row_ids(birds, BIRD_ID), measures | indicators(birds, ["island"], drop_first=True))
+        return cls(with_row_ids(birds, BIRD_ID), as_they_are(MEASURES) + indicators(birds, ["island"], drop_first=True))
 
     @classmethod
     def clean(cls, penguins: DataFrame) -> "Birds":
@@ -53,13 +53,17 @@ class Birds:
 
     def snapshot(self, path: str) -> DataFrame:
         """Replace a CSV with one column per input; return it as read back, with the inputs as arrays."""
-        flat = self.rows.select(BIRD_ID, *[value.alias(name) for name, value in self.inputs.items()], "species")
+        names = [source.name for source in self.inputs]
+        # Spark takes headings that differ only in case for the same, so those are told apart by their place.
+        spellings = Counter(name.lower() for name in names)
+        headings = [name if spellings[name.lower()] == 1 else f"{place}_{name}" for place, name in enumerate(names)]
+        values = [source.value().alias(heading) for source, heading in zip(self.inputs, headings)]
+        flat = self.rows.select(BIRD_ID, *values, "species")
         write_csv(flat, path)
         # An island's name may hold any character, so the inputs are picked up by place.
         places = [f"input_{place}" for place in range(len(self.inputs))]
         saved = read_csv(flat.sparkSession, path, flat.schema).toDF(BIRD_ID, *places, "species")
-        names, features = F.lit(list(self.inputs)), F.array(*places)
-        return saved.select(BIRD_ID, "species", names.alias("feature_names"), features.alias("features"))
+        return saved.select(BIRD_ID, "species", F.lit(names).alias("feature_names"), F.array(*places).alias("features"))
 
 
 def classify_by_neighbours(penguins: DataFrame, k: int = KNN.k) -> DataFrame:
@@ -133,9 +137,9 @@ def _ranked(sweep: DataFrame) -> DataFrame:
 
 
 def _keep_best_models(examples: Examples, best_seeds: dict[str, int], output_dir: str) -> None:
-    is_test = {name: seed_trials(examples, seed + 1).is_test(F.lit(seed)) for name, seed in best_seeds.items()}
+    is_test = {name: seed_trials(examples, n, 1).is_test(F.lit(0), examples.row) for name, n in best_seeds.items()}
     tree = fit_forest(examples.where(~is_test["tree"]), TREE, best_seeds["tree"])
-    knn = NeighbourModel(examples.rows.where(~is_test["knn"]), examples.features, KNN.k)
+    knn = NeighbourModel(examples.rows.where(~is_test["knn"]), examples.signature, KNN.k)
     models = {"tree": tree, "knn": knn}
     predictions = {
         name: model.predict(examples).select(
@@ -154,18 +158,19 @@ def _keep_best_models(examples: Examples, best_seeds: dict[str, int], output_dir
 
 
 def _sweep(examples: Examples, seeds: int, output_dir: str) -> DataFrame:
-    # The folds ride along as the first trials, so that they need no passes of their own.
-    trials = fold_trials(FOLDS).followed_by(seed_trials(examples, seeds))
-    scores = _for_both_models(examples.rows.sparkSession, lambda setting: trial_accuracies(examples, setting, trials))
-    by_seed = scores.withColumn("trial", F.col("trial") - FOLDS).withColumnRenamed("trial", "seed")
-    sweep = _ranked(by_seed.where(F.col("seed") >= 0))
+    spark = examples.rows.sparkSession
+    sweep = _ranked(_for_both_models(spark, lambda setting: seed_accuracies(examples, setting, seeds)))
     best_seeds = dict(sweep.where(F.col("top_rank") == 1).select("model", "seed").collect())
     log.info("Best seed of each model: %s", best_seeds)
-    write_csv(_over_folds(scores.where(F.col("trial") < FOLDS)), f"{output_dir}/cross_validation")
     _keep_best_models(examples, best_seeds, output_dir)
     return sweep
 
 
+def _fold_accuracies(examples: Examples) -> DataFrame:
+    spark, folds = examples.rows.sparkSession, fold_trials(FOLDS)
+    return _over_folds(_for_both_models(spark, lambda setting: trial_accuracies(examples, setting, folds)))
+
+
 def run_species_study(penguins: DataFrame, output_dir: str, seeds: int = SWEEP_SEEDS) -> DataFrame:
     """Score a tree and a neighbour model on many random splits, and keep each from its best split.
 
@@ -177,6 +182,7 @@ def run_species_study(penguins: DataFrame, output_dir: str, seeds: int = SWEEP_S
     sweep, *_ = run_concurrently(
         penguins.sparkSession,
         lambda: _sweep(examples, seeds, output_dir),
+        lambda: write_csv(_fold_accuracies(examples), f"{output_dir}/cross_validation"),
         lambda: write_csv(learning_curves(examples).orderBy("model", "size_no"), f"{output_dir}/learning_curves"),
         lambda: birds.snapshot(f"{output_dir}/dataset"),
     )

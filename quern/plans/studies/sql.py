@@ -200,3 +200,18 @@ FROM (
     SELECT 'example', *, unnest([1, 2, 3]), round(unnest([a, (a + b) * 0.5, b]), 1)::DOUBLE FROM line
 )
 """
+
+ROWS_TO_CLASSIFY = """
+SELECT unnest(['species_tree', 'species_knn']) AS model, bird_id AS row_id, species AS label,
+       island IS NOT NULL AND isnan(bill_length_mm + bill_depth_mm + flipper_length_mm + body_mass_g) IS FALSE
+           AS has_inputs, NULL::DOUBLE AS age_used
+FROM penguins
+UNION ALL
+SELECT 'website_logistic', site_id, ['Phishing', 'Legitimate'][1 + (verdict = 1)::INT],
+       list_count([*COLUMNS(* EXCLUDE (site_id, verdict))]) = 30, NULL
+FROM websites
+UNION ALL
+SELECT 'survival_forest', passenger_id, ['Did Not Survive', 'Survived'][1 + survived], true,
+       if(NOT isnan(age), age, (SELECT median(age) FROM passengers WHERE NOT isnan(age) AND survived IS NOT NULL))
+FROM passengers
+"""

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.functions.text import recoded
-from quern.learning.examples import BINARY, Examples
-from quern.learning.features import with_median_fill, with_row_ids
+from quern.learning.examples import Examples
+from quern.learning.features import Input, as_they_are, exact_median, with_median_fill, with_row_ids
 from quern.learning.models import fit_forest
-from quern.learning.settings import ForestSetting
+from quern.learning.settings import FULL_DEPTH, ForestSetting
 from quern.learning.splits import is_held_out
 from quern.plans.studies.outputs import by_model, evaluation_tables, write_outputs
 from quern.sources.csv_files import read_named_csv
@@ -31,7 +31,8 @@ SEX_CODES = {"female": 0, "male": 1}
 INPUTS = ("pclass", "sex_code", "age", "sib_sp", "parch", "fare")
 # Stands in for an input that is still missing. It lies below every real value, so a split can set it apart.
 MISSING = -1
-SEED, TREES, MAX_DEPTH = 42, 10_000, 8
+CLASS_NAMES = ["Did Not Survive", "Survived"]
+SEED, TREES = 42, 10_000
 
 
 def clean_passengers(passengers: DataFrame) -> DataFrame:
@@ -40,19 +41,29 @@ def clean_passengers(passengers: DataFrame) -> DataFrame:
     return with_median_fill(labelled, "age").select(PASSENGER_ID, "survived", *INPUTS)
 
 
+def passenger_examples(passengers: DataFrame, seed: int | None = None) -> Examples:
+    """The passengers of `clean_passengers`, with that preparation kept for the models fitted on them."""
+    labelled = with_row_ids(passengers, PASSENGER_ID).where(F.isnotnull("survived"))
+    prepared = {
+        "sex_code": Input("sex_code", "sex", SEX_CODES, fill=MISSING),
+        "age": Input("age", "age", fill=MISSING if (median := exact_median(labelled, "age")) is None else median),
+    }
+    inputs = [prepared.get(plain.name, plain) for plain in as_they_are(INPUTS, fill=MISSING)]
+    fate = F.lit(CLASS_NAMES)[F.col("survived")]
+    return Examples.of(labelled, PASSENGER_ID, fate, inputs, CLASS_NAMES, seed, stratified=False)
+
+
 def run_survival_study(
     spark: SparkSession,
     csv_path: str,
     output_dir: str,
     trees: int = TREES,
-    max_depth: int = MAX_DEPTH,
+    max_depth: int = FULL_DEPTH,
     seed: int = SEED,
 ) -> DataFrame:
     """Fit a forest on four fifths of the passengers, evaluate it on the rest, and return all predictions."""
     listed = read_named_csv(spark, csv_path, CSV_COLUMNS, {PASSENGER_ID: "bigint"})
-    passengers = clean_passengers(with_row_ids(listed, PASSENGER_ID)).fillna(MISSING, INPUTS)
-    inputs = {name: F.col(name) for name in INPUTS}
-    examples = Examples.of(passengers, PASSENGER_ID, F.col("survived"), inputs, BINARY, seed, stratified=False)
+    examples = passenger_examples(listed, seed)
     forest = fit_forest(examples.where(~is_held_out()), ForestSetting(trees, max_depth), seed)
     predictions = materialize(forest.predict(examples).withColumn("is_test", is_held_out()))
 

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quern.learning.examples import BINARY, Examples
-from quern.learning.features import as_point, indicators, with_row_ids
+from quern.learning.features import Input, as_point, as_they_are, indicators, with_row_ids
 from quern.learning.models import fit_forest, fit_logistic
-from quern.learning.settings import ForestSetting, LogisticSetting
+from quern.learning.settings import FULL_DEPTH, ForestSetting, LogisticSetting
 from quern.learning.splits import is_held_out
 from quern.plans.studies.outputs import by_model, evaluation_tables, write_outputs
 from quern.session import run_concurrently
@@ -17,17 +17,17 @@ AMOUNTS = ("total_bill", "party_size")
 CATEGORIES = ("sex", "smoker", "day_name", "meal")
 # A tip is big if it exceeds this.
 BIG_TIP = 3
-SEED, TREES, MAX_DEPTH = 42, 2000, 8
+SEED, TREES = 42, 2000
 
 
 def _is_big_tip() -> Column:
     return (F.col("tip") > BIG_TIP).cast("int")
 
 
-def _encoded(bills: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+def _encoded(bills: DataFrame) -> tuple[DataFrame, list[Input]]:
     """The usable bills and their inputs. The tip is not one, as it would give the label away."""
     usable = with_row_ids(bills.dropna(subset=["tip", *AMOUNTS]), BILL_ID)
-    return usable, {name: F.col(name) for name in AMOUNTS} | indicators(usable, CATEGORIES)
+    return usable, as_they_are(AMOUNTS) + indicators(usable, CATEGORIES, fill=0)
 
 
 def feature_matrix(bills: DataFrame) -> DataFrame:
@@ -36,13 +36,13 @@ def feature_matrix(bills: DataFrame) -> DataFrame:
     return usable.select(
         BILL_ID,
         _is_big_tip().alias("big_tip"),
-        F.lit(list(inputs)).alias("feature_names"),
+        F.lit([source.name for source in inputs]).alias("feature_names"),
         as_point(inputs).alias("features"),
     )
 
 
 def run_big_tip_study(
-    bills: DataFrame, output_dir: str, trees: int = TREES, max_depth: int = MAX_DEPTH, seed: int = SEED
+    bills: DataFrame, output_dir: str, trees: int = TREES, max_depth: int = FULL_DEPTH, seed: int = SEED
 ) -> DataFrame:
     """Fit, evaluate and save a logistic and a forest model for big tips; return their score for every bill."""
     spark = bills.sparkSession

@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quern.learning.examples import BINARY, MAX_CLASSES, Examples
-from quern.learning.features import with_row_ids
+from quern.learning.examples import MAX_CLASSES, Examples
+from quern.learning.features import as_they_are, with_row_ids
 from quern.learning.profile import contingency_table, modes_by_label, value_counts
 from quern.operators.bounded import collect_at_most
 from quern.operators.near_neighbours import near_neighbours
@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 
 SITE_ID, VERDICT = "site_id", "verdict"
 LEGITIMATE, PHISHING = 1, -1
+CLASS_NAMES = ["Phishing", "Legitimate"]
 
 
 def site_features(sites: DataFrame, verdict: str = VERDICT) -> list[str]:
@@ -33,8 +34,8 @@ def is_legitimate(verdict: str = VERDICT) -> Column:
 
 def site_examples(sites: DataFrame, seed: int | None = None, verdict: str = VERDICT) -> Examples:
     """The sites without nulls, ready to fit on and, given a seed, to split."""
-    inputs = {name: F.col(name) for name in site_features(sites, verdict)}
-    return Examples.of(with_row_ids(sites.dropna(), SITE_ID), SITE_ID, is_legitimate(verdict), inputs, BINARY, seed)
+    inputs, name = as_they_are(site_features(sites, verdict)), F.lit(CLASS_NAMES)[is_legitimate(verdict)]
+    return Examples.of(with_row_ids(sites.dropna(), SITE_ID), SITE_ID, name, inputs, CLASS_NAMES, seed)
 
 
 def similar_sites(sites: DataFrame, k: int = 5) -> DataFrame:

@@ -17,7 +17,7 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# For long-running streams: keep their state, such as remembered sample ids, on disk instead of on the heap.
+# For long-running streams: keep their state, such as the figures of every movie, on disk instead of on the heap.
 DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,9 +38,11 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def map_concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def map_concurrently[T, R](
+    spark: SparkSession, job: Callable[[T], R], items: Iterable[T], at_once: int = CONCURRENT_JOBS
+) -> list[R]:
     """Run one Spark action per item, several at a time, and return the results in item order."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         # Each call is wrapped on its own so that it gets a private copy of the job properties.
         pending = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         try:

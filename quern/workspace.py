@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,3 +41,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     if not f"{spark.sparkContext.getCheckpointDir()}/".startswith(f"{folder}/"):
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` now, even if nothing will read them, and keep them in memory for the length of a block."""
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()

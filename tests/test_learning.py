@@ -1,28 +1,26 @@
-"""Splits, metrics and trainers against direct NumPy computations and against Spark ML."""
+"""Splits, metrics and trainers against direct NumPy computations."""
 
 import math
 from collections import Counter
 from dataclasses import replace
-from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quern.learning import features, metrics, profile, search, splits, validation
+from quern.learning import features, knn, metrics, profile, search, splits, validation
 from quern.learning.examples import BINARY, Examples, Trials, fold_trials
 from quern.learning.models import INTERCEPT, Fitted, fit_forest, fit_logistic, ranked_coefficients
 from quern.learning.settings import ForestSetting, LogisticSetting, NeighbourSetting, single_tree
-from quern.learning.shared_passes import SharedPasses
 from quern.learning.trees import Tree, node_table, shuffle_importance
-from quern.session import map_concurrently
 from tests.support import assert_rows, exact_logistic, rows_of
 
 
 def examples_of(table, points, labels):
-    rows = table("id bigint, y int, x array<double>", *zip(range(len(labels)), labels.tolist(), points.tolist()))
-    inputs = {name: F.col("x")[place] for place, name in enumerate("abcdef"[: points.shape[1]])}
-    return Examples.of(rows, "id", F.col("y"), inputs, BINARY, seed=1)
+    names = "abcdef"[: points.shape[1]]
+    schema = ", ".join(["id bigint, y int", *(f"{name} double" for name in names)])
+    rows = table(schema, *zip(range(len(labels)), labels.tolist(), *points.T.tolist()))
+    return Examples.of(rows, "id", F.col("y"), features.as_they_are(names), BINARY, seed=1)
 
 
 @pytest.fixture(scope="module")
@@ -62,19 +60,34 @@ def test_positions_depend_on_the_seed_and_not_on_the_layout(spark):
     assert Counter(row[1] for row in result if row[4]) == {"a": 140, "b": 60, "c": 1}
 
 
-def test_every_seed_holds_out_its_own_stratified_fifth(examples):
-    trials = validation.seed_trials(examples, 12)
-    flags = F.transform(trials.numbers(), trials.is_test).alias("flags")
-    labels, held = map(np.array, zip(*rows_of(examples.rows.select("label", flags))))
+def held_out_by_trial(examples, trials):
+    flags = F.transform(trials.numbers(), lambda trial: trials.is_test(trial, examples.row)).alias("flags")
+    return np.array([held for _, held in sorted(rows_of(examples.rows.select("row_id", flags)))])
+
+
+def test_five_hundred_seeds_hold_out_independent_stratified_fifths(examples, noisy):
+    held = held_out_by_trial(examples, validation.seed_trials(examples, 0, 500))
     assert set(held.sum(axis=0)) == {180}
-    assert np.abs(held[labels == 1].sum(axis=0) - labels.sum() / 5).max() < 1
-    overlaps = (held.T.astype(int) @ held)[np.triu_indices(12, 1)] / 180
-    assert overlaps.mean() == pytest.approx(0.2, abs=0.03) and overlaps.max() < 1
+    for of_class in (held[noisy[1] == label].astype(int) for label in BINARY):
+        assert np.abs(of_class.sum(axis=0) - len(of_class) / 5).max() < 1
+        overlaps = (of_class.T @ of_class)[np.triu_indices(500, 1)] / (len(of_class) / 5)
+        deviation = 0.8 / math.sqrt(len(of_class))
+        assert (overlaps.mean(), overlaps.std()) == pytest.approx((0.2, deviation), rel=0.05)
+        assert np.abs(overlaps - 0.2).max() < 5.5 * deviation
+    assert np.array_equal(held_out_by_trial(examples, validation.seed_trials(examples, 321, 2)), held[:, 321:323])
+
+
+def test_cuts_are_exact_for_large_tiny_and_absent_classes(spark):
+    rows = spark.range(50_001).selectExpr("id AS row_id", "if(id = 0, 2, 0) AS label")
+    [cuts] = splits.hold_out_cuts(rows, range(7, 8), [50_000, 0, 1])
+    held = rows.where(splits.seeded_draw(F.lit(7), F.col("row_id")) < F.lit(cuts)[F.col("label")])
+    assert_rows(held.groupBy("label").count(), [(0, 10_000), (2, 1)])
 
 
 def test_ranks_outside_a_fold_have_no_gaps(spark):
     rows = splits.with_subset_ranks(splits.with_positions(spark.range(103), "id", 0), "id", 0, 5, 103)
-    ranks = rows_of(rows.select(*[splits.rank_outside_fold(F.lit(fold), 5).alias(str(fold)) for fold in range(5)]))
+    outside = [splits.rank_outside_fold(F.lit(fold), 5, F.struct(*rows.columns)).alias(str(fold)) for fold in range(5)]
+    ranks = rows_of(rows.select(*outside))
     assert [sorted(r for r in column if r is not None) for column in zip(*ranks)] == [
         list(range(size)) for size in (82, 82, 82, 83, 83)
     ]
@@ -131,9 +144,9 @@ def test_a_saved_logistic_model_is_the_exact_minimum(spark, examples, noisy, tmp
     assert scores == pytest.approx(chances, abs=0.005)
 
 
-def test_shared_passes_reach_the_same_minima_without_seeing_test_rows(examples, noisy):
+def test_trials_reach_the_exact_minima_without_seeing_test_rows(examples, noisy):
     points, labels = noisy
-    found = validation.trial_outcomes(examples, LOGISTIC_SETTINGS, Trials(1, lambda _: F.col("row_id") >= 600))
+    found = validation.trial_outcomes(examples, LOGISTIC_SETTINGS, Trials(1, lambda _, row: row["row_id"] >= 600))
     expected = Counter()
     for number, setting in enumerate(LOGISTIC_SETTINGS):
         chances = exact_logistic(points, labels[:600], setting)[1]
@@ -141,47 +154,25 @@ def test_shared_passes_reach_the_same_minima_without_seeing_test_rows(examples,
     assert {row[:-1]: row[-1] for row in rows_of(found)} == pytest.approx(expected, abs=2)
 
 
-def test_sums_are_the_same_however_rows_and_fits_are_divided(examples, noisy, monkeypatch):
-    def summed(task_rows):
-        passes = SharedPasses(replace(examples, rows=examples.rows.repartition(6)), fold_trials(3), task_rows)
-        states = {((0,), trial): trial for trial in range(3)}
-        sums = passes.run(states, lambda n, batch: batch.points[batch.test[n]].sum(axis=0), lambda _, total: total)
-        return np.array(list(sums.values()))
-
-    whole = summed(10_000)
-    monkeypatch.setattr("quern.learning.shared_passes.MAX_BROADCAST_BYTES", 0)
-    assert summed(200) == pytest.approx(whole)
-    assert whole.sum(axis=0) == pytest.approx(noisy[0].sum(axis=0))
-
+def test_shared_neighbour_lists_equal_a_search_in_each_trial(examples, noisy):
+    def is_test(trial, row):
+        return F.when(row["row_id"] % (2 + 40 * trial) == 0, False).when(row["row_id"] % 3 > 0, True)
 
-def spark_ml_accuracies(examples, setting, seed):
-    is_test = splits.fold_of(2) == 0
-    predictions = fit_forest(examples.where(~is_test), setting, seed).predict(examples)
-    by_side = dict(rows_of(predictions.groupBy(is_test).agg(F.expr("avg(int(label = predicted))"))))
-    return by_side[False], by_side[True]
+    points, found = noisy[0], rows_of(knn.neighbours_in_trials(examples, Trials(2, is_test), 3))
+    assert len(found) == (450 + 300) + (22 + 600)
+    for row_id, _, trial, _, neighbours in found:
+        training = np.arange(0, 900, 2 + 40 * trial)
+        distances = np.square(points[training] - points[row_id]).sum(axis=1).round(6)
+        assert [other["row_id"] for other in neighbours] == training[distances.argsort(kind="stable")[:3]].tolist()
 
 
-def shared_pass_accuracies(examples, setting, repeats):
-    trials = Trials(repeats, lambda _: splits.fold_of(2) == 0)
-    return rows_of(validation.trial_accuracies(examples, setting, trials).select("train_accuracy", "test_accuracy"))
+def test_waves_do_not_change_what_a_seed_scores(corner, monkeypatch):
+    whole = rows_of(validation.seed_accuracies(corner, single_tree(1), 3))
+    monkeypatch.setattr(validation, "WAVE_SEEDS", 2)
+    assert_rows(validation.seed_accuracies(corner, single_tree(1), 3), whole)
 
 
-def test_on_coded_inputs_shared_passes_grow_the_same_tree_as_spark_ml(table, noisy):
-    coded = examples_of(table, noisy[0].round().clip(-1, [1, 1, 1, 11, 1]), noisy[1])
-    setting = replace(single_tree(3), min_leaf=20)
-    assert shared_pass_accuracies(coded, setting, 1) == [spark_ml_accuracies(coded, setting, 0)]
-
-
-def test_on_average_shared_passes_grow_forests_as_good_as_spark_ml(spark, examples):
-    setting = ForestSetting(trees=40, max_depth=4, min_leaf=4)
-    expected = map_concurrently(spark, partial(spark_ml_accuracies, examples, setting), range(8))
-    found = shared_pass_accuracies(examples, setting, 8)
-    assert np.mean(found, axis=0) == pytest.approx(np.mean(expected, axis=0), abs=0.02)
-
-
-def test_waves_keep_their_settings_and_trials_apart(corner, monkeypatch):
-    for limit, value in {"MIN_WAVE_TRIALS": 2, "MAX_WAVE_TRIALS": 2, "WAVE_FITS": 4}.items():
-        monkeypatch.setattr(validation, limit, value)
+def test_a_search_keeps_its_settings_apart(corner):
     settings = [replace(single_tree(2), min_leaf=400), single_tree(1), single_tree(2)]
     result = search.search(corner, settings, folds=3)
     unsplit, stump, exact = result.scores.values()
@@ -216,8 +207,13 @@ def test_draws_are_distinct_and_repeatable():
     drawn = search.draw_logistic_settings(2000, seed=43)
     assert len(set(drawn)) == 2000
     assert drawn[:8] == search.draw_logistic_settings(8, seed=43) != search.draw_logistic_settings(8, seed=44)
-    with pytest.raises(ValueError, match="1 to 756"):
-        search.draw_forest_settings(757, 43, search.ForestSpace())
+    with pytest.raises(ValueError, match="1 to 504"):
+        search.draw_forest_settings(505, 43)
+
+
+def test_a_forest_setting_shows_the_leaves_that_are_fitted():
+    assert [ForestSetting(min_split=8, min_leaf=leaf).min_leaf for leaf in (1, 4, 6)] == [4, 4, 6]
+    assert ForestSetting().max_depth == 30
 
 
 def test_the_grid_is_clipped_and_a_tie_keeps_the_start(monkeypatch):

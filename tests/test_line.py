@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from quern.learning.line import chart_points, fit_line, with_predictions
-from quern.learning.line_sweep import Packets, with_picks
+from quern.learning.line_sweep import Observations, held_out_rows, with_picks
 from quern.plans.studies.line_fit import run_line_sweep
 from tests.support import assert_rows, csv_rows, rows_of
 
@@ -32,34 +32,41 @@ def test_predictions_flag_what_lies_outside_the_fitted_range(table):
     assert_rows(scored.drop("x"), [(0.26, False), (1.0, True), (None, None), (None, None)])
 
 
-@pytest.mark.parametrize("size", [31, 12_347])
+@pytest.mark.parametrize("size", [31, 42_347])
 def test_a_seed_equals_a_direct_fit_on_its_split(table, size):
     chance = np.random.default_rng(size)
     x = 1e4 + chance.normal(size=size)
     y = 3 * x + chance.normal(size=size)
-    packets = Packets.deal(table(POINTS, *zip(range(size), x.tolist(), y.tolist())), "id")
+    dealt = Observations.deal(table(POINTS, *zip(range(size), x.tolist(), y.tolist())), "id")
     expected = []
     for seed in range(2):
-        is_train = np.isin(x, [row[0] for row in rows_of(packets.training_rows(seed))])
+        is_train = np.isin(x, [row[0] for row in rows_of(dealt.training_rows(seed))])
         slope, intercept = np.polyfit(x[is_train], y[is_train], 1)
         errors = [np.mean((y - intercept - slope * x)[side] ** 2) for side in (is_train, ~is_train)]
         scores = [1 - error / y[side].var() for error, side in zip(errors, (is_train, ~is_train))]
         expected.append(pytest.approx((seed, is_train.sum(), math.ceil(size / 5), slope, intercept, *errors, *scores)))
-    assert sorted(rows_of(packets.sweep(2))) == expected
+    assert sorted(rows_of(dealt.sweep(2))) == expected
 
 
 def test_seeds_vary_like_independent_splits(table):
     chance = np.random.default_rng(0)
     x, y = chance.normal(size=(2, 20_000))
-    sweep = Packets.deal(table(POINTS, *zip(range(20_000), x.tolist(), y.tolist())), "id").sweep(1000)
+    sweep = Observations.deal(table(POINTS, *zip(range(20_000), x.tolist(), y.tolist())), "id").sweep(1000)
     errors = [error for (error,) in rows_of(sweep.select("mse_test"))]
     assert len(set(errors)) == 1000
     assert np.std(errors) == pytest.approx(np.std(y**2) * math.sqrt(0.8 / 4000), rel=0.1)
 
 
+def test_no_two_rows_always_fall_on_the_same_side():
+    sides = np.zeros((20_000, 128), bool)
+    for seed in range(128):
+        sides[held_out_rows(seed, 0, 20_000), seed] = True
+    assert len(np.unique(sides, axis=0)) == 20_000 and sides.any(axis=1).all()
+
+
 def test_a_split_with_one_training_x_has_no_line(table):
     points = table(POINTS, *[(n, 0.3 if n else 7.0, float(n)) for n in range(5)])
-    lines = {(row.slope is None, row.r2_test) for row in Packets.deal(points, "id").sweep(40).collect()}
+    lines = {(row.slope is None, row.r2_test) for row in Observations.deal(points, "id").sweep(40).collect()}
     assert lines == {(True, None), (False, None)}
 
 

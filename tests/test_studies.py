@@ -1,17 +1,20 @@
+import logging
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quern.learning import search
 from quern.learning.features import term_names
 from quern.learning.knn import NeighbourModel
-from quern.learning.models import INTERCEPT, Fitted
-from quern.learning.settings import LogisticSetting
-from quern.plans.studies import queries, sql
+from quern.learning.models import INTERCEPT, Fitted, fit_forest
+from quern.learning.scoring import classify_table, run_scoring
+from quern.learning.settings import ForestSetting, LogisticSetting
+from quern.plans.studies import queries, species, sql
 from quern.plans.studies.phishing import run_phishing_study
-from quern.plans.studies.species import run_species_study
-from quern.plans.studies.survival import run_survival_study
+from quern.plans.studies.species import Birds, run_species_study
+from quern.plans.studies.survival import passenger_examples, run_survival_study
 from quern.plans.studies.tips import run_big_tip_study
 from quern.plans.studies.website_data import convert_arff, run_feature_profile
 from quern.sources.csv_files import write_csv
@@ -57,14 +60,131 @@ def test_report_matches_sql(spark, data_dir, report):
     [(queries.logistic_coefficients, LogisticSetting()), (queries.elastic_net_coefficients, queries.ELASTIC_NET)],
 )
 def test_website_odds_ratios_are_those_of_the_exact_minimum(spark, data_dir, report, setting):
-    sites = run_sql(data_dir, "SELECT * EXCLUDE (site_id) FROM websites WHERE COLUMNS(*) IS NOT NULL")
-    values = np.array(rows_of(sites), dtype=float)
-    weights, _ = exact_logistic(values[:, :-1], (values[:, -1] == 1).astype(int), setting)
-    terms = [INTERCEPT, *term_names(sites.column_names[:-1], setting.degree, setting.interaction_only)]
+    names, points, labels = website_arrays(data_dir)
+    weights, _ = exact_logistic(points, labels, setting)
+    terms = [INTERCEPT, *term_names(names, setting.degree, setting.interaction_only)]
     found = {row[0]: row[2] for row in rows_of(report(spark, data_dir))}
     assert found == pytest.approx(dict(zip(terms, np.exp(weights))), rel=0.002)
 
 
+@pytest.mark.parametrize(
+    ("report", "parts"), [(queries.stratified_split, [True]), (queries.stratified_folds, range(5))]
+)
+def test_each_class_gives_a_fifth_to_a_part(spark, data_dir, report, parts):
+    ids, classes, dealt = zip(*rows_of(report(spark, data_dir)))
+    counts = Counter(zip(classes, dealt))
+    assert len(set(ids)) == len(ids)
+    assert all(abs(counts[name, part] - size / 5) < 1 for name, size in Counter(classes).items() for part in parts)
+
+
+def test_the_overview_shows_the_rows_with_the_lowest_ids(spark, small_dir, caplog):
+    with caplog.at_level(logging.INFO, "quern"):
+        queries.column_overview(spark, small_dir)
+    for name, key in queries.ID_COLUMNS.items():
+        [shown] = [message for message in caplog.messages if message.startswith(f"First rows of {name}")]
+        lowest = rows_of(run_sql(small_dir, f"SELECT 'Row({key}=' || {key} FROM {name} ORDER BY {key} LIMIT 5"))
+        assert [(line.partition(",")[0],) for line in shown.splitlines()[1:]] == lowest
+
+
+def website_arrays(data_dir):
+    sites = run_sql(data_dir, "SELECT * EXCLUDE (site_id) FROM websites WHERE COLUMNS(*) IS NOT NULL")
+    values = np.array(rows_of(sites), dtype=float)
+    return sites.column_names[:-1], values[:, :-1], (values[:, -1] == 1).astype(int)
+
+
+def test_the_best_single_split_is_among_the_two_most_important_features(spark, data_dir):
+    names, points, labels = website_arrays(data_dir)
+
+    def impurity_after(is_low):
+        return sum(labels[side].var() * side.sum() for side in (is_low, ~is_low) if side.any())
+
+    _, best = min((impurity_after(values <= cut), name) for name, values in zip(names, points.T) for cut in (-1, 0))
+    rows = sorted(rows_of(queries.forest_importances(spark, data_dir)), key=lambda row: -row[1])
+    assert [rank for *_, rank in rows] == list(range(1, 31)) and best in (rows[0][0], rows[1][0])
+    assert sum(share for _, share, _ in rows) == pytest.approx(1)
+
+
+def f1_on_other_folds(data_dir, setting):
+    _, points, labels = website_arrays(data_dir)
+    folds, scores = np.argsort(np.argsort(labels, kind="stable")) % 10, []
+    for is_test in (folds == fold for fold in range(10)):
+        _, chances = exact_logistic(np.vstack([points[~is_test], points[is_test]]), labels[~is_test], setting)
+        predicted = chances[-is_test.sum() :] > 0.5
+        scores.append(2 * (predicted & labels[is_test]).sum() / (predicted.sum() + labels[is_test].sum()))
+    return np.mean(scores)
+
+
+def test_grid_scores_hold_on_other_folds(spark, data_dir):
+    numbers, values, scores, chosen = zip(*sorted(rows_of(queries.logistic_grid_refine(spark, data_dir))))
+    assert numbers == (1, 2, 3, 4, 5, 6) and values == pytest.approx([1e-4, 1.5e-4, 2e-4, 2.5e-4, 3e-4, 4e-4])
+    assert scores == pytest.approx([f1_on_other_folds(data_dir, LogisticSetting(c)) for c in values], abs=0.03)
+    assert [score for score, is_chosen in zip(scores, chosen) if is_chosen] == [max(scores)]
+
+
+def test_search_scores_hold_on_other_folds(spark, data_dir, tmp_path):
+    sites = read_table(spark, data_dir, "websites").select("site_id", *queries.RULE_FEATURES, "verdict")
+    sites.write.parquet(str(tmp_path / "websites.parquet"))
+    rows = rows_of(queries.logistic_random_search(spark, str(tmp_path), trials=3))
+    for _, *setting, score, _ in rows:
+        assert score == pytest.approx(f1_on_other_folds(str(tmp_path), LogisticSetting(*setting)), abs=0.03)
+    assert [row[0] for row in rows if row[-1]] == [min(rows, key=lambda row: (-row[-2], row[0]))[0]]
+
+
+def test_the_forest_search_marks_its_best_trial(spark, small_dir):
+    space = search.ForestSpace(trees=[20], max_depth=[1, 30], min_split=[8], min_leaf=[1], max_features=["sqrt"])
+    rows = queries.forest_random_search(spark, small_dir, trials=2, space=space)
+    assert_rows(rows.select("max_depth", "min_leaf", "is_best"), [(1, 4, False), (30, 4, True)])
+
+
+def test_the_species_tree_and_its_shuffled_inputs(spark, data_dir):
+    nodes = {row.node_id: row for row in queries.species_tree_fit(spark, data_dir).collect()}
+    inner, root = [number for number, node in nodes.items() if node.feature], nodes[1]
+    assert all(nodes[2 * number].n_rows + nodes[2 * number + 1].n_rows == nodes[number].n_rows for number in inner)
+    accuracy = sum(node.n_correct for node in nodes.values() if not node.feature) / root.n_rows
+    assert max(nodes) < 64 and accuracy >= root.n_correct / root.n_rows + 0.4
+    shuffled = queries.species_shuffle_importance(spark, data_dir).collect()
+    assert {row.base_accuracy for row in shuffled} == {accuracy} and max(row.mean_drop for row in shuffled) >= 0.15
+    assert sum(row.n_splits for row in shuffled) == len(inner)
+
+
+def test_learning_curves_rise(spark, data_dir):
+    curves = queries.species_learning_curves(spark, data_dir).collect()
+    valid = {(row.model, row.size_no): row.valid_mean for row in curves}
+    assert len(valid) == 16 and valid["tree", 8] > 0.9 and valid["knn", 8] > max(valid["knn", 1], 0.67)
+
+
+def test_islands_may_differ_only_in_case(table, tmp_path):
+    schema = "bird_id bigint, species string, island string, " + ", ".join(f"{m} double" for m in species.MEASURES)
+    birds = table(schema, *[(n, "s", island, 1.0, 2.0, 3.0, 4.0) for n, island in enumerate(["A", "Ny", "ny"])])
+    saved = Birds.clean(birds).snapshot(str(tmp_path)).where("bird_id = 2").first()
+    assert list(zip(saved.feature_names, saved.features))[4:] == [("island_Ny", 0), ("island_ny", 1)]
+
+
+def test_saved_classifiers_name_the_classes_of_unlabelled_rows(spark, data_dir):
+    scored = {row[:2]: row[2:] for row in rows_of(queries.saved_classifier_scoring_job(spark, data_dir, trees=20))}
+    truth = rows_of(run_sql(data_dir, sql.ROWS_TO_CLASSIFY))
+    assert len(scored) == len(truth)
+    hits = {model: [] for model, *_ in truth}
+    for model, row_id, label, has_inputs, age in truth:
+        predicted, age_used = scored[model, row_id]
+        assert (predicted is not None, age_used) == (has_inputs, age)
+        hits[model] += [(label, predicted == label)] if label and has_inputs else []
+    for model, outcomes in hits.items():
+        labels, right = zip(*outcomes)
+        margin = {"species_tree": 0.4, "survival_forest": 0.12}.get(model, 0.2)
+        assert np.mean(right) >= max(Counter(labels).values()) / len(labels) + margin
+
+
+def test_saving_and_loading_change_no_prediction(spark, small_dir, tmp_path):
+    passengers, path = read_table(spark, small_dir, "passengers"), str(tmp_path / "forest")
+    forest, unlabelled = fit_forest(passenger_examples(passengers), ForestSetting(5), 0), passengers.drop("survived")
+    forest.save(path)
+    expected = rows_of(classify_table(unlabelled, forest, "passenger_id"))
+    assert_rows(run_scoring(unlabelled, path, str(tmp_path), "passenger_id"), expected)
+    with pytest.raises(ValueError, match="needs the column.* fare, sex"):
+        run_scoring(unlabelled.drop("sex", "fare"), path, str(tmp_path))
+
+
 def test_the_plain_split_holds_out_a_fifth_rounded_up(spark, small_dir):
     sizes = dict(rows_of(queries.passenger_holdout_split(spark, small_dir).groupBy("is_test").count()))
     assert sizes[False] == sum(sizes.values()) * 4 // 5
@@ -105,7 +225,7 @@ def test_the_profile_prefers_the_converted_csv(spark, tmp_path):
 def test_phishing_study(spark, data_dir, tmp_path):
     sites = read_table(spark, data_dir, "websites").select("site_id", *queries.RULE_FEATURES, "verdict")
     write_csv(sites, str(tmp_path / "in.csv"))
-    predictions = run_phishing_study(spark, str(tmp_path / "in.csv"), str(tmp_path), 2, 2, quick_forests=True)
+    predictions = run_phishing_study(spark, str(tmp_path / "in.csv"), str(tmp_path), 2, 2)
     kept = sites.dropna().count()
     assert (predictions.count(), predictions.select("site_id", "is_test").distinct().count()) == (4 * kept, kept)
     accuracies = dict(held_out_accuracy(predictions, "label", "model"))
@@ -136,12 +256,15 @@ def test_species_study(spark, data_dir, tmp_path):
 
 
 def test_tip_study(spark, data_dir, tmp_path):
-    predictions = run_big_tip_study(read_table(spark, data_dir, "meal_bills"), str(tmp_path), trees=20)
+    predictions = run_big_tip_study(read_table(spark, data_dir, "meal_bills"), str(tmp_path), trees=100)
+    for _, held_out in predictions.where("is_test").toArrow().to_pandas().groupby("model"):
+        big, small = (held_out.score[held_out.big_tip == label].to_numpy() for label in (1, 0))
+        assert (1 + np.sign(big[:, None] - small).mean()) / 2 >= 0.75
     assert min(dict(held_out_accuracy(predictions, "big_tip", "model")).values()) > 0.72
     assert csv_rows(tmp_path / "importances")[0]["feature"] == "total_bill"
     strengths = [abs(float(row["coefficient"])) for row in csv_rows(tmp_path / "coefficients")[:-1]]
     assert strengths == sorted(strengths, reverse=True)
-    assert not {"tip", "bill_id"} & set(Fitted.load(spark, str(tmp_path / "models/forest")).inputs)
+    assert not {"tip", "bill_id"} & set(Fitted.load(spark, str(tmp_path / "models/forest")).terms)
 
 
 def test_survival_study_is_repeatable_whatever_the_row_order(spark, data_dir, tmp_path):

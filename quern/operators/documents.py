@@ -1,27 +1,42 @@
 """Strict JSON parsing into variants, which keep JSON types and exact decimals.
 
 Spark's parsers stop after the first value and ignore whatever follows it. To accept exactly one value,
-the text is parsed as the first element of an array whose second element is a checksum of the text: the
+the text is parsed as the first element of an array whose second element holds a checksum of the text: the
 checksum lands in second place only if the text is one complete value.
 """
 
+from collections import defaultdict
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quern.operators.relational import with_computed
 
-_DOCUMENT = "_document"
+_DOCUMENT, _SEAL = "_document", "_seal"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _declared(paths: Iterable[str]) -> str:
+    """The type of an object with any JSON value at each of the paths."""
+    members = defaultdict(list)
+    for name, _, rest in (path.partition(".") for path in paths):
+        members[name] += [rest] if rest else []
+    return f"struct<{','.join(f'`{name}`:{_declared(rest) if rest else "variant"}' for name, rest in members.items())}>"
 
 
-def with_document(rows: DataFrame, text: Column) -> DataFrame:
-    """Parse each row's text once, for the functions below to read by paths such as 'Event.Option'.
+def with_document(rows: DataFrame, text: Column, paths: Iterable[str] = ()) -> DataFrame:
+    """Parse each row's text once, for the functions below to read by ``paths`` such as 'Event.Option'.
 
-    They all give null if the text is not exactly one JSON value with unique names in every object.
+    They all give null if the text is not exactly one JSON value. A variant cannot hold a name twice, so a text
+    that repeats one is parsed again for the given paths only; of a repeated one among those, the last counts.
     """
     checksum = F.xxhash64("_text")
-    sealed = F.try_parse_json(F.concat(F.lit("["), "_text", F.lit(","), checksum.cast("string"), F.lit("]")))
-    parsed = with_computed(with_computed(rows, "_text", text), _DOCUMENT, sealed)
-    is_intact = F.try_variant_get(_DOCUMENT, "$[1]", "bigint") == checksum
+    sealed = F.concat(F.lit("["), "_text", F.lit(f',{{"{_SEAL}":'), checksum.cast("string"), F.lit("}]"))
+    reduced = F.to_json(F.from_json(sealed, f"array<{_declared([*paths, _SEAL])}>", _STRICT))
+    document = F.coalesce(F.try_parse_json(sealed), F.try_parse_json(reduced))
+    parsed = with_computed(with_computed(rows, "_text", text), _DOCUMENT, document)
+    is_intact = F.try_variant_get(_DOCUMENT, f"$[1].{_SEAL}", "bigint") == checksum
     return with_computed(parsed, _DOCUMENT, F.when(is_intact, F.col(_DOCUMENT))).drop("_text")
 
 

@@ -29,6 +29,14 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that ``rows`` does not have."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def top_ranked(rows: DataFrame, order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows, numbered from 1. Each task hands on only its own best ``k``."""
     return rows.orderBy(*order).limit(k).withColumn(rank, F.row_number().over(Window.orderBy(*order)))

@@ -3,20 +3,19 @@
 Every choice depends on the one before it, yet a busy key need not be walked by one task. A block can
 only be entered at one of the rows in its first gap, so each block first reports where those entries
 lead. Chaining the short reports tells every block from when it may keep a row, and the blocks are then
-walked independently.
+walked independently. All three steps work on whole Arrow batches: a binary search gives each row its
+successor, and doubling the jumps follows the successors of all groups at once.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 from functools import partial
-from itertools import batched, groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from quern.functions.times import micros
 from quern.operators.arrays import ship_with_tasks
@@ -24,80 +23,114 @@ from quern.operators.blocks import BLOCK, with_blocks
 
 _ALWAYS_READY = -(2**63)
 
+Batches = Iterator[pa.RecordBatch]
 
-def _routes(instants: Iterable[tuple[int]], gap: int) -> Iterator[tuple[int, int]]:
-    """Through one block: (entry, ready), where entering by ``entry`` leaves the key next ready at ``ready``."""
-    times = np.fromiter((time for (time,) in instants), np.int64)
-    successor = np.searchsorted(times, times + gap)
-    last_kept = np.where(successor < len(times), successor, np.arange(len(times)))
-    while not np.array_equal(further := last_kept[last_kept], last_kept):
-        last_kept = further
-    ready = times[last_kept[: successor[0] + 1]] + gap
-    # Neighbouring entries mostly lead to the same end, and the last of them can stand for all.
-    distinct = np.flatnonzero(np.append(ready[:-1] != ready[1:], True))
-    return zip(times[distinct].tolist(), ready[distinct].tolist())
 
+def _first_from(groups: np.ndarray, times: np.ndarray, asking: np.ndarray, ready: np.ndarray) -> np.ndarray:
+    """For each group ``asking``, its first row at or after ``ready``, or else the number of rows.
 
-def _chain(routes: Iterable[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
-    """Through one key's blocks in order: (block, the time from which it may keep a row)."""
-    ready = _ALWAYS_READY
-    for block, of_block in groupby(routes, itemgetter(0)):
-        yield block, ready
-        ready = next((after for _, entry, after in of_block if entry >= ready), ready)
-
-
-def _per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], compute: Callable, results: Sequence[str]
-) -> DataFrame:
-    """Stream each group's ``order`` columns, sorted, through ``compute``, which yields whole numbers.
-
-    Unlike a grouped UDF this costs next to nothing per group, and most groups here are tiny.
+    Rows are sorted by group and time. Ranking the times lets one whole number stand for both.
     """
-    schema = rows.select(*keys, *[F.lit(None).cast("bigint").alias(name) for name in results]).schema
-    arrow_schema, width = to_arrow_schema(schema), len(keys)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inputs = (row for batch in batches for row in zip(*(np.asarray(column).tolist() for column in batch)))
-        groups = groupby(inputs, lambda row: row[:width])
-        outputs = (key + result for key, group in groups for result in compute(row[width:] for row in group))
-        for chunk in batched(outputs, 10_000):
-            yield pa.record_batch(list(map(list, zip(*chunk))), schema=arrow_schema)
-
-    return rows.select(*keys, *order).repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    ordered, width = np.sort(times), len(times) + 1
+    found = np.searchsorted(groups * width + ordered.searchsorted(times), asking * width + ordered.searchsorted(ready))
+    return np.where(np.append(groups, -1)[found] == asking, found, len(times))
+
+
+def _reached(starts: np.ndarray, successors: np.ndarray) -> np.ndarray:
+    """Which rows lie on the way from one of ``starts``."""
+    jumps, reached = np.append(successors, len(successors)), np.zeros(len(successors) + 1, bool)
+    reached[starts] = reached[-1] = True
+    while not reached[jumps[reached]].all():
+        reached[jumps[reached]] = True
+        jumps = jumps[jumps]
+    return reached[:-1]
+
+
+def _group_numbers(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """Number the runs of rows with equal keys, from 0."""
+    changes = np.zeros(len(rows), bool)
+    for key in keys:
+        changes[1:] |= np.diff(pc.dictionary_encode(rows[key], "encode").indices.to_numpy()) != 0
+    return np.cumsum(changes)
+
+
+def _whole_groups(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The batches cut anew so that none ends within a group, each with its group numbers."""
+    held = []
+    for batch in filter(len, batches):
+        groups = _group_numbers(batch, keys)
+        if last_group := np.searchsorted(groups, groups[-1]):
+            rows, held = pa.concat_batches([*held, batch[:last_group]]), []
+            yield rows, _group_numbers(rows, keys)
+        held.append(batch[last_group:])
+    if held:
+        yield (rows := pa.concat_batches(held)), _group_numbers(rows, keys)
+
+
+def _routes(keys: Sequence[str], gap: int, batches: Batches) -> Batches:
+    """Through each block: entering it by the time ``_at`` leaves the key next ready at ``_ready``."""
+    for rows, groups in _whole_groups(batches, [*keys, BLOCK]):
+        times, each = rows["_at"].to_numpy(), np.arange(len(rows))
+        successors = _first_from(groups, times, groups, times + gap)
+        last_kept = np.where(successors < len(rows), successors, each)
+        while not np.array_equal(further := last_kept[last_kept], last_kept):
+            last_kept = further
+        entries = np.flatnonzero(each <= successors[np.searchsorted(groups, groups)])
+        # Neighbouring entries mostly lead to the same end, and the last of them can stand for all.
+        ready, owners = times[last_kept[entries]] + gap, groups[entries]
+        distinct = np.append((ready[:-1] != ready[1:]) | (owners[:-1] != owners[1:]), True)
+        yield rows.take(entries[distinct]).append_column("_ready", pa.array(ready[distinct]))
+
+
+def _chain(keys: Sequence[str], batches: Batches) -> Batches:
+    """Through each key's routes in order: per block, the time ``_at`` from which it may keep a row."""
+    for routes, groups in _whole_groups(batches, keys):
+        ready, firsts = routes["_ready"].to_numpy(), np.searchsorted(groups, groups)
+        taken = _reached(firsts, _first_from(groups, routes["_at"].to_numpy(), groups, ready))
+        last_taken = np.maximum.accumulate(np.where(taken, np.arange(len(routes)), 0))
+        heads = np.flatnonzero(np.diff(_group_numbers(routes, [*keys, BLOCK]), prepend=-1))
+        opening = np.where(heads == firsts[heads], _ALWAYS_READY, ready[last_taken[heads - 1]])
+        yield routes.select([*keys, BLOCK]).take(heads).append_column("_at", pa.array(opening))
+
+
+def _walk(gap: int, batches: Batches) -> Batches:
+    """The kept rows, where each block's rows follow the one that ``_opens`` it."""
+    carried = _ALWAYS_READY
+    for batch in batches:
+        opens, instants = batch["_opens"].to_numpy(zero_copy_only=False), batch["_at"].to_numpy()
+        groups, times, ready = np.cumsum(opens)[~opens], instants[~opens], np.append(carried, instants[opens])
+        starts = _first_from(groups, times, np.arange(len(ready)), ready)
+        kept = _reached(starts, _first_from(groups, times, groups, times + gap))
+        carried = (times[kept & (groups == len(ready) - 1)] + gap).max(initial=ready[-1])
+        yield batch.take(np.flatnonzero(~opens)[kept]).drop_columns(["_at", "_opens"])
 
 
 def throttled(rows: DataFrame, keys: Sequence[str], order: Sequence[str], gap: timedelta) -> DataFrame:
-    """The rows kept when going through each key in ``order``: a timestamp and a unique tie-breaker.
+    """The rows kept when going through each key in ``order``: a timestamp and then tie-breakers.
 
-    If ``rows`` has a block column that follows ``order``, it is used. Otherwise blocks are measured here.
+    If ``rows`` has a block column that follows ``order``, it is used and kept. Otherwise blocks are measured here.
     """
-    gap_micros = micros(gap)
-    if gap_micros <= 0:
+    if (gap_micros := micros(gap)) <= 0:
         raise ValueError("The gap between kept rows must be positive.")
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ready = _ALWAYS_READY
-        for batch in batches:
-            kept = []
-            for row, (time, opens_block) in enumerate(zip(*(np.asarray(batch[c]).tolist() for c in ("_at", "_opens")))):
-                if opens_block:
-                    ready = time
-                elif time >= ready:
-                    ready = time + gap_micros
-                    kept.append(row)
-            yield batch.take(pa.array(kept, pa.int32())).drop_columns(["_at", "_opens"])
-
     blocked = (rows if BLOCK in rows.columns else with_blocks(rows, order)).withColumn("_at", F.unix_micros(order[0]))
-    routes = _per_group(blocked, [*keys, BLOCK], ["_at"], partial(_routes, gap=gap_micros), ["_entry", "_ready"])
-    openers = _per_group(routes, keys, [BLOCK, "_entry", "_ready"], _chain, [BLOCK, "_at"])
-    result = rows.drop(BLOCK).schema.toNullable()
+    instants = blocked.select(*keys, BLOCK, "_at")
+    routes = (
+        instants.repartition(*keys, BLOCK)
+        .sortWithinPartitions(*instants.columns)
+        .mapInArrow(partial(_routes, keys, gap_micros), instants.withColumn("_ready", F.col("_at")).schema.toNullable())
+    )
+    openers = (
+        routes.repartition(*keys)
+        .sortWithinPartitions(*routes.columns)
+        .mapInArrow(partial(_chain, keys), instants.schema.toNullable())
+    )
     return (
         blocked.withColumn("_opens", F.lit(False))
         .unionByName(openers.withColumn("_opens", F.lit(True)), allowMissingColumns=True)
         .repartition(*keys, BLOCK)
         .sortWithinPartitions(*keys, BLOCK, F.desc("_opens"), *order)
-        .select(*result.names, "_at", "_opens")
-        .mapInArrow(walk, result)
+        .select(*rows.columns, "_at", "_opens")
+        .mapInArrow(partial(_walk, gap_micros), rows.schema.toNullable())
     )
 
 

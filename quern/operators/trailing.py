@@ -16,6 +16,7 @@ from quern.functions.numbers import floor_divide
 from quern.functions.times import micros
 from quern.operators.blocks import Cuts
 from quern.operators.running import Running, with_running
+from quern.operators.skew import salted_lookup
 
 _PARTIALS = {"_count": F.sum, "_sum": F.sum, "_min": F.min, "_max": F.max}
 
@@ -67,4 +68,5 @@ def with_trailing_stats(
     instants = partials.groupBy(*instant, "_phase").agg(
         *[combine(partial).alias(partial) for partial, combine in _PARTIALS.items()]
     )
-    return rows.join(_with_history(cuts.assign(instants), keys, tile, instant, name), instant)
+    histories = _with_history(cuts.assign(instants), keys, tile, instant, name)
+    return salted_lookup(rows, histories, instant, spread_by=F.struct(*rows.columns))

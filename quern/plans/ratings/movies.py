@@ -17,22 +17,24 @@ def movie_stats(totals: DataFrame, movies: DataFrame) -> DataFrame:
     return titled.select("movie_id", "title", "avg_rating", "n_ratings")
 
 
-def _ranked_by(stats: DataFrame, first: str, second: str, length: int) -> DataFrame:
-    order: list[Column] = [F.desc(first), F.desc(second), F.asc("movie_id"), F.asc_nulls_last("title")]
+def _ranked_by(stats: DataFrame, length: int, *figures: Column | str) -> DataFrame:
+    order = [*map(F.desc, figures), F.asc("movie_id"), F.asc_nulls_last("title")]
     return top_ranked(stats, order, length, "list_rank")
 
 
 def best_rated(stats: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """The highest averages; among equal ones, the most rated first."""
-    return _ranked_by(stats, "avg_rating", "n_ratings", length)
+    return _ranked_by(stats, length, "avg_rating", "n_ratings")
 
 
 def top_lists(stats: DataFrame, length: int = LIST_LENGTH, min_ratings: int = WELL_KNOWN_RATINGS) -> DataFrame:
     """The lists 'average', 'strict' (best averages with enough ratings) and 'most_rated', stacked."""
+    # Filtering after the limit keeps the three plans equal below it, so that they share one scan of the ratings.
+    is_well_known = F.col("n_ratings") >= min_ratings
     lists = {
         "average": best_rated(stats, length),
-        "strict": best_rated(stats.where(F.col("n_ratings") >= min_ratings), length),
-        "most_rated": _ranked_by(stats, "n_ratings", "avg_rating", length),
+        "strict": _ranked_by(stats, length, is_well_known, "avg_rating", "n_ratings").where(is_well_known),
+        "most_rated": _ranked_by(stats, length, "n_ratings", "avg_rating"),
     }
     return union_all(
         entries.select(F.lit(name).alias("list_name"), "list_rank", *stats.columns)

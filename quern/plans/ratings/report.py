@@ -13,13 +13,17 @@ from quern.plans.ratings.totals import as_totals, pool
 from quern.plans.ratings.years import title_timeline
 from quern.session import run_concurrently
 from quern.sources import files
-from quern.sources.csv_files import read_csv
+from quern.sources.csv_files import read_csv, require_header
 from quern.sources.json_files import read_json_arrays, write_json_arrays, write_json_object
 from quern.sources.tables import SCHEMAS
 from quern.workspace import materialize
 
 RATINGS_FILE, MOVIES_FILE = "ratings.csv", "movies.csv"
 SEPARATORS = (",", ";")
+HEADINGS = {
+    "ratings": ("userId", "movieId", "rating", "timestamp|rated_epoch"),
+    "movies": ("movieId", "title", "genres"),
+}
 
 # The folders that the usual downloads of an export unpack to, in order of preference.
 EXPORT_FOLDERS = ("ml-latest", "ml-latest-small", "ml-25m")
@@ -54,15 +58,22 @@ def run_ratings_report(
     """Write the ratings report for a CSV export, replacing the outputs of an earlier run.
 
     The focus output follows ``focus_title``; without one, ``preferred_title`` if it is listed, else the
-    most-rated movie. The ratings file is parsed once, into totals per movie and year.
+    most-rated movie. The ratings file is parsed once, into totals per movie and year. A wrong header or a
+    row that cannot be read stops the job before any output is touched.
     """
     if separator not in SEPARATORS:
         raise ValueError(f"The separator must be one of {SEPARATORS}, not {separator!r}.")
     export = find_export(spark, data_dir)
-    ratings = read_csv(spark, f"{export}/{RATINGS_FILE}", SCHEMAS["ratings"], separator)
-    movies = read_csv(spark, f"{export}/{MOVIES_FILE}", SCHEMAS["movies"], separator)
 
-    totals = materialize(pool(as_totals(ratings), "movie_id", "rating_year"))
+    def read(name: str) -> DataFrame:
+        path = require_header(spark, f"{export}/{name}.csv", HEADINGS[name], separator)
+        return read_csv(spark, path, SCHEMAS[name], separator)
+
+    totals, movies = run_concurrently(
+        spark,
+        lambda: materialize(pool(as_totals(read("ratings")), "movie_id", "rating_year")),
+        lambda: materialize(read("movies")),
+    )
     if focus_title is None:
         focus_title = choose_focus_title(totals, movies, preferred_title)
     stats, pairs = movie_stats(totals, movies), genre_pairs(movies)

@@ -13,10 +13,17 @@ COMBINED_TOPIC = TOPIC_PREFIX + "all"
 CLOUD_TOPIC = "cloud/publish"
 DEFAULT_CHANNEL = "campus/air"
 MICROGRAMS_PER_MILLIGRAM = 1000
+_PATHS = {
+    COMBINED_TOPIC: [*NUMERIC_SENSORS, "motion", "clap"],
+    CLOUD_TOPIC: [
+        *(f"message.{name}.value" for name in ("temperature", "humidity", "light", "noise", "dust", "co2")),
+        *(f"message.{name}.detected" for name in ("gas", "motion", "clap")),
+    ],
+}
 
 
 def _documents(messages: DataFrame, topic: str) -> DataFrame:
-    return with_document(messages.where(F.col("topic") == topic), F.col("payload"))
+    return with_document(messages.where(F.col("topic") == topic), F.col("payload"), _PATHS[topic])
 
 
 def build_envelopes(messages: DataFrame, channel: str = DEFAULT_CHANNEL) -> DataFrame:

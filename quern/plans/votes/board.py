@@ -12,11 +12,13 @@ MAX_GRID_COLUMNS = 1000
 
 
 def _per_city(city_totals: DataFrame) -> DataFrame:
+    # A city's options may lie in different partitions of a topic, whose offsets say nothing about each other.
+    recency = F.struct("logged_at", "log_offset")
     return city_totals.groupBy(*CITY_KEY).agg(
-        F.max_by("city", "log_offset").alias("city"),
+        F.max_by("city", recency).alias("city"),
         F.sort_array(F.collect_list(F.struct("vote_option", "vote_count"))).alias("option_totals"),
         F.sum("vote_count").alias("total_votes"),
-        F.max_by("updated_at", "log_offset").alias("updated_at"),
+        F.max_by("updated_at", recency).alias("updated_at"),
     )
 
 

@@ -24,9 +24,9 @@ def in_scopes(votes: DataFrame) -> DataFrame:
     return scoped.withColumn("city_topic", F.when(F.col("scope") == "city", F.col("city_topic")))
 
 
-def count_votes(votes: DataFrame) -> DataFrame:
-    """Both levels of the tally in one aggregation."""
-    return in_scopes(votes).groupBy(*TALLY_KEY).agg(F.count("*").alias("vote_count"))
+def count_votes(votes: DataFrame, *figures: Column) -> DataFrame:
+    """Both levels of the tally in one aggregation, with any further aggregates as ``figures``."""
+    return in_scopes(votes).groupBy(*TALLY_KEY).agg(F.count("*").alias("vote_count"), *figures)
 
 
 def _output_key() -> Column:
@@ -41,6 +41,7 @@ def describe_totals(counts: DataFrame, catalog: Catalog) -> DataFrame:
         F.least("vote_count", F.lit(MAX_PUBLISHED_COUNT)).cast("int").alias("vote_count"),
         F.coalesce("city", "city_topic").alias("city"),
         "zip_code",
+        *counts.drop(*TALLY_KEY, "vote_count").columns,
     )
 
 

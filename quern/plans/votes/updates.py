@@ -23,7 +23,7 @@ def usable_updates(updates: DataFrame) -> DataFrame:
     """The updates that carry a value, with their keys in the form in which they are compared.
 
     Overall totals are keyed by the upper-cased option. City totals are also trimmed, and keyed by zip
-    code and ``city_key`` as well; ``city`` keeps the spelling.
+    code and ``city_key`` as well; ``city`` keeps the spelling. ``logged_at`` is null unless the log has it.
     """
     is_city = F.col("topic") == CITY_TOPIC
     is_known = (F.col("topic") == OVERALL_TOPIC) | (is_city & has_text("city"))
@@ -36,6 +36,7 @@ def usable_updates(updates: DataFrame) -> DataFrame:
         F.when(is_city, normalized("vote_option")).otherwise(F.upper("vote_option")).alias("vote_option"),
         "vote_count",
         "updated_at",
+        (F.col("logged_at") if "logged_at" in updates.columns else F.lit(None).cast("timestamp")).alias("logged_at"),
     )
 
 

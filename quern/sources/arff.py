@@ -1,24 +1,22 @@
-"""Dense ARFF data sets. Only the header is read up front; Spark's CSV parser reads the rows."""
+"""Dense ARFF data sets. Only the header is read up front; the rows are split by SQL functions."""
 
 import re
 from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructType
 
+from quern.operators.relational import with_computed
 from quern.sources import files
 
-_ATTRIBUTE = re.compile(r"""@attribute\s+('[^']*'|"[^"]*"|[^\s{]+)\s*(.+)""", re.IGNORECASE)
+# A name or value may stand in quotes of either kind, within which a backslash escapes the next character.
+_QUOTED = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
+_CONTROL_ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
+_ATTRIBUTE = re.compile(rf"@attribute\s+({_QUOTED}|[^\s{{]+)\s*(.+)", re.IGNORECASE)
+_VALUE = rf"""(?s)\G\s*+({_QUOTED}|(?!["'])(?:\s*+[^,\s]++)*+)\s*+,"""
 _INTEGER_CODES = re.compile(r"\{\s*-?\d{1,9}\s*(,\s*-?\d{1,9}\s*)*\}")
 _NUMBER_TYPES = {"integer": LongType(), "numeric": DoubleType(), "real": DoubleType()}
-_ROW_DIALECT = {
-    "nullValue": "?",
-    "quote": "'",
-    "ignoreLeadingWhiteSpace": "true",
-    "ignoreTrailingWhiteSpace": "true",
-    "mode": "FAILFAST",
-}
 
 
 def _column_type(declaration: str) -> DataType:
@@ -27,13 +25,30 @@ def _column_type(declaration: str) -> DataType:
     return _NUMBER_TYPES.get(declaration.split()[0].lower(), StringType())
 
 
+def _name(written: str) -> str:
+    if not re.fullmatch(_QUOTED, written):
+        return written
+    return re.sub(r"\\(.)", lambda escape: _CONTROL_ESCAPES.get(escape[1], escape[1]), written[1:-1])
+
+
+def _value(written: Column) -> Column:
+    def unescaped(part: Column) -> Column:
+        for letter, character in _CONTROL_ESCAPES.items():
+            part = F.replace(part, F.lit(f"\\{letter}"), F.lit(character))
+        return F.replace(part, F.lit("\\"))
+
+    inner = F.substr(written, F.lit(2), F.length(written) - 2)
+    text = F.array_join(F.transform(F.split(inner, r"\\\\"), unescaped), "\\")
+    return F.when(written.startswith('"') | written.startswith("'"), text).when(~written.isin("?", ""), written)
+
+
 def arff_schema(spark: SparkSession, path: str) -> StructType:
     """One column per attribute line. Nominal attributes of whole numbers become integers."""
     schema = StructType()
     with closing(files.leading_lines(spark, files.require(spark, path, "ARFF input"))) as lines:
         for line in map(str.strip, lines):
             if attribute := _ATTRIBUTE.match(line):
-                schema.add(attribute[1].strip("'\""), _column_type(attribute[2]))
+                schema.add(_name(attribute[1]), _column_type(attribute[2]))
             elif line.lower().startswith("@data") and schema.fields:
                 return schema
             elif line and not line.startswith(("@", "%")):
@@ -42,7 +57,27 @@ def arff_schema(spark: SparkSession, path: str) -> StructType:
 
 
 def read_arff(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of an ARFF file, or of a folder of parts that starts with the header. ``?`` is null."""
+    """The rows of an ARFF file, or of a folder of parts that starts with the header.
+
+    A bare ``?`` is null, and quoted text keeps every character. A line that does not fit the header fails the job.
+    """
     schema = arff_schema(spark, path)
-    data_lines = spark.read.text(path).where(F.col("value").rlike(r"^\s*[^\s@%]"))
-    return data_lines.select(F.inline(F.array(F.from_csv("value", schema.toDDL(), _ROW_DIALECT))))
+    lines = spark.read.text(path).where(F.col("value").rlike(r"^\s*[^\s@%]"))
+    # The second comma adds an empty last value, which is reached only if all before it were well formed.
+    written = F.regexp_extract_all(F.concat("value", F.lit(",,")), F.lit(_VALUE), 1)
+    malformed = F.raise_error(F.concat(F.lit("Malformed ARFF line: "), "value"))
+    split = with_computed(lines, "values", F.transform(written, _value))
+    values = F.col("values")
+    split = with_computed(split, "values", F.when(F.size(values) == len(schema) + 1, values).otherwise(malformed))
+
+    def typed(text: Column, kind: DataType) -> Column:
+        return F.when(text.isNotNull(), F.coalesce(text.try_cast(kind), malformed))
+
+    return split.select(*[typed(values[n], field.dataType).alias(field.name) for n, field in enumerate(schema)])
+
+
+def text_values(rows: DataFrame) -> DataFrame:
+    """One row per row and text attribute of a data set: its other attributes, ``attribute`` and ``value``."""
+    quoted = {field.name: f"`{field.name.replace('`', '``')}`" for field in rows.schema}
+    texts = [quoted[name] for name, kind in rows.dtypes if kind == "string"]
+    return rows.unpivot([name for name in quoted.values() if name not in texts], texts, "attribute", "value")

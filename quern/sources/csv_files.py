@@ -1,6 +1,6 @@
 """Headed CSV in the RFC 4180 dialect, with every character of a text kept."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,9 +21,9 @@ DIALECT = {
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, separator: str = ",") -> DataFrame:
-    """Read columns by position under a declared schema, whatever the header calls them."""
+    """Read columns by position under a declared schema, whatever the header calls them. A bad row fails the job."""
     # With a null marker that no text holds, an empty field is still null but a quoted one stays empty.
-    reader = spark.read.options(**DIALECT, sep=separator, nullValue="\0").schema(schema)
+    reader = spark.read.options(**DIALECT, sep=separator, nullValue="\0", mode="FAILFAST").schema(schema)
     return reader.csv(files.require(spark, path, "CSV input"))
 
 
@@ -31,6 +31,15 @@ def _loose(name: str) -> str:
     return name.replace("_", "").casefold()
 
 
+def require_header(spark: SparkSession, path: str, headings: Sequence[str], separator: str = ",") -> str:
+    """Return ``path`` if its header has these columns, whatever their case and underscores. 'a|b' allows either."""
+    found = spark.read.options(**DIALECT, sep=separator).csv(files.require(spark, path, "CSV input")).columns
+    allowed = [_loose(heading).split("|") for heading in headings]
+    if len(found) != len(allowed) or any(_loose(name) not in names for name, names in zip(found, allowed)):
+        raise ValueError(f"Expected the columns {separator.join(headings)} in {path}, but found {found}.")
+    return path
+
+
 def read_named_csv(
     spark: SparkSession,
     path: str,

@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, unless it is there already."""
+    file_system, hadoop_path = locate(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """The number of bytes in a file, or in all files of a folder."""
     file_system, hadoop_path = locate(spark, path)

@@ -23,7 +23,8 @@ _OFFSET_BITS = 48
 def as_log_records(messages: DataFrame) -> DataFrame:
     """Kafka rows as (log_offset, record_key, frame, logged_at).
 
-    ``log_offset`` packs partition and offset, so it is unique and rises within each key.
+    ``log_offset`` packs partition and offset, so it is unique and rises within each key. Records of
+    different keys are ordered by ``logged_at`` first.
     """
     partition = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS)
     return messages.select(

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import chain, pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,6 +40,11 @@ class AppendTable:
         markers = files.matching(self.spark, f"{self.path}/batch-*/_SUCCESS")
         return [int(marker.split("/")[-2].removeprefix("batch-")) for marker in markers]
 
+    @staticmethod
+    def batch_of_row() -> Column:
+        """The batch that a row of `read` comes from."""
+        return F.regexp_extract("_metadata.file_path", "batch-([0-9]+)/[^/]*$", 1).cast("bigint")
+
     def has_batch(self, batch_id: int) -> bool:
         return files.exists(self.spark, f"{self.folder(batch_id)}/_SUCCESS")
 
@@ -64,10 +69,12 @@ class MergeRule:
     keys: Sequence[str]
     version: str | None = None
     sums: Sequence[str] = ()
+    tie_breaker: str | None = None
 
     def apply(self, rows: DataFrame) -> DataFrame:
+        version = F.struct(self.version, self.tie_breaker) if self.tie_breaker else self.version
         merged = [
-            (F.sum(name) if name in self.sums else F.max_by(name, self.version)).alias(name)
+            (F.sum(name) if name in self.sums else F.max_by(name, version)).alias(name)
             for name in rows.columns
             if name not in self.keys
         ]
@@ -80,12 +87,14 @@ class KeyedTable:
     An upsert writes only the changed keys, so its cost follows the batch and not the table; readers
     apply the merge rule to what has been written. Every ``fan_in`` folders of one generation are merged
     into one of the next, which keeps reads short and rewrites a row at most once per generation.
+    A table has one writer, which lists the folders once and from then on knows which ones are live.
     """
 
     GENERATIONS = 4
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, rule: MergeRule, fan_in: int = 32) -> None:
         self._rule, self._fan_in = rule, fan_in
+        self._written: list[list[int]] | None = None
         self._generations = [
             AppendTable(spark, f"{path}/generation-{number}", schema) for number in range(self.GENERATIONS)
         ]
@@ -108,6 +117,8 @@ class KeyedTable:
 
     def _live_batches(self) -> list[list[int]]:
         """Per generation, the batches that no higher generation has absorbed."""
+        if self._written is not None:
+            return self._written
         live, absorbed = [], -1
         for generation in reversed(self._generations):
             live.insert(0, [batch_id for batch_id in generation.batch_ids() if batch_id > absorbed])
@@ -120,14 +131,17 @@ class KeyedTable:
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Apply a batch with at most one row per key. A batch applied before changes nothing."""
+        live = self._written = self._live_batches()
         if batch_id < self.next_batch_id():
             return
         self._generations[0].append(changed, batch_id)
+        live[0].append(batch_id)
         for number, (generation, higher) in enumerate(pairwise(self._generations)):
-            batch_ids = self._live_batches()[number]
-            if len(batch_ids) < self._fan_in:
+            if len(live[number]) < self._fan_in:
                 break
-            higher.append(self._rule.apply(generation.read(batch_ids)), batch_id)
+            higher.append(self._rule.apply(generation.read(live[number])), batch_id)
+            live[number + 1].append(batch_id)
+            live[number].clear()
 
     def read(self) -> DataFrame:
         """The current row of every key."""

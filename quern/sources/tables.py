@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quern.sources.csv_files import read_named_csv
+
 # The tables whose columns are fixed. Any other table, such as a study's data set, brings its own.
 SCHEMAS = {
     "ratings": "user_id bigint, movie_id bigint, rating double, rated_epoch bigint",
@@ -25,6 +27,14 @@ SCHEMAS = {
     ),
 }
 
+# The numbers in the studies' data sets, which a CSV file cannot declare itself.
+_STUDY_NUMBERS = {
+    "penguins": (
+        "bird_id bigint, bill_length_mm double, bill_depth_mm double, flipper_length_mm double, body_mass_g double"
+    ),
+    "meal_bills": "bill_id bigint, total_bill double, tip double, party_size int",
+}
+
 
 def schema_of(spark: SparkSession, name: str, path: str) -> StructType | str:
     """A table's declared schema, or else that of its files."""
@@ -36,6 +46,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.load(f"{data_dir}/{name}.parquet", "parquet", SCHEMAS.get(name))
 
 
+def read_source(spark: SparkSession, path: str, name: str | None) -> DataFrame:
+    """Parquet files, or a headed ``.csv`` with the types of the table ``name``. Its other columns are text."""
+    if not path.endswith(".csv"):
+        return spark.read.parquet(path)
+    declared = StructType.fromDDL((SCHEMAS | _STUDY_NUMBERS)[name]) if name else []
+    return read_named_csv(spark, path, {}, {field.name: field.dataType.simpleString() for field in declared})
+
+
 def stream_files(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:

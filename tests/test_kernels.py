@@ -1,13 +1,13 @@
 """Property tests of the array code that runs inside tasks. They need no Spark session."""
 
-from itertools import pairwise
-
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from quern.operators.blocks import BLOCK
 from quern.operators.neighbours import _nearest_rows
-from quern.operators.throttle import _chain, _routes
+from quern.operators.throttle import _chain, _routes, _walk
 
 repeatable = settings(database=None, deadline=None, derandomize=True, max_examples=200)
 
@@ -22,12 +22,28 @@ def walk(times, gap, ready=-np.inf):
 
 
 @repeatable
-@given(st.lists(st.integers(-40, 40), min_size=1).map(sorted), st.sets(st.integers(1, 60)), st.integers(1, 25))
-def test_throttling_block_by_block_equals_one_walk_wherever_the_cuts_fall(times, cuts, gap):
-    bounds = sorted({0, len(times), *(cut for cut in cuts if cut < len(times))})
-    blocks = [times[start:end] for start, end in pairwise(bounds)]
-    routes = [(number, *route) for number, block in enumerate(blocks) for route in _routes(zip(block), gap)]
-    assert [time for number, ready in _chain(routes) for time in walk(blocks[number], gap, ready)] == walk(times, gap)
+@given(
+    st.lists(st.lists(st.integers(-40, 40), min_size=1).map(sorted), min_size=1, max_size=3),
+    st.sets(st.integers(1, 30)),
+    st.integers(1, 25),
+    st.integers(1, 20),
+)
+def test_throttling_equals_one_walk_wherever_blocks_and_batches_end(series, cuts, gap, batch_rows):
+    def through(step, *arguments):
+        *settings, rows = arguments
+        batches = step(*settings, iter(pa.Table.from_pylist(rows).to_batches(batch_rows)))
+        return [row for batch in batches for row in batch.to_pylist()]
+
+    rows = [
+        {"key": key, BLOCK: sum(cut <= place for cut in cuts), "_at": time}
+        for key, times in enumerate(series)
+        for place, time in enumerate(times)
+    ]
+    openers = through(_chain, ["key"], through(_routes, ["key"], gap, rows))
+    both = [row | {"time": row["_at"], "_opens": place < len(openers)} for place, row in enumerate(openers + rows)]
+    kept = through(_walk, gap, sorted(both, key=lambda row: (row["key"], row[BLOCK])))
+    expected = [(key, time) for key, times in enumerate(series) for time in walk(times, gap)]
+    assert [(row["key"], row["time"]) for row in kept] == expected
 
 
 @repeatable

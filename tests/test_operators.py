@@ -115,6 +115,16 @@ def test_a_document_is_exactly_one_json_value(table):
     assert dict(rows_of(parsed.select("text", documents.has_object()))) == cases
 
 
+def test_a_repeated_name_spoils_nothing_but_trailing_text_still_does(table):
+    twice = '"x":{"k":1,"k":2}'
+    cases = {f'{{"a":{{"b":1.50}},{twice}}}': (True, Decimal("1.5")), '{"a":{"b":1,"b":2}}': (True, Decimal(2))}
+    cases |= {f"{{{twice}}}": (True, None), f"{{{twice}}} x": (False, None), f"[{{{twice}}}]": (False, None)}
+    cases |= {f"{{{twice}}},{{}}": (False, None), f"{{{twice},'q':1}}": (False, None), f"{{{twice}": (False, None)}
+    parsed = documents.with_document(table("text string", *zip(cases)), F.col("text"), ["a.b"])
+    found = rows_of(parsed.select("text", documents.has_object(), documents.number_at("a.b")))
+    assert {row[0]: row[1:] for row in found} == cases
+
+
 def test_document_fields_keep_their_json_type(table):
     cases = {
         "1.10": (Decimal("1.1"), None, None),

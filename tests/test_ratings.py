@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from quern.cli import main
 from quern.plans.ratings import queries, sql
@@ -119,3 +120,27 @@ def test_an_empty_report_gives_zeros(spark, tmp_path):
     (tmp_path / "movie").write_text("[null]")
     (tmp_path / "pairs").write_text("[]")
     assert_rows(run_ratings_dashboard(spark, str(tmp_path)), [(0, 0, 0.0, 0, 0, 0)])
+
+
+def test_the_three_top_lists_share_one_scan_of_the_ratings(spark, small_dir):
+    lists = queries.movie_top_lists(spark, small_dir)
+    lists.collect()
+    final_plan = plan_of(lists).partition("Initial Plan")[0]
+    assert len([line for line in final_plan.splitlines() if "FileScan" in line and "rating#" in line]) == 1
+
+
+# The exports are broken on purpose.
+@pytest.mark.parametrize(
+    ("ratings", "complaint"),
+    [
+        ("userId;movieId;rating;timestamp\n1;1;4.0;0\n", "Expected the columns"),
+        ("movieId,userId,rating,timestamp\n1,1,4.0,0\n", "Expected the columns"),
+        ("userId,movieId,rating,timestamp\n1,1,good,0\n", "MALFORMED_RECORD"),
+    ],
+)
+def test_an_unreadable_export_stops_the_report_before_it_writes(spark, tmp_path, ratings, complaint):
+    (tmp_path / "ratings.csv").write_text(ratings)
+    (tmp_path / "movies.csv").write_text("movieId,title,genres\n1,A,Saga\n")
+    with pytest.raises((ValueError, Py4JJavaError), match=complaint):
+        run_ratings_report(spark, str(tmp_path), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()

@@ -2,11 +2,13 @@ import json
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quern.sources.arff import read_arff
+from quern.sources import files
+from quern.sources.arff import read_arff, text_values
 from quern.sources.csv_files import read_csv, read_named_csv, write_csv
 from quern.sources.jdbc import JdbcTable
 from quern.sources.json_files import read_json_arrays, write_json_arrays
@@ -75,6 +77,30 @@ def test_arff_types_comments_and_missing_values(spark, tmp_path):
     assert_rows(rows, [(5000000000, -1, 2.5, "sea, green"), (2, None, None, "red")])
 
 
+def test_arff_text_survives_in_either_kind_of_quotes(spark, tmp_path):
+    lines = [
+        "@attribute id integer",
+        r'''@attribute "the \"a.b\" name" string''',
+        "@attribute 'x y' string",
+        "@data",
+        r'''1," It's, 100% \"Été\" \\", '\\n \' " \n' ''',
+        """2,"?",?""",
+        "3, bare words ,''",
+    ]
+    (tmp_path / "in.arff").write_text("\n".join(lines), encoding="utf-8")
+    texts = [(1, ' It\'s, 100% "Été" \\', "\\n ' \" \n"), (2, "?", None), (3, "bare words", "")]
+    expected = [(n, name, text) for n, *both in texts for name, text in zip(['the "a.b" name', "x y"], both)]
+    assert_rows(text_values(read_arff(spark, str(tmp_path / "in.arff"))), expected)
+
+
+# The lines are broken on purpose.
+@pytest.mark.parametrize("line", ["1", "1,a,b", "one,a", "1,'open", "1,a,'open", "1,'a'b"])
+def test_a_malformed_arff_line_fails_the_job(spark, tmp_path, line):
+    (tmp_path / "in.arff").write_text(f"@attribute n integer\n@attribute s string\n@data\n{line}")
+    with pytest.raises(PySparkException, match="Malformed ARFF line"):
+        read_arff(spark, str(tmp_path / "in.arff")).collect()
+
+
 def test_arff_input_must_exist_and_have_a_header(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="ARFF input"):
         read_arff(spark, str(tmp_path / "none.arff"))
@@ -101,6 +127,26 @@ def test_a_keyed_table_counts_each_batch_once_through_compaction(spark, table, t
     assert len(list(tmp_path.glob("*/batch-*"))) - len(sums.retired_folders()) == 3
 
 
+def test_an_upsert_lists_no_more_folders_after_500_batches_than_after_40(spark, table, tmp_path, monkeypatch):
+    def commit_marker(generation, _, batch_id):
+        files.write_text(spark, f"{generation.folder(batch_id)}/_SUCCESS", "")
+
+    def counted(*arguments, matching=files.matching):
+        listed[-1] += len(found := matching(*arguments))
+        return found
+
+    rows, listed = table(COUNTS), []
+    monkeypatch.setattr(AppendTable, "append", commit_marker)
+    monkeypatch.setattr(AppendTable, "read", lambda *_: rows)
+    monkeypatch.setattr(files, "matching", counted)
+    sums = KeyedTable.shaped_like(rows, str(tmp_path), MergeRule(["key"], sums=["n"]))
+    for batch_id in range(501):
+        listed.append(0)
+        sums.upsert(rows, batch_id)
+    assert listed[500] == listed[40] == 0
+    assert sums.retired_folders() == KeyedTable.open(spark, str(tmp_path)).retired_folders()
+
+
 def test_kafka_rows_become_log_records(table):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     records = as_log_records(table(schema, (b"K", b"a", 0, 7, at(0)), (None, None, 1, 7, at(1))))
@@ -127,6 +173,8 @@ def test_a_repeated_insert_sends_only_the_missing_rows(spark, monkeypatch):
     for rows in (spark.range(2, 6), spark.range(2, 6), spark.range(0)):
         JdbcTable("jdbc:none", "numbers", "id").insert_missing(rows)
     assert sorted(stored) == [2, 3, 4, 5]
+    JdbcTable("jdbc:none", "numbers", "ours", columns={"ours": "id"}).insert_missing(spark.range(5, 7).toDF("ours"))
+    assert sorted(stored) == [2, 3, 4, 5, 6]
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):

@@ -5,6 +5,7 @@ import pytest
 
 from quern.plans.votes import board, envelopes, queries, requests, sql, tally, updates
 from quern.plans.votes.catalog import Catalog
+from quern.sources.kafka import as_log_records
 from tests.support import CATALOG, assert_matches_sql, assert_rows, at, frame, plan_of, vote
 
 UPDATES = (
@@ -43,8 +44,10 @@ def test_report_matches_sql(spark, data_dir, report):
     assert_matches_sql(report(spark, data_dir), data_dir, REPORTS[report])
 
 
-def test_each_frame_is_parsed_once(spark, data_dir):
-    assert plan_of(queries.vote_recount(spark, data_dir)).count("parseJson") == 1
+def test_a_frame_is_parsed_again_only_if_the_first_attempt_fails(spark, data_dir):
+    [step] = [line for line in plan_of(queries.vote_recount(spark, data_dir)).splitlines() if "parseJson" in line]
+    before, _, attempts = step.partition("coalesce(")
+    assert (before.count("parseJson"), attempts.count("parseJson"), attempts.count("from_json")) == (0, 2, 1)
 
 
 def test_every_kind_of_bad_record_gets_its_status(table):
@@ -156,3 +159,27 @@ def test_unusable_catalogs_are_refused(spark, tmp_path, cities, letters, problem
 def test_a_missing_catalog_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Catalog.load(spark, str(tmp_path / "cities.json"), str(tmp_path / "parties.json"))
+
+
+def test_a_repeated_name_in_a_further_field_loses_no_vote(table):
+    records = table("frame binary", (frame('{"Event":{"Option":"A"},"ZipCode":7,"x":{"k":1,"k":2}}'),))
+    assert_rows(envelopes.votes_in(records).select("vote_option", "zip_code"), [("A", 7)])
+
+
+def test_across_partitions_the_later_record_dates_a_city(table):
+    def record(option, partition, seconds):
+        total = {"Option": option, "Count": 1, "City": "Næs", "UpdatedAt": at(seconds).isoformat()}
+        return option.encode(), frame(total), partition, 0, at(seconds)
+
+    schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+    records = as_log_records(table(schema, record("A", 1, 10), record("B", 0, 12)))
+    current = updates.current_by_city(updates.city_updates(envelopes.open_total_records(records, updates.CITY_TOPIC)))
+    assert_rows(board.city_snapshots(current).select("updated_at"), [(at(12),)])
+
+
+def test_the_lead_changes_hands_and_a_tie_goes_to_the_first_letter(table, catalog):
+    cast = [(0, "Z"), (60, "Æ"), (119, "Æ"), (120, "B"), (180, "B"), (300, "Z")]
+    votes = table("logged_at timestamp, vote_option string", *[(at(seconds), option) for seconds, option in cast])
+    minutes = [(0, 1, None, 0, False), (1, 3, "Æ", 2, True), (2, 4, "Æ", 2, False), (3, 5, "B", 2, True)]
+    expected = [(at(60 * minute), *rest) for minute, *rest in [*minutes, (5, 6, "B", 2, False)]]
+    assert_rows(tally.lead_timeline(votes, catalog), expected)

@@ -2,20 +2,24 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quern.learning.scoring import run_scoring
 from quern.plans.ratings import queries as ratings_queries
 from quern.plans.ratings.dashboard import run_ratings_dashboard
 from quern.plans.ratings.report import SEPARATORS, run_ratings_report
 from quern.plans.sensors import queries as sensor_queries
 from quern.plans.sensors.publish import run_device_publish
 from quern.plans.sensors.recorder import SensorHistory
+from quern.plans.sensors.wide_log import run_device_to_log
 from quern.plans.studies import queries as study_queries
 from quern.plans.studies.line_fit import run_line_sweep
 from quern.plans.studies.phishing import run_phishing_study
@@ -27,17 +31,17 @@ from quern.plans.votes import queries as vote_queries
 from quern.plans.votes.catalog import Catalog
 from quern.plans.votes.envelopes import open_total_records
 from quern.session import DISK_STATE, build_session
-from quern.sources.csv_files import DIALECT
+from quern.sources.jdbc import JdbcTable
 from quern.sources.kafka import KafkaTopic
-from quern.sources.tables import schema_of, stream_files
-from quern.streaming.ballot import run_ballot
+from quern.sources.tables import read_source, schema_of, stream_files
+from quern.streaming.ballot import run_ballot, run_live_count
 from quern.streaming.job import StreamJob
 from quern.streaming.ratings import run_movie_stats
 from quern.streaming.scoring import run_tip_scoring
 from quern.streaming.sensor_logger import run_sensor_logger
 from quern.streaming.sensors import run_cloud_bridge, run_device_board, run_downsampling, run_dust_concentration
 from quern.streaming.vote_archive import run_vote_archive
-from quern.streaming.vote_counts import run_vote_rate, run_vote_tally, run_voter_estimate
+from quern.streaming.vote_counts import OUTPUT_OF_SCOPE, run_vote_rate, run_vote_tally, run_voter_estimate
 from quern.streaming.vote_intake import run_vote_intake
 from quern.streaming.vote_views import run_city_view, run_totals_view
 
@@ -48,6 +52,13 @@ REPORTS = {
     if report.__module__ == module.__name__ and not name.startswith("_")
 }
 
+VOTES_TOPIC = "votes"
+
+
+def _json_file(path: str) -> dict:
+    return json.loads(Path(path).read_text("utf-8"))
+
+
 # What every option means. Each is passed to its job as the keyword argument of the same name.
 OPTIONS = {
     "name": {"required": True, "choices": sorted(REPORTS), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -56,7 +67,7 @@ OPTIONS = {
     "csv_path": {"required": True, "help": "headed CSV file or folder"},
     "arff_path": {"required": True, "help": "ARFF file or folder"},
     "source": {"required": True, "help": "Parquet or .csv input; for a stream, a folder that Parquet files arrive in"},
-    "model_path": {"required": True, "help": "a line saved by line-sweep"},
+    "model_path": {"required": True, "help": "a model that a study or line-sweep has saved"},
     "cities": {"required": True, "help": "JSON array of cities"},
     "parties": {"required": True, "help": "JSON array of parties"},
     "output_dir": {"required": True, "help": "folder for the outputs and, for a stream, the checkpoint"},
@@ -72,11 +83,15 @@ OPTIONS = {
     "max_depth": {"type": int, "help": "the depth of the forest's trees"},
     "logistic_settings": {"type": int, "help": "the number of logistic settings to try"},
     "forest_settings": {"type": int, "help": "the number of forest settings to try"},
-    "quick_forests": {"action": "store_true", "help": "search among small forests"},
     "hold_back": {"type": lambda text: timedelta(seconds=float(text)), "help": "seconds to wait for late messages"},
-    "watermark": {"help": "how long to remember sample ids, such as '2 days'"},
     "every": {"help": "keep running with this trigger interval, such as '10 seconds'"},
     "kafka_servers": {"help": "read the topic named by --source from these brokers"},
+    "publish_to": {"help": "also publish to the usual topics on these Kafka brokers"},
+    "kafka_options": {"type": _json_file, "help": "JSON file of further Kafka settings, such as credentials"},
+    "database": {
+        "type": lambda path: JdbcTable(**{"key": "log_offset", **_json_file(path)}),
+        "help": "JSON file with the url, name, options and column mapping of a table to copy the rows to",
+    },
     "files_per_batch": {"type": int, "help": "the most files to take in one batch"},
 }
 
@@ -100,16 +115,18 @@ def _on_files(job: Job, spark: SparkSession, **options: Any) -> DataFrame | None
     return job(spark, **options)
 
 
-def _on_table(job: Job, spark: SparkSession, source: str, **options: Any) -> DataFrame | None:
-    if source.endswith(".csv"):
-        return job(spark.read.options(**DIALECT, inferSchema=True).csv(source), **options)
-    return job(spark.read.parquet(source), **options)
+def _on_table(table: str | None, job: Job, spark: SparkSession, source: str, **options: Any) -> DataFrame | None:
+    return job(read_source(spark, source, table), **options)
 
 
 def _on_stream(table: str, job: Job, spark: SparkSession, source: str, output_dir: str, **options: Any) -> DataFrame:
-    files_per_batch = options.pop("files_per_batch", None)
+    files_per_batch, client = options.pop("files_per_batch", None), options.pop("kafka_options", {})
+    if (brokers := options.pop("publish_to", None)) and table == "vote_requests":
+        options["topic"] = KafkaTopic(brokers, VOTES_TOPIC, client)
+    elif brokers:
+        options["topics"] = {scope: KafkaTopic(brokers, name, client) for scope, name in OUTPUT_OF_SCOPE.items()}
     if "kafka_servers" in options:
-        stream = KafkaTopic(options.pop("kafka_servers"), source).stream(spark)
+        stream = KafkaTopic(options.pop("kafka_servers"), source, client).stream(spark)
         stream = open_total_records(stream, topic=source) if table == "total_updates" else stream
     else:
         stream = stream_files(spark, source, schema_of(spark, table, source), files_per_batch)
@@ -126,8 +143,12 @@ class Command(NamedTuple):
     options: str
 
 
+def _table(table: str | None, job: Job, options: str = "") -> Command:
+    return Command(partial(_on_table, table), job, f"source output_dir {options}")
+
+
 def _stream(table: str, job: Job, options: str = "") -> Command:
-    from_broker = "kafka_servers" if table in ("vote_records", "total_updates") else ""
+    from_broker = "kafka_servers kafka_options" if table in ("vote_records", "total_updates") else ""
     return Command(partial(_on_stream, table), job, f"source output_dir every files_per_batch {from_broker} {options}")
 
 
@@ -139,29 +160,32 @@ COMMANDS = {
     "ratings-dashboard": Command(_on_files, run_ratings_dashboard, "report_dir"),
     "movie-stats": _stream("ratings", run_movie_stats),
     "ballot": _stream("vote_requests", run_ballot, "cities parties"),
-    "vote-intake": _stream("vote_requests", run_vote_intake, "cities parties"),
-    "vote-tally": _stream("vote_records", run_vote_tally, "cities parties"),
-    "vote-archive": _stream("vote_records", run_vote_archive),
+    "vote-intake": _stream("vote_requests", run_vote_intake, "cities parties publish_to kafka_options"),
+    "vote-tally": _stream("vote_records", run_vote_tally, "cities parties publish_to"),
+    "live-count": _stream("vote_records", run_live_count, "cities parties"),
+    "vote-archive": _stream("vote_records", run_vote_archive, "database"),
     "vote-rate": _stream("vote_records", run_vote_rate),
     "voter-estimate": _stream("vote_records", run_voter_estimate),
     "totals-view": _stream("total_updates", run_totals_view),
     "city-view": _stream("total_updates", run_city_view),
-    "device-publish": Command(_on_table, run_device_publish, "source output_dir"),
-    "sensor-recorder": Command(_on_table, _record_history, "source output_dir"),
+    "device-publish": _table("device_samples", run_device_publish),
+    "device-log": _table("device_samples", run_device_to_log),
+    "sensor-recorder": _table("sensor_messages", _record_history),
     "sensor-logger": _stream("sensor_messages", run_sensor_logger, "hold_back"),
     "cloud-bridge": _stream("sensor_messages", run_cloud_bridge),
     "downsample": _stream("sensor_messages", run_downsampling),
     "device-board": _stream("sensor_messages", run_device_board),
-    "dust": _stream("device_samples", run_dust_concentration, "watermark"),
+    "dust": _stream("device_samples", run_dust_concentration),
     "arff-convert": Command(_on_files, convert_arff, "arff_path csv_path"),
     "feature-profile": Command(_on_files, run_feature_profile, "csv_path arff_path output_dir verdict"),
     "phishing-study": Command(
-        _on_files, run_phishing_study, "csv_path output_dir logistic_settings forest_settings quick_forests verdict"
+        _on_files, run_phishing_study, "csv_path output_dir logistic_settings forest_settings verdict"
     ),
-    "species-study": Command(_on_table, run_species_study, "source output_dir seeds"),
-    "tip-study": Command(_on_table, run_big_tip_study, "source output_dir trees max_depth"),
+    "species-study": _table("penguins", run_species_study, "seeds"),
+    "tip-study": _table("meal_bills", run_big_tip_study, "trees max_depth"),
     "survival-study": Command(_on_files, run_survival_study, "csv_path output_dir trees max_depth"),
     "line-sweep": Command(_on_files, run_line_sweep, "csv_path output_dir x y seeds id_column"),
+    "classify": _table(None, run_scoring, "model_path id_column"),
     "tip-scoring": _stream("meal_bills", run_tip_scoring, "model_path"),
 }
 

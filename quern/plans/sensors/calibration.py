@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quern.functions.numbers import clamp, divide_toward_zero, is_present, rescale
+from quern.functions.times import micros, period_start
 from quern.operators.running import carry_forward
 from quern.plans.sensors.messages import DEVICE
+from quern.workspace import materialize
 
 SAMPLE_ORDER = ("ts", "sample_id")
 
@@ -67,6 +69,26 @@ def dust_ugm3(pulse_us: Column) -> Column:
     return F.greatest(cubic * ratio**3 + square * ratio**2 + linear * ratio + constant, F.lit(0.0))
 
 
+def dust_pulses(distinct: DataFrame) -> DataFrame:
+    """The number of samples and their summed pulses, per device and measuring period."""
+    return distinct.groupBy(*DEVICE, period_start("ts", DUST_PERIOD).alias("period_start")).agg(
+        F.count("*").alias("n_samples"), F.zeroifnull(F.sum("low_pulse_us")).alias("pulse_us")
+    )
+
+
+def with_running_dust(rows: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Add ``dust``: the concentration of the device's latest earlier period with samples, and 0 before the first.
+
+    Each period's value enters the timeline as the period ends, and is carried forward from there.
+    """
+    ended = F.timestamp_micros(F.unix_micros("period_start") + micros(DUST_PERIOD)).alias("ts")
+    before_all = F.lit(-(2**63)).alias("sample_id")
+    measured = dust_pulses(distinct).select(*DEVICE, ended, before_all, dust_ugm3(F.col("pulse_us")).alias("dust"))
+    timeline = materialize(rows.withColumn("is_sample", F.lit(True)).unionByName(measured, allowMissingColumns=True))
+    carried = carry_forward(timeline, DEVICE, SAMPLE_ORDER, ["dust"])
+    return carried.where("is_sample").drop("is_sample").fillna(0.0, "dust")
+
+
 def amplitude(burst: Column) -> Column:
     """The peak-to-peak swing of a burst of microphone codes; null without codes."""
     return F.array_max(burst) - F.array_min(burst)

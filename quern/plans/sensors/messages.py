@@ -30,7 +30,8 @@ LOG_COLUMNS = {
 LOG_VALUES = tuple(column for column, _ in LOG_COLUMNS.values())
 
 # Plain decimal notation only, so that 'nan', 'inf', '1e3' and '21,5' are not numbers.
-_NUMBER = r"(?U)\A\s*(-?[0-9]{1,9}(?:\.[0-9]+)?)\s*\z"
+_NUMBER = r"(?U)\A\s*(-?[0-9]{1,%d}(?:\.[0-9]+)?)\s*\z"
+MAX_DIGITS = 9
 
 
 def on_off(flag: Column) -> Column:
@@ -43,10 +44,9 @@ def switch_state() -> Column:
     return F.when(F.col("payload").isin("ON", "OFF"), F.col("payload") == "ON")
 
 
-def number_text() -> Column:
-    """The trimmed payload if it is a number, else null."""
-    digits = F.regexp_extract_all("payload", F.lit(_NUMBER), 1)
-    return F.get(digits, 0)
+def number_text(digits: int = MAX_DIGITS) -> Column:
+    """The trimmed payload if it is a number with at most that many digits before the point, else null."""
+    return F.get(F.regexp_extract_all("payload", F.lit(_NUMBER % digits), 1), 0)
 
 
 def sensor_name() -> Column:
@@ -66,7 +66,7 @@ def readings(messages: DataFrame, sensors: Iterable[str] = NUMERIC_SENSORS) -> D
     return parsed.where(F.isnotnull("reading")).select("msg_seq", "device_id", "sensor", "ts", "reading")
 
 
-def routed(messages: DataFrame) -> DataFrame:
+def routed(messages: DataFrame, ids: Iterable[str] = ("msg_seq",), digits: int = MAX_DIGITS) -> DataFrame:
     """Each message under the prefix with its value in its sensor's log column, and the others null.
 
     Messages of topics without a column stay, with all values null. Those with an unusable number go.
@@ -80,10 +80,10 @@ def routed(messages: DataFrame) -> DataFrame:
     }
     named = messages.where(F.col("topic").startswith(TOPIC_PREFIX)).withColumn("sensor", sensor_name())
     return (
-        with_computed(named, "number", number_text())
+        with_computed(named, "number", number_text(digits))
         .withColumns(values)
         .where(~sensor.isin(*LOG_COLUMNS) | has_log_value())
-        .select("msg_seq", "device_id", "sensor", "ts", *LOG_VALUES)
+        .select(*ids, "device_id", "sensor", "ts", *LOG_VALUES)
     )
 
 

@@ -5,26 +5,44 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quern.operators.blocks import with_blocks
+from quern.operators.blocks import BLOCK, with_blocks
 from quern.operators.throttle import throttled
-from quern.plans.sensors.calibration import SAMPLE_ORDER, amplitude, co2_ppm, distinct_samples, lux, with_held_probes
+from quern.plans.sensors.calibration import (
+    SAMPLE_ORDER,
+    amplitude,
+    co2_ppm,
+    distinct_samples,
+    lux,
+    with_held_probes,
+    with_running_dust,
+)
 from quern.plans.sensors.levels import gas_detected
-from quern.plans.sensors.messages import DEVICE, as_messages, on_off
+from quern.plans.sensors.messages import DEVICE, as_messages, on_off, sensor_name
 from quern.session import run_concurrently
 from quern.workspace import materialize
 
 PUBLISH_INTERVAL = timedelta(milliseconds=500)
+# The sensors that the log takes, in the order in which a device sends them, and the order of its messages.
+FEED_SENSORS = ("light", "sound", "temperature", "humidity", "motion", "gas", "dust")
+FEED_ORDER = (*SAMPLE_ORDER, "place")
 
 _ONE_DECIMAL = "decimal(38,1)"
 _ORIGIN = ("sample_id", "device_id", "ts")
 
 
-def published_values(samples: DataFrame, interval: timedelta = PUBLISH_INTERVAL) -> DataFrame:
-    """The samples that a device publishes, at least ``interval`` apart, with a column per sensor."""
-    raw_values = ["light_raw", "co2_raw", "gas_raw", "temperature_c", "humidity_pct", "motion", "clap"]
-    distinct = distinct_samples(samples, "ts", *raw_values, amplitude(F.col("sound_burst")).alias("sound"))
-    held = with_held_probes(with_blocks(materialize(distinct), SAMPLE_ORDER))
-    return throttled(held, DEVICE, SAMPLE_ORDER, interval).select(
+def _distinct(samples: DataFrame) -> DataFrame:
+    raw_values = ["light_raw", "co2_raw", "gas_raw", "low_pulse_us", "temperature_c", "humidity_pct", "motion", "clap"]
+    return materialize(distinct_samples(samples, "ts", *raw_values, amplitude(F.col("sound_burst")).alias("sound")))
+
+
+def published_values(distinct: DataFrame, interval: timedelta = PUBLISH_INTERVAL) -> DataFrame:
+    """The samples that a device publishes, at least ``interval`` apart, with a column per sensor.
+
+    Only times and ids go through the rate limit. The kept ones rejoin their samples within each block.
+    """
+    blocked, place = with_blocks(distinct, SAMPLE_ORDER), [*DEVICE, BLOCK, *SAMPLE_ORDER]
+    kept = throttled(blocked.select(*place), DEVICE, SAMPLE_ORDER, interval)
+    return with_held_probes(blocked).join(kept, place, "left_semi").select(
         *_ORIGIN,
         lux(F.col("light_raw")).cast(_ONE_DECIMAL).alias("light"),
         "sound",
@@ -38,9 +56,18 @@ def published_values(samples: DataFrame, interval: timedelta = PUBLISH_INTERVAL)
     )
 
 
+def logger_feed(samples: DataFrame, interval: timedelta = PUBLISH_INTERVAL) -> DataFrame:
+    """The messages that the log is fed with, dust included, each with its ``place`` among those of its sample."""
+    distinct = _distinct(samples)
+    values = with_running_dust(published_values(distinct, interval), distinct)
+    values = values.withColumn("dust", F.col("dust").try_cast(_ONE_DECIMAL))
+    messages = as_messages(values, "sample_id", {name: F.col(name).cast("string") for name in FEED_SENSORS})
+    return messages.withColumn("place", F.array_position(F.lit(list(FEED_SENSORS)), sensor_name()))
+
+
 def run_device_publish(samples: DataFrame, output_dir: str, interval: timedelta = PUBLISH_INTERVAL) -> DataFrame:
     """Write a fleet's per-sensor ``messages`` and its ``combined`` JSON messages; return the former."""
-    published = materialize(published_values(samples, interval))
+    published = materialize(published_values(_distinct(samples), interval))
     sensors = published.drop(*_ORIGIN).columns
     separate = as_messages(published, "sample_id", {name: F.col(name).cast("string") for name in sensors})
     combined = as_messages(published, "sample_id", {"all": F.to_json(F.struct(*sensors))})

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quern.plans.sensors import calibration, cloud, history, levels, publish
+from quern.plans.sensors import calibration, cloud, history, levels, publish, wide_log
 from quern.sources.tables import read_table
 from quern.workspace import scratch_folder
 
@@ -81,3 +81,9 @@ def device_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-sensor messages that the fleet publishes for its raw samples."""
     samples = read_table(spark, data_dir, "device_samples")
     return publish.run_device_publish(samples, scratch_folder(spark, "device-publish"))
+
+
+def device_to_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide log that the fleet's raw samples lead to, by way of their published messages."""
+    samples = read_table(spark, data_dir, "device_samples")
+    return wide_log.run_device_to_log(samples, scratch_folder(spark, "device-log"))

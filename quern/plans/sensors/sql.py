@@ -223,3 +223,30 @@ SELECT sample_id, 'sensors/' || sensor AS topic, payload, device_id, ts FROM (
     JOIN ({PROBE_DROPOUT_HOLD}) USING (sample_id)
 ) UNPIVOT (payload FOR sensor IN (light, sound, co2, gas, temperature, humidity, gas_detected, motion, clap))
 """
+
+
+def _published_before(sensor: str, until: str = "1 PRECEDING") -> str:
+    return f"""last_value(max(payload) FILTER (topic = 'sensors/{sensor}') IGNORE NULLS)
+               OVER (PARTITION BY device_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND {until})"""
+
+
+# Only a sample's first message can log a row, so the values that follow it come from the sample before.
+DEVICE_LOG = f"""
+WITH periods AS (
+    SELECT device_id, time_bucket(INTERVAL 30 SECOND, ts) + INTERVAL 30 SECOND AS ts,
+           coalesce(sum(low_pulse_us), 0) / 300 AS r
+    FROM ({DISTINCT_SAMPLES}) GROUP BY 1, 2
+), sent AS MATERIALIZED (
+    SELECT sample_id, device_id, ts, {_published_before("light", "CURRENT ROW")}::DOUBLE AS light_lux,
+           if(bool_or(topic = 'sensors/light'), {_published_before("sound")},
+              {_published_before("sound", "CURRENT ROW")})::INT AS sound_raw,
+           if(bool_or(topic IN ('sensors/light', 'sensors/sound')), {_published_before("temperature")},
+              {_published_before("temperature", "CURRENT ROW")})::DOUBLE AS temperature_c,
+           {_published_before("humidity")}::DOUBLE AS humidity_percent, {_published_before("gas")}::INT AS gas_raw,
+           lag(coalesce(round(max(1.1 * r * r * r - 3.8 * r * r + 520 * r + 0.62), 1), 0))
+               OVER (PARTITION BY device_id ORDER BY ts) AS dust_ugm3,
+           ({_published_before("motion")} = 'ON')::INT AS motion
+    FROM ({DEVICE_PUBLISH}) ASOF LEFT JOIN periods USING (device_id, ts) GROUP BY 1, 2, 3
+)
+SELECT * FROM sent WHERE sample_id IN ({throttled("FROM sent", "sample_id", 1000)})
+"""

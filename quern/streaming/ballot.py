@@ -1,25 +1,60 @@
-"""The whole ballot in one call, for catching up on requests without a broker in between."""
+"""The ballot's streams chained through folders, without a broker in between."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quern.functions.text import recoded
-from quern.plans.votes.board import party_results
+from quern.plans.votes.board import city_snapshots, party_results
 from quern.plans.votes.catalog import Catalog
-from quern.plans.votes.updates import city_updates, overall_updates
+from quern.plans.votes.envelopes import open_total_records
+from quern.session import run_concurrently
+from quern.sources.folder_topic import FolderTopic
 from quern.sources.tables import stream_files
-from quern.streaming.job import StreamJob
+from quern.streaming.job import StreamJob, require_stream
 from quern.streaming.vote_counts import OUTPUT_OF_SCOPE, run_vote_tally
 from quern.streaming.vote_intake import PUBLISHED_SCHEMA, run_vote_intake
+from quern.streaming.vote_views import keep_city_totals, keep_overall_totals
+
+
+def _tally_into_views(records: DataFrame, catalog: Catalog, job: StreamJob) -> list[DataFrame]:
+    """The overall and the city totals, each as its view has read them from the tally's framed output."""
+    spark = require_stream(records, ["log_offset", "frame"]).sparkSession
+    topics = {scope: FolderTopic(job.output(f"topics/{name}")) for scope, name in OUTPUT_OF_SCOPE.items()}
+    tally = partial(run_vote_tally, records, catalog, job.part("tally"), topics)
+    views = [
+        partial(keep, open_total_records(topics[scope].stream(spark), OUTPUT_OF_SCOPE[scope]), job.part(scope))
+        for scope, keep in {"global": keep_overall_totals, "city": keep_city_totals}.items()
+    ]
+    if job.every:
+        return run_concurrently(spark, *views, tally)[:2]
+    tally()
+    return run_concurrently(spark, *views)
+
+
+def run_live_count(records: DataFrame, catalog: Catalog, job: StreamJob) -> DataFrame:
+    """Tally the vote log and feed the totals view and the ranked city view from the tally's two outputs.
+
+    Returns both views as one table, with a row per option and, in the city view, per city.
+    """
+    overall, by_city = _tally_into_views(records, catalog, job)
+    cities = city_snapshots(by_city).select(
+        F.lit("city").alias("view_name"),
+        "zip_code",
+        "city",
+        F.inline("option_totals"),
+        F.col("total_votes").alias("city_total"),
+        "city_rank",
+    )
+    return cities.unionByName(overall.select(F.lit("totals").alias("view_name"), "vote_option", "vote_count"), True)
 
 
 def run_ballot(requests: DataFrame, catalog: Catalog, job: StreamJob) -> DataFrame:
-    """Take in the new requests, tally the envelopes published for them, and return the election board."""
+    """Take in the new requests, count the envelopes published for them, and return the election board."""
     if job.every:
-        raise ValueError("The stages take turns here; to run without end, start intake and tally separately.")
-    intake, tally = StreamJob(job.output("intake")), StreamJob(job.output("tally"))
+        raise ValueError("The stages take turns here; to run without end, start intake and live count separately.")
+    intake = job.part("intake")
     run_vote_intake(requests, catalog, intake)
     published = stream_files(requests.sparkSession, intake.output("published/batch-*"), PUBLISHED_SCHEMA)
-    totals = run_vote_tally(published, catalog, tally)
-    updates = totals.withColumns({"topic": recoded("scope", OUTPUT_OF_SCOPE), "log_offset": F.lit(0)})
-    return party_results(overall_updates(updates), city_updates(updates), catalog).drop("latest_update")
+    records = published.withColumnRenamed("request_id", "log_offset")
+    return party_results(*_tally_into_views(records, catalog, job), catalog)

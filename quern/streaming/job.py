@@ -1,11 +1,11 @@
 """How a streaming job runs, and the ways in which its output is kept."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
-from dataclasses import dataclass
-from threading import Lock
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
+from threading import Event
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,17 +16,16 @@ BATCH_ID = "batch_id"
 FEW_KEY_PARTITIONS = 8
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
-_START_LOCK = Lock()
 
 
-def require_stream(source: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The given columns of ``source``; fails before anything starts if it is no stream or lacks one."""
+def require_stream(source: DataFrame, columns: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
+    """The given columns of ``source``; fails before anything starts if it is no stream or lacks a required one."""
     if not source.isStreaming:
         raise ValueError("The source must be a streaming DataFrame.")
     absent = [name for name in columns if name not in source.columns]
     if absent:
         raise ValueError(f"The source lacks the column(s) {', '.join(absent)}.")
-    return source.select(*columns)
+    return source.select(*columns, *[name for name in optional if name in source.columns])
 
 
 def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
@@ -34,36 +33,18 @@ def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, only in the batch in which it first comes.
-
-    Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a row that is sent over
-    and over does not pile up in one task. A watermark on the stream bounds the state in the same way.
-    """
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
-    return seen.where("is_first").drop("is_first")
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute a batch once for several outputs, also if it is a replay that all of them will skip."""
-    try:
-        rows.persist().count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-@contextmanager
-def _few_partitions(spark: SparkSession) -> Iterator[None]:
-    """A stream takes its number of state stores from the session as it starts, and has no setting of its own."""
-    usual = spark.conf.get(_PARTITIONS)
-    spark.conf.set(_PARTITIONS, min(int(usual), FEW_KEY_PARTITIONS))
+def _with_few_partitions(stream: DataFrame) -> DataFrame:
+    """A stream takes its number of state stores from its session, so it moves to a session of its own."""
+    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    own.conf.set(_PARTITIONS, FEW_KEY_PARTITIONS)
+    stream.createGlobalTempView(view)
     try:
-        yield
+        return own.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.conf.set(_PARTITIONS, usual)
+        spark.catalog.dropGlobalTempView(view)
 
 
 def _upsert_batch(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:
@@ -84,6 +65,7 @@ class StreamJob:
 
     folder: str
     every: str | None = None
+    _stopped: Event = field(default_factory=Event, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         if not self.folder.strip():
@@ -92,17 +74,26 @@ class StreamJob:
     def output(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def part(self, name: str) -> "StreamJob":
+        """One of several streams of this job, in a folder of its own. They stop together, also if one fails."""
+        return replace(self, folder=self.output(name))
+
+    def stop(self) -> None:
+        """End a job that keeps running, from another thread."""
+        self._stopped.set()
+
     def latest_values(self, aggregate: DataFrame, name: str, keys: Sequence[str]) -> KeyedTable:
         """An output for the rows of a streaming aggregate, in which each key's newest batch wins."""
         return KeyedTable.shaped_like(with_batch_id(aggregate, 0), self.output(name), MergeRule(keys, BATCH_ID))
 
-    def _run(self, spark: SparkSession, writer: DataStreamWriter, few_keys: bool = False) -> None:
+    def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with _START_LOCK, _few_partitions(spark) if few_keys else nullcontext():
-            query = writer.option("checkpointLocation", self.output("checkpoint")).trigger(**trigger).start()
+        query = writer.option("checkpointLocation", self.output("checkpoint")).trigger(**trigger).start()
         try:
-            query.awaitTermination()
+            while not (query.awaitTermination(1) or (self.every and self._stopped.is_set())):
+                pass
         finally:
+            self.stop()
             query.stop()
 
     def for_each_batch(
@@ -112,11 +103,13 @@ class StreamJob:
 
         ``few_keys`` says that the stream is an aggregate whose keys do not grow with its input.
         """
-        self._run(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(handle), few_keys)
+        if few_keys and int(stream.sparkSession.conf.get(_PARTITIONS)) > FEW_KEY_PARTITIONS:
+            stream = _with_few_partitions(stream)
+        self._run(stream.writeStream.outputMode("update").foreachBatch(handle))
 
     def append(self, stream: DataFrame, name: str) -> DataFrame:
         """Append a stream to Parquet files exactly once, and return all rows written so far."""
-        self._run(stream.sparkSession, stream.writeStream.format("parquet").option("path", self.output(name)))
+        self._run(stream.writeStream.format("parquet").option("path", self.output(name)))
         return stream.sparkSession.read.schema(stream.schema).parquet(self.output(name))
 
     def upsert(self, aggregate: DataFrame, name: str, keys: Sequence[str], few_keys: bool = False) -> DataFrame:

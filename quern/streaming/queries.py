@@ -7,7 +7,7 @@ from quern.plans.studies.queries import tip_line
 from quern.plans.votes.catalog import read_catalog
 from quern.plans.votes.envelopes import votes_in
 from quern.sources.tables import stream_table
-from quern.streaming import ballot, scoring, sensor_logger, sensors, vote_archive, vote_counts, vote_intake, vote_views
+from quern.streaming import ballot, scoring, sensors, vote_archive, vote_counts, vote_intake, vote_views
 from quern.streaming.job import StreamJob
 from quern.workspace import scratch_folder
 
@@ -23,9 +23,9 @@ def vote_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ballot_end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The election board that the submitted votes lead to, through intake and tally."""
+    """The election board that the submitted votes lead to, through intake, tally and views."""
     requests = stream_table(spark, data_dir, "vote_requests")
-    return ballot.run_ballot(requests, read_catalog(spark, data_dir), _replay(spark))
+    return ballot.run_ballot(requests, read_catalog(spark, data_dir), _replay(spark)).drop("latest_update")
 
 
 def vote_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,11 +63,6 @@ def city_view_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return vote_views.run_city_view(stream_table(spark, data_dir, "total_updates"), _replay(spark))
 
 
-def sensor_logger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide sensor log, at most one row a second per device."""
-    return sensor_logger.run_sensor_logger(stream_table(spark, data_dir, "sensor_messages"), _replay(spark))
-
-
 def cloud_bridge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cloud envelopes republished as per-sensor messages."""
     return sensors.run_cloud_bridge(stream_table(spark, data_dir, "sensor_messages"), _replay(spark))

@@ -1,112 +1,171 @@
-"""The wide CSV log: each device's latest values, at most one row a second.
+"""The wide CSV log of a message stream, in time order however the messages arrive.
 
-A batch goes through the same block-wise operators as a batch job, so a chatty device is spread over
-many tasks, which per-key stream state could not do. What the next batch needs to know is kept as a few
-of the messages themselves: per device the last tick and the last message of each sensor, plus those
-that are still held back.
+A batch only stages its messages. They are logged in editions, by the block-wise operators of the batch jobs, so
+a chatty device is spread over many tasks. An edition continues from two remembered rows per device: its last tick,
+and its values as of its last message. A message from before that is late. Since no file is ever changed, it is
+honoured by logging its device anew, in an edition that supersedes the device's earlier rows.
 """
 
 import logging
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quern.functions.times import micros
 from quern.operators.blocks import with_blocks
 from quern.operators.bounded import broadcast_if_small
-from quern.operators.relational import top_per_group, union_all
-from quern.operators.running import carry_forward
-from quern.operators.throttle import throttled
-from quern.plans.sensors.messages import (
-    DEVICE,
-    LOG_COLUMNS,
-    LOG_VALUES,
-    MESSAGE_ORDER,
-    before_newest,
-    has_log_value,
-    routed,
-)
+from quern.operators.relational import union_all
+from quern.plans.sensors.messages import DEVICE, LOG_VALUES, MESSAGE_ORDER, routed
+from quern.plans.sensors.wide_log import LOG_INTERVAL, csv_log, find_ticks, log_schema, values_at
 from quern.session import run_concurrently
-from quern.sources.csv_files import DIALECT
+from quern.sources import files
 from quern.sources.stored import AppendTable
 from quern.streaming.job import StreamJob, require_stream
 from quern.streaming.sensors import MESSAGE_COLUMNS
-from quern.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-LOG_INTERVAL = timedelta(seconds=1)
-LOG_SCHEMA = ", ".join(["msg_seq bigint", "device_id string", "ts timestamp", *map(" ".join, LOG_COLUMNS.values())])
+# Gateways store a message up to this much after they got it.
+HOLD_BACK = timedelta(hours=30)
+# A live log is written whenever the feed has moved on by this share of the time that it holds messages back.
+_EDITION_SHARE = 1 / 30
+_BEGINNING = -(2**62)
 
-# Why a message takes part in a batch: it awaits its turn, it only brings a value, or it was the last tick.
-_NEW, _VALUE, _TICK = "new", "value", "tick"
 
+class Edition(NamedTuple):
+    """An edition covers the messages of staged batches up to ``batch`` with times up to ``horizon`` (in µs)."""
 
-def _as(role: str, messages: DataFrame) -> DataFrame:
-    return messages.withColumn("role", F.lit(role))
+    number: int = -1
+    batch: int = -1
+    horizon: int = _BEGINNING
+    takes_late: int = 0
 
+    def covers(self) -> Column:
+        return (F.col("batch") <= self.batch) & (F.unix_micros("ts") <= self.horizon)
 
-def _last(messages: DataFrame, *keys: str) -> DataFrame:
-    return top_per_group(messages, keys, [F.desc(name) for name in MESSAGE_ORDER], 1, "recency")
+
+def _place() -> Column:
+    return F.struct(*MESSAGE_ORDER)
 
 
 class SensorLog:
-    """The CSV files of a log, and what it remembers from batch to batch."""
-
-    def __init__(self, spark: SparkSession, folder: str, interval: timedelta, hold_back: timedelta) -> None:
-        csv_options = {**DIALECT, "timeZone": "UTC"}
-        memory_schema = StructType.fromDDL(f"{LOG_SCHEMA}, sensor string, role string")
-        self.rows = AppendTable(spark, f"{folder}/log", StructType.fromDDL(LOG_SCHEMA), "csv", csv_options)
-        self._memory = AppendTable(spark, f"{folder}/memory", memory_schema)
-        self._interval, self._hold_back = interval, hold_back
-
-    def _with_memory(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        if batch_id == 0:
-            return _as(_NEW, batch)
-        remembered = self._memory.read([batch_id - 1])
-        last_ticks = remembered.where(F.col("role") == _TICK).select(*DEVICE, F.col("ts").alias("last_tick"))
-        role = F.when(F.col("ts") <= F.col("last_tick"), _VALUE).otherwise(_NEW)
-        arrived = batch.join(broadcast_if_small(last_ticks), list(DEVICE), "left").withColumn("role", role)
-        return remembered.unionByName(arrived.drop("last_tick"))
-
-    def _must_wait(self, messages: DataFrame) -> Column:
-        if not self._hold_back:
-            return F.lit(False)
-        return (F.col("role") == _NEW) & (F.col("ts") > before_newest(messages, self._hold_back))
-
-    def add(self, batch: DataFrame, batch_id: int) -> None:
-        """Log a batch of routed messages. Its rows follow from it and the previous batch's memory alone."""
-        messages = self._with_memory(batch, batch_id)
-        role, must_wait = F.col("role"), self._must_wait(messages)
-        due = messages.where(~must_wait)
-
-        filled = carry_forward(with_blocks(due.drop("sensor"), MESSAGE_ORDER), DEVICE, MESSAGE_ORDER, LOG_VALUES)
-        ticks = materialize(throttled(filled.where(role != _VALUE), DEVICE, MESSAGE_ORDER, self._interval))
+    """The files of a log: ``staged`` messages, ``log`` rows, ``late`` messages, and what editions hand on."""
+
+    def __init__(self, spark: SparkSession, folder: str, interval: timedelta = LOG_INTERVAL) -> None:
+        def table(name: str, schema: str) -> AppendTable:
+            return AppendTable(spark, f"{folder}/{name}", StructType.fromDDL(schema))
+
+        self._spark, self._plans, self._interval = spark, f"{folder}/editions", interval
+        self._rows = csv_log(spark, f"{folder}/log", "msg_seq")
+        self._staged = table("staged", f"{log_schema('msg_seq')}, batch bigint")
+        self._memory = table("memory", f"{log_schema('msg_seq')}, was_tick boolean")
+        self._late = table("late", "msg_seq bigint, device_id string, ts timestamp")
+        self._superseded = table("superseded", "device_id string, since bigint")
+        # An edition is planned by creating a file whose name says all, so that a restart finishes the same one.
+        names = (path.rpartition("/")[2].split("_")[1:] for path in files.matching(spark, f"{self._plans}/plan_*"))
+        self._editions = [Edition(), *sorted(Edition(*map(int, fields)) for fields in names)]
+        self._newest: dict[int, int] = {}
+
+    def _note_newest(self, batch_ids: list[int]) -> None:
+        newest = self._staged.read(batch_ids).groupBy("batch").agg(F.unix_micros(F.max("ts")))
+        self._newest |= dict(newest.collect()) if batch_ids else {}
+
+    def resume(self) -> None:
+        """Find the staged batches that are not logged in full, and finish an edition that was cut short."""
+        self._note_newest(self._staged.batch_ids())
+        last = self._editions[-1].number
+        if last >= 0 and not (self._rows.has_batch(last) and self._memory.has_batch(last)):
+            self._write(*self._editions[-2:])
+
+    def stage(self, messages: DataFrame, batch_id: int) -> None:
+        """Store a batch of routed messages for a later edition."""
+        self._staged.append(messages.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
+        self._note_newest([batch_id])
+
+    def advance(self, hold_back: timedelta | None) -> None:
+        """Log the messages older than ``hold_back``, setting late ones aside; or, given None, log all of both."""
+        last, held = self._editions[-1], micros(hold_back or timedelta(0))
+        horizon = max([last.horizon, *(newest - held for newest in self._newest.values())])
+        edition = Edition(last.number + 1, max([last.batch, *self._newest]), horizon, int(hold_back is None))
+        if edition.batch >= 0 and edition[1:] != last[1:] and horizon - last.horizon >= held * _EDITION_SHARE:
+            files.write_text(self._spark, f"{self._plans}/plan_{'_'.join(map(str, edition))}", "")
+            self._editions.append(edition)
+            self._write(last, edition)
+            self._newest = {batch: newest for batch, newest in self._newest.items() if newest > horizon}
+
+    def _continued(self, due: DataFrame, last: Edition, edition: Edition) -> DataFrame:
+        """The memory of the last edition and the messages that follow it, or all those of a device logged anew."""
+        memory = self._memory.read([last.number])
+        reached = memory.where(~F.col("was_tick")).select(*DEVICE, _place().alias("reached"))
+        placed = due.join(broadcast_if_small(reached), list(DEVICE), "left")
+        is_late = (_place() < F.col("reached")).eqNullSafe(True)
+        self._late.append(placed.where(is_late), edition.number)
+        continued = memory.unionByName(placed.where(~is_late).drop("reached"), allowMissingColumns=True)
+        settled = max((earlier.number for earlier in self._editions[:-1] if earlier.takes_late), default=0)
+        late = self._late.read(range(settled + 1, edition.number + 1))
+        if not (waiting := late.count()):
+            return continued
+        if not edition.takes_late:
+            log.warning("%d late messages are set aside until the logger next runs to the end of its input.", waiting)
+            return continued
+        self._superseded.append(late.selectExpr(*DEVICE, f"{edition.number}L AS since").distinct(), edition.number)
+        devices = broadcast_if_small(self._superseded.read([edition.number]))
+        anew = self._staged.read().where(edition.covers()).join(devices, list(DEVICE), "left_semi")
+        return continued.join(devices, list(DEVICE), "left_anti").unionByName(anew, allowMissingColumns=True)
+
+    def _write(self, last: Edition, edition: Edition) -> None:
+        pending = [batch for batch, newest in self._newest.items() if batch > last.batch or newest > last.horizon]
+        due = self._staged.read(pending).where(edition.covers() & ~last.covers())
+        due = due.withColumn("was_tick", F.lit(None).cast("boolean"))
+        blocked = with_blocks(self._continued(due, last, edition) if edition.number else due, MESSAGE_ORDER)
+        ticks = find_ticks(blocked.where(~F.col("was_tick").eqNullSafe(False)), MESSAGE_ORDER, self._interval)
+        logged = values_at(ticks.where(F.isnull("was_tick")), blocked, MESSAGE_ORDER)
+        latest = [F.max_by(name, F.when(F.isnotnull(name), _place())).alias(name) for name in LOG_VALUES]
         memory = [
-            messages.where(must_wait),
-            _as(_VALUE, _last(due.where(has_log_value()), *DEVICE, "sensor")),
-            _as(_TICK, _last(ticks.drop(*LOG_VALUES), *DEVICE)),
+            ticks.groupBy(*DEVICE).agg(F.max(_place()).alias("place"), F.lit(True).alias("was_tick")),
+            blocked.groupBy(*DEVICE).agg(F.max(_place()).alias("place"), F.lit(False).alias("was_tick"), *latest),
         ]
         run_concurrently(
-            batch.sparkSession,
-            lambda: self.rows.append(ticks.where((role == _NEW) & has_log_value()), batch_id),
-            lambda: self._memory.append(union_all(memory, fill_missing=True), batch_id),
+            self._spark,
+            lambda: self._rows.append(logged, edition.number),
+            lambda: self._memory.append(union_all(memory, fill_missing=True).select("*", "place.*"), edition.number),
         )
 
+    def read(self) -> DataFrame:
+        """The rows of the CSV files, without those that a later edition has superseded."""
+        editions = self._rows.batch_ids()
+        if not (replacing := sorted(set(self._superseded.batch_ids()) & set(editions))):
+            return self._rows.read(editions)
+        current = self._superseded.read(replacing).groupBy(*DEVICE).agg(F.max("since").alias("since"))
+        rows = self._rows.read(editions).withColumn("edition", self._rows.batch_of_row())
+        kept = rows.join(broadcast_if_small(current), list(DEVICE), "left").where("edition >= zeroifnull(since)")
+        return kept.select(*self._rows.schema.names)
+
 
 def run_sensor_logger(
-    messages: DataFrame, job: StreamJob, interval: timedelta = LOG_INTERVAL, hold_back: timedelta = timedelta(0)
+    messages: DataFrame, job: StreamJob, interval: timedelta = LOG_INTERVAL, hold_back: timedelta = HOLD_BACK
 ) -> DataFrame:
     """Append the feed to the CSV log in the job's folder, and return the whole log as read back.
 
-    A logged row is never rewritten. If batches can bring messages that are older than earlier ones, set
-    ``hold_back`` to the longest such delay: messages then wait that long for their place in time. One
-    that comes later still is not lost, but only counts toward the rows logged from then on.
+    A run to the end of the input logs everything, and its result depends on neither arrival order, batch cuts
+    nor restarts. A job that keeps running lets messages wait for ``hold_back`` to find their place in time. One
+    that comes later still is listed in ``late`` and counted, and the next run to the end takes it in.
     """
     source = require_stream(messages, MESSAGE_COLUMNS)
-    sensor_log = SensorLog(source.sparkSession, job.folder, interval, hold_back)
-    job.for_each_batch(routed(source), sensor_log.add)
-    logged = sensor_log.rows.read()
+    sensor_log = SensorLog(source.sparkSession, job.folder, interval)
+    sensor_log.resume()
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        sensor_log.stage(batch, batch_id)
+        if job.every:
+            sensor_log.advance(hold_back)
+
+    job.for_each_batch(routed(source), take)
+    if not job.every:
+        sensor_log.advance(None)
+    logged = sensor_log.read()
     log.info("The sensor log holds %d rows.", logged.count())
     return logged

@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quern.functions.times import period_start
+from quern.functions.times import DAY, period_start
 from quern.operators.relational import with_computed
-from quern.plans.sensors.calibration import DUST_PERIOD, dust_ugm3
+from quern.plans.sensors.calibration import dust_pulses, dust_ugm3
 from quern.plans.sensors.cloud import unpack_envelopes
 from quern.plans.sensors.messages import (
     MESSAGE_ORDER,
@@ -18,8 +18,9 @@ from quern.plans.sensors.messages import (
     readings,
     switch_state,
 )
-from quern.sources.stored import MergeRule
-from quern.streaming.job import StreamJob, first_arrivals, require_stream
+from quern.sources.stored import KeyedTable, MergeRule
+from quern.streaming.job import StreamJob, require_stream
+from quern.streaming.seen import first_arrivals
 
 MESSAGE_COLUMNS = ("msg_seq", "device_id", "topic", "payload", "ts")
 DOWNSAMPLE_PERIOD = timedelta(seconds=5)
@@ -63,19 +64,18 @@ def run_device_board(messages: DataFrame, job: StreamJob) -> DataFrame:
     return job.upsert(board, "device_board", ["device_id"])
 
 
-def run_dust_concentration(samples: DataFrame, job: StreamJob, watermark: str | None = None) -> DataFrame:
+def run_dust_concentration(samples: DataFrame, job: StreamJob, id_span: timedelta = DAY) -> DataFrame:
     """Sum each device's dust pulses per period, counting a resent sample once, and convert the sums.
 
-    By default every sample id is remembered, so nothing is too late. A ``watermark`` such as '2 days'
-    bounds that state, at the price of dropping samples that come later still.
+    The stream holds no state. Sample ids are filed by ``id_span`` of event time; frequent batches suit a short one.
     """
     source = require_stream(samples, ["sample_id", "device_id", "ts", "low_pulse_us"])
-    distinct = first_arrivals(source.withWatermark("ts", watermark) if watermark else source)
-    single_samples = distinct.select(
-        "device_id",
-        period_start("ts", DUST_PERIOD).alias("period_start"),
-        F.lit(1).cast("bigint").alias("n_samples"),
-        F.zeroifnull("low_pulse_us").alias("pulse_us"),
-    )
     rule = MergeRule(["device_id", "period_start"], sums=["n_samples", "pulse_us"])
-    return job.merge(single_samples, "dust_pulses", rule).withColumn("dust_ugm3", dust_ugm3(F.col("pulse_us")))
+    periods = KeyedTable.shaped_like(dust_pulses(source), job.output("dust_pulses"), rule)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_arrivals(batch, batch_id, job.output("seen"), "sample_id", "ts", id_span)
+        periods.upsert(dust_pulses(fresh), batch_id)
+
+    job.for_each_batch(source, add)
+    return periods.read().withColumn("dust_ugm3", dust_ugm3(F.col("pulse_us")))

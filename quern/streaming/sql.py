@@ -11,6 +11,7 @@ from quern.plans.sensors.sql import (
 )
 from quern.plans.studies.sql import TIP_LINE
 from quern.plans.votes.sql import (
+    CITIES,
     CITY_SNAPSHOTS,
     CURRENT_OVERALL,
     REQUESTED_CITIES,
@@ -70,6 +71,23 @@ TOTALS_VIEW = f"SELECT vote_option, vote_count, log_offset AS last_offset FROM (
 
 CITY_VIEW = CITY_SNAPSHOTS
 
+LIVE_COUNT = f"""
+WITH tally AS (
+    SELECT scope, city_topic, vote_option, least(count(*), 2147483647)::INT AS n, max(log_offset) AS last_vote
+    FROM ({SCOPED_VOTES}) GROUP BY ALL
+), named AS (
+    SELECT coalesce(c.zip_code, -1) AS zip_code, {trim("coalesce(c.city, t.city_topic)")} AS name, t.*
+    FROM tally t LEFT JOIN ({CITIES}) c ON upper(c.city_topic) = upper(t.city_topic) WHERE scope = 'city'
+), shown AS (
+    SELECT zip_code, arg_max(arg_max(name, last_vote), max(last_vote)) OVER of_city AS city, vote_option,
+           arg_max(n, last_vote) AS vote_count, (sum(arg_max(n, last_vote)) OVER of_city)::BIGINT AS city_total
+    FROM named GROUP BY zip_code, upper(name), vote_option WINDOW of_city AS (PARTITION BY zip_code, upper(name))
+)
+SELECT 'city' AS view_name, *, (dense_rank() OVER (ORDER BY city_total DESC, zip_code, upper(city)))::INT AS city_rank
+FROM shown
+UNION ALL BY NAME SELECT 'totals' AS view_name, vote_option, n AS vote_count FROM tally WHERE scope = 'global'
+"""
+
 SENSOR_LOG = f"""
 SELECT * EXCLUDE (sensor) FROM ({VALUES_AT_EVERY_MESSAGE})
 WHERE msg_seq IN ({throttled(VALUES_AT_EVERY_MESSAGE, "msg_seq", 1000)})

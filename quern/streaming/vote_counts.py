@@ -12,9 +12,12 @@ from quern.plans.votes.catalog import Catalog
 from quern.plans.votes.envelopes import total_records, votes_in
 from quern.plans.votes.tally import MINUTE, TALLY_KEY, count_votes, describe_totals, in_scopes
 from quern.plans.votes.updates import CITY_TOPIC, OVERALL_TOPIC
+from quern.session import map_concurrently
+from quern.sources.folder_topic import FolderTopic
 from quern.sources.kafka import KafkaTopic
 from quern.sources.stored import MergeRule
-from quern.streaming.job import BATCH_ID, StreamJob, cached, require_stream, with_batch_id
+from quern.streaming.job import BATCH_ID, StreamJob, require_stream, with_batch_id
+from quern.workspace import cached
 
 OUTPUT_OF_SCOPE = {"global": OVERALL_TOPIC, "city": CITY_TOPIC}
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
@@ -22,26 +25,31 @@ SKETCH_BITS = 14
 
 
 def run_vote_tally(
-    records: DataFrame, catalog: Catalog, job: StreamJob, topics: Mapping[str, KafkaTopic] | None = None
+    records: DataFrame, catalog: Catalog, job: StreamJob, topics: Mapping[str, KafkaTopic | FolderTopic] | None = None
 ) -> DataFrame:
     """Count each vote exactly once into one latest-value output per scope, and return both together.
 
-    ``topics`` may name a Kafka topic per scope that also gets every changed total. The state holds one
+    ``topics`` may name a topic per scope that also gets every changed total, framed. The state holds one
     counter per city and option and has no watermark, since a total must never be forgotten.
     """
-    source, topics = require_stream(records, ["frame"]), topics or {}
+    source, topics = require_stream(records, ["frame"], optional=["log_offset"]), topics or {}
     if not set(topics) <= set(OUTPUT_OF_SCOPE) or len({topic.name for topic in topics.values()}) < len(topics):
         raise ValueError(f"Give each of the scopes {list(OUTPUT_OF_SCOPE)} at most one topic of its own.")
-    totals = describe_totals(count_votes(votes_in(source)), catalog).withColumn("updated_at", F.current_timestamp())
-    outputs = {scope: job.latest_values(totals, name, TALLY_KEY) for scope, name in OUTPUT_OF_SCOPE.items()}
+    last_vote = F.max("log_offset" if "log_offset" in source.columns else F.lit(0)).cast("bigint").alias("log_offset")
+    counts = count_votes(votes_in(source), last_vote)
+    totals = describe_totals(counts, catalog).withColumn("updated_at", F.current_timestamp())
+    stored = totals.drop("log_offset")
+    outputs = {scope: job.latest_values(stored, name, TALLY_KEY) for scope, name in OUTPUT_OF_SCOPE.items()}
 
     def publish(changed: DataFrame, batch_id: int) -> None:
+        def publish_scope(scope: str) -> None:
+            in_scope = changed.where(F.col("scope") == scope)
+            outputs[scope].upsert(with_batch_id(in_scope, batch_id), batch_id)
+            if scope in topics:
+                topics[scope].publish(total_records(in_scope))
+
         with cached(changed):
-            for scope, output in outputs.items():
-                in_scope = changed.where(F.col("scope") == scope)
-                output.upsert(with_batch_id(in_scope, batch_id), batch_id)
-                if scope in topics:
-                    topics[scope].publish(total_records(in_scope))
+            map_concurrently(changed.sparkSession, publish_scope, outputs)
 
     job.for_each_batch(totals, publish, few_keys=True)
     return union_all(output.read() for output in outputs.values()).drop(BATCH_ID)

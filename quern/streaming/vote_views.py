@@ -1,4 +1,8 @@
-"""Current totals, materialised from the log of running totals. The highest offset always wins."""
+"""Current totals, materialised from the log of running totals.
+
+The highest offset always wins. A total that carries the offset of its last vote keeps that offset when an
+earlier vote arrives late, so of equal offsets the higher count wins.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -10,14 +14,23 @@ from quern.streaming.job import StreamJob, require_stream
 UPDATE_COLUMNS = ("log_offset", "topic", "vote_option", "vote_count", "city", "zip_code", "updated_at")
 
 
+def keep_overall_totals(updates: DataFrame, job: StreamJob) -> DataFrame:
+    """Keep and return the last update of each option."""
+    overall = overall_updates(require_stream(updates, UPDATE_COLUMNS))
+    return job.merge(overall, "overall_totals", MergeRule(["vote_option"], "log_offset", tie_breaker="vote_count"))
+
+
+def keep_city_totals(updates: DataFrame, job: StreamJob) -> DataFrame:
+    """Keep and return the last update of each city and option."""
+    by_city = city_updates(require_stream(updates, UPDATE_COLUMNS, optional=["logged_at"]))
+    return job.merge(by_city, "city_totals", MergeRule(CITY_OPTION_KEY, "log_offset", tie_breaker="vote_count"))
+
+
 def run_totals_view(updates: DataFrame, job: StreamJob) -> DataFrame:
     """Keep and return the current overall total of each option."""
-    overall = overall_updates(require_stream(updates, UPDATE_COLUMNS))
-    view = job.merge(overall, "overall_totals", MergeRule(["vote_option"], version="log_offset"))
-    return view.withColumnRenamed("log_offset", "last_offset")
+    return keep_overall_totals(updates, job).withColumnRenamed("log_offset", "last_offset")
 
 
 def run_city_view(updates: DataFrame, job: StreamJob) -> DataFrame:
     """Keep the current total of each city and option, and return a ranked snapshot per city."""
-    by_city = city_updates(require_stream(updates, UPDATE_COLUMNS))
-    return city_snapshots(job.merge(by_city, "city_totals", MergeRule(CITY_OPTION_KEY, version="log_offset")))
+    return city_snapshots(keep_city_totals(updates, job))

@@ -6,10 +6,13 @@ import pytest
 
 from quern.cli import COMMANDS, build_parser, main
 from quern.plans.ratings.sql import GENRE_COVERAGE
-from tests.support import assert_matches_sql, vote
+from quern.sources.kafka import KafkaTopic
+from quern.sources.tables import read_source
+from tests.support import assert_matches_sql, rows_of, vote
 
 # Options that shape a job's input or stream settings instead of being passed to it.
 WIRING = {"source", "every", "files_per_batch", "kafka_servers", "cities", "parties", "output_dir"}
+WIRING |= {"publish_to", "kafka_options"}
 
 
 @pytest.mark.parametrize("command", COMMANDS)
@@ -24,12 +27,27 @@ def test_a_named_report_is_written(spark, small_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "genre_coverage")), small_dir, GENRE_COVERAGE)
 
 
-def test_a_stream_runs_from_an_inbox_and_catalog_files(table, tmp_path, capsys):
+def test_a_stream_runs_from_an_inbox_and_catalog_files(table, tmp_path, capsys, monkeypatch):
+    sent = {}
+    monkeypatch.setattr(KafkaTopic, "publish", lambda topic, rows: sent.update({topic.name: rows_of(rows)[0][0]}))
     (tmp_path / "source").mkdir()
     for name in ("first", "second"):
         pq.write_table(table("frame binary", (vote("a", "1000-naes"),)).toArrow(), tmp_path / "source" / name)
     (tmp_path / "cities").write_text(json.dumps([{"RealCityName": "Næs", "ASCIICityName": "Naes", "Zipcode": 1000}]))
     (tmp_path / "parties").write_text(json.dumps([{"PartyLetter": "A"}]))
     paths = [f"--{name}={tmp_path / name}" for name in ("source", "cities", "parties", "output-dir")]
-    main(["vote-tally", "--files-per-batch=1", *paths])
+    main(["vote-tally", "--files-per-batch=1", "--publish-to=broker.invalid:9092", *paths])
+    assert sent == {"vote-totals": "A", "votes-by-city": "1000-naes:A"}
     assert "|1000-naes:A|2|Næs|1000|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_a_database_is_described_by_a_file(tmp_path):
+    path = tmp_path / "database.json"
+    path.write_text(json.dumps({"url": "jdbc:none", "name": "Votes", "columns": {"log_offset": "Id"}}))
+    options = build_parser().parse_args(["vote-archive", "--source=a", "--output-dir=b", f"--database={path}"])
+    assert (options.database.key, options.database.columns) == ("log_offset", {"log_offset": "Id"})
+
+
+def test_a_csv_source_takes_the_types_of_its_table(spark, tmp_path):
+    (tmp_path / "bills.csv").write_text("tip,day_name\n3,7\n")
+    assert read_source(spark, str(tmp_path / "bills.csv"), "meal_bills").first().asDict() == {"tip": 3, "day_name": "7"}

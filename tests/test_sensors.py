@@ -3,10 +3,11 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from quern.plans.sensors import cloud, history, messages, queries, sql
+from quern.plans.sensors import calibration, cloud, history, levels, messages, queries, sql
 from quern.plans.sensors.publish import run_device_publish
 from quern.plans.sensors.recorder import SensorHistory
-from quern.sources.tables import read_table
+from quern.plans.sensors.wide_log import run_device_to_log
+from quern.sources.tables import SCHEMAS, read_table
 from tests.support import MESSAGES, assert_matches_sql, assert_rows, at, rows_of, run_sql
 
 DAY = 86_400
@@ -26,6 +27,7 @@ REPORTS = {
     queries.probe_dropout_hold: sql.PROBE_DROPOUT_HOLD,
     queries.divider_resolution: sql.DIVIDER_RESOLUTION,
     queries.device_publish_job: sql.DEVICE_PUBLISH,
+    queries.device_to_log_job: sql.DEVICE_LOG,
 }
 
 
@@ -114,3 +116,62 @@ def test_the_history_purges_by_its_own_clock(spark, table, tmp_path):
     live = {str(path) for path in tmp_path.glob("load-*/day=*")} - set(recorder.retired_folders())
     assert_rows(spark.read.parquet(*live).select("msg_seq"), [(3,), (5,)])
     assert_rows(recorder.last_day().select("msg_seq"), [(5,)])
+
+
+def in_turn(table, readings):
+    """One device's messages, a second apart."""
+    rows = [(n, "d", f"sensors/{name}", str(value), at(n)) for n, (name, value) in enumerate(readings)]
+    return table(MESSAGES, *rows)
+
+
+def test_an_alarm_starts_just_above_its_limit(table):
+    cases = {
+        "co2": {1000: "ok GOOD", 1000.1: "warning VENT", 1500: "warning VENT", 1501: "danger BAD!"},
+        "dust": {75: "ok GOOD", 75.1: "warning MOD", 150: "warning MOD", 150.1: "danger BAD!"},
+        "gas": {200: "ok Not Detected", 201: "warning DETECTED", 400: "warning DETECTED", 401: "danger DETECTED"},
+    }
+    expected = [(name, float(value), *shown.split(" ", 1)) for name in cases for value, shown in cases[name].items()]
+    alarms = levels.alarm_levels(in_turn(table, [row[:2] for row in expected]))
+    assert_rows(alarms.drop("msg_seq", "device_id"), expected)
+
+
+def test_a_gauge_colour_starts_at_its_value(table):
+    values = [("temperature", v) for v in (17.9, 18, 24.9, 25, 30)] + [("light", v) for v in (0, 299.9, 300, 800)]
+    counts = levels.gauge_colour_counts(in_turn(table, values)).drop("device_id")
+    warmth = [("none", 1, 0.2), ("green", 2, 0.4), ("yellow", 1, 0.2), ("red", 1, 0.2)]
+    light = [("red", 2, 0.5), ("yellow", 1, 0.25), ("green", 1, 0.25)]
+    assert_rows(counts, [("temperature", *row) for row in warmth] + [("light", *row) for row in light])
+
+
+def test_air_quality_changes_at_the_band_edges(table):
+    values = ["unknown", 599.9, 600, 999, 1000, 1499, 1500, 1999.9, 2000]
+    periods = history.air_quality_periods(in_turn(table, [("co2", value) for value in values]))
+    expected = [(0, "Excellent", 2), (2, "Good", 2), (4, "Moderate", 2), (6, "Poor", 2), (8, "Bad", 1)]
+    assert_rows(periods.select("first_seq", "quality", "n_messages"), expected)
+
+
+def test_the_climate_index_drops_fractions_before_it_is_graded(table):
+    grades = {-5: "Unknown", -4: "Very Poor", 104.9: "Very Poor", 105: "Poor", 404: "Good", 405: "Excellent"}
+    grades |= {504: "Excellent", 505: "Unknown"}
+    others = [(sensor, 0.9) for sensor in ("temperature", "humidity", "light", "sound")]
+    indexed = history.climate_index(in_turn(table, others + [("co2", value) for value in grades]))
+    assert_rows(indexed.select("climate_index", "grade"), [(int(int(v) / 5), grade) for v, grade in grades.items()])
+
+
+def test_converter_codes_at_both_ends_and_in_between(table):
+    schema = "sample_id bigint, device_id string, light_raw int, co2_raw int"
+    calibrated = calibration.light_and_co2(table(schema, *[(n, "d", n, n) for n in (0, 341, 1023)]))
+    shown = calibrated.selectExpr("light_volts", "round(light_lux, 2)", "light_leds", "co2_ppm")
+    assert_rows(shown, [(0.0, 15000.0, 8, 3822), (5 / 3, 65.15, 0, 2158), (5.0, 0.0, 0, 400)])
+
+
+def test_the_log_shows_dust_from_the_period_before_and_keeps_earlier_runs(table, tmp_path):
+    def sample(n, seconds, pulse):
+        return n, "d", at(seconds), 1023, None, n, None, pulse, None, None, None, None, None
+
+    rows = [sample(1, 29, 100), sample(2, 29.1, 200), sample(3, 90, 7), sample(4, 91, 7)]
+    samples = table(SCHEMAS["device_samples"], *rows)
+    for _ in range(2):
+        logged = run_device_to_log(samples, str(tmp_path)).select("sample_id", "gas_raw", "dust_ugm3")
+        assert_rows(logged, [(1, None, None), (3, 1, 0.0), (4, 3, 517.9)])
+    assert len(list(tmp_path.glob("log/batch-*"))) == 2

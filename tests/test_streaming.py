@@ -1,6 +1,8 @@
 """Every stream is fed in shuffled parts, stopped, made to replay a batch, and compared with batch SQL."""
 
 import re
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from datetime import timedelta
 from functools import partial
@@ -12,18 +14,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from quern.learning.line import save_line
+from quern.plans.sensors.messages import routed
 from quern.plans.studies.queries import tip_line
 from quern.plans.votes import envelopes, tally
 from quern.plans.votes import sql as votes_sql
 from quern.plans.votes.catalog import Catalog, read_catalog
-from quern.sources.stored import KeyedTable
+from quern.sources.stored import AppendTable, KeyedTable
 from quern.sources.tables import read_table, stream_files
 from quern.streaming import queries, sensors, sql, vote_archive, vote_counts, vote_views
-from quern.streaming.ballot import run_ballot
+from quern.streaming.ballot import run_ballot, run_live_count
 from quern.streaming.job import StreamJob
 from quern.streaming.ratings import run_movie_stats
 from quern.streaming.scoring import run_tip_scoring
-from quern.streaming.sensor_logger import run_sensor_logger
+from quern.streaming.sensor_logger import SensorLog, run_sensor_logger
 from quern.streaming.vote_intake import run_vote_intake
 from tests.support import CATALOG, MESSAGES, assert_matches_sql, assert_rows, at, csv_rows, rows_of, run_sql, vote
 
@@ -37,7 +40,8 @@ class Feed:
         self.inbox.mkdir(parents=True)
 
     def deliver(self, part: pa.Table):
-        pq.write_table(part, self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet")
+        pq.write_table(part, self.inbox / "_arriving")
+        (self.inbox / "_arriving").rename(self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet")
         return stream_files(self.spark, str(self.inbox), self.spark.read.parquet(str(self.inbox)).schema)
 
     def crash_before_commit(self):
@@ -77,7 +81,6 @@ STREAMS = {
 REPLAYS = {replay: expected for replay, (_, _, expected) in STREAMS.items()} | {
     queries.ballot_end_to_end_job: sql.BALLOT_END_TO_END,
     queries.vote_streams_merge: sql.MERGED_TALLY,
-    queries.sensor_logger_stream: sql.SENSOR_LOG,
     queries.saved_model_scoring_stream: sql.PREDICTED_TIPS,
 }
 
@@ -110,7 +113,7 @@ def test_the_tally_equals_a_recount_and_fills_two_outputs(spark, feed, data_dir)
 
 def test_a_topic_gets_only_the_totals_that_changed(spark, feed, table, small_dir):
     sent = []
-    topic = SimpleNamespace(name="totals", publish=lambda records: sent.append(set(dict(rows_of(records)))))
+    topic = SimpleNamespace(name="totals", publish=lambda records: sent.append({row[0] for row in rows_of(records)}))
     for frames in ([vote("a", "x"), vote("b", "x")], [vote("b", "x"), vote("c")]):
         stream = feed.deliver(table("frame binary", *zip(frames)).toArrow())
         vote_counts.run_vote_tally(stream, read_catalog(spark, small_dir), feed.job, {"city": topic})
@@ -144,7 +147,15 @@ def test_intake_publishes_each_request_once_and_keeps_the_rest(spark, feed, data
 
 def test_the_ballot_resumes_both_of_its_stages(spark, feed, small_dir):
     board = feed.run(small_dir, "vote_requests", partial(run_ballot, catalog=read_catalog(spark, small_dir)))
-    assert_matches_sql(board, small_dir, sql.BALLOT_END_TO_END)
+    assert_matches_sql(board.where("latest_update <= now()").drop("latest_update"), small_dir, sql.BALLOT_END_TO_END)
+
+
+def test_the_views_follow_the_tally_through_a_crash(spark, feed, data_dir):
+    views = feed.run(data_dir, "vote_records", partial(run_live_count, catalog=read_catalog(spark, data_dir)))
+    assert_matches_sql(views, data_dir, sql.LIVE_COUNT)
+    recount = tally.recount(envelopes.votes_in(read_table(spark, data_dir, "vote_records"))).where("scope = 'global'")
+    totals = views.where("view_name = 'totals'").select("vote_option", "vote_count")
+    assert_rows(totals, rows_of(recount.select("vote_option", "n_votes")))
 
 
 def test_intake_needs_a_catalog(feed, table, small_dir):
@@ -204,16 +215,19 @@ def test_any_number_of_sources_merge_and_resume(spark, table, tmp_path):
         vote_counts.run_merged_tally({}, feeds["post"].job)
 
 
-@pytest.mark.parametrize(("watermark", "first_period"), [(None, (2, 12)), ("1 hour", (1, 5))])
-def test_a_resent_sample_counts_once_and_only_a_watermark_drops_late_ones(feed, table, watermark, first_period):
+def test_a_resent_sample_counts_once_without_state_and_without_reading_other_days(feed, table):
     def periods_after(*samples):
         part = table("sample_id bigint, device_id string, ts timestamp, low_pulse_us bigint", *samples)
-        return sensors.run_dust_concentration(feed.deliver(part.toArrow()), feed.job, watermark)
+        return sensors.run_dust_concentration(feed.deliver(part.toArrow()), feed.job)
 
-    early, recent = (1, "d", at(0), 5), (2, "d", at(9000), None)
-    periods_after(early, early, recent)
-    periods = periods_after(early, recent, (3, "d", at(29), 7))
-    assert_rows(periods.select("n_samples", "pulse_us"), [first_period, (1, 0)])
+    early, between, recent = (1, "d", at(0), 5), (2, "d", at(5 * 86_400), 9), (3, "d", at(400 * 86_400), None)
+    periods_after(early, early, between, recent)
+    # The ids of the day in between are corrupted on purpose: reading them would fail the next batch.
+    for part in sorted(feed.folder.glob("seen/span=*"))[1].glob("*.parquet"):
+        part.write_text("unreadable")
+    periods = periods_after(early, recent, (4, "d", at(29), 7))
+    assert_rows(periods.select("n_samples", "pulse_us"), [(2, 12), (1, 9), (1, 0)])
+    assert not (feed.folder / "checkpoint/state").exists()
 
 
 def test_estimated_voters_are_close(feed, data_dir):
@@ -236,19 +250,50 @@ def test_the_log_resumes_with_its_values_and_last_tick(feed, data_dir):
     assert_matches_sql(logged, data_dir, sql.SENSOR_LOG)
 
 
-def test_held_back_messages_find_their_place_in_time(feed, table, small_dir):
-    feed.run(small_dir, "sensor_messages", partial(run_sensor_logger, hold_back=timedelta(hours=31)), "msg_seq")
-    released = run_sensor_logger(feed.deliver(table(MESSAGES).toArrow()), feed.job)
-    assert_matches_sql(released, small_dir, sql.SENSOR_LOG)
+def test_a_shuffled_feed_gives_the_log_of_one_batch(feed, data_dir):
+    assert_matches_sql(feed.run(data_dir, "sensor_messages", run_sensor_logger), data_dir, sql.SENSOR_LOG)
+
+
+def messages_of(table, *sent):
+    return table(MESSAGES, *[(n, "d", f"sensors/{name}", payload, at(seconds)) for n, name, payload, seconds in sent])
 
 
 def test_empty_ticks_late_messages_and_the_csv_form(feed, table):
     def log_after(*sent):
-        part = table(MESSAGES, *[(n, "d", f"sensors/{name}", payload, at(time)) for n, name, payload, time in sent])
-        return run_sensor_logger(feed.deliver(part.toArrow()), feed.job).select("msg_seq", "light_lux", "gas_raw")
+        stream = feed.deliver(messages_of(table, *sent).toArrow())
+        return run_sensor_logger(stream, feed.job).select("msg_seq", "light_lux", "gas_raw")
 
     assert_rows(log_after((1, "clap", "ON", 0), (2, "light", "5", 0.9)), [])
     later = [(3, "light", "4", -5), (4, "gas", "7", -5), (5, "gas", "junk", 1), (6, "other", None, 1.5)]
-    assert_rows(log_after(*later), [(6, 5.0, 7)])
-    [row] = csv_rows(feed.folder / "log/batch-0000000001")
+    assert_rows(log_after(*later), [(3, 4.0, None), (1, 4.0, 7), (6, 5.0, 7)])
+    [row] = [row for row in csv_rows(feed.folder / "log/batch-0000000001") if row["msg_seq"] == "6"]
     assert (row["ts"], row["light_lux"], row["motion"]) == ("2025-02-03T00:00:01.500000Z", "5.0", "")
+
+
+def test_a_live_log_holds_messages_back_and_sets_stragglers_aside(feed, table, caplog):
+    hour, live = 3600, StreamJob(feed.job.folder, "200 milliseconds")
+    batches, running = [{2: 9, 4: 31 * hour}, {1: 0, 3: 2 * hour, 5: 60 * hour}], None
+    with ThreadPoolExecutor() as pool:
+        for number, times in enumerate(batches):
+            sent = [(n, "gas", str(n), seconds) for n, seconds in times.items()]
+            stream = feed.deliver(messages_of(table, *sent).toArrow())
+            running = running or pool.submit(run_sensor_logger, stream, live)
+            while not (running.done() or (feed.folder / f"checkpoint/commits/{number}").exists()):
+                time.sleep(0.1)
+        live.stop()
+    assert_rows(running.result().select("gas_raw"), [(2,), (3,)])
+    assert "1 late messages" in caplog.text
+    assert_rows(run_sensor_logger(stream, feed.job).select("gas_raw"), [(n,) for n in range(1, 6)])
+
+
+def test_an_edition_that_was_cut_short_is_finished_first(spark, table, tmp_path, monkeypatch):
+    first = SensorLog(spark, str(tmp_path))
+    first.stage(routed(messages_of(table, (1, "gas", "1", 0))), 0)
+    with monkeypatch.context() as failing:
+        failing.setattr(AppendTable, "append", lambda *_: None)
+        first.advance(None)
+    second = SensorLog(spark, str(tmp_path))
+    second.resume()
+    second.stage(routed(messages_of(table, (2, "gas", "2", 0.5), (3, "clap", "ON", 1))), 1)
+    second.advance(None)
+    assert_rows(second.read().select("msg_seq", "gas_raw"), [(1, 1), (3, 2)])

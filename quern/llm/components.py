@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quern.llm.rows import salt_of, salted_lookup
+from quern.operators.skew import salt_of, salted_lookup
 from quern.workspace import materialize
 
 

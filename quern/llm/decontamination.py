@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from quern.llm.batches import code_points, cut_bytes, map_texts, offsets_of, per_worker
 from quern.llm.cgk import PADDING, WalkHashes, infix_distance
-from quern.llm.rows import unused_name, whole_text
+from quern.llm.rows import whole_text
 from quern.operators.arrays import ship_with_tasks
-from quern.operators.relational import with_computed
+from quern.operators.relational import unused_name, with_computed
 from quern.workspace import materialize
 
 BLOCK_CHARS = 2_000_000

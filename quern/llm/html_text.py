@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from quern.llm.batches import map_texts
 from quern.llm.html_page import Page
-from quern.llm.rows import salted_lookup, unused_name, whole_text, with_fields
+from quern.llm.rows import whole_text, with_fields
 from quern.operators.arrays import ship_with_tasks
 from quern.operators.bounded import BROADCAST_ROWS
-from quern.operators.relational import top_per_group
+from quern.operators.relational import top_per_group, unused_name
+from quern.operators.skew import salted_lookup
 from quern.workspace import materialize
 
 # A host may have several templates. A page that fits none of its winners goes by its own scores.

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quern.operators.blocks import block_count
-from quern.operators.relational import with_computed
+from quern.operators.relational import unused_name, with_computed
 
 LAST_ID = 2**63 - 1
 
@@ -20,14 +19,6 @@ def row_key() -> Column:
     return F.struct(doc_id.alias("id"), F.xxhash64("text").alias("digest"))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that ``rows`` does not have."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def with_fields(rows: DataFrame, outputs: Column) -> DataFrame:
     """Evaluate a struct once per row, and add or replace one column for each of its fields."""
     held = unused_name(rows, "_outputs")
@@ -40,19 +31,3 @@ def with_fact(docs: DataFrame, facts: DataFrame, name: str) -> DataFrame:
     key = unused_name(docs, "_key")
     facts = facts.select(F.col("key").alias(key), name)
     return docs.drop(name).join(facts, row_key() == F.col(key), "left").drop(key)
-
-
-def salt_of(rows: DataFrame, spread_by: Column | str) -> Column:
-    """A repeatable number that deals the rows of one key out over as many tasks as a shuffle has."""
-    return F.pmod(F.xxhash64(spread_by), F.lit(block_count(rows.sparkSession)))
-
-
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
-    """Left-join a table of any size with one row per ``key``, where one key may hold most of ``rows``.
-
-    A table row is copied only to the salts that ask for it, so rare keys cost no copies.
-    """
-    salt = unused_name(rows, "_salt")
-    salted = rows.withColumn(salt, salt_of(rows, spread_by))
-    asked_for = salted.select(key, salt).distinct().join(table, key)
-    return salted.join(asked_for, [key, salt], "left").drop(salt)

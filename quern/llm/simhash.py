@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from quern.llm.batches import map_texts
 from quern.llm.components import component_roots
-from quern.llm.rows import row_key, salted_lookup, unused_name, whole_text
+from quern.llm.rows import row_key, whole_text
 from quern.operators.arrays import ship_with_tasks
 from quern.operators.bounded import broadcast_if_small, constant
-from quern.operators.relational import top_per_group
+from quern.operators.relational import top_per_group, unused_name
+from quern.operators.skew import salted_lookup
 from quern.workspace import materialize
 
 HASH_SEED = 42

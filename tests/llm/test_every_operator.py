@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from quern.llm.__main__ import main
 from quern.llm.decontamination import find_contamination
 from quern.llm.fingerprints import with_fingerprint
 from quern.llm.html_text import extract_main_text
@@ -19,7 +20,7 @@ from quern.llm.sharding import assign_shards
 from quern.llm.simhash import near_duplicate_classes
 from quern.llm.token_files import read_token_files, write_token_files
 from quern.workspace import scratch_folder
-from tests.llm.support import CLASHING, prose
+from tests.llm.support import CLASHING, prose, stored
 from tests.support import assert_rows, plan_of, rows_of
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -93,3 +94,8 @@ def test_stages_keep_the_columns_even_of_an_empty_table(spark, table, folder):
     results = [stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES]
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
     assert not any(map(rows_of, results))
+
+
+def test_the_command_line_writes_a_report(spark, small_dir, tmp_path):
+    main(["page_texts", "--data-dir", small_dir, "--output-dir", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == len(stored(small_dir, "pages"))

@@ -30,8 +30,8 @@ def own_text(source: str) -> str:
         f"<table><tr><td><ul>{LINKS}</ul><td>{A}<br>{B}<td>Elsewhere</table>",
         f"<div><ul>{LINKS}</ul></div><div><div>{A}</div><div>{B}</div></div><div>All rights reserved</div>",
         f"<form><div class='content-sidebar-wrap'><div class=x><h1>{A}</h1><p>{B}</div><div class=sidebar>{NOISE}",
-        f"<div class='page has-sidebar'><div class=part><p>{A}</div><p hidden>{NOISE}<div class=part><p>{B}</div></div>",
-        f"<ARTICLE data-x='>'><script>a='</p><p>x'</script><!-- <p>x --><style>p{{}}</style><ol><li>{A}<li>{B}</ARTICLE>",
+        f"<div class='page has-sidebar'><div class=part><p>{A}</div><p hidden>{NOISE}<div class=part><p>{B}</div>",
+        f"<ARTICLE data-x='>'><script>a='</p><p>x'</script><!-- <p>x --><style>p{{}}</style><ol><li>{A}<li>{B}",
         f"\ufeff<title>x</title>{A}\n\t{B}",
     ],
     ids=range(11),

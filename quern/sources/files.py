@@ -37,6 +37,12 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
+def largest_file(spark: SparkSession, path: str) -> int:
+    """The number of bytes in a file, or in the largest file of a folder."""
+    file_system, hadoop_path = locate(spark, path)
+    return max((status.getLen() for status in file_system.listStatus(hadoop_path)), default=0)
+
+
 def require(spark: SparkSession, path: str, what: str) -> str:
     """Return ``path``, or fail with a message that says which input is missing."""
     if not exists(spark, path):

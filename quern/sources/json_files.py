@@ -1,7 +1,7 @@
 """JSON array files, the form in which browsers and catalogs exchange rows.
 
 A large result is a folder of arrays of bounded length, in row order by file name, so no task ever
-holds more than one of them.
+holds more than one of them. A huge array from elsewhere is read by many tasks.
 """
 
 from collections.abc import Iterator
@@ -12,10 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
+from quern.operators.blocks import BLOCK
 from quern.operators.bounded import local_frame
+from quern.operators.running import Running, with_running
 from quern.sources import files
+from quern.workspace import materialize
 
 ROWS_PER_FILE = 100_000
+WHOLE_FILE_BYTES = 64 << 20
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
@@ -46,9 +50,45 @@ def _elements(spark: SparkSession, path: str, element_type: DataType) -> DataFra
     return texts.select(F.posexplode(parsed).alias("position", "element")).where(F.isnotnull("element"))
 
 
-def read_json_arrays(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """One row per non-null element of the JSON array files at ``path``."""
-    return _elements(spark, path, StructType.fromDDL(schema)).select("element.*")
+def _object_texts(spark: SparkSession, path: str) -> DataFrame:
+    """The ``text`` of each object in arrays of any length.
+
+    The files are cut at every closing brace. Running counts of quotes and then of braces tell which of those
+    end an element, and the pieces between are joined again.
+    """
+    file, unescaped = ["file"], F.regexp_replace("value", r"\\.", "")
+    pieces = spark.read.text(path, lineSep="}").select(
+        "value",
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias(BLOCK),
+        F.monotonically_increasing_id().alias("place"),
+        F.transform(F.split(unescaped, '"'), lambda stretch: F.regexp_count(stretch, F.lit("[{]"))).alias("braces"),
+    )
+    quotes = F.size("braces") - 1
+    quoted = materialize(with_running(materialize(pieces), file, ["place"], {"quotes": Running(quotes)}))
+    closes = F.col("quotes") % 2 == 0
+    outside = F.filter("braces", lambda _, stretch: (F.col("quotes") - quotes + stretch) % 2 == 0)
+    change = F.aggregate(outside, -closes.cast("int"), lambda total, opened: total + opened)
+    nested = materialize(with_running(quoted, file, ["place"], {"depth": Running(change)}))
+    ends = closes & (F.col("depth") == 0)
+    numbered = with_running(nested, file, ["place"], {"ended": Running(ends.cast("int"))})
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], "}")
+    elements = numbered.groupBy("file", F.col("ended") - ends.cast("int")).agg(joined.alias("text"))
+    return elements.where(~F.col("text").rlike(r"\A[^{]*\]\s*\z")).select(
+        F.concat(F.regexp_replace("text", r"\A[^{]*", ""), F.lit("}")).alias("text")
+    )
+
+
+def read_json_arrays(
+    spark: SparkSession, path: str, schema: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """One row per non-null element of the JSON array files at ``path``.
+
+    If no file exceeds ``whole_file_bytes``, each is parsed in one piece, which needs no shuffle.
+    """
+    if files.largest_file(spark, files.require(spark, path, "JSON input")) <= whole_file_bytes:
+        return _elements(spark, path, StructType.fromDDL(schema)).select("element.*")
+    return _object_texts(spark, path).select(F.inline(F.array(F.from_json("text", schema, {"mode": "FAILFAST"}))))
 
 
 def read_json_arrays_any_case(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The ballot's streams chained through folders, without a broker in between."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -26,10 +27,16 @@ def _tally_into_views(records: DataFrame, catalog: Catalog, job: StreamJob) -> l
         partial(keep, open_total_records(topics[scope].stream(spark), OUTPUT_OF_SCOPE[scope]), job.part(scope))
         for scope, keep in {"global": keep_overall_totals, "city": keep_city_totals}.items()
     ]
-    if job.every:
-        return run_concurrently(spark, *views, tally)[:2]
-    tally()
-    return run_concurrently(spark, *views)
+    if not job.every:
+        tally()
+        return run_concurrently(spark, *views)
+    with ThreadPoolExecutor(1) as beside:
+        following = beside.submit(run_concurrently, spark, *views)
+        try:
+            tally()
+        finally:
+            job.stop()
+    return following.result()
 
 
 def run_live_count(records: DataFrame, catalog: Catalog, job: StreamJob) -> DataFrame:

@@ -56,6 +56,18 @@ def test_null_array_elements_are_skipped(spark, tmp_path):
     assert_rows(read_json_arrays(spark, str(tmp_path / "in.json"), COUNTS), [("a", 1), (None, 2)])
 
 
+@pytest.mark.parametrize("indent", [None, 2])
+def test_a_huge_array_is_read_in_splits(spark, tmp_path, indent):
+    texts = ["}", '{"}', "\\", '\\"}}', "]", "Æ"]
+    objects = [{"key": texts[n % 6], "more": {"deep": [{}, "}"]}, "n": n} for n in range(300)]
+    (tmp_path / "a.json").write_text(json.dumps([None, *objects, None], indent=indent), encoding="utf-8-sig")
+    (tmp_path / "b.json").write_text("[]")
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", 4000)
+    found = read_json_arrays(small_splits, str(tmp_path), COUNTS, whole_file_bytes=100)
+    assert_rows(found, [(row["key"], row["n"]) for row in objects])
+
+
 def test_arff_types_comments_and_missing_values(spark, tmp_path):
     lines = [
         "% about",

@@ -158,6 +158,19 @@ def test_the_views_follow_the_tally_through_a_crash(spark, feed, data_dir):
     assert_rows(totals, rows_of(recount.select("vote_option", "n_votes")))
 
 
+def test_a_live_count_keeps_its_views_current_until_it_is_stopped(spark, feed, table, small_dir):
+    records = table("log_offset bigint, frame binary", (1, vote("a", "x")), (2, vote("A", "x")), (3, vote("A", " X ")))
+    live, catalog = StreamJob(feed.job.folder, "200 milliseconds"), read_catalog(spark, small_dir)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(run_live_count, feed.deliver(records.toArrow()), catalog, live)
+        while not (running.done() or len(list(feed.folder.glob("*/checkpoint/commits/0"))) == 3):
+            time.sleep(0.1)
+        live.stop()
+    assert running.result().columns[0] == "view_name"
+    caught_up = run_live_count(stream_files(spark, str(feed.inbox), records.schema), catalog, feed.job)
+    assert_rows(caught_up, [("totals", None, None, "A", 3, None, None), ("city", -1, "X", "A", 1, 1, 1)])
+
+
 def test_intake_needs_a_catalog(feed, table, small_dir):
     with pytest.raises(ValueError, match="catalog is empty"):
         feed.run(small_dir, "vote_requests", partial(run_vote_intake, catalog=Catalog.from_entries(table(CATALOG))))

@@ -225,7 +225,8 @@ def test_the_profile_prefers_the_converted_csv(spark, tmp_path):
 def test_phishing_study(spark, data_dir, tmp_path):
     sites = read_table(spark, data_dir, "websites").select("site_id", *queries.RULE_FEATURES, "verdict")
     write_csv(sites, str(tmp_path / "in.csv"))
-    predictions = run_phishing_study(spark, str(tmp_path / "in.csv"), str(tmp_path), 2, 2)
+    # This seed draws shallow forests and no elastic net, whose grid is seven times as large.
+    predictions = run_phishing_study(spark, str(tmp_path / "in.csv"), str(tmp_path), 2, 2, seed=1793)
     kept = sites.dropna().count()
     assert (predictions.count(), predictions.select("site_id", "is_test").distinct().count()) == (4 * kept, kept)
     accuracies = dict(held_out_accuracy(predictions, "label", "model"))

@@ -20,6 +20,7 @@ from quern.llm.batches import map_texts
 from quern.llm.components import component_roots
 from quern.llm.rows import row_key, whole_text
 from quern.operators.arrays import ship_with_tasks
+from quern.operators.blocks import block_count
 from quern.operators.bounded import broadcast_if_small, constant
 from quern.operators.relational import top_per_group, unused_name
 from quern.operators.skew import salted_lookup
@@ -101,7 +102,9 @@ def near_links(fingerprints: DataFrame, radius: int, crowded_bucket: int = CROWD
     masks = covering_masks(radius)
     bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket")
     tables = F.posexplode(constant(masks, "array<bigint>")).alias("table", "mask")
-    distinct = fingerprints.select("fingerprint").distinct()
+    # Adaptive execution would size these tasks by the few bytes that they read, not by the many rows that they make.
+    tasks = block_count(fingerprints.sparkSession)
+    distinct = fingerprints.select("fingerprint").distinct().repartition(tasks, "fingerprint")
     entries = distinct.select("fingerprint", tables).select("*", bucket)
     crowded = materialize(entries.groupBy("bucket").count().where(F.col("count") > crowded_bucket))
     if not crowded.isEmpty():

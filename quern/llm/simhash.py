@@ -104,7 +104,7 @@ def near_links(fingerprints: DataFrame, radius: int, crowded_bucket: int = CROWD
     tables = F.posexplode(constant(masks, "array<bigint>")).alias("table", "mask")
     # Adaptive execution would size these tasks by the few bytes that they read, not by the many rows that they make.
     tasks = block_count(fingerprints.sparkSession)
-    distinct = fingerprints.select("fingerprint").distinct().repartition(tasks, "fingerprint")
+    distinct = fingerprints.select("fingerprint").distinct().repartition(tasks, F.xxhash64("fingerprint"))
     entries = distinct.select("fingerprint", tables).select("*", bucket)
     crowded = materialize(entries.groupBy("bucket").count().where(F.col("count") > crowded_bucket))
     if not crowded.isEmpty():

@@ -25,6 +25,7 @@ from quern.sources import files
 from quern.sources.stored import AppendTable
 from quern.streaming.job import StreamJob, require_stream
 from quern.streaming.sensors import MESSAGE_COLUMNS
+from quern.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -120,7 +121,8 @@ class SensorLog:
         pending = [batch for batch, newest in self._newest.items() if batch > last.batch or newest > last.horizon]
         due = self._staged.read(pending).where(edition.covers() & ~last.covers())
         due = due.withColumn("was_tick", F.lit(None).cast("boolean"))
-        blocked = with_blocks(self._continued(due, last, edition) if edition.number else due, MESSAGE_ORDER)
+        messages = materialize(self._continued(due, last, edition)) if edition.number else due
+        blocked = with_blocks(messages, MESSAGE_ORDER)
         ticks = find_ticks(blocked.where(~F.col("was_tick").eqNullSafe(False)), MESSAGE_ORDER, self._interval)
         logged = values_at(ticks.where(F.isnull("was_tick")), blocked, MESSAGE_ORDER)
         latest = [F.max_by(name, F.when(F.isnotnull(name), _place())).alias(name) for name in LOG_VALUES]

@@ -1,7 +1,8 @@
 """Removing repeated passages by sliding spans of sentences.
 
 Every run of a few consecutive sentences is hashed, equal hashes meet in one corpus-wide shuffle, and each
-sentence that lies in any occurrence but the first is cut out.
+sentence that lies in any occurrence but the first is cut out. Text without stops, such as a transcript, is first
+divided into stand-ins for sentences by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 """
 
 import re
@@ -13,6 +14,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,10 @@ from quern.operators.arrays import ship_with_tasks
 
 # A sentence ends at a line break, at a full-width stop, or at a stop with any closing marks before white space.
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])\s*|["')\]”’»]*+\s+)""")
+_WORD = re.compile(r"\S+")
+# More words than this without a stop are no sentence, and are divided into parts of at most PART_WORDS.
+RUN_ON_WORDS = 50
+PART_WORDS = 13
 _CHUNK_BYTES = 16 << 20
 _OCCURRENCES = "high bigint, low bigint, id bigint, digest bigint, start int, end int, known_repeat boolean"
 
@@ -68,18 +74,39 @@ def sentence_bounds(text: str) -> list[int]:
     return bounds if bounds[-1] == len(text) else [*bounds, len(text)]
 
 
+def part_bounds(words: list[str]) -> list[int]:
+    """The words at which the parts of run-on text start, and their number at the end.
+
+    Of every `PART_WORDS` words in a row, that with the lowest hash starts a part. So a passage is divided alike
+    wherever it stands, but for at most that many words at either end.
+    """
+    hashes = np.fromiter((xxhash.xxh32_intdigest(word.encode()) for word in words), np.uint32, len(words))
+    lowest = sliding_window_view(hashes, PART_WORDS).argmin(axis=1)
+    return np.union1d(lowest + np.arange(len(lowest)), [0, len(words)]).tolist()
+
+
+def sentences_of(text: str) -> Iterator[tuple[int, int, list[str]]]:
+    """The start, end and words of each sentence, or of each part of one that runs on."""
+    for start, end in pairwise(sentence_bounds(text)):
+        words = text[start:end].split()
+        if len(words) <= RUN_ON_WORDS:
+            yield start, end, words
+        else:
+            places = [*(word.start() for word in _WORD.finditer(text, start, end)), end]
+            for first, stop in pairwise(part_bounds(words)):
+                yield places[first], places[stop], words[first:stop]
+
+
 def _occurrences(docs: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
-    starts, ends, words, counts, hashed = [], [], [], [], bytearray()
+    starts, ends, words, offsets, hashed = [], [], [], [0], bytearray()
     for text in docs["text"].to_pylist():
-        bounds = sentence_bounds(text)
-        starts += bounds[:-1]
-        ends += bounds[1:]
-        counts.append(len(bounds) - 1)
-        for start, end in pairwise(bounds):
-            sentence = text[start:end].split()
+        for start, end, sentence in sentences_of(text):
+            starts.append(start)
+            ends.append(end)
             words.append(len(sentence))
             hashed += xxhash.xxh3_128_digest(" ".join(sentence).encode())
-    owners = np.repeat(np.arange(len(docs)), counts)
+        offsets.append(len(words))
+    owners = np.repeat(np.arange(len(docs)), np.diff(offsets))
     firsts, lasts = rule.spans(np.array(words, np.int64), owners)
     runs = zip((16 * firsts).tolist(), (16 * lasts + 16).tolist())
     hashes = np.frombuffer(b"".join([xxhash.xxh3_128_digest(hashed[start:end]) for start, end in runs]), "<i8")
@@ -135,7 +162,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     First means lowest id, null last, then earliest in the text, so a document can also repeat itself. Spans are
     equal if they differ only in white space. Everything else stays as written: a null text stays null, one too
     short for a span stays whole, and a full copy becomes empty. Rows equal in id and text count as one document
-    and get the same result.
+    and get the same result. Sentences go whole or not at all, unless they run on for over `RUN_ON_WORDS` words.
     """
     removed = F.coalesce("removed", F.array().cast("array<struct<start:int,end:int>>"))
     marked = with_fact(docs, repeated_ranges(docs, rule), "removed").withColumn("removed", removed)

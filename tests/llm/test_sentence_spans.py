@@ -1,11 +1,23 @@
+import re
 from itertools import pairwise
 
+import xxhash
+
 from quern.llm.queries import texts_without_repeats
 from quern.llm.sentence_spans import SpanRule, remove_repeated_spans, sentence_bounds
-from tests.llm.support import DOCS, ODD_TEXTS, sentences, stored
+from tests.llm.support import DOCS, ODD_TEXTS, prose, sentences, stored
 from tests.support import assert_rows
 
 
+def plain_parts(sentence: str) -> list[str]:
+    words = re.findall(r"\S+\s*", sentence)
+    if len(words) <= 50:
+        return [sentence]
+    hashes = [xxhash.xxh32_intdigest(word.strip().encode()) for word in words]
+    cuts = {min(range(n, n + 13), key=hashes.__getitem__) for n in range(len(words) - 12)}
+    return ["".join(words[a:b]) for a, b in pairwise(sorted({0, *cuts, len(words)}))]
+
+
 def plain_removal(rows: list[tuple]) -> list[tuple]:
     def is_span(run: list[str]) -> bool:
         words = len(" ".join(run).split())
@@ -14,7 +26,8 @@ def plain_removal(rows: list[tuple]) -> list[tuple]:
     seen, results = set(), []
     for doc_id, text in sorted(rows):
         bounds = sentence_bounds(text)
-        parts, spans, covered = [text[a:b] for a, b in pairwise(bounds)], set(), set()
+        parts = [part for a, b in pairwise(bounds) for part in plain_parts(text[a:b])]
+        spans, covered = set(), set()
         for i in range(len(parts)):
             spans.add(next(((i, j) for j in range(i + 1, len(parts) + 1) if is_span(parts[i:j])), None))
             spans.add(next(((j, i + 1) for j in range(i, -1, -1) if is_span(parts[j : i + 1])), None))
@@ -65,3 +78,16 @@ def test_odd_texts_stay_and_a_long_loop_shrinks(table):
     line = sentences(3, 1)[0] + "\n"
     found = remove_repeated_spans(table(DOCS, *enumerate([*ODD_TEXTS, line * 30_000]))).select("doc_id", "text")
     assert_rows(found, enumerate([*ODD_TEXTS, line]))
+
+
+def test_a_passage_without_stops_is_found_wherever_it_stands(table):
+    passages = [prose(n, 51) for n in range(100)]
+    originals = [f"{prose(1000 + n, n)} {passage} {prose(2000 + n, n % 7)}" for n, passage in enumerate(passages)]
+    openings = [prose(3000 + n, n % 17) + " " for n in range(100)]
+    quoting = [f"{openings[n]}{passage} {prose(4000 + n, 20)}" for n, passage in enumerate(passages)]
+    found = remove_repeated_spans(table(DOCS, *enumerate(originals + quoting)).repartition(3)).sort("doc_id").collect()
+    assert [row.text for row in found[:100]] == originals
+    for row, opening, passage in zip(found[100:], openings, passages, strict=True):
+        [(start, end)] = row.removed
+        assert len(opening) <= start and end <= len(opening) + len(passage) + 1
+        assert len((opening + passage)[start:end].split()) >= 25

@@ -6,6 +6,7 @@ The work per order is linear in the rows, and equal rows simply fill several run
 """
 
 import random
+from itertools import batched
 from math import ceil
 
 import numpy as np
@@ -33,6 +34,21 @@ def _sort_key(features: Column) -> Column:
     return F.aggregate(features, F.lit(0.0), lambda key, feature: 3 * key + F.signum(F.col("point")[feature]))
 
 
+def with_places(points: DataFrame, feature_orders: list[list[int]]) -> DataFrame:
+    """Each row once per ``_order``, with its ``_place`` from 1 by the signs of those features, then by row_id.
+
+    Features that do not fit into one key take further stable sorts, the least significant first.
+    """
+    numbers = constant(list(range(len(feature_orders))), "array<int>")
+    placed = points.select("row_id", "point", F.explode(numbers).alias("_order"), F.col("row_id").alias("_place"))
+    key_features = list(zip(*(map(list, batched(order, _KEY_DIGITS)) for order in feature_orders)))
+    for sorts, features in enumerate(reversed(key_features)):
+        key = _sort_key(constant(list(features), "array<array<int>>")[F.col("_order")])
+        keyed = (materialize(placed) if sorts else placed).withColumnRenamed("_place", "_then").withColumn("_key", key)
+        placed = with_running(keyed, ["_order"], ["_key", "_then"], {"_place": Running(F.lit(1))}).drop("_key", "_then")
+    return placed
+
+
 def _nearest_in_run(run: pa.Table, k: int) -> pa.Table:
     run = run.sort_by("row_id")
     points, ids = as_matrix(run["point"]), run["row_id"].to_numpy()
@@ -61,11 +77,7 @@ def near_neighbours(points: DataFrame, k: int, run_length: int = RUN_LENGTH, see
     total, width = points.agg(F.count("*"), F.coalesce(F.max(F.size("point")), F.lit(1))).first()
     runs, shuffler = max(total // run_length, 1), random.Random(seed)
     orders = max(MIN_ORDERS, ceil(ORDERS_PER_DOUBLING * runs.bit_length()))
-    feature_orders = [shuffler.sample(range(width), min(width, _KEY_DIGITS)) for _ in range(orders)]
-
-    keys = F.transform(constant(feature_orders, "array<array<int>>"), _sort_key)
-    keyed = points.select("row_id", "point", F.posexplode(keys).alias("_order", "_key"))
-    placed = with_running(keyed, ["_order"], ["_key", "row_id"], {"_place": Running(F.lit(1))})
+    placed = with_places(points, [shuffler.sample(range(width), width) for _ in range(orders)])
     # The last run takes the remainder, so that none is too short to offer k neighbours.
     run_number = F.least(divide_toward_zero(F.col("_place") - 1, run_length), F.lit(runs - 1))
     candidates = (

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quern.learning.knn import classify_by_others
-from quern.operators.near_neighbours import near_neighbours
+from quern.operators.near_neighbours import near_neighbours, with_places
 from quern.operators.neighbours import nearest_neighbours
 from quern.plans.studies.queries import site_neighbours_approx
 from tests.support import assert_rows, rows_of, run_sql
@@ -64,3 +64,15 @@ def test_equal_rows_get_as_many_neighbours_as_there_are(table, size):
     equal = table("row_id bigint, point array<double>", *[(n, [1.0, -1.0]) for n in range(size)])
     counts = near_neighbours(equal, 5, run_length=16).select("row_id", F.size("neighbours"))
     assert_rows(counts, [(n, min(5, size - 1)) for n in range(size)])
+
+
+def test_wide_rows_are_sorted_by_all_their_features(table):
+    codes = np.random.default_rng(0).choice([-1.0, 0.0, 1.0], (60, 70), p=[0.01, 0.98, 0.01])
+    orders = [list(range(70)), list(reversed(range(70)))]
+    placed = with_places(table("row_id bigint, point array<double>", *enumerate(codes.tolist())), orders)
+    expected = [
+        (number, place, row_id)
+        for number, order in enumerate(orders)
+        for place, row_id in enumerate(sorted(range(60), key=lambda row: codes[row, order].tolist()), start=1)
+    ]
+    assert_rows(placed.select("_order", "_place", "row_id"), expected)

@@ -58,6 +58,26 @@ def fixed_point(number: Column, decimals: int) -> Column:
     return number.try_cast(f"decimal(38,{decimals})").cast("string")
 
 
+def rounded_numeral(numeral: Column, decimals: int, shift: int = 0) -> Column:
+    """A numeral of any size, times ten to the ``shift``, with exactly ``decimals`` decimals, halves away from zero.
+
+    It may have an exponent, and up to 38 significant digits.
+    """
+    mantissa = F.substring_index(F.upper(numeral), "E", 1)
+    exponent = F.coalesce(F.split_part(F.upper(numeral), F.lit("E"), F.lit(2)).try_cast("int"), F.lit(0)) + shift
+    # What is too long for a decimal has nothing to round, and only lacks zeros.
+    zeros = exponent + decimals - F.length(F.split_part(mantissa, F.lit("."), F.lit(2)))
+    digits = F.concat(F.replace(mantissa, F.lit(".")), F.repeat(F.lit("0"), zeros))
+    padded = F.regexp_replace(digits, f"[0-9]{{{decimals}}}$", ".$0") if decimals else digits
+    return F.coalesce(fixed_point(F.concat(mantissa, F.lit("E"), exponent) if shift else numeral, decimals), padded)
+
+
+def truncated_numeral(numeral: Column) -> Column:
+    """The whole part of a numeral of any size. One with an exponent may have up to 18 significant digits."""
+    plain = F.when(F.upper(numeral).contains("E"), rounded_numeral(numeral, 18)).otherwise(numeral)
+    return rounded_numeral(F.substring_index(plain, ".", 1), 0)
+
+
 def band(number: Column, starts: Iterable[tuple[float, str]], below: str) -> Column:
     """The label whose start is the highest one at or below the number; ``below`` under all of them."""
     label = F.lit(below)

@@ -7,6 +7,7 @@ checksum lands in second place only if the text is one complete value.
 
 from collections import defaultdict
 from collections.abc import Iterable
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from quern.operators.relational import with_computed
 
 _DOCUMENT, _SEAL = "_document", "_seal"
+_DECIMAL, _LARGEST = "decimal(38,18)", 10**20 - 1
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -60,9 +62,19 @@ def _literal_at(path: str) -> Column:
     return F.when(text_at(path).isNull(), value_at(path))
 
 
+def numeral_at(path: str) -> Column:
+    """The numeral at ``path`` as text; null if that is not a JSON number within the range of a double.
+
+    Up to 38 digits without an exponent are kept exactly. Any other number is read as the nearest double.
+    """
+    return F.get(F.regexp_extract_all(_literal_at(path), F.lit("^-?[0-9].*"), 0), 0)
+
+
 def number_at(path: str) -> Column:
-    """The decimal value at ``path``; null if that is not a JSON number."""
-    return _literal_at(path).try_cast("decimal(38,18)")
+    """The `numeral_at` a path as a decimal to compare with limits. From 1e20 on, it is the largest of its sign."""
+    numeral = numeral_at(path)
+    largest = F.when(numeral.startswith("-"), Decimal(-_LARGEST)).when(numeral.isNotNull(), Decimal(_LARGEST))
+    return F.coalesce(numeral.try_cast(_DECIMAL), largest.cast(_DECIMAL))
 
 
 def flag_at(path: str) -> Column:

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quern.functions.numbers import fixed_point
-from quern.operators.documents import flag_at, has_object, number_at, text_at, with_document
+from quern.functions.numbers import rounded_numeral, truncated_numeral
+from quern.operators.documents import flag_at, has_object, number_at, numeral_at, text_at, with_document
+from quern.operators.relational import with_computed
 from quern.plans.sensors.calibration import noise_level
 from quern.plans.sensors.levels import gas_detected
 from quern.plans.sensors.messages import NUMERIC_SENSORS, TOPIC_PREFIX, as_messages, on_off
@@ -12,11 +13,13 @@ from quern.plans.sensors.messages import NUMERIC_SENSORS, TOPIC_PREFIX, as_messa
 COMBINED_TOPIC = TOPIC_PREFIX + "all"
 CLOUD_TOPIC = "cloud/publish"
 DEFAULT_CHANNEL = "campus/air"
-MICROGRAMS_PER_MILLIGRAM = 1000
+# Micrograms and milligrams are this many decimal places apart.
+_MILLI_PLACES = 3
+_MEASURED = ("temperature", "humidity", "light", "noise", "dust", "co2")
 _PATHS = {
     COMBINED_TOPIC: [*NUMERIC_SENSORS, "motion", "clap"],
     CLOUD_TOPIC: [
-        *(f"message.{name}.value" for name in ("temperature", "humidity", "light", "noise", "dust", "co2")),
+        *(f"message.{name}.value" for name in _MEASURED),
         *(f"message.{name}.detected" for name in ("gas", "motion", "clap")),
     ],
 }
@@ -26,57 +29,69 @@ def _documents(messages: DataFrame, topic: str) -> DataFrame:
     return with_document(messages.where(F.col("topic") == topic), F.col("payload"), _PATHS[topic])
 
 
+def _json_object(**members: Column) -> Column:
+    """An object of members that are JSON text already, so that numbers keep all digits. Null if any member is."""
+    named = (F.concat(F.lit(f'{"," if n else "{"}"{name}":'), text) for n, (name, text) in enumerate(members.items()))
+    return F.concat(*named, F.lit("}"))
+
+
+def _json_value(value: Column) -> Column:
+    return F.regexp_replace(F.to_json(F.array(value)), r"\A\[|\]\z", "")
+
+
 def build_envelopes(messages: DataFrame, channel: str = DEFAULT_CHANNEL) -> DataFrame:
     """The cloud envelope for every combined message that has all its values."""
 
-    def measured(name: str, value: Column, unit: str) -> Column:
-        return F.struct(value.alias("value"), F.lit(unit).alias("unit")).alias(name)
+    def measured(value: Column, unit: str) -> Column:
+        return _json_object(value=value.cast("string"), unit=F.lit(f'"{unit}"'))
 
-    def detected(name: str, flag: Column) -> Column:
-        return F.struct(flag.alias("detected")).alias(name)
+    def detected(flag: Column) -> Column:
+        return _json_object(detected=flag.cast("string"))
 
     fields = F.struct(
-        *[number_at(name).alias(name) for name in NUMERIC_SENSORS],
+        *[numeral_at(name).alias(name) for name in ("temperature", "humidity", "light", "dust", "co2")],
+        *[number_at(name).alias(name) for name in ("sound", "gas")],
         *[text_at(name).alias(name) for name in ("motion", "clap")],
     )
     complete = _documents(messages, COMBINED_TOPIC).select("msg_seq", "device_id", F.inline(F.array(fields))).dropna()
-    light = F.col("light")
-    message = F.struct(
-        measured("temperature", F.round("temperature", 1), "C"),
-        measured("humidity", F.round("humidity"), "%"),
-        measured("light", F.when(light < 0, F.ceil(light)).otherwise(F.floor(light)), "lux"),
-        measured("noise", noise_level(F.col("sound")), "level"),
-        measured("dust", F.round(F.round("dust", -1) / MICROGRAMS_PER_MILLIGRAM, 2), "mg/m3"),
-        detected("gas", gas_detected(F.col("gas"))),
-        detected("motion", F.col("motion") == "ON"),
-        detected("clap", F.col("clap") == "ON"),
-        measured("co2", F.round("co2"), "ppm"),
-        "device_id",
+    message = _json_object(
+        temperature=measured(rounded_numeral(F.col("temperature"), 1), "C"),
+        humidity=measured(rounded_numeral(F.col("humidity"), 0), "%"),
+        light=measured(truncated_numeral(F.col("light")), "lux"),
+        noise=measured(noise_level(F.col("sound")), "level"),
+        dust=measured(rounded_numeral(F.col("dust"), 2, -_MILLI_PLACES), "mg/m3"),
+        gas=detected(gas_detected(F.col("gas"))),
+        motion=detected(F.col("motion") == "ON"),
+        clap=detected(F.col("clap") == "ON"),
+        co2=measured(rounded_numeral(F.col("co2"), 0), "ppm"),
+        device_id=_json_value(F.col("device_id")),
     )
-    envelope = F.to_json(F.struct(F.lit(channel).alias("topic"), message.alias("message")))
+    envelope = _json_object(topic=_json_value(F.lit(channel)), message=message)
     return complete.select("msg_seq", envelope.alias("envelope"))
 
 
 def unpack_envelopes(messages: DataFrame) -> DataFrame:
     """Cloud envelopes as plain per-sensor messages. A missing or mistyped value skips only its own."""
+    numerals = F.struct(*(numeral_at(f"message.{name}.value").alias(name) for name in _MEASURED))
+    envelopes = with_computed(_documents(messages, CLOUD_TOPIC).where(has_object("message")), "_numerals", numerals)
 
-    def value(name: str) -> Column:
-        return number_at(f"message.{name}.value")
+    def value(name: str, decimals: int, shift: int = 0) -> Column:
+        return rounded_numeral(F.col("_numerals")[name], decimals, shift)
 
     def flag(name: str) -> Column:
         return on_off(flag_at(f"message.{name}.detected"))
 
     payloads = {
-        "temperature": fixed_point(value("temperature"), 1),
-        "humidity": fixed_point(value("humidity"), 1),
-        "light": fixed_point(value("light"), 1),
-        "sound": fixed_point(value("noise"), 0),
-        "dust": fixed_point(F.round(value("dust"), 4) * MICROGRAMS_PER_MILLIGRAM, 1),
-        "co2": fixed_point(value("co2"), 0),
+        "temperature": value("temperature", 1),
+        "humidity": value("humidity", 1),
+        "light": value("light", 1),
+        "sound": value("noise", 0),
+        "dust": value("dust", 1, _MILLI_PLACES),
+        "co2": value("co2", 0),
         # An envelope only says whether gas was detected, so the raw value is a placeholder.
         "gas": F.lit("0"),
         "gas_detected": flag("gas"),
         "motion": flag("motion"),
         "clap": flag("clap"),
     }
-    return as_messages(_documents(messages, CLOUD_TOPIC).where(has_object("message")), "msg_seq", payloads)
+    return as_messages(envelopes, "msg_seq", payloads)

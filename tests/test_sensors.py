@@ -1,5 +1,6 @@
 import json
 from bisect import bisect_left, bisect_right
+from decimal import ROUND_DOWN, ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 
@@ -89,6 +90,27 @@ def test_a_mistyped_value_skips_only_its_own_message(feed):
     )
 
 
+def test_numbers_of_any_size_pass_through_envelopes(feed):
+    def written(numeral: str, decimals: int, shift: int = 0, rounding: str = ROUND_HALF_UP) -> str:
+        with localcontext(prec=400, rounding=rounding):
+            return f"{Decimal(numeral).scaleb(shift):z.{decimals}f}"
+
+    numerals = ["1e20", "-2.5E+37", "1.25e300", "9" * 38, "-" + "7" * 30 + ".65", "0.04" + "9" * 20, "-1e-300", "19e-1"]
+    names = ("temperature", "humidity", "light", "sound", "gas", "dust", "co2")
+    flat = ["{" + "".join(f'"{name}":{n},' for name in names) + '"motion":"ON","clap":"ON"}' for n in numerals]
+    envelopes = sorted(rows_of(cloud.build_envelopes(feed(*[("sensors/all", payload) for payload in flat]))))
+    for n, (_, envelope) in zip(numerals, envelopes, strict=True):
+        message = json.loads(envelope, parse_float=str, parse_int=str)["message"]
+        values = [message[name]["value"] for name in ("temperature", "co2", "dust", "light")]
+        assert values == [written(n, 1), written(n, 0), written(n, 2, -3), written(n, 0, rounding=ROUND_DOWN)]
+        is_huge = float(n) > 1000
+        assert (message["gas"]["detected"], message["noise"]["value"]) == (is_huge, "10" if is_huge else "1")
+
+    sent = feed(*[("cloud/publish", '{"message":{"dust":{"value":' + n + "}}}") for n in numerals])
+    dust = cloud.unpack_envelopes(sent).where("topic = 'sensors/dust'").select("msg_seq", "payload")
+    assert_rows(dust, enumerate(written(n, 1, 3) for n in numerals))
+
+
 def test_the_combined_message_holds_the_separate_ones(spark, small_dir, tmp_path):
     separate = run_device_publish(read_table(spark, small_dir, "device_samples"), str(tmp_path))
     combined = rows_of(spark.read.parquet(str(tmp_path / "combined")))

@@ -121,13 +121,35 @@ def _occurrences(docs: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     return _mark_known_repeats(pa.record_batch(found))
 
 
+def _sorted_by(found: pa.RecordBatch, names: list[str]) -> pa.RecordBatch:
+    return found.sort_by([(name, "ascending") for name in names])
+
+
+def _opens_group(found: pa.RecordBatch, names: list[str]) -> np.ndarray:
+    """For each row, whether it differs from the one before in any of these columns."""
+    opens = np.ones(len(found), bool)
+    opens[1:] = np.any([values[1:] != values[:-1] for values in map(np.asarray, found.select(names).columns)], axis=0)
+    return opens
+
+
+def _united(repeats: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for each stretch of a document that overlapping or touching repeats cover."""
+    repeats = _sorted_by(repeats, ["id", "digest", "start"])
+    # Laying the documents far apart on one line lets a single running maximum serve them all.
+    origins = np.cumsum(_opens_group(repeats, ["id", "digest"])) << 32
+    reach = np.maximum.accumulate(origins + repeats["end"].to_numpy())
+    opens = origins + repeats["start"].to_numpy() > np.append(0, reach)[:-1]
+    ends = pa.array((reach - origins)[np.roll(opens, -1)], pa.int32())
+    return repeats.filter(opens).drop_columns("end").append_column("end", ends)
+
+
 def _mark_known_repeats(found: pa.RecordBatch) -> pa.RecordBatch:
-    """Flag the occurrences that are not even first in their own chunk, and drop those listed twice."""
-    found = found.sort_by([(name, "ascending") for name in found.schema.names])
-    as_previous = np.zeros((found.num_columns, len(found)), bool)
-    for same, values in zip(as_previous, map(np.asarray, found.columns)):
-        same[1:] = values[1:] == values[:-1]
-    return found.append_column("known_repeat", pa.array(as_previous[:2].all(axis=0))).filter(~as_previous.all(axis=0))
+    """Each span's first occurrence in this chunk, and the flagged stretches that its other occurrences cover."""
+    found = _sorted_by(found, found.schema.names)
+    is_first = _opens_group(found, ["high", "low"])
+    repeats = _united(found.filter(~is_first & _opens_group(found, found.schema.names)))
+    marked = pa.concat_batches([found.filter(is_first), repeats])
+    return marked.append_column("known_repeat", pa.array(np.arange(len(marked)) >= is_first.sum()))
 
 
 def _hash_spans(rule: SpanRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,8 +161,8 @@ def _hash_spans(rule: SpanRule, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 def repeated_ranges(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Per document ``key`` that has any, the ``removed`` code-point ranges that repeat an earlier span.
 
-    Only one occurrence per chunk of input contends to be first. The others are known to be repeats and are
-    spread by their document, so a passage that fills a third of the corpus does not fill a task.
+    Only one occurrence per chunk of input contends to be first. The others are known to be repeats, and are
+    united and spread by their document, so a passage that fills a third of the corpus does not fill a task.
     """
     keyed = docs.select(row_key().alias("key"), whole_text().alias("text")).select("key.*", "text")
     occurrences = keyed.mapInArrow(partial(_hash_spans, rule), _OCCURRENCES)

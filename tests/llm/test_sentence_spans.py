@@ -91,3 +91,10 @@ def test_a_passage_without_stops_is_found_wherever_it_stands(table):
         [(start, end)] = row.removed
         assert len(opening) <= start and end <= len(opening) + len(passage) + 1
         assert len((opening + passage)[start:end].split()) >= 25
+
+
+def test_one_word_over_and_over_keeps_only_its_first_and_last_part(table):
+    expected = [(1, "again " * 14), (2, "")]
+    assert plain_removal([(1, "again " * 100), (2, "again " * 60)]) == expected
+    found = remove_repeated_spans(table(DOCS, (1, "again " * 100_000), (2, "again " * 60)).repartition(2))
+    assert_rows(found.select("doc_id", "text"), expected)

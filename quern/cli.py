@@ -107,7 +107,7 @@ def _record_history(messages: DataFrame, output_dir: str) -> DataFrame:
 
 def _write_report(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> DataFrame:
     """Run a named report over a folder of Parquet tables, and write its result as Parquet."""
-    REPORTS[name](spark, data_dir).write.parquet(f"{output_dir}/{name}", mode="overwrite")
+    REPORTS[name](spark, data_dir).write.parquet(f"{output_dir}/{name}")
     return spark.read.parquet(f"{output_dir}/{name}")
 
 

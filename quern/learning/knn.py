@@ -12,6 +12,7 @@ from quern.learning.settings import NeighbourSetting
 from quern.operators.bounded import constant
 from quern.operators.neighbours import nearest_neighbours
 from quern.operators.relational import with_computed
+from quern.sources import files
 from quern.workspace import materialize
 
 # Trials share a list of this many times k neighbours per row.
@@ -93,7 +94,8 @@ class NeighbourModel:
 
     def save(self, path: str) -> None:
         """Store the rows under ``model`` with the signature beside them, replacing earlier ones."""
-        self.known.select("row_id", "label", "point").write.parquet(f"{path}/model", mode="overwrite")
+        folder = files.replaceable(self.known.sparkSession, f"{path}/model")
+        self.known.select("row_id", "label", "point").write.parquet(folder, mode="overwrite")
         self.signature.save(self.known.sparkSession, path, k=self.k)
 
     @classmethod

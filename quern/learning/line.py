@@ -50,6 +50,7 @@ def fit_line(points: DataFrame) -> DataFrame:
 
 def save_line(line: DataFrame, path: str) -> None:
     """Store a fitted line with its range, replacing an earlier one."""
+    files.replaceable(line.sparkSession, path)
     line.select("slope", "intercept", "x_min", "x_max").write.parquet(path, mode="overwrite")
 
 

@@ -15,6 +15,7 @@ from quern.learning.examples import Examples, Signature
 from quern.learning.features import term_factors, term_names
 from quern.learning.settings import ForestSetting, LogisticSetting
 from quern.operators.bounded import local_frame
+from quern.sources import files
 
 INTERCEPT = "(intercept)"
 CHART_TERMS = 15
@@ -45,7 +46,8 @@ class Fitted:
 
     def save(self, path: str) -> None:
         """Store the pipeline under ``model`` with the signature beside it, replacing earlier ones."""
-        self.model.write().session(self.spark).overwrite().save(f"{path}/model")
+        folder = files.replaceable(self.spark, f"{path}/model", files.PIPELINE_NAMES)
+        self.model.write().session(self.spark).overwrite().save(folder)
         self.signature.save(self.spark, path, terms=self.terms)
 
     @classmethod

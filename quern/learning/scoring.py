@@ -34,7 +34,7 @@ def classify_table(table: DataFrame, model: Fitted | NeighbourModel, id_column:
 
 
 def run_scoring(table: DataFrame, model_path: str, output_dir: str, id_column: str = "row_id") -> DataFrame:
-    """Classify a table with a saved model, write the ``predictions``, and return them as read back."""
+    """Classify a table with a saved model, write the new folder ``predictions``, and return it as read back."""
     predictions = classify_table(table, load_classifier(table.sparkSession, model_path), id_column)
-    predictions.write.parquet(f"{output_dir}/predictions", mode="overwrite")
+    predictions.write.parquet(f"{output_dir}/predictions")
     return table.sparkSession.read.schema(predictions.schema).parquet(f"{output_dir}/predictions")

@@ -66,14 +66,14 @@ def logger_feed(samples: DataFrame, interval: timedelta = PUBLISH_INTERVAL) -> D
 
 
 def run_device_publish(samples: DataFrame, output_dir: str, interval: timedelta = PUBLISH_INTERVAL) -> DataFrame:
-    """Write a fleet's per-sensor ``messages`` and its ``combined`` JSON messages; return the former."""
+    """Write a fleet's per-sensor ``messages`` and its ``combined`` JSON ones to new folders; return the former."""
     published = materialize(published_values(_distinct(samples), interval))
     sensors = published.drop(*_ORIGIN).columns
     separate = as_messages(published, "sample_id", {name: F.col(name).cast("string") for name in sensors})
     combined = as_messages(published, "sample_id", {"all": F.to_json(F.struct(*sensors))})
     run_concurrently(
         samples.sparkSession,
-        lambda: separate.write.parquet(f"{output_dir}/messages", mode="overwrite"),
-        lambda: combined.write.parquet(f"{output_dir}/combined", mode="overwrite"),
+        lambda: separate.write.parquet(f"{output_dir}/messages"),
+        lambda: combined.write.parquet(f"{output_dir}/combined"),
     )
     return samples.sparkSession.read.schema(separate.schema).parquet(f"{output_dir}/messages")

@@ -65,4 +65,4 @@ def read_named_csv(
 
 def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
     """Replace the CSV data set at ``path``. Every part file has the header."""
-    rows.write.mode("overwrite").options(**DIALECT, sep=separator).csv(path)
+    rows.write.mode("overwrite").options(**DIALECT, sep=separator).csv(files.replaceable(rows.sparkSession, path))

@@ -6,6 +6,10 @@ from contextlib import closing
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# What a Spark writer leaves in its folder, and what a Spark ML pipeline does.
+_OUTPUT_NAMES = "{part-[0-9]*,_SUCCESS,_temporary,.*.crc}"
+PIPELINE_NAMES = "{metadata,stages}"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
@@ -50,6 +54,19 @@ def require(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
+def replaceable(spark: SparkSession, path: str, names: str = _OUTPUT_NAMES) -> str:
+    """Return ``path`` if it is free or holds only an earlier output, whose entries match the glob ``names``.
+
+    Anything else there is an error, so that a mistyped output path cannot wipe a folder of other files.
+    """
+    file_system, hadoop_path = locate(spark, path)
+    if file_system.exists(hadoop_path):
+        outputs = file_system.listStatus(hadoop_path, spark._jvm.org.apache.hadoop.fs.GlobFilter(names))
+        if file_system.getFileStatus(hadoop_path).isFile() or len(outputs) < len(file_system.listStatus(hadoop_path)):
+            raise FileExistsError(f"Not replacing {path}: it holds something other than an earlier output.")
+    return path
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, hadoop_path = locate(spark, pattern)

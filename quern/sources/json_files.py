@@ -32,14 +32,14 @@ def write_json_arrays(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_
 
     objects = rows.select(F.to_json(F.struct("*"), KEEP_NULLS))
     arrays = objects.mapInArrow(as_arrays, "value string")
-    arrays.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
+    arrays.write.mode("overwrite").option("maxRecordsPerFile", 1).text(files.replaceable(rows.sparkSession, path))
     if not files.size_of(rows.sparkSession, path):
         local_frame(rows.sparkSession, [("[]",)], "value string").write.mode("overwrite").text(path)
 
 
 def write_json_object(row: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` with one file holding the only row as a bare JSON object."""
-    row.write.mode("overwrite").options(**KEEP_NULLS).json(path)
+    row.write.mode("overwrite").options(**KEEP_NULLS).json(files.replaceable(row.sparkSession, path))
 
 
 def _elements(spark: SparkSession, path: str, element_type: DataType) -> DataFrame:

@@ -199,3 +199,16 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})) == "/shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("write", [write_csv, write_json_arrays])
+def test_an_output_replaces_nothing_but_an_earlier_output(spark, tmp_path, write):
+    out, rows = tmp_path / "out", spark.range(3)
+    write(rows, str(out))
+    write(rows, str(out))
+    (out / "notes.txt").write_text("mine")
+    before = sorted(out.iterdir())
+    for occupied in (tmp_path, out, out / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write(rows, str(occupied))
+    assert sorted(out.iterdir()) == before and (out / "notes.txt").read_text() == "mine"

@@ -5,6 +5,9 @@ largest shard is as small as any such cutting allows. A binary search finds that
 filling shards greedily. The search never sees the whole line. It treats the groups that it does not know as
 divisible, which can only lower the answer, then looks up the groups around its cuts and searches again. Once
 every cut falls between two groups, the lower bound has been reached by a real partition and is the optimum.
+
+A group that exceeds the capacity gets a shard to itself. No cutting could make that shard smaller, and so the
+other shards are balanced among themselves instead of being filled to the size of one huge group of copies.
 """
 
 from bisect import bisect_left, bisect_right
@@ -27,13 +30,15 @@ _GROUP = ("digest", "text_crc32", "size")
 
 
 def greedy_cuts(known: Sequence[Extent], total: int, capacity: int, shards: int) -> list[int]:
-    """Where each shard ends if it takes all it can without dividing one of the sorted ``known`` groups."""
+    """Where each shard ends if it takes all that fits, or else one group, dividing none of the sorted ``known``."""
     cuts = [0]
     for _ in range(shards):
         limit = min(cuts[-1] + capacity, total)
         before = bisect_right(known, (limit, total))
-        divides_group = before and limit < known[before - 1][1]
-        cuts.append(known[before - 1][0] if divides_group else limit)
+        start, end = known[before - 1] if before else (0, 0)
+        if limit < end:
+            limit = start if start > cuts[-1] else end
+        cuts.append(limit)
     return cuts[1:]
 
 
@@ -79,8 +84,8 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     """Per row only doc_id, size (UTF-8 bytes plus one), text_crc32, shard and slot (from 0, in id order).
 
     Equal texts share a shard, and null equals empty. Repeated rows count and get a slot each. A row without an
-    id is ordered by the hash of its text. A group that outweighs an even share sets the capacity, and the last
-    shards may then stay empty, as they do when there are fewer groups than shards. No text is shuffled.
+    id is ordered by the hash of its text. A group that outweighs the other shards has one to itself. The last
+    shards may stay empty if there are few groups for each. No text is shuffled.
     """
     if shards < 1:
         raise ValueError("At least one shard is required.")

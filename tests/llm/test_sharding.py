@@ -17,11 +17,17 @@ def extents_of(sizes) -> list[tuple[int, int]]:
 
 
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=8), st.integers(1, 4))
-def test_the_capacity_is_the_least_of_all_partitions(sizes, shards):
-    ends = list(accumulate(sizes))
-    partitions = combinations_with_replacement(ends, shards - 1)
-    best = min(max(b - a for a, b in pairwise([0, *cuts, ends[-1]])) for cuts in partitions)
-    assert smallest_capacity(extents_of(sizes), ends[-1], shards) == best
+def test_the_largest_shard_and_the_capacity_are_the_least_of_all_partitions(sizes, shards):
+    groups, total = extents_of(sizes), sum(sizes)
+
+    def largest(cuts: list[int], but_for=()) -> int:
+        return max((b - a for a, b in pairwise([0, *cuts]) if (a, b) not in but_for), default=0)
+
+    partitions = [[*cuts, total] for cuts in combinations_with_replacement(accumulate(sizes), shards - 1)]
+    capacity = smallest_capacity(groups, total, shards)
+    found = greedy_cuts(groups, total, capacity, shards)
+    assert found in partitions and largest(found) == min(map(largest, partitions))
+    assert capacity == min(largest(cuts, but_for=groups) for cuts in partitions)
 
 
 def test_looking_up_few_groups_finds_the_cuts_of_knowing_all(table):
@@ -55,6 +61,13 @@ def test_a_huge_group_stays_whole_and_repeats_get_a_slot_each(table):
     assert_rows(placed, [(1, 1, 0, 0), (5, 1, 0, 1), (2, 100, 1, 0), (4, 100, 1, 1), (4, 100, 1, 2), (3, 3, 2, 0)])
 
 
+def test_copies_that_are_a_third_of_the_corpus_leave_the_other_shards_even(spark):
+    docs = spark.range(9000).selectExpr("id AS doc_id", "lpad(if(id BETWEEN 2400 AND 8399 AND id % 2 = 0, -1, id), 9, '.') AS text")
+    loads = sorted(load for _, load in rows_of(assign_shards(docs, 16).groupBy("shard").sum("size")))
+    assert len(loads) == 16 and loads[-1] == 30_000
+    assert loads[-2] <= 1.1 * 60_000 / 15
+
+
 def test_rows_without_ids_are_placed(table):
     rows = rows_of(assign_shards(table(DOCS, *((None, text) for text in ODD_TEXTS)), 1))
     assert sorted(slot for *_, slot in rows) == list(range(len(ODD_TEXTS)))

@@ -1,4 +1,4 @@
-"""Finding benchmark items in a corpus, verbatim or with some words changed, without shuffling the corpus.
+"""Finding benchmark items in a corpus, verbatim or with some words changed, by scanning the corpus in place.
 
 A window of an item's size starts at every word of every document. Windows and items are hashed by repeated CGK
 walks (see `quern.llm.cgk`), and each item that shares a key with a window is confirmed by its exact edit distance.
@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from quern.llm.batches import code_points, cut_bytes, map_texts, offsets_of, per_worker
 from quern.llm.cgk import PADDING, WalkHashes, infix_distance
-from quern.llm.rows import whole_text
+from quern.llm.rows import row_key, whole_text, with_fact
 from quern.operators.arrays import ship_with_tasks
-from quern.operators.relational import unused_name, with_computed
+from quern.operators.bounded import BROADCAST_ROWS
+from quern.operators.relational import union_all, unused_name, with_computed
 from quern.workspace import materialize
 
 BLOCK_CHARS = 2_000_000
@@ -186,6 +187,14 @@ def _searches(benchmark: DataFrame, rule: MatchRule, block_chars: int) -> Iterat
         yield map_texts(whole_text(), MATCHES, search, _CHUNK_BYTES)
 
 
+def _matches_by_key(docs: DataFrame, searches: list[Column], name: str) -> DataFrame:
+    """Per document ``key`` that has any, the matches of all searches. Each is one scan that stores only its hits."""
+    scans = (docs.select(row_key().alias("key"), F.explode(search).alias("match")) for search in searches)
+    hits = union_all(map(materialize, scans))
+    matches = hits.groupBy("key").agg(F.collect_set("match").alias(name))
+    return F.broadcast(matches) if hits.count() <= BROADCAST_ROWS else matches
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -197,12 +206,13 @@ def find_contamination(
 
     Case, punctuation and spacing do not count. A null text holds nothing, and an item without a word is in
     nothing. Repeated items are reported once, and an item without an id as null. A benchmark of any size is
-    taken in bounded blocks, with one pass over the documents each.
+    taken in bounded blocks, with one pass over the documents each. The last pass joins in the hits of the others,
+    and shuffles the texts only if those hits are too many to broadcast.
     """
-    found = unused_name(docs, "_matches")
-    rows = docs.withColumn(found, F.array().cast(MATCHES))
-    for block, search in enumerate(_searches(benchmark, rule, block_chars)):
-        rows = with_computed(materialize(rows) if block else rows, found, F.concat(found, search))
+    found, nothing = unused_name(docs, "_matches"), F.array().cast(MATCHES)
+    *earlier, last = list(_searches(benchmark, rule, block_chars)) or [nothing]
+    rows = with_fact(docs, _matches_by_key(docs, earlier, found), found) if earlier else docs.withColumn(found, nothing)
+    rows = with_computed(rows, found, F.concat(F.coalesce(found, nothing), last))
     return rows.drop(name).withColumn(name, F.sort_array(found)).drop(found)
 
 

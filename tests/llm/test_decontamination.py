@@ -77,6 +77,18 @@ def test_blocks_of_items_and_odd_rows(table):
     assert matches == {5: [5], len(texts) - 1: [None, 1]}
 
 
+def test_a_benchmark_in_blocks_gives_the_same_matches_without_copying_the_corpus(spark, table, tmp_path):
+    items = [prose(seed, 20) for seed in range(8)]
+    benchmark, every = table(ITEMS, *enumerate(items)), " ".join(items)
+    rows = [(1, every), (1, every), (1, items[2]), (None, items[5]), (2, None), (3, prose(99, 40))]
+    table(DOCS, *rows).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs").selectExpr("*", "7 AS key", "8 AS _matches")
+    whole, in_blocks = find_contamination(docs, benchmark), find_contamination(docs, benchmark, block_chars=500)
+    assert sorted(map(repr, in_blocks.collect())) == sorted(map(repr, whole.collect()))
+    assert sorted(len(row.matches) for row in in_blocks.collect()) == [0, 0, 1, 1, 8, 8]
+    assert sorted(in_blocks.inputFiles()) == sorted(docs.inputFiles())
+
+
 def test_only_contaminated_rows_go(table):
     clean = [(1, None), (None, prose(2, 30)), (2, ""), (2, "")]
     docs = table(DOCS, *clean, (3, prose(1, 30)))

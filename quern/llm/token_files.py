@@ -101,9 +101,12 @@ def write_token_files(
     sizes.select("part", before.alias("part_start")).write.parquet(f"{path}/parts")
 
 
+def _parts(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("part int, part_start bigint").parquet(f"{path}/parts")
+
+
 def _located_shards(spark: SparkSession, path: str) -> DataFrame:
-    parts = broadcast_if_small(spark.read.schema("part int, part_start bigint").parquet(f"{path}/parts"))
-    shards = spark.read.schema(_SHARDS).parquet(f"{path}/shards").join(parts, "part")
+    shards = spark.read.schema(_SHARDS).parquet(f"{path}/shards").join(broadcast_if_small(_parts(spark, path)), "part")
     return shards.withColumn("start", F.col("part_start") + F.col("offset"))
 
 
@@ -129,7 +132,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
-    """The ids at the corpus positions from ``start`` up to ``stop``, as one (start, ids) row per shard touched."""
+    """The ids at the corpus positions from ``start`` up to ``stop``, as one (start, ids) row per shard touched.
+
+    The files that hold the range are looked up first, so the scan skips all others by their statistics.
+    """
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _each_shard(batches):
@@ -137,8 +143,10 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
             ids = _unpack(shard).expand(first, last).astype(np.int32)
             yield pa.record_batch({"start": [shard["start"] + first], "ids": [ids]})
 
+    holders = (F.max(F.when(F.col("part_start") <= place, F.col("part")).otherwise(0)) for place in (start, stop - 1))
+    shards = _located_shards(spark, path).where(F.col("part").between(*_parts(spark, path).agg(*holders).first()))
     overlaps = F.greatest("start", F.lit(start)) < F.least(F.col("start") + F.col("n_tokens"), F.lit(stop))
-    return _located_shards(spark, path).where(overlaps).mapInArrow(expand, "start bigint, ids array<int>")
+    return shards.where(overlaps).mapInArrow(expand, "start bigint, ids array<int>")
 
 
 ship_with_tasks(__name__)

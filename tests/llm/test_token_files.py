@@ -19,7 +19,7 @@ from quern.llm.segments import SegmentEncoder, tokenizer_file
 from quern.llm.token_files import read_token_files, read_token_range, write_token_files
 from quern.llm.token_ids import load_encoder
 from tests.llm.support import DOCS, ODD_TEXTS, prose, stored
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, plan_of, rows_of
 
 
 def library_ids(texts: list[str | None], name: str = BYTE_TOKENIZER) -> list[list[int]]:
@@ -84,3 +84,19 @@ def test_odd_rows_file_order_and_random_access(spark, table, tmp_path):
     assert pieces[0][0] == 5 and list(chain(*(own for _, own in pieces))) == list(chain(*ids))[5:5000]
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_files(docs, path, tokenizer_file(BYTE_TOKENIZER), end_id=7)
+
+
+def test_a_range_is_read_from_its_own_files_only(spark, table, tmp_path):
+    texts, path = [prose(seed, 5) for seed in range(40)], str(tmp_path)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_token_files(table(DOCS, *enumerate(texts)), path, tokenizer_file(BYTE_TOKENIZER), end_id=0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    ids = [token for own in library_ids(texts) for token in (*own, 0)]
+    _, _, third, fourth, *_ = sorted(pq.read_table(tmp_path / "parts")["part_start"].to_pylist())
+    for start, stop in [(third, fourth), (third - 1, fourth + 1), (0, 0), (len(ids) - 1, len(ids) + 9)]:
+        pieces = sorted(rows_of(read_token_range(spark, path, start, stop)))
+        assert [token for _, own in pieces for token in own] == ids[start:stop]
+    plan = plan_of(read_token_range(spark, path, third, fourth))
+    assert "GreaterThanOrEqual(part,2), LessThanOrEqual(part,2)" in plan

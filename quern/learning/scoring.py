@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from quern.learning.examples import Signature
 from quern.learning.features import as_point, with_row_ids
+from quern.learning.forests import StoredForest
 from quern.learning.knn import NeighbourModel
-from quern.learning.models import Fitted
+from quern.learning.models import Fitted, Model
 
 
-def load_classifier(spark: SparkSession, path: str) -> Fitted | NeighbourModel:
+def load_classifier(spark: SparkSession, path: str) -> Model | NeighbourModel:
     """The classifier that a study saved at ``path``, of whichever kind it is."""
     _, details = Signature.load(spark, path)
-    return (NeighbourModel if "k" in details else Fitted).load(spark, path)
+    return (NeighbourModel if "k" in details else StoredForest if "edges" in details else Fitted).load(spark, path)
 
 
-def classify_table(table: DataFrame, model: Fitted | NeighbourModel, id_column: str) -> DataFrame:
+def classify_table(table: DataFrame, model: Model | NeighbourModel, id_column: str) -> DataFrame:
     """Per row its id, the ``inputs`` as the model prepares them, and the name of the ``predicted`` class.
 
     A row gets no class if it lacks an input for which the model has no stand-in.

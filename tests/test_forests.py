@@ -1,5 +1,7 @@
 """Forests that are stored as tables, against Spark ML's own predictions."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
@@ -9,7 +11,7 @@ from quern.learning import forests
 from quern.learning.models import fit_forest
 from quern.learning.scoring import load_classifier
 from quern.learning.settings import ForestSetting
-from tests.support import rows_of
+from tests.support import assert_rows, rows_of
 from tests.test_learning import examples_of
 
 
@@ -55,3 +57,14 @@ def test_bins_keep_rare_codes_apart_and_share_out_measures(table):
     assert edges == [[20 * step - 0.5 for step in range(1, 32)], [0.5, 1.0], []]
     odd = table("point array<double>", ([-np.inf, np.inf, 7.0],))
     assert rows_of(odd.select(forests._cell(edges).alias("cell"))) == [([1, 3, 1],)]
+
+
+def test_rows_of_one_cell_are_fitted_as_one_repeatable_weight(table, groves):
+    examples, setting = noisy_examples(table, 3), ForestSetting(3, max_depth=3, min_leaf=40, max_features="all")
+    predictions = fit_forest(examples, setting, 0).predict(examples)
+    assert len(groves) == 3 and all(rows <= 2 * 3**3 for rows, _ in groves)
+    assert predictions.where("label = predicted").count() > 0.75 * examples.size
+    shuffled = replace(examples, rows=examples.rows.repartition(5))
+    assert_rows(fit_forest(shuffled, setting, 0).predict(examples), rows_of(predictions))
+    stumps = fit_forest(examples, replace(setting, min_leaf=400), 0)
+    assert stumps.nodes.count() == 3 and {share for _, share, _ in rows_of(stumps.importances())} == {0}

@@ -68,3 +68,10 @@ def test_rows_of_one_cell_are_fitted_as_one_repeatable_weight(table, groves):
     assert_rows(fit_forest(shuffled, setting, 0).predict(examples), rows_of(predictions))
     stumps = fit_forest(examples, replace(setting, min_leaf=400), 0)
     assert stumps.nodes.count() == 3 and {share for _, share, _ in rows_of(stumps.importances())} == {0}
+
+
+def test_a_large_forest_grows_a_few_different_trees_at_a_time(table, groves):
+    forest = fit_forest(noisy_examples(table, 100), ForestSetting(5, max_depth=4), 0)
+    assert sorted(model.getNumTrees for _, model in groves) == [1, 2, 2]
+    roots = dict(rows_of(forest.nodes.where("node = 0").select("tree", "decrease")))
+    assert sorted(roots) == list(range(5)) and len(set(roots.values())) == 5

@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from quern.learning import features, knn, metrics, profile, search, splits, validation
@@ -223,3 +224,23 @@ def test_the_grid_is_clipped_and_a_tie_keeps_the_start(monkeypatch):
     assert sorted({setting.l1_ratio for setting in grid}) == [0.01, 0.06, 0.11, 0.16, 0.21]
     monkeypatch.setattr(search, "cross_validated_f1", lambda _, settings, folds: [0.5] * len(settings))
     assert search.refine(None, start).chosen == start
+
+
+@pytest.fixture
+def tasks_of_fits(monkeypatch):
+    """Allow a task 50,000 bytes, and list the number of tasks of each fit."""
+    tasks, fit = [], Pipeline.fit
+
+    def recorded(pipeline, rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return fit(pipeline, rows)
+
+    monkeypatch.setattr(Pipeline, "fit", recorded)
+    monkeypatch.setattr("quern.learning.examples.TASK_BYTES", 50_000)
+    return tasks
+
+
+def test_more_terms_are_spread_over_more_tasks(examples, tasks_of_fits):
+    for degree in (1, 2):
+        fit_logistic(examples, LogisticSetting(c=0.01, degree=degree))
+    assert tasks_of_fits == [1, 3]

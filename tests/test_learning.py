@@ -244,3 +244,9 @@ def test_more_terms_are_spread_over_more_tasks(examples, tasks_of_fits):
     for degree in (1, 2):
         fit_logistic(examples, LogisticSetting(c=0.01, degree=degree))
     assert tasks_of_fits == [1, 3]
+
+
+def test_more_trees_are_spread_over_more_tasks(examples, tasks_of_fits):
+    for trees in (2, 25):
+        fit_forest(examples, ForestSetting(trees, max_depth=2), 0)
+    assert tasks_of_fits == [1, 4]

@@ -250,3 +250,20 @@ def test_more_trees_are_spread_over_more_tasks(examples, tasks_of_fits):
     for trees in (2, 25):
         fit_forest(examples, ForestSetting(trees, max_depth=2), 0)
     assert tasks_of_fits == [1, 4]
+
+
+def test_fits_that_fill_the_cache_run_alone(spark, examples, monkeypatch):
+    settings, running, together, fit = LOGISTIC_SETTINGS[1::-1], [], [], validation.fit
+    expected = validation.cross_validated_f1(examples, settings, 2)
+
+    def recorded(training, setting, *options, **named_options):
+        running.append(setting.degree)
+        together.append(list(running))
+        model = fit(training, setting, *options, **named_options)
+        running.remove(setting.degree)
+        return model
+
+    monkeypatch.setattr(validation, "fit", recorded)
+    monkeypatch.setattr(validation, "_CACHED_BYTES_PER_CORE", 150_000 // spark.sparkContext.defaultParallelism)
+    assert validation.cross_validated_f1(examples, settings, 2) == expected
+    assert [degrees for degrees in together if 2 in degrees] == [[2], [2]]

@@ -7,6 +7,8 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import functions as F
 
 from quern.learning import features, knn, metrics, profile, search, splits, validation
@@ -267,3 +269,17 @@ def test_fits_that_fill_the_cache_run_alone(spark, examples, monkeypatch):
     monkeypatch.setattr(validation, "_CACHED_BYTES_PER_CORE", 150_000 // spark.sparkContext.defaultParallelism)
     assert validation.cross_validated_f1(examples, settings, 2) == expected
     assert [degrees for degrees in together if 2 in degrees] == [[2], [2]]
+
+
+def test_fits_on_the_same_rows_share_their_scaling(examples, noisy, monkeypatch):
+    fit_logistic(examples, LOGISTIC_SETTINGS[2], centre=False)
+    monkeypatch.setattr(Summarizer, "variance", None)
+    monkeypatch.setattr(StandardScaler, "fit", None)
+    predictions = fit_logistic(examples, LOGISTIC_SETTINGS[3], centre=False).predict(examples)
+    scores = [score for _, score in sorted(rows_of(predictions.select("row_id", "score")))]
+    assert scores == pytest.approx(exact_logistic(*noisy, LOGISTIC_SETTINGS[3])[1], abs=0.005)
+
+
+def test_a_search_need_not_score_its_training_rows(examples):
+    outcomes = validation.trial_outcomes(examples, LOGISTIC_SETTINGS[:1], fold_trials(2), test_only=True)
+    assert_rows(outcomes.groupBy("is_test").sum("n"), [(True, 900)])

@@ -16,7 +16,7 @@ from quern.learning.examples import BINARY, Examples, Trials, fold_trials
 from quern.learning.models import INTERCEPT, Fitted, fit_forest, fit_logistic, ranked_coefficients
 from quern.learning.settings import ForestSetting, LogisticSetting, NeighbourSetting, single_tree
 from quern.learning.trees import Tree, node_table, shuffle_importance
-from tests.support import assert_rows, exact_logistic, rows_of
+from tests.support import assert_rows, exact_logistic, plan_of, rows_of
 
 
 def examples_of(table, points, labels):
@@ -283,3 +283,11 @@ def test_fits_on_the_same_rows_share_their_scaling(examples, noisy, monkeypatch)
 def test_a_search_need_not_score_its_training_rows(examples):
     outcomes = validation.trial_outcomes(examples, LOGISTIC_SETTINGS[:1], fold_trials(2), test_only=True)
     assert_rows(outcomes.groupBy("is_test").sum("n"), [(True, 900)])
+
+
+def test_a_row_is_dealt_to_its_trials_once_and_not_per_neighbour(table):
+    line = examples_of(table, np.arange(70.0)[:, None], np.arange(70) % 2)
+    found = knn.neighbours_in_trials(line, Trials(70, lambda trial, row: F.bround(row["row_id"]) == trial), 1)
+    nearest = {(row_id, trial, is_test): other["row_id"] for row_id, _, trial, is_test, [other] in rows_of(found)}
+    assert nearest == {(n, trial, n == trial): abs(n - (n == trial)) for n in range(70) for trial in range(70)}
+    assert "bround" not in plan_of(found)

@@ -8,6 +8,7 @@ tile's own rows combined with a backward one of its echoes.
 
 from collections.abc import Sequence
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +20,12 @@ from quern.operators.running import Running, with_running
 from quern.operators.skew import salted_lookup
 
 _PARTIALS = {"_count": F.sum, "_sum": F.sum, "_min": F.min, "_max": F.max}
+# Echoes shrink to little in a shuffle but not in a sort, so tasks are sized by rows and not by shuffled bytes.
+TASK_ROWS = 150_000
 
 
 def _with_history(
-    blocked: DataFrame, keys: Sequence[str], tile: Column, kept: Sequence[str], name: str
+    blocked: DataFrame, keys: Sequence[str], tile: Column, kept: Sequence[str], name: str, tasks: int
 ) -> DataFrame:
     is_echo = F.col("_shift") == 1
     doubled = blocked.withColumn("_shift", F.explode(F.lit([0, 1]))).withColumn("_tile", tile + F.col("_shift"))
@@ -37,7 +40,7 @@ def _with_history(
         F.least("_own_min", "_echo_min").alias("min"),
         F.greatest("_own_max", "_echo_max").alias("max"),
     )
-    scanned = with_running(doubled, [*keys, "_tile"], ["_phase"], halves)
+    scanned = with_running(doubled, [*keys, "_tile"], ["_phase"], halves, tasks)
     return scanned.where(~is_echo).select(*kept, history.alias(name))
 
 
@@ -59,14 +62,15 @@ def with_trailing_stats(
             "_max": number,
         }
     )
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, ceil(rows.count() / TASK_ROWS))
     cuts = Cuts.measure(partials, "_phase")
     if not cuts.crowded:
-        return _with_history(cuts.assign(partials), keys, tile, rows.columns, name)
+        return _with_history(cuts.assign(partials), keys, tile, rows.columns, name, tasks)
 
     # Rows of one instant cannot be cut apart, so a crowded instant is reduced to one row first.
     instant = [*keys, time]
     instants = partials.groupBy(*instant, "_phase").agg(
         *[combine(partial).alias(partial) for partial, combine in _PARTIALS.items()]
     )
-    histories = _with_history(cuts.assign(instants), keys, tile, instant, name)
+    histories = _with_history(cuts.assign(instants), keys, tile, instant, name, tasks)
     return salted_lookup(rows, histories, instant, spread_by=F.struct(*rows.columns))

@@ -164,3 +164,11 @@ def test_group_limits_apply_before_the_shuffle(spark):
 def test_a_union_needs_a_source():
     with pytest.raises(ValueError, match="At least one source"):
         union_all([])
+
+
+def test_trailing_stats_sort_a_bounded_number_of_rows_per_task(spark, monkeypatch):
+    monkeypatch.setattr("quern.operators.trailing.TASK_ROWS", 200)
+    rows = spark.range(4000).selectExpr("id % 50 AS key", "timestamp_seconds(id) AS ts", "double(id) AS value")
+    result = with_trailing_stats(rows, ["key"], "ts", "value", timedelta(hours=1), "span")
+    tasks, counts = zip(*rows_of(result.select(F.spark_partition_id(), "span.count")))
+    assert np.bincount(tasks).max() < 400 and (len(counts), max(counts)) == (4000, 73)

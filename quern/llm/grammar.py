@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from quern.llm.batches import offsets_of
 from quern.operators.arrays import ship_with_tasks
@@ -19,6 +20,8 @@ MIN_USES = 4
 BAND = 16
 # The passes end when one that was open to all pairs shortens the sequence by less than this share.
 MIN_GAIN = 0.02
+# Multiplying by this spreads near values evenly over the leading bits.
+_SCRAMBLE = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
@@ -63,6 +66,22 @@ def _frequent_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return surplus[heads], np.diff(heads, append=len(surplus)) + MIN_USES - 1
 
 
+def _ranks_of(pairs: np.ndarray, ranked: np.ndarray) -> np.ndarray:
+    """Each pair's place in ``ranked``, or -1. Most are not there, and a small sieve spares them the look-up."""
+    bits = min(len(ranked).bit_length() + 6, 20)
+
+    def slots(values: np.ndarray) -> np.ndarray:
+        return values.astype(np.uint32, copy=False) * _SCRAMBLE >> (32 - bits)
+
+    sieve = np.zeros(1 << bits, bool)
+    sieve[slots(ranked)] = True
+    likely = np.flatnonzero(sieve.take(slots(pairs)))
+    ranks = np.full(len(pairs), -1, np.int32)
+    places = pc.index_in(pairs.take(likely), pa.array(ranked))
+    ranks[likely] = places.fill_null(-1).to_numpy()
+    return ranks
+
+
 def _disjoint_places(ranks: np.ndarray) -> np.ndarray:
     """Places of pairs that share no symbol, preferring high ranks. Rank -1 marks a pair that is not wanted."""
     ranks = np.pad(ranks, 1, constant_values=-1)
@@ -86,7 +105,7 @@ def compress(ids: np.ndarray) -> Grammar:
         frequent, counts = _frequent_pairs(pairs)
         band = np.flatnonzero(counts * BAND >= counts.max(initial=0))
         ranked = frequent[band[np.argsort(counts[band], kind="stable")]]
-        ranks = pd.Index(ranked).get_indexer(pairs).astype(np.int32)
+        ranks = _ranks_of(pairs, ranked)
         places = _disjoint_places(ranks)
         used = np.bincount(ranks.take(places), minlength=len(ranked)) > 1
         places = places[used.take(ranks.take(places))]

@@ -11,13 +11,13 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from quern.llm.batches import offsets_of
+from quern.llm.batches import cut_bytes, offsets_of, utf8_bytes
 from quern.llm.segments import Encoded, SegmentEncoder, pair_cuts, unbridged_pairs
 from quern.operators.arrays import ship_with_tasks
 
 # The English endings that the byte-level pre-tokenizer keeps with their apostrophe.
 _CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
-_SEGMENTS_PER_CALL = 256
+_SEGMENTS_PER_RUN, _RUNS_PER_CALL = 32, 64
 
 
 def _splits_into_segments(tokenizer: Tokenizer) -> bool:
@@ -70,8 +70,13 @@ def load_encoder(definition: str) -> Callable[[pa.Array], Encoded]:
     widths = np.array([len(tokens.get(i, b"")) for i in range(max(tokens) + 1)])
 
     def encode_segments(segments: list[str]) -> Encoded:
-        ids = np.fromiter(chain.from_iterable(map(ids_of, batched(segments, _SEGMENTS_PER_CALL))), np.int32)
-        return ids, np.searchsorted(offsets_of(widths[ids]), offsets_of([len(s.encode()) for s in segments]))
+        # The library pays for every string, so segments run together wherever no token can reach across.
+        data, bounds = utf8_bytes(pa.array(segments, pa.large_string()))
+        is_break = ~_safe_cuts(table, data)[bounds]
+        is_break[::_SEGMENTS_PER_RUN] = is_break[-1] = True
+        runs = cut_bytes(data, bounds[is_break]).cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        ids = np.fromiter(chain.from_iterable(map(ids_of, batched(runs, _RUNS_PER_CALL))), np.int32)
+        return ids, np.searchsorted(offsets_of(widths[ids]), bounds)
 
     # The pre-tokenizer looks past the end of white space, and reads an apostrophe by what precedes it.
     table = unbridged_pairs([*tokens.values(), *_CONTRACTIONS])

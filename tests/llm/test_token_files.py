@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from quern.llm.batches import offsets_of
-from quern.llm.grammar import compress
+from quern.llm.grammar import _ranks_of, compress
 from quern.llm.queries import BYTE_TOKENIZER, stored_token_checksums
 from quern.llm.segments import SegmentEncoder, tokenizer_file
 from quern.llm.token_files import read_token_files, read_token_range, write_token_files
@@ -37,6 +37,12 @@ def test_any_range_of_a_grammar_expands_to_its_ids(runs, data):
     assert grammar.expand(start, stop).tolist() == ids[start:stop].tolist()
 
 
+def test_pairs_that_pass_the_sieve_are_still_told_apart():
+    pairs = np.array([5, 5 + 2**32, 9, 5 + 2**33, 7], np.uint64)
+    assert _ranks_of(pairs, pairs[[2, 1]]).tolist() == [-1, 1, 0, -1, -1]
+    assert _ranks_of(pairs, pairs[:0]).tolist() == [-1] * 5
+
+
 def test_repeats_cost_little_and_symbols_may_exceed_sixteen_bits():
     assert len(compress(np.zeros(100_000, np.int32)).rules) < 20
     ids = np.tile(np.random.default_rng(1).integers(0, 10**5, 80_000), 8)

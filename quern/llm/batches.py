@@ -1,5 +1,6 @@
 """Running vectorised code over texts inside tasks, a bounded number of bytes at a time."""
 
+import gc
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -58,6 +59,8 @@ def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T
     def built() -> T:
         held = shared.value
         if "result" not in held:
+            # What earlier jobs built in this worker may refer to itself, and then outlives its broadcast.
+            gc.collect()
             held["result"] = cloudpickle.loads(held["build"])()
         return held["result"]
 
@@ -75,6 +78,8 @@ def map_texts(
         for texts in batches:
             for part in text_slices(texts, chunk_bytes):
                 yield apply(texts[part])
+            # Arrow keeps freed memory to itself, where neither NumPy nor the worker's next job can use it.
+            pa.default_memory_pool().release_unused()
 
     return over_texts(text)
 

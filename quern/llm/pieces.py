@@ -30,7 +30,6 @@ from quern.operators.arrays import ship_with_tasks
 
 # How much less likely than the rarest piece a unigram model takes an unknown character to be.
 UNKNOWN_PENALTY = 10.0
-_CHUNK_BYTES = 6 << 20
 _BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
@@ -163,7 +162,7 @@ def encode_pieces(docs: DataFrame, model_path: str, decode_again: bool = False)
         return pa.record_batch(outputs).to_struct_array()
 
     returns = "struct<ids:array<int>,decoded:string>" if decode_again else "struct<ids:array<int>>"
-    return with_fields(docs, map_texts(whole_text(), returns, lambda: encode, _CHUNK_BYTES))
+    return with_fields(docs, map_texts(whole_text(), returns, lambda: encode))
 
 
 def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:

@@ -1,10 +1,15 @@
+import gc
 import random
+import tracemalloc
+import weakref
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
+from quern.llm.batches import per_worker
 from quern.llm.piece_model import PieceModel
 from quern.llm.pieces import Transducer, decode_pieces, encode_pieces
 from quern.llm.queries import PIECE_MODEL, piece_ids
@@ -74,3 +79,28 @@ def test_odd_long_and_repeated_rows_make_the_round_trip(table):
 def test_odd_ids_are_decoded(table):
     rows = table("ids array<int>", (None,), ([],), ([1, 2],), ([None, 10**6],))
     assert_rows(decode_pieces(rows, tokenizer_file(PIECE_MODEL)).select("decoded"), [("",)] * 3 + [(" ⁇  ⁇ ",)])
+
+
+def test_a_large_batch_is_encoded_in_little_memory(table, monkeypatch):
+    tasks, arrow_udf = [], F.arrow_udf
+    monkeypatch.setattr(F, "arrow_udf", lambda returns: lambda task: tasks.append(task) or arrow_udf(task, returns))
+    encode_pieces(table(DOCS), tokenizer_file(PIECE_MODEL), decode_again=True)
+    [encode], texts = tasks, pa.array(["the quick brown fox " * 50] * 6000)
+    list(encode([texts[:1]]))
+    tracemalloc.start()
+    try:
+        assert sum(map(len, encode([texts]))) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 16 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_dropped_transducer_is_freed_before_the_next_build(spark):
+    build = per_worker(spark, dict)
+    gc.disable()
+    try:
+        dropped = weakref.ref(Transducer(PieceModel.parse(variant("as it is"))))
+        build()
+        assert dropped() is None
+    finally:
+        gc.enable()

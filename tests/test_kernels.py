@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quern.operators.blocks import BLOCK
-from quern.operators.neighbours import _nearest_rows
+from quern.operators.neighbours import _nearest_rows, nearest_in_subsets
 from quern.operators.throttle import _chain, _routes, _walk
 
 repeatable = settings(database=None, deadline=None, derandomize=True, max_examples=200)
@@ -54,3 +54,19 @@ def test_the_search_within_a_cell_equals_sorting_all_distances(seed, size, k, st
     distances = np.square(queries[:, None] - known).sum(axis=2).round(6)
     _, found, _ = _nearest_rows(queries, known, k)
     assert found.tolist() == distances.argsort(axis=1, kind="stable")[:, :k].ravel().tolist()
+
+
+@repeatable
+@given(st.integers(0, 999), st.integers(1, 900), st.integers(1, 7), st.sampled_from([0, 0.01, 4, np.inf]))
+def test_subsets_get_their_nearest_within_reach_from_one_search(seed, size, k, reach):
+    chance = np.random.default_rng(seed)
+    queries, known = np.split(chance.integers(0, [2, 6, 30], (size + 20, 3)) * [1, 0.1, 1], [20])
+    subsets = [(chance.random(20) < 0.7, chance.random(size) < share) for share in (0, 0.01, 0.2, 0.8)]
+    distances, expected = np.square(queries[:, None] - known).sum(axis=2).round(6), set()
+    for asks, is_member in subsets:
+        for row in np.flatnonzero(asks):
+            members = np.flatnonzero(is_member & (distances[row] <= reach))
+            nearest = members[distances[row, members].argsort(kind="stable")[:k]]
+            expected.update((row, distances[row, member], member) for member in nearest)
+    asker, member, distance = nearest_in_subsets(queries, known, subsets, k, 3 * k, np.full(20, reach))
+    assert list(zip(asker, distance, member)) == sorted(expected)

@@ -291,3 +291,44 @@ def test_a_row_is_dealt_to_its_trials_once_and_not_per_neighbour(table):
     nearest = {(row_id, trial, is_test): other["row_id"] for row_id, _, trial, is_test, [other] in rows_of(found)}
     assert nearest == {(n, trial, n == trial): abs(n - (n == trial)) for n in range(70) for trial in range(70)}
     assert "bround" not in plan_of(found)
+
+
+@pytest.mark.parametrize("test_only", [False, True])
+def test_trials_over_many_cells_count_the_votes_of_all_pairs(table, monkeypatch, test_only):
+    chance, ids, steps = np.random.default_rng(4), np.arange(900), [2, 7, 90, 450, 1000]
+    points, labels = chance.integers(0, [9, 30], (900, 2)) * [1, 0.1], chance.integers(0, 2, 900)
+    points[::3], points[1::97] = points[0], points[1::97] * 10
+    trials = Trials(5, lambda n, row: F.when(row["row_id"] % 11 > 0, (row["row_id"] + 1) % F.lit(steps)[n] > 0))
+
+    expected = Counter()
+    for trial, step in enumerate(steps):
+        training = ids[(ids % 11 > 0) & ((ids + 1) % step == 0)]
+        for row in np.setdiff1d(ids[ids % 11 > 0], training if test_only else []):
+            distances = np.square(points[training] - points[row]).sum(axis=1).round(6)
+            nearest = labels[training[distances.argsort(kind="stable")]]
+            for number, k in enumerate((1, 4)):
+                vote = np.bincount(nearest[:k]).argmax() if len(nearest) else None
+                expected[number, trial, row not in training, labels[row], vote] += 1
+
+    monkeypatch.setattr(knn, "CELL_ROWS", 100)
+    settings = [NeighbourSetting(1), NeighbourSetting(4)]
+    found = knn.neighbour_outcomes(examples_of(table, points, labels), settings, trials, test_only)
+    assert {row[:-1]: row[-1] for row in rows_of(found)} == expected
+
+
+def test_sparse_trials_store_no_row_once_per_trial(examples, monkeypatch):
+    stored, materialize = [], knn.materialize
+    monkeypatch.setattr(knn, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    trials = Trials(20, lambda trial, row: row["row_id"] % 20 != trial)
+    outcomes = knn.neighbour_outcomes(examples, [NeighbourSetting()], trials)
+    assert_rows(outcomes.groupBy("is_test").sum("n"), [(False, 900), (True, 19 * 900)])
+    assert max(rows.count() for rows in stored) <= examples.size
+
+
+def test_a_small_tree_is_scored_as_an_expression_that_predicts_like_the_model(examples, monkeypatch):
+    trials = Trials(1, lambda _, row: row["row_id"] < 0)
+    predictions = fit_forest(examples, single_tree(5), 0).predict(examples)
+    expected = rows_of(predictions.groupBy("label", "predicted").count())
+    monkeypatch.setattr(Fitted, "classify", None)
+    outcomes = validation.trial_outcomes(examples, [single_tree(5)], trials)
+    assert_rows(outcomes.select("actual", "predicted", "n"), expected)

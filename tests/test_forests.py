@@ -1,6 +1,8 @@
 """Forests that are stored as tables, against Spark ML's own predictions."""
 
+import time
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -75,3 +77,29 @@ def test_a_large_forest_grows_a_few_different_trees_at_a_time(table, groves):
     assert sorted(model.getNumTrees for _, model in groves) == [1, 2, 2]
     roots = dict(rows_of(forest.nodes.where("node = 0").select("tree", "decrease")))
     assert sorted(roots) == list(range(5)) and len(set(roots.values())) == 5
+
+
+def most_at_once(spark, guessed_nodes, real_nodes):
+    """The most stand-in groves that grow, and that are saved, at the same time."""
+    busy, most = [], {"grow": 0, "save": 0}
+
+    def work(step):
+        busy.append(step)
+        most[step] = max(most[step], busy.count(step))
+        time.sleep(0.3)
+        busy.remove(step)
+
+    def grow(first_tree):
+        work("grow")
+        grove = Mock(totalNumNodes=real_nodes)
+        grove.write().session().save.side_effect = lambda path: work("save")
+        return grove
+
+    forests._store_groves(spark, "groves", grow, range(6), guessed_nodes)
+    return most
+
+
+def test_groves_leave_spark_its_heap_and_are_saved_in_turn(spark, monkeypatch):
+    assert most_at_once(spark, 10, 10)["save"] == 1
+    monkeypatch.setattr(forests, "_heap_bytes", lambda _: 500 << 20)
+    assert most_at_once(spark, 80_000, 80_000) == {"grow": 1, "save": 1}

@@ -103,3 +103,18 @@ def test_groves_leave_spark_its_heap_and_are_saved_in_turn(spark, monkeypatch):
     assert most_at_once(spark, 10, 10)["save"] == 1
     monkeypatch.setattr(forests, "_heap_bytes", lambda _: 500 << 20)
     assert most_at_once(spark, 80_000, 80_000) == {"grow": 1, "save": 1}
+
+
+def test_the_real_size_of_a_grove_decides_how_many_grow_at_once(spark, monkeypatch):
+    monkeypatch.setattr(forests, "models_in_memory", lambda _, nodes: max(1, 400_000 // nodes))
+    assert most_at_once(spark, 300_000, 50_000)["grow"] == min(4, spark.sparkContext.defaultParallelism)
+    assert most_at_once(spark, 50_000, 300_000)["grow"] == 1
+
+
+def test_the_rows_of_a_single_task_are_cached_on_several_executors(spark, table, monkeypatch):
+    examples, levels = noisy_examples(table, 3), []
+    frame = type(examples.rows)
+    unpersist = frame.unpersist
+    monkeypatch.setattr(frame, "unpersist", lambda rows: levels.append(rows.storageLevel) or unpersist(rows))
+    forests.grow_stored_forest(examples, ForestSetting(2, max_depth=1), 0)
+    assert [level.replication for level in levels] == [min(3, spark.sparkContext.defaultParallelism)]

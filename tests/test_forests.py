@@ -13,6 +13,7 @@ from quern.learning import forests
 from quern.learning.models import fit_forest
 from quern.learning.scoring import load_classifier
 from quern.learning.settings import ForestSetting
+from quern.learning.validation import cross_validated_f1
 from tests.support import assert_rows, rows_of
 from tests.test_learning import examples_of
 
@@ -79,6 +80,28 @@ def test_a_large_forest_grows_a_few_different_trees_at_a_time(table, groves):
     assert sorted(roots) == list(range(5)) and len(set(roots.values())) == 5
 
 
+@pytest.mark.parametrize("values", [3, 100])
+def test_forests_that_share_groves_equal_those_grown_alone(table, groves, monkeypatch, values):
+    monkeypatch.setattr(forests, "_WAVE_TREES", 2)
+    examples = noisy_examples(table, values)
+    settings = [ForestSetting(3, 2), ForestSetting(2, 2, min_leaf=150), ForestSetting(4, 2), ForestSetting(2, 2)]
+    together = list(forests.grow_stored_forests(examples, settings, 0))
+    assert sum(model.getNumTrees for _, model in groves) == 3 + 2 + 2 + 0
+    for setting, forest in zip(settings[2:], together[2:], strict=True):
+        alone = forests.grow_stored_forest(examples, setting, 0)
+        assert sorted(rows_of(forest.nodes)) == sorted(rows_of(alone.nodes))
+
+
+def test_a_search_bins_a_fold_and_grows_its_common_trees_once(table, groves, monkeypatch):
+    examples = noisy_examples(table, 100).reshuffled(0)
+    settings = [ForestSetting(4, max_depth=4), ForestSetting(1, max_depth=4), ForestSetting(2, max_depth=4)]
+    monkeypatch.setattr(forests, "bin_edges", Mock(wraps=forests.bin_edges))
+    scores = cross_validated_f1(examples, settings, 2)
+    assert sum(model.getNumTrees for _, model in groves) == 2 * (4 + 1)
+    assert forests.bin_edges.call_count == 2
+    assert scores == [cross_validated_f1(examples, [setting], 2)[0] for setting in settings]
+
+
 def most_at_once(spark, guessed_nodes, real_nodes):
     """The most stand-in groves that grow, and that are saved, at the same time."""
     busy, most = [], {"grow": 0, "save": 0}

@@ -16,6 +16,7 @@ from quern.learning.examples import BINARY, Examples, Trials, fold_trials
 from quern.learning.models import INTERCEPT, Fitted, fit_forest, fit_logistic, ranked_coefficients
 from quern.learning.settings import ForestSetting, LogisticSetting, NeighbourSetting, single_tree
 from quern.learning.trees import Tree, node_table, shuffle_importance
+from quern.plans.studies import phishing
 from tests.support import assert_rows, exact_logistic, plan_of, rows_of
 
 
@@ -228,6 +229,23 @@ def test_the_grid_is_clipped_and_a_tie_keeps_the_start(monkeypatch):
     assert search.refine(None, start).chosen == start
 
 
+@pytest.mark.parametrize(("slope", "chosen_c"), [(0, 2), (0.1, 4)])
+def test_the_grid_does_not_score_the_winner_of_the_search_again(monkeypatch, slope, chosen_c):
+    start, scored = LogisticSetting(c=2), []
+
+    def recorded(_, settings, folds):
+        scored.extend((setting, folds) for setting in settings)
+        return [slope * setting.c for setting in settings]
+
+    monkeypatch.setattr(search, "cross_validated_f1", recorded)
+    monkeypatch.setattr(phishing._Tuned, "after", lambda searches, *_: searches)
+    grid = phishing._tune_logistic(None, [start, LogisticSetting(c=0.1)], 0)["logistic_grid"]
+    assert len(scored) == len(set(scored)) == 2 + 6
+    assert {folds for _, folds in scored} == {10}
+    assert list(grid.scores.items()) == [(setting, slope * setting.c) for setting in search.grid_around(start)]
+    assert grid.chosen == LogisticSetting(c=chosen_c)
+
+
 @pytest.fixture
 def tasks_of_fits(monkeypatch):
     """Allow a task 50,000 bytes, and list the number of tasks of each fit."""
